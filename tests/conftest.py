@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import OddTables
 from watchweir import build_session
 
 
@@ -32,6 +33,19 @@ def large_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    path = str(tmp_path_factory.mktemp("odd"))
+    OddTables(seed=1).write(path)
+    return path
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def tables_dir(request) -> str:
+    """Runs a test on the stored tables and on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import uuid
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -36,6 +38,11 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return _plain_dicts(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
+def distinct_rows(data_dir: str, name: str) -> list[dict]:
+    """A stored table with one row for each value of its first column."""
+    return list({next(iter(row.values())): row for row in stored_rows(data_dir, name)}.values())
+
+
 def dicts(result: DataFrame) -> list[dict]:
     """The rows of a result, with instants as UTC times without zone."""
     return _plain_dicts(result.toArrow())
@@ -46,6 +53,14 @@ def tuples(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(result)]
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("+- == Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the stored tables."""
     with duckdb.connect() as connection:

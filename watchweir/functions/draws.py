@@ -55,13 +55,13 @@ class Draws:
         octets = [self.integer(f"{label}.{place}", low, high) for place, (low, high) in enumerate(ranges)]
         return F.concat_ws(".", *[octet.cast("string") for octet in octets])
 
-    def uuid(self, label: str) -> Column:
-        """A version 4 UUID that no other row number gets.
+    def uuid(self, serial: Column) -> Column:
+        """A version 4 UUID that no other ``serial`` below 2^60 gets.
 
-        Its second half is the row number masked by a hash of the first, so rows that agree in the
-        first half differ in the second.
+        Its second half is the serial masked by a hash of the first, so two that agree in the first
+        half differ in the second.
         """
-        first = self.bits(label).bitwiseAND(_LOW_60_BITS)
-        second = F.xxhash64(first).bitwiseXOR(F.col(self.row)).bitwiseAND(_LOW_60_BITS)
+        first = F.xxhash64(self.bits("uuid"), serial).bitwiseAND(_LOW_60_BITS)
+        second = F.xxhash64(first).bitwiseXOR(serial).bitwiseAND(_LOW_60_BITS)
         digits = F.concat(hex_digits(first, 15), hex_digits(second, 15))
         return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12})", "$1-$2-4$3-a$4-$5")

@@ -44,7 +44,7 @@ def generate_records(
     draws = Draws(seed)
     span_ms = (365 if topic == PEOPLE else 1) * DAY // 1000
     drawn = rows.withColumns({
-        topic.id_field: draws.uuid("id"),
+        topic.id_field: draws.uuid(F.col("seq") * len(TOPICS) + TOPICS.index(topic)),
         topic.time_field: F.timestamp_millis(epoch_micros(as_of) // 1000 - draws.integer("age", 1, span_ms - 1)),
         **_FIELDS[topic.name](draws),
     })

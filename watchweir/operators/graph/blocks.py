@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import heapq
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_EDGES = 1_000_000
+BLOCK_EDGES = 500_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -75,16 +75,17 @@ def label_cycles(block: pa.Table) -> pa.Table:
             next_edge[node] += 1
             if not is_seen[target]:
                 path.append(target)
-    first, by_dst = _adjacency(dst, len(names))
-    sources, label = src[by_dst].tolist(), [-1] * len(names)
-    for start in reversed(finished):
-        pending = [start]
-        while pending:
-            node = pending.pop()
-            if label[node] < 0:
-                label[node] = start
-                pending.extend(sources[first[node]:first[node + 1]])
-    return pa.table({"node": names, "label": names.take(label)})
+    return pa.table({"node": names, "label": names.take(_first_to_reach(reversed(finished), dst, src, len(names)))})
+
+
+def spread_labels(block: pa.Table) -> pa.Table:
+    """Each ``node`` with the least ``label`` that it has or that the block's edges bring to it."""
+    names, src, dst = _numbered(block)
+    row_of_node = np.empty(len(names), np.int64)
+    row_of_node[np.concatenate([src, dst])] = np.arange(2 * len(block))
+    labels = _stacked(block, "src_label", "dst_label").take(row_of_node)
+    origins = _first_to_reach(pc.sort_indices(labels).to_numpy().tolist(), src, dst, len(names))
+    return pa.table({"node": names, "label": labels.take(origins)})
 
 
 def improve_arrivals(block: pa.Table) -> pa.Table:
@@ -108,8 +109,27 @@ def improve_arrivals(block: pa.Table) -> pa.Table:
     return pa.table({"node": names.take(improved), "reached_at": best[improved]})
 
 
+def _first_to_reach(starts: Iterable[int], src: np.ndarray, dst: np.ndarray, nodes: int) -> list[int]:
+    """For each node, the first of ``starts`` from which edges lead to it."""
+    first, by_src = _adjacency(src, nodes)
+    targets, origins = dst[by_src].tolist(), [-1] * nodes
+    for start in starts:
+        pending = [start]
+        while pending:
+            node = pending.pop()
+            if origins[node] < 0:
+                origins[node] = start
+                pending.extend(targets[first[node]:first[node + 1]])
+    return origins
+
+
+def _stacked(block: pa.Table, upper: str, lower: str) -> pa.Array:
+    return pa.concat_arrays(block[upper].chunks + block[lower].chunks)
+
+
 def _numbered(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    ends = pc.dictionary_encode(pa.chunked_array(block["src"].chunks + block["dst"].chunks).combine_chunks())
+    """The block's node names, and both ends of its edges as positions among them."""
+    ends = pc.dictionary_encode(_stacked(block, "src", "dst"))
     src, dst = np.split(ends.indices.to_numpy(), 2)
     return ends.dictionary, src, dst
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchweir.functions.draws import hex_digits
-from watchweir.operators.graph.blocks import BLOCK_EDGES, label_cycles
+from watchweir.operators.graph.blocks import BLOCK_EDGES, label_cycles, map_blocks, spread_labels
 from watchweir.operators.graph.components import named_components
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import union_all
@@ -28,7 +28,7 @@ def strong_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataF
     """
     labels = []
     for level in count():
-        parts = materialize(_parts(edges, level))
+        parts = materialize(_parts(edges, level, block_edges))
         is_component = F.col("ancestor") == F.col("descendant")
         labels.append(parts.where(is_component).select("node", F.col("ancestor").alias("label")))
         undecided = parts.where(~is_component)
@@ -43,29 +43,25 @@ def strong_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataF
     return materialize(named_components(materialize(union_all(labels))).where(F.col("size") > 1))
 
 
-def least_ancestors(edges: DataFrame) -> DataFrame:
+def least_ancestors(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each ``node`` with, as its ``label``, the least node that reaches it, itself included.
 
-    A node takes labels from its predecessors and also from its own label. Those jumps make the
-    number of iterations grow far more slowly than the length of the paths.
+    Nodes that share a label form a connected region. The edges into a region are put in one block,
+    so a better label crosses the whole region in a single iteration instead of one hop.
     """
-    state = IterationState()
-    offers = edges.select(F.stack(F.lit(2), "src", "src", "dst", F.least("src", "dst")).alias("node", "label"))
-    labels = state.save(offers.groupBy("node").agg(F.min("label").alias("label")))
+    label_state, edge_state = IterationState(), IterationState()
+    labelled = edges.withColumns({"src_label": F.col("src"), "dst_label": F.col("dst")})
     while True:
-        links = edges.select("src", "dst").union(labels.select("label", "node"))
-        offers = lookup(links, labels.toDF("src", "label"), ["src"]).select(F.col("dst").alias("node"), "label")
-        step = state.save(
-            union_all([offers, labels.withColumn("old", F.col("label"))]).groupBy("node").agg(
-                F.min("label").alias("label"), (F.min("label") < F.min("old")).alias("changed")
-            )
-        )
-        labels = step.select("node", "label")
-        if step.where("changed").isEmpty():
+        by_region = labelled.repartitionByRange("dst_label", "dst", "src").sortWithinPartitions("dst_label")
+        offers = map_blocks(by_region, spread_labels, "node string, label string", block_edges)
+        labels = label_state.save(offers.groupBy("node").agg(F.min("label").alias("label")))
+        labelled = lookup(labelled.select("src", "dst"), labels.toDF("src", "src_label"), ["src"])
+        labelled = edge_state.save(lookup(labelled, labels.toDF("dst", "dst_label"), ["dst"]))
+        if labelled.where(F.col("src_label") < F.col("dst_label")).isEmpty():
             return labels
 
 
-def _parts(edges: DataFrame, level: int) -> DataFrame:
+def _parts(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
     """``(node, ancestor, descendant)``, from one search over the graph and its mirror image side by side."""
 
     def ranked(direction: str, end: str) -> Column:
@@ -79,7 +75,7 @@ def _parts(edges: DataFrame, level: int) -> DataFrame:
         return F.min(F.when(F.col("node").startswith(direction), plain("label")))
 
     ends = [ranked(_FORWARD, "src"), ranked(_FORWARD, "dst"), ranked(_BACKWARD, "dst"), ranked(_BACKWARD, "src")]
-    labels = least_ancestors(materialize(edges.select(F.stack(F.lit(2), *ends).alias("src", "dst"))))
+    labels = least_ancestors(edges.select(F.stack(F.lit(2), *ends).alias("src", "dst")), block_edges)
     return labels.groupBy(plain("node").alias("node")).agg(
         least(_FORWARD).alias("ancestor"), least(_BACKWARD).alias("descendant")
     )

@@ -60,9 +60,9 @@ def member(document: str, field: T.StructField) -> str:
         "int": (f"{kind} IN ('BIGINT', 'UBIGINT')", "INTEGER"),
         "bigint": (f"{kind} IN ('BIGINT', 'UBIGINT')", "BIGINT"),
         "double": (f"{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')", "DOUBLE"),
-        "decimal(10,2)": (rf"{is_string} AND {text} ~ '-?\d+\.\d\d'", "DECIMAL(10,2)"),
-        "timestamp": (rf"{text} ~ '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{{3}}Z'", "TIMESTAMP"),
-        "timestamp_ntz": (rf"{text} ~ '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d'", "TIMESTAMP"),
+        "decimal(10,2)": (rf"{is_string} AND regexp_full_match({text}, '-?\d+\.\d\d')", "DECIMAL(10,2)"),
+        "timestamp": (rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{{3}}Z')", "TIMESTAMP"),
+        "timestamp_ntz": (rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')", "TIMESTAMP"),
     }[field.dataType.simpleString()]
     return f"CASE WHEN {condition} THEN try_cast({text} AS {sql_type}) END"
 
@@ -78,7 +78,7 @@ def as_text(field: T.StructField) -> str:
     return {
         "timestamp": f"strftime({utc(column)}, '%Y-%m-%dT%H:%M:%S.%gZ')",
         "timestamp_ntz": f"strftime({column}, '%Y-%m-%d %H:%M:%S')",
-        "double": rf"regexp_replace({column}::VARCHAR, '\.0$', '')",
+        "double": rf"regexp_replace({column}::VARCHAR, '\.0$', '').regexp_replace('-?nan', 'NaN').replace('inf', 'Infinity')",
     }.get(field.dataType.simpleString(), f"{column}::VARCHAR")
 
 
@@ -89,7 +89,8 @@ def encodings(topic: Topic) -> str:
     for field in topic.schema:
         text = as_text(field)
         is_bare = field.dataType.simpleString() in ("int", "double", "boolean")
-        json_value = f"regexp_replace({text}, '^-0$', '0')" if is_bare else f"to_json({text})::VARCHAR"
+        number = f"regexp_replace(regexp_replace({text}, '^-0$', '0'), 'NaN|-?Infinity', 'null')"
+        json_value = number if is_bare else f"to_json({text})::VARCHAR"
         json_parts.append(f"""'"{field.name}":' || coalesce({json_value}, 'null')""")
         csv_parts.append(f"""'"' || coalesce(replace({text}, '"', '""'), '') || '"'""")
         sql_parts.append(f"coalesce('''' || replace({text}, '''', '''''') || '''', 'NULL')")

@@ -6,6 +6,7 @@ and is kept in RocksDB, outside the executors' heap.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -64,6 +65,13 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self
 
+    def run_until(self, stop_requested: threading.Event, *streams: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait until the job ends by itself or is asked to stop."""
+        query = self.start(*streams, every=every)
+        while not query.awaitTermination(timeout=1):
+            if stop_requested.is_set():
+                query.stop()
+
 
 class TableJob(StreamJob):
     """A job that keeps a table with one row per key current.
