@@ -109,11 +109,12 @@ def test_an_empty_table_gives_well_formed_files(spark, folder):
     assert texts(folder, "csv") == [",".join(EVENT.names) + "\r\n"]
 
 
-def test_reading_a_damaged_export_fails(spark, folder):
+@pytest.mark.parametrize(("name", "text"), [("json", '[{"id": 1}'), ("csv", "id\r\n1,"), ("sql", "INSERT INTO eventos")])
+def test_reading_a_damaged_export_fails(spark, folder, name, text):
     export_events(table(spark, EVENT, EVENTS), folder)
     # A cut-off file, made up for the test.
-    Path(folder, "json", "extra.json").write_text('[{"id": 1}')
-    with pytest.raises(Exception, match="Damaged export file extra.json"):
+    Path(folder, name, f"extra.{name}").write_text(text)
+    with pytest.raises(Exception, match=f"extra.{name}"):
         read_export(spark, folder).collect()
 
 

@@ -6,6 +6,7 @@ row's number, so any cluster, and any retry of a task, gives the same rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,8 +39,9 @@ class Draws:
         return F.pmod(self.bits(label), F.lit(high - low + 1)) + low
 
     def choice(self, label: str, values: Sequence) -> Column:
-        """One of ``values``."""
-        return F.get(F.lit(list(values)), self.integer(label, 0, len(values) - 1).cast("int"))
+        """One of ``values``, which are all strings or all integers."""
+        options = F.from_json(F.lit(json.dumps(values)), "array<string>" if isinstance(values[0], str) else "array<int>")
+        return F.get(options, self.integer(label, 0, len(values) - 1).cast("int"))
 
     def boolean(self, label: str) -> Column:
         """True or false."""

@@ -36,14 +36,17 @@ def object_type(members: Iterable[str]) -> T.StructType:
 def parse_document(text: Column, data_type: T.DataType) -> Column:
     """Parse UTF-8 text or bytes that are wholly one JSON value of ``data_type``; null otherwise.
 
-    Of repeated member names, the last counts.
+    An array must not hold nulls, and of repeated member names the last counts.
     """
     frame = schema_of(values=T.ArrayType(data_type), closed=BOOLEAN, malformed=TEXT)
     framed = F.concat(F.lit('{"values":['), F.try_validate_utf8(text.cast("string")), F.lit('],"closed":true}'))
 
     def only_value(parsed: Column) -> Column:
+        value = F.get(parsed["values"], 0)
         is_whole = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole, F.get(parsed["values"], 0))
+        if isinstance(data_type, T.ArrayType):
+            is_whole &= F.forall(value, lambda element: element.isNotNull())
+        return F.when(is_whole, value)
 
     # Passing the parsed frame through a one-element array makes Spark parse it only once.
     return F.transform(F.array(F.from_json(framed, frame, _STRICT)), only_value)[0]

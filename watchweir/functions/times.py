@@ -20,7 +20,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH = datetime(1970, 1, 1)
+_LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 _DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK_PATTERN = r"\d\d:\d\d:\d\d"
 
@@ -29,7 +30,7 @@ def epoch_micros(moment: datetime) -> int:
     """Microseconds from 1970 to a Python time; one without zone is taken as UTC."""
     if moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return (moment - _EPOCH) // timedelta(microseconds=1)
+    return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
 
 def local_literal(moment: datetime) -> Column:
@@ -39,13 +40,12 @@ def local_literal(moment: datetime) -> Column:
 
 def local_micros(column: str) -> Column:
     """Microseconds from 1970 to a local time."""
-    seconds = (F.col(column) - local_literal(_EPOCH)).cast("decimal(19,6)")
-    return (seconds * SECOND).cast("long")
+    return F.call_function("div", F.col(column) - F.expr(_LOCAL_EPOCH), F.expr(_MICROSECOND))
 
 
 def local_from_micros(micros: Column) -> Column:
     """The local time that lies so many microseconds after 1970."""
-    return local_literal(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+    return F.expr(_LOCAL_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def local_hour_start(column: str) -> Column:

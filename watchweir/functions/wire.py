@@ -23,7 +23,8 @@ def wire_text(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.TimestampNTZType):
         return local_time_text(value)
     if isinstance(field.dataType, T.DoubleType):
-        return F.regexp_replace(value.cast("string"), r"\.0$", "")
+        text = value.cast("string")
+        return F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text)
     return value if isinstance(field.dataType, T.StringType) else value.cast("string")
 
 
@@ -50,10 +51,20 @@ def _text_pattern(data_type: T.DataType) -> str:
     raise TypeError(f"{data_type.simpleString()} has no wire form")
 
 
-def quoted(text: Column, quote: str) -> Column:
-    """The text between two quotes, with its own quotes doubled; null stays null."""
+def quoted(field: T.StructField, quote: str) -> Column:
+    """A column's wire text between two quotes, with its own quotes doubled; null stays null."""
     mark = F.lit(quote)
-    return F.concat(mark, F.replace(text, mark, F.lit(quote * 2)), mark)
+    return F.concat(mark, _escaped(field, quote), mark)
+
+
+def _escaped(field: T.StructField, quote: str) -> Column:
+    text = wire_text(field)
+    return F.replace(text, F.lit(quote), F.lit(quote * 2)) if is_free_text(field) else text
+
+
+def is_free_text(field: T.StructField) -> bool:
+    """Whether a column's wire text can hold quotes, commas or line breaks."""
+    return not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.TimestampType, T.TimestampNTZType))
 
 
 def json_text(schema: T.StructType, indented: bool = False) -> Column:
@@ -64,8 +75,11 @@ def json_text(schema: T.StructType, indented: bool = False) -> Column:
 
 def _json_member(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.DoubleType):
-        # A variant is written with the digits it was parsed from; NaN and the infinities become null.
-        return F.try_parse_json(wire_text(field))
+        # A variant can be an integer in one row and a double in the next. JSON has no NaN or infinity.
+        value = column_of(field)
+        whole = value.try_cast("long")
+        fraction = F.when(F.abs(value) < float("inf"), value.cast("variant"))
+        return F.when(whole == value, whole.cast("variant")).otherwise(fraction)
     if isinstance(field.dataType, (T.DecimalType, T.TimestampType, T.TimestampNTZType)):
         return wire_text(field)
     return column_of(field)
@@ -73,12 +87,13 @@ def _json_member(field: T.StructField) -> Column:
 
 def csv_text(schema: T.StructType) -> Column:
     """The row as ``"a","b"``: every value quoted, and null as ``""``."""
-    return F.concat_ws(",", *[F.coalesce(quoted(wire_text(field), '"'), F.lit('""')) for field in schema])
+    values = F.array_join(F.array(*[_escaped(field, '"') for field in schema]), '","', "")
+    return F.concat(F.lit('"'), values, F.lit('"'))
 
 
 def sql_text(schema: T.StructType, table: str) -> Column:
     """The row as ``INSERT INTO table VALUES ('a','b');``: every value quoted, and null as ``NULL``."""
-    values = F.concat_ws(",", *[F.coalesce(quoted(wire_text(field), "'"), F.lit("NULL")) for field in schema])
+    values = F.array_join(F.array(*[quoted(field, "'") for field in schema]), ",", "NULL")
     return F.concat(F.lit(insert_prefix(table)), values, F.lit(");"))
 
 

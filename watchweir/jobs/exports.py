@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from watchweir.generators.events import DEFAULT_AS_OF, DEFAULT_SEED, generate_security_events
 from watchweir.jobs.loads import parse_events
 from watchweir.operators.rows import union_all
-from watchweir.schemas import EVENT, EVENT_SQL_TYPES, EVENT_TABLE, FORMATS
+from watchweir.schemas import EVENT, EVENT_SQL_TYPES, EVENT_TABLE
 from watchweir.session import run_together
 from watchweir.sources.csv_files import write_csv
 from watchweir.sources.filesystem import FileInfo
 from watchweir.sources.folders import read_folder
-from watchweir.sources.json_files import write_json_arrays
+from watchweir.sources.json_files import read_json_array, write_json_arrays
 from watchweir.sources.sql_files import STANDARD, Dialect, write_sql_dump
 from watchweir.workspace import materialize, scratch_scope
 
@@ -44,13 +44,12 @@ def generate_event_exports(
 
 def read_export(spark: SparkSession, folder: str, dialect: Dialect = STANDARD) -> DataFrame:
     """The events of an export, once per ``file_format``; reading fails if any part of it is damaged."""
-    tables = []
-    for name in FORMATS:
-        parsed = parse_events(read_folder(spark, f"{folder}/{name}", with_empty=False), name, dialect=dialect)
+    tables = {"json": read_json_array(spark, f"{folder}/json", EVENT)}
+    for name in ("csv", "sql"):
+        parsed = parse_events(read_folder(spark, f"{folder}/{name}", with_empty=False), name, dialect)
         damage = F.raise_error(F.concat(F.lit("Damaged export file "), "file_name"))
-        is_sound = F.when(F.col("refused").isNull(), True).otherwise(damage)
-        tables.append(parsed.where(is_sound).select(F.lit(name).alias("file_format"), *EVENT.names))
-    return union_all(tables)
+        tables[name] = parsed.where(F.when(F.col("refused").isNull(), True).otherwise(damage))
+    return union_all(rows.select(F.lit(name).alias("file_format"), *EVENT.names) for name, rows in tables.items())
 
 
 def _write_formats(

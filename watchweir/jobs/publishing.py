@@ -41,11 +41,9 @@ def publish_synthetic(
     seed: int = DEFAULT_SEED,
     as_of: datetime = DEFAULT_AS_OF,
     topics: Sequence[Topic] = TOPICS,
-) -> DataFrame:
-    """Publish ``n`` synthetic messages, spread evenly over ``topics``, and return them as a table."""
-    messages = generate_messages(row_numbers(spark, n), seed, as_of, topics)
-    destination.publish(messages)
-    return messages
+) -> None:
+    """Publish ``n`` synthetic messages, spread evenly over ``topics``."""
+    destination.publish(generate_messages(row_numbers(spark, n), seed, as_of, topics))
 
 
 def publish_and_archive(tables: Mapping[str, DataFrame], transport: Topics, archive: TopicArchive) -> DataFrame:

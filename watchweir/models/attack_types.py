@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,44 +14,50 @@ from pyspark.sql import functions as F
 from watchweir.functions.text import words
 from watchweir.functions.times import local_literal
 from watchweir.models.training import DEFAULT_CUTOFF, Scored, fit_and_save, report_quality
-from watchweir.operators.rows import without_copies
+from watchweir.operators.ranking import most_frequent
+from watchweir.operators.rows import spread, without_copies
 from watchweir.sources.tables import save_table
 from watchweir.workspace import materialize, scratch_scope
 
-# The model has a weight for each type and each of this many commonest words, whatever the number of events.
-VOCABULARY_SIZE = 8192
+# The model has a weight for each type and hashed word, so these two bound its size whatever the data holds.
+MAX_TYPES = 256
+WORD_BUCKETS = 1 << 13
 
 
 def classify_attack_types(events: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> Scored:
     """Train on typed events before ``cutoff``, predict every event and report the accuracy on the others."""
     is_training = F.col("tipo_ataque").isNotNull() & (F.col("timestamp") < local_literal(cutoff)).eqNullSafe(True)
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="tipo_ataque", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=0.5),
-    ])
     with scratch_scope():
-        rows = materialize(without_copies(events, "id", "tipo_ataque", "payload", is_training.alias("is_training")))
-        model = fit_and_save(pipeline, _with_words(rows.where("is_training")), folder)
+        used = without_copies(events, "id", "tipo_ataque", "payload", is_training.alias("is_training"))
+        rows = spread(materialize(used))
+        model = _train(rows.where("is_training"), folder)
         scores = save_table(predict_attack_types(rows, model).drop("payload"), folder, "scores")
     later = scores.where(~F.col("is_training") & F.col("tipo_ataque").isNotNull())
-    is_right = (F.col("predicted_attack") == F.col("tipo_ataque")).cast("double")
-    return Scored(scores, report_quality(later.agg(F.count("*").alias("rows"), F.avg(is_right).alias("accuracy")), folder))
+    accuracy = F.avg((F.col("predicted_attack") == F.col("tipo_ataque")).cast("double"))
+    return Scored(scores, report_quality(later.agg(F.count("*").alias("rows"), accuracy.alias("accuracy")), folder))
 
 
 def predict_attack_types(events: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``predicted_attack`` and ``confidence`` from each row's ``payload``; both are null without a model."""
     if model is None:
-        return events.withColumns({"predicted_attack": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    types, vectorizer, classifier = model.stages
-    predicted = classifier.transform(vectorizer.transform(_with_words(events)))
-    return predicted.select(
+        unknown = F.lit(None)
+        return events.withColumns({"predicted_attack": unknown.cast("string"), "confidence": unknown.cast("double")})
+    types, hasher, classifier = model.stages
+    return classifier.transform(hasher.transform(events.withColumn("words", words("payload")))).select(
         *events.columns,
         F.get(F.lit(list(types.labelsArray[0])), F.col("prediction").cast("int")).alias("predicted_attack"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 
 
-def _with_words(events: DataFrame) -> DataFrame:
-    # Every payload gets the empty word, so that there is a vocabulary even if none has words.
-    return events.withColumn("words", F.array_append(words("payload"), ""))
+def _train(events: DataFrame, folder: str) -> PipelineModel | None:
+    """Fit on the most frequent types; should there be more than ``MAX_TYPES``, the rarest are never predicted."""
+    types = [name for name, _ in most_frequent(events, ["tipo_ataque"], MAX_TYPES).collect()]
+    if not types:
+        return None
+    pipeline = Pipeline(stages=[
+        StringIndexerModel.from_labels(types, inputCol="tipo_ataque", outputCol="label", handleInvalid="skip"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
+        NaiveBayes(smoothing=0.5),
+    ])
+    return fit_and_save(pipeline, events.withColumn("words", words("payload")), folder)

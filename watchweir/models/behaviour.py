@@ -47,5 +47,5 @@ def _learn_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     if points.isEmpty():
         return [[0.0] * len(MEASURES)]
     vectors = points.withColumn("features", array_to_vector(F.array(*[F.log1p(name) for name in MEASURES])))
-    model = KMeans(k=k, seed=seed, weightCol="count", tol=0.01).fit(vectors)
+    model = KMeans(k=k, seed=seed, weightCol="count", maxIter=50).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())

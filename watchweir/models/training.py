@@ -24,10 +24,8 @@ class Scored(NamedTuple):
     quality: DataFrame
 
 
-def fit_and_save(pipeline: Pipeline, training: DataFrame, folder: str) -> PipelineModel | None:
-    """Fit the pipeline, save it as ``<folder>/model`` and return it as loaded; ``None`` if nothing trains."""
-    if training.isEmpty():
-        return None
+def fit_and_save(pipeline: Pipeline, training: DataFrame, folder: str) -> PipelineModel:
+    """Fit the pipeline, save it as ``<folder>/model`` and return it as loaded, so that scores come from what is kept."""
     pipeline.fit(training).write().overwrite().save(f"{folder}/model")
     return load_model(folder)
 

@@ -26,6 +26,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     links = materialize(lookup(edges, totals, ["src"]).select("src", "dst", share))
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # After the first hop, scores only leave nodes that are themselves targets.
+    onward = materialize(lookup(links, links.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi"))
 
     saved, unsaved = [], [nodes.withColumns({"mass": F.lit(1.0), "hops": F.lit(0)})]
     moving = links.withColumn("mass", F.lit(1.0))
@@ -35,7 +37,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         if hops % _HOPS_PER_CHECKPOINT == 0 or hops == iterations:
             saved.append(materialize(union_all(unsaved)))
             arrived, unsaved = saved[-1].where(F.col("hops") == hops).drop("hops"), []
-        moving = lookup(links, arrived.withColumnRenamed("node", "src"), ["src"])
+        moving = lookup(onward, arrived.withColumnRenamed("node", "src"), ["src"])
 
     walks = union_all(saved + unsaved)
     mass_by_hops = dict(walks.groupBy("hops").agg(F.sum("mass")).collect())

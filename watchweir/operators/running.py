@@ -104,7 +104,9 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **v
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     # Each border between partitions cuts at most one key, so this has under two rows per partition.
     cut_keys = _carried_values(sliced, keys, order, values).where("_is_cut")
-    return _combined(sliced, F.broadcast(cut_keys), keys, order, values)
+    one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    ordered = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    return _combined(one_per_task, F.broadcast(cut_keys), keys, ordered, values)
 
 
 def with_running_by_number(rows: DataFrame, keys: Sequence[str], number: str, **values: Running) -> DataFrame:
@@ -113,7 +115,9 @@ def with_running_by_number(rows: DataFrame, keys: Sequence[str], number: str, **
     A slice is a fixed block of 65,536 numbers, so nothing needs to be sampled or written.
     """
     sliced = rows.withColumn("_slice", F.shiftright(F.col(number).cast("long"), _BLOCK_BITS))
-    return _combined(sliced, _carried_values(sliced, keys, [number], values), keys, [number], values)
+    # Partitioned by the join key, the window shares its shuffle with the join.
+    ordered = Window.partitionBy("_group").orderBy(number)
+    return _combined(sliced, _carried_values(sliced, keys, [number], values), keys, ordered, values)
 
 
 def _up_to(ordered: WindowSpec, end: int) -> WindowSpec:
@@ -136,10 +140,9 @@ def _carried_values(
 
 
 def _combined(
-    sliced: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Running]
+    sliced: DataFrame, carried: DataFrame, keys: Sequence[str], ordered: WindowSpec, values: dict[str, Running]
 ) -> DataFrame:
-    # As a struct, the group compares null keys as equal, and the window and the join share a shuffle.
-    ordered = Window.partitionBy("_group").orderBy(*order)
+    # As a struct, the group compares null keys as equal.
     inside = sliced.withColumn("_group", F.struct(*keys, "_slice")).withColumns(
         {name: value.inside(ordered) for name, value in values.items()}
     )

@@ -132,7 +132,7 @@ PAYLOAD_WORDS_SQL = f"SELECT id, tipo_ataque, unnest({WORDS}) AS palabra FROM ev
 
 def security_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine standard results for the stored events, from a single scan."""
-    return reports.security_report(read_events(spark, data_dir))
+    return reports.security_report(spread(read_events(spark, data_dir)))
 
 
 SECURITY_REPORT_SQL = _FULL_REPORT.format(events="FROM eventos_seguridad")

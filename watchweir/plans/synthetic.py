@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchweir.generators.events import row_numbers
-from watchweir.generators.records import generate_records
+from watchweir.generators.records import generate_messages, generate_records
 from watchweir.jobs.exports import generate_event_exports
-from watchweir.jobs.publishing import publish_synthetic
 from watchweir.schemas import LOGS, PEOPLE, SALES, SENSORS, TRANSACTIONS, Topic
 from watchweir.sources.tables import read_events, read_table
 from watchweir.sources.topics import FolderTopics
-from watchweir.workspace import new_folder
+from watchweir.workspace import materialize, new_folder
 
 
 def generate_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,9 @@ def generate_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic envelopes mixed over the five topics, also published to a message folder."""
     size = read_table(spark, data_dir, "topic_messages").count()
-    return publish_synthetic(spark, size, FolderTopics(new_folder(spark, "topics")))
+    messages = materialize(generate_messages(row_numbers(spark, size)))
+    FolderTopics(new_folder(spark, "topics")).publish(messages)
+    return messages
 
 
 def generate_people(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,16 +43,17 @@ class TopicArchive(StreamJob):
         is_valid = F.col("valid")
         decoded = decode_envelopes(spread(batch)).withColumn("value", F.when(~is_valid, F.col("value")))
         with cached(decoded) as messages:
+            new = messages.select("topic", is_valid.cast("long"), (~is_valid).cast("long"))
+            sums = self.totals(before=number).union(new).groupBy("topic").sum("archived", "rejected")
+            # There is one row for each of the five topics, and counting them fills the cache for the writes.
+            totals = sums.toDF(*_TOTALS.names).toArrow()
             run_together(
                 batch.sparkSession,
                 *[partial(self.write_format, messages.where(is_valid), name, number) for name in FORMATS],
                 partial(self._rejected.write, messages.where(~is_valid).hint("rebalance"), number),
             )
-            new = messages.select("topic", is_valid.cast("long"), (~is_valid).cast("long"))
-            totals = self.totals(before=number).union(new).groupBy("topic").sum("archived", "rejected")
-            self._totals.write(totals.toDF(*_TOTALS.names), number)
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("%d messages archived after batch %d", sum(self.archived_counts().values()), number)
+        self._totals.write(self.spark.createDataFrame(totals).coalesce(1), number)
+        logger.info("%d messages archived after batch %d", sum(totals["archived"].to_pylist()), number)
 
     def write_format(self, messages: DataFrame, file_format: str, number: int) -> None:
         """Write one format's lines of a batch."""
