@@ -16,10 +16,14 @@ from watchweir.schemas import TOPICS, Topic
 
 AWKWARD_TEXTS = [
     None, "", " ", "NULL", "null", " padded ", "O'Hara", "''", 'say "hi"', '"', "a,b", "back\\slash", "ends with \\",
-    "\\'", "two\nlines", "crlf\r\nline", "lone\rreturn", "ends\n", "tab\tand\x01\x00", "Año_1 °C 警告 🙂", "${name}",
-    "x');\nINSERT INTO eventos_seguridad VALUES (1", "#comment", "007 7 A a", "line separator",
+    "\\'", "two\nlines", "crlf\r\nline", "lone\rreturn", "ends\n", "tab\tand\x01\x00", "Año_1 °C 警告 🙂",
+    "${name}", "x');\nINSERT INTO eventos_seguridad VALUES (1", "#comment", "007 7 A a", "line\u2028separator",
 ]
 ADDRESSES = [None, "", "10.0.0.1", "10.0.0.1", "10.0.0.1", "10.0.0.2", "10.0.0.3", "10.0.0.1\n", "010.0.0.1", "::1"]
+WRONG_VALUES = ["n/d", "12", 12, 1.5, True, 2**63, [1], {"a": 1}, "2025-02-30 00:00:00", "2025-06-01T00:00:00Z"]
+JUNK_MESSAGES = [
+    None, b"", b"\xff\xfe", b"[]", b"{}", b'{"json":1,"csv":"","sql":""}', b'{"json":"","csv":"","sql":""}',
+]
 START = datetime(2025, 3, 9, 1, 30)
 
 
@@ -73,7 +77,8 @@ class OddTables:
         if self.random.random() < 0.1:
             return self.pick([None, datetime(1970, 1, 1, 5), datetime(2035, 6, 1)])
         hours = self.pick([0, 0, 0, 0, 0, 0, 24, 27, 55, 200])
-        return START + timedelta(hours=hours, minutes=5 * self.random.randrange(24), microseconds=self.pick([0, 0, 0, 1]))
+        minutes, microseconds = 5 * self.random.randrange(24), self.pick([0, 0, 0, 1])
+        return START + timedelta(hours=hours, minutes=minutes, microseconds=microseconds)
 
     def event(self, number: int | None) -> dict:
         pick = self.pick
@@ -120,7 +125,7 @@ class OddTables:
     def damaged(self, record: dict) -> dict:
         """Now and then the record with a field dropped, added or wrongly typed."""
         name = self.pick(list(record))
-        wrong = self.pick(["n/d", "12", 12, 1.5, True, 2**63, [1], {"a": 1}, "2025-02-30 00:00:00", "2025-06-01T00:00:00Z"])
+        wrong = self.pick(WRONG_VALUES)
         without = {key: value for key, value in record.items() if key != name}
         return self.pick([record, record, without, {**record, name: wrong}, {**record, name.upper(): wrong}])
 
@@ -129,8 +134,10 @@ class OddTables:
             events = [self.event(self.pick([None, *range(1480, 1520)])) for _ in range(20)]
             return json.dumps([self.damaged(event) for event in events], default=str, indent=2, ensure_ascii=False)
 
-        broken = ["", "[]", "null", array()[:-1], array() + "x", array() + array(), '{"id":1}\n{"id":2}\n', '[{"id":1},2]',
-                  '[{"id":1},null]', "[{'id':1}]", '{"id":1}', "\r\n\r\n\n\rtail"]
+        broken = [
+            "", "[]", "null", array()[:-1], array() + "x", array() + array(), '{"id":1}\n{"id":2}\n',
+            '[{"id":1},2]', '[{"id":1},null]', "[{'id':1}]", '{"id":1}', "\r\n\r\n\n\rtail",
+        ]
         files = {f"{number}.json": content for number, content in enumerate([array() for _ in range(12)] + broken)}
         files |= {"upper.JSON": array(), "notes.txt": array()}
         return [
@@ -141,7 +148,7 @@ class OddTables:
     def messages(self) -> list[dict]:
         rows = []
         for topic in TOPICS:
-            values = [None, b"", b"\xff\xfe", b"[]", b"{}", b'{"json":1,"csv":"","sql":""}', b'{"json":"","csv":"","sql":""}']
+            values = list(JUNK_MESSAGES)
             for _ in range(80):
                 record = self.record(topic, self.pick([*self.ids[:15], "new"]), finite=True)
                 values.append(json.dumps(unescaped_texts(topic, self.damaged(record))).encode())
@@ -157,7 +164,8 @@ class OddTables:
     def archive_lines(self) -> list[dict]:
         files = {(node, name): [] for node in (1, 2) for name in ("json", "csv", "sql")}
         topics = self.random.choices(TOPICS, k=60)
-        envelopes = [unescaped_texts(topic, self.record(topic, self.pick(self.ids[:50]), finite=True)) for topic in topics]
+        records = [self.record(topic, self.pick(self.ids[:50]), finite=True) for topic in topics]
+        envelopes = list(map(unescaped_texts, topics, records))
         for texts in self.random.choices(envelopes, k=150):
             node = self.pick([1, 2])
             for name, text in texts.items():

@@ -28,7 +28,8 @@ def run(spark, capsys, caplog):
 def test_generate_then_list_report_load_and_follow(spark, run, folder):
     run(f"generate-events --rows 300 --seed 1 --as-of 2025-01-01 --output {folder}/exports")
     assert "create-table.sql" in run(f"manifest --exports {folder}/exports")
-    assert re.search(r"(?s)^total\n.*\|300 *\|.*attack_words", run(f"report --exports {folder}/exports --output {folder}/report"))
+    printed = run(f"report --exports {folder}/exports --output {folder}/report")
+    assert re.search(r"(?s)^total\n.*\|300 *\|.*attack_words", printed)
     loaded = run(f"load sql --dialect standard --exports {folder}/exports --output {folder}/loaded")
     assert loaded.startswith("300 events loaded, 0 files")
     run(f"follow-exports --exports {folder}/exports --output {folder}/totals")
@@ -49,7 +50,8 @@ def test_produce_then_consume(spark, run, odd_dir, folder, caplog):
     run(f"publish --data {odd_dir} {transport}")
     run(f"consume archive {transport} --output {folder}/archive")
     run(f"publish-and-archive --data {odd_dir} {transport} --output {folder}/archive")
-    assert TopicArchive(spark, f"{folder}/archive").archived_counts()["ventas"] == 40 + 2 * len(stored_rows(odd_dir, "ventas"))
+    archived = TopicArchive(spark, f"{folder}/archive").archived_counts()
+    assert archived["ventas"] == 40 + 2 * len(stored_rows(odd_dir, "ventas"))
 
 
 def test_jobs_and_queries_on_the_stored_tables(spark, run, odd_dir, folder):

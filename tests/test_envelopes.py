@@ -24,7 +24,7 @@ from watchweir.streaming.archive import TopicArchive
 
 
 def message_table(spark, values):
-    rows = [{"topic": "logs-sistema", "partition_id": 0, "msg_offset": n, "value": value} for n, value in enumerate(values)]
+    rows = [{"topic": "logs-sistema", "msg_offset": offset, "value": value} for offset, value in enumerate(values)]
     return table(spark, MESSAGE, rows)
 
 
@@ -39,13 +39,15 @@ def test_the_three_texts_of_a_record(spark):
 
 def test_the_total_is_one_product_of_doubles(spark):
     sales = table(spark, SALES.stored_schema, [{"cantidad": 1, "precio_unitario": 100.0}])
-    assert tuples(with_sale_totals(sales).select("subtotal", "impuesto", "total")) == [(100.0, 16.0, 115.99999999999999)]
+    amounts = with_sale_totals(sales).select("subtotal", "impuesto", "total")
+    assert tuples(amounts) == [(100.0, 16.0, 115.99999999999999)]
 
 
 def test_doubles_take_their_shortest_text(spark):
     draw = random.Random(5)
     numbers = [10 ** draw.uniform(-3, 7) for _ in range(20_000)] + [2.0**power for power in range(-9, 23)]
-    numbers += [draw.randrange(1, 10**8) / 100 * draw.choice([1, 0.16, 1.16]) for _ in range(20_000)] + [0.001, 0.002, 0.0]
+    numbers += [draw.randrange(1, 10**8) / 100 * draw.choice([1, 0.16, 1.16]) for _ in range(20_000)]
+    numbers += [0.001, 0.002, 0.0]
     rows = table(spark, schema_of(x=DOUBLE), [{"x": number} for number in numbers])
     shortest = [repr(number).removesuffix(".0") for number in numbers]
     assert tuples(envelopes.to_csv_lines(rows)) == [(f'"{text}"',) for text in shortest]
@@ -53,7 +55,8 @@ def test_doubles_take_their_shortest_text(spark):
 
 
 def test_times_are_cut_to_milliseconds_also_before_1970(spark):
-    times = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2025, 3, 1, 15, 26, 30), datetime(1, 1, 1, 0, 0, 0, 1_999)]
+    texts = ["1969-12-31 23:59:59.999999", "2025-03-01 15:26:30", "0001-01-01 00:00:00.0019"]
+    times = map(datetime.fromisoformat, texts)
     people = table(spark, PEOPLE.schema, [{"fecha_registro": time} for time in times])
     written = [json.loads(line)["fecha_registro"] for (line,) in tuples(envelopes.to_json_lines(people))]
     assert written == ["1969-12-31T23:59:59.999Z", "2025-03-01T15:26:30.000Z", "0001-01-01T00:00:00.001Z"]
@@ -72,9 +75,10 @@ def test_only_whole_utf8_objects_with_three_strings_are_valid(spark):
     good = b'{"json":"j","csv":"","sql":"s"}'
     valid = [good, b" " + good + b"\r\n", b'{"json":1,"x":[{}],' + good[1:], good.replace(b'"json"', b'"\\u006ason"')]
     invalid = [
-        None, b"", b"null", b"{}", b'"text"', b"[" + good + b"]", good[:-1], good + b"x", good + b"," + good, good + b"]}",
-        good.replace(b'"j"', b'"\xff"'), good.replace(b'"j"', b"7"), good.replace(b'"j"', b"null"), good.replace(b'"j"', b"{}"),
-        good.replace(b"json", b"JSON"), good.replace(b'"', b"'"), good[:-1] + b',"sql":0}', b"\xef\xbb\xbf" + good,
+        None, b"", b"null", b"{}", b'"text"', b"[" + good + b"]", good[:-1], b"\xef\xbb\xbf" + good,
+        *[good + rest for rest in (b"x", b"," + good, b"]}")],
+        *[good.replace(b'"j"', member) for member in (b'"\xff"', b"7", b"null", b"{}")],
+        good.replace(b"json", b"JSON"), good.replace(b'"', b"'"), good[:-1] + b',"sql":0}',
         good.decode().encode("utf-16"),
     ]
     decoded = envelopes.decode_envelopes(message_table(spark, valid + invalid)).select("valid", *envelopes.LINE_COLUMNS)
@@ -88,7 +92,8 @@ def test_fields_outside_their_wire_form_are_null(spark):
         '{"edad":"30","ingreso_mensual":"123456789.00","fecha_registro":"2025-02-30T15:26:30.000Z"}',
         '{"edad":30.0,"ingreso_mensual":"5000.505","fecha_registro":1740842790000}',
     ]
-    parsed = envelopes.parse_records(table(spark, schema_of(json_line=TEXT), [{"json_line": line} for line in lines]), PEOPLE)
+    rows = table(spark, schema_of(json_line=TEXT), [{"json_line": line} for line in lines])
+    parsed = envelopes.parse_records(rows, PEOPLE)
     assert tuples(parsed.select("edad", "ingreso_mensual", "fecha_registro", "nombre")) == [
         (30, Decimal("-5000.50"), datetime(2025, 3, 1, 15, 26, 30), ""), *[(None,) * 4] * 3,
     ]
@@ -99,11 +104,14 @@ def test_the_audit_keeps_the_spelling_of_numbers_and_skips_nested_records(spark)
         return json.dumps({"json": record, "csv": csv_line, "sql": ""}).encode()
 
     values = [
-        envelope(' { "a" : 1.50 , "b":1E3,"c":-0,"d":null,"e":"}$1\\\\\\u00e9"}\n', '"1.50","1E3","-0","null","}$1\\é"'),
+        envelope(
+            ' { "a" : 1.50 , "b":1E3,"c":-0,"d":null,"e":"}$1\\\\\\u00e9"}\n', '"1.50","1E3","-0","null","}$1\\é"'
+        ),
         envelope('{"a":1.50}', '"1.5"'),
         *[envelope(record, "") for record in ("{}", '{"a":[1]}', '{"a":{}}', '{"a":1', '{"a":1}x', '{"a":01}', "[1]")],
     ]
-    assert tuples(audit_encodings(message_table(spark, values)).select("msg_offset", "csv_matches")) == [(0, True), (1, False)]
+    audit = audit_encodings(message_table(spark, values))
+    assert tuples(audit.select("msg_offset", "csv_matches")) == [(0, True), (1, False)]
 
 
 def test_the_audit_agrees_with_pythons_parser(spark, tables_dir):

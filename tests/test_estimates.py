@@ -64,8 +64,9 @@ def test_percentiles_keep_integers_that_no_double_can_hold(spark):
 
 def test_percentiles_of_far_more_values_than_a_sketch_holds(spark):
     count = 3_000_000
-    events = spark.range(count, numPartitions=20).select(F.lit("TCP").alias("protocolo"), F.col("id").alias("bytes_transferidos"))
-    assert tuples(estimates.transfer_percentiles(events))[0][2:] == pytest.approx([0.5 * count, 0.95 * count, 0.99 * count], abs=0.001 * count)
+    events = spark.range(count, numPartitions=20).toDF("bytes_transferidos").withColumn("protocolo", F.lit("TCP"))
+    [(_, _, *found)] = tuples(estimates.transfer_percentiles(events))
+    assert found == pytest.approx([0.5 * count, 0.95 * count, 0.99 * count], abs=0.001 * count)
 
 
 def test_heavy_hitters(spark, events_dir):
@@ -79,5 +80,7 @@ def test_heavy_hitters(spark, events_dir):
     for name, item, estimate, total in result:
         assert total == totals[name]
         assert counts[name][item] >= 0.001 * total >= abs(estimate - counts[name][item])
-    dominant = {(name, item) for name in counts for item, count in counts[name].items() if count >= 0.002 * totals[name]}
+    dominant = {
+        (name, item) for name in counts for item, count in counts[name].items() if count >= 0.002 * totals[name]
+    }
     assert dominant <= {row[:2] for row in result}

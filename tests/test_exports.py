@@ -72,7 +72,8 @@ def test_every_csv_file_is_what_pythons_writer_would_write(spark, folder, tmp_pa
 def test_the_dump_recreates_the_table_in_a_database(spark, folder):
     # SQLite takes no NUL character in a script; the read-back test below covers that row.
     loadable = [place for place, text in enumerate(AWKWARD_TEXTS) if "\0" not in (text or "")]
-    write_sql_dump(table(spark, EVENT, [EVENTS[place] for place in loadable]), folder, "eventos_seguridad", "id", rows_per_file=2)
+    events = table(spark, EVENT, [EVENTS[place] for place in loadable])
+    write_sql_dump(events, folder, "eventos_seguridad", "id", rows_per_file=2)
     with closing(sqlite3.connect(":memory:")) as database:
         for script in texts(folder, "sql"):
             database.executescript(script)
@@ -97,19 +98,29 @@ def test_all_three_formats_read_back_and_a_rerun_replaces_them(spark, folder, di
 @pytest.mark.parametrize("topic", [SALES, TRANSACTIONS], ids=lambda topic: topic.name)
 def test_dumps_of_other_tables_keep_doubles_decimals_and_booleans(spark, folder, topic):
     odd = OddTables(seed=4)
-    records = [odd.record(topic, record_id, finite=True) | {"fecha": datetime(2025, 6, 1)} for record_id in odd.ids[:40]]
+    records = [odd.record(topic, key, finite=True) | {"fecha": datetime(2025, 6, 1)} for key in odd.ids[:40]]
     write_sql_dump(table(spark, topic.schema, records), folder, topic.table)
     parsed = parse_sql_files(read_folder(spark, folder), topic.schema, topic.table, STANDARD)
     assert_same_rows(parsed.select(*topic.schema.names, "refused"), [(*record.values(), None) for record in records])
 
 
+def test_a_folder_that_no_export_wrote_is_not_replaced(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "precious.csv").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(table(spark, EVENT, EVENTS), str(tmp_path))
+    assert texts(str(tmp_path), "csv") == ["keep"]
+
+
 def test_an_empty_table_gives_well_formed_files(spark, folder):
     export_events(table(spark, EVENT, []), folder)
     assert texts(folder, "json") == ["[]\n"]
     assert texts(folder, "csv") == [",".join(EVENT.names) + "\r\n"]
 
 
-@pytest.mark.parametrize(("name", "text"), [("json", '[{"id": 1}'), ("csv", "id\r\n1,"), ("sql", "INSERT INTO eventos")])
+@pytest.mark.parametrize(
+    ("name", "text"), [("json", '[{"id": 1}'), ("csv", "id\r\n1,"), ("sql", "INSERT INTO eventos")]
+)
 def test_reading_a_damaged_export_fails(spark, folder, name, text):
     export_events(table(spark, EVENT, EVENTS), folder)
     # A cut-off file, made up for the test.
@@ -120,7 +131,8 @@ def test_reading_a_damaged_export_fails(spark, folder, name, text):
 
 def test_generated_events_are_the_same_in_all_three_formats(spark, folder):
     events = tuples(generate_event_exports(spark, 50, folder))
-    assert_same_rows(read_export(spark, folder), [(name, *event) for name in ("json", "csv", "sql") for event in events])
+    expected = [(name, *event) for name in ("json", "csv", "sql") for event in events]
+    assert_same_rows(read_export(spark, folder), expected)
 
 
 def test_manifests_of_a_folder_and_of_its_file_table_agree(spark, tmp_path):

@@ -19,12 +19,25 @@ from watchweir.schemas import EVENT, LOGS, PEOPLE, SALES, SENSORS, TOPIC_BY_NAME
 AS_OF = datetime(2024, 2, 29, 12)
 
 CHOICES = {
-    "puerto_destino": vocabulary.PORTS, "protocolo": vocabulary.PROTOCOLS, "tipo_ataque": vocabulary.ATTACK_TYPES,
-    "sistema_destino": vocabulary.TARGET_SYSTEMS, "severidad": vocabulary.SEVERITIES, "estado": vocabulary.EVENT_STATUSES,
-    "payload": PAYLOADS, "edad": range(18, 81), "genero": vocabulary.GENDERS, "cantidad": range(1, 6),
-    "metodo_pago": vocabulary.PAYMENT_METHODS, "estatus": vocabulary.SALE_STATUSES, "divisa": vocabulary.TRANSACTION_KINDS,
-    "aprobada": (True, False), "nivel": vocabulary.LOG_LEVELS, "codigo_estado": vocabulary.STATUS_CODES,
-    "entorno": vocabulary.ENVIRONMENTS, "tipo_sensor": vocabulary.SENSOR_SPECS, "nivel_bateria": range(101),
+    "puerto_destino": vocabulary.PORTS,
+    "protocolo": vocabulary.PROTOCOLS,
+    "tipo_ataque": vocabulary.ATTACK_TYPES,
+    "sistema_destino": vocabulary.TARGET_SYSTEMS,
+    "severidad": vocabulary.SEVERITIES,
+    "estado": vocabulary.EVENT_STATUSES,
+    "payload": PAYLOADS,
+    "edad": range(18, 81),
+    "genero": vocabulary.GENDERS,
+    "cantidad": range(1, 6),
+    "metodo_pago": vocabulary.PAYMENT_METHODS,
+    "estatus": vocabulary.SALE_STATUSES,
+    "divisa": vocabulary.TRANSACTION_KINDS,
+    "aprobada": (True, False),
+    "nivel": vocabulary.LOG_LEVELS,
+    "codigo_estado": vocabulary.STATUS_CODES,
+    "entorno": vocabulary.ENVIRONMENTS,
+    "tipo_sensor": vocabulary.SENSOR_SPECS,
+    "nivel_bateria": range(101),
     "alerta_activa": (True, False),
 }
 RANGES = {
@@ -32,8 +45,12 @@ RANGES = {
     "monto": (100, 10_000), "tiempo_respuesta_ms": (10, 5_000),
 }
 PATTERNS = {
-    "hash_md5": "[0-9a-f]{32}", "email": r"[a-z.0-9]+@example\.\w+", "cuenta_origen": r"\d{8}", "cuenta_destino": r"\d{8}",
-    "mac_address_sensor": "[0-9a-f]{2}(:[0-9a-f]{2}){5}", "version_firmware": r"\d\.\d\.\d",
+    "hash_md5": "[0-9a-f]{32}",
+    "email": r"[a-z.0-9]+@example\.\w+",
+    "cuenta_origen": r"\d{8}",
+    "cuenta_destino": r"\d{8}",
+    "mac_address_sensor": "[0-9a-f]{2}(:[0-9a-f]{2}){5}",
+    "version_firmware": r"\d\.\d\.\d",
 }
 
 
@@ -41,7 +58,8 @@ def assert_uniform(values, choices) -> None:
     """Every choice occurs, and the chi-squared statistic lies within five standard deviations."""
     counts, expected = Counter(values), len(values) / len(choices)
     assert set(counts) == set(choices)
-    assert sum((count - expected) ** 2 / expected for count in counts.values()) < len(choices) + 5 * (2 * len(choices)) ** 0.5
+    chi_squared = sum((count - expected) ** 2 / expected for count in counts.values())
+    assert chi_squared < len(choices) + 5 * (2 * len(choices)) ** 0.5
 
 
 def assert_in_domains(rows: list[dict]) -> None:
@@ -89,7 +107,7 @@ def test_records_fill_their_domains(spark, topic):
         assert AS_OF - span < record[topic.time_field] < AS_OF
         if topic == SALES:
             subtotal = record["cantidad"] * record["precio_unitario"]
-            assert (record["subtotal"], record["impuesto"], record["total"]) == (subtotal, subtotal * 0.16, subtotal * 1.16)
+            assert [record[name] for name in SALES.derived_fields] == [subtotal, subtotal * 0.16, subtotal * 1.16]
         if topic == SENSORS:
             spec, value = vocabulary.SENSOR_SPECS[record["tipo_sensor"]], record["valor_registrado"]
             assert record["unidad_medida"] == spec.unit and spec.low <= value <= spec.high and value == round(value, 2)
@@ -118,4 +136,5 @@ def test_messages_repeat_for_a_seed_and_keep_to_the_chosen_topics(spark):
     messages = generate_messages(rows, topics=[LOGS])
     assert_same_rows(generate_messages(rows.repartition(3), topics=[LOGS]), tuples(messages))
     assert not set(tuples(generate_messages(rows, seed=7, topics=[LOGS]))) & set(tuples(messages))
-    assert_same_rows(parse_records(decode_envelopes(messages), LOGS, keep=["seq"]), tuples(generate_records(rows, LOGS)))
+    unpacked = parse_records(decode_envelopes(messages), LOGS, keep=["seq"])
+    assert_same_rows(unpacked, tuples(generate_records(rows, LOGS)))

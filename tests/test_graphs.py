@@ -44,6 +44,10 @@ def mutual_groups(edges) -> list[set]:
     return groups
 
 
+def rings_of(edges) -> list[set]:
+    return [group for group in mutual_groups(edges) if len(group) > 1]
+
+
 def connected_groups(edges) -> list[set]:
     return mutual_groups([*edges, *[(dst, src) for src, dst in edges]])
 
@@ -67,7 +71,8 @@ def plain_arrivals(edges, starts) -> list[tuple]:
     started = dict(sorted(starts, reverse=True))
     reached = dict(started)
     while usable := [
-        (dst, at) for src, dst, at in edges if src in reached and reached[src] <= at and (dst not in reached or at < reached[dst])
+        (dst, at) for src, dst, at in edges
+        if src in reached and reached[src] <= at and (dst not in reached or at < reached[dst])
     ]:
         reached.update(sorted(usable, reverse=True))
     return [(node, at, started.get(node)) for node, at in reached.items()]
@@ -80,23 +85,29 @@ def chain(prefix: str, length: int) -> list[tuple]:
 class TestAcrossManySmallBlocks:
     @pytest.fixture(autouse=True)
     def tiny_partitions(self, configure):
-        configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+        configure({
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        })
 
     def test_components_of_a_long_chain_a_hub_and_loose_pairs(self, spark):
         draw = random.Random(1)
         loose = [(f"r{draw.randrange(300)}", f"r{draw.randrange(300)}") for _ in range(150)]
         edges = [*chain("c", 3000), *[("hub", f"leaf{n}") for n in range(1500)], *loose, ("self", "self"), ("🙂", "Ｘ")]
-        assert_same_rows(connected_components(edge_table(spark, edges), block_edges=100), as_rows(connected_groups(edges)))
+        components = connected_components(edge_table(spark, edges), block_edges=100)
+        assert_same_rows(components, as_rows(connected_groups(edges)))
 
-    @pytest.mark.parametrize("block_edges", [25, 10_000])
-    def test_strong_components_of_a_long_ring_and_rings_in_a_row(self, spark, block_edges):
-        draw = random.Random(2)
+    def test_strong_components_of_a_long_ring_and_rings_in_a_row(self, spark):
         ring = [*chain("ring", 200), ("ring00199", "ring00000"), ("ring00007", "row00000")]
         row = [*chain("row", 60), *[(f"row{n + 2:05d}", f"row{n:05d}") for n in range(0, 56, 4)]]
-        loose = [(f"r{draw.randrange(80)}", f"r{draw.randrange(80)}") for _ in range(120)]
-        edges = [*ring, *row, *loose, ("self", "self")]
-        expected = as_rows(group for group in mutual_groups(edges) if len(group) > 1)
-        assert_same_rows(strong_components(edge_table(spark, edges), block_edges), expected)
+        edges = [*ring, *row, ("self", "self")]
+        assert_same_rows(strong_components(edge_table(spark, edges)), as_rows(rings_of(edges)))
+
+    def test_parts_too_large_for_a_task_are_split_again(self, spark):
+        draw = random.Random(2)
+        edges = [(f"r{draw.randrange(80)}", f"r{draw.randrange(80)}") for _ in range(120)]
+        edges += [(dst, src) for src, dst in edges[:12]]
+        assert_same_rows(strong_components(edge_table(spark, edges), block_edges=3), as_rows(rings_of(edges)))
 
     def test_arrivals_follow_time_through_long_paths_and_ties(self, spark):
         draw = random.Random(3)
@@ -115,7 +126,8 @@ class TestAcrossManySmallBlocks:
 
 
 def attacks(tables_dir: str) -> list[dict]:
-    return [event for event in distinct_rows(tables_dir, "eventos_seguridad") if event["ip_origen"] and event["ip_destino"]]
+    events = distinct_rows(tables_dir, "eventos_seguridad")
+    return [event for event in events if event["ip_origen"] and event["ip_destino"]]
 
 
 def test_attack_components(spark, tables_dir):
@@ -149,13 +161,14 @@ def test_linked_registrations(spark, tables_dir):
 
 def test_transfer_rings(spark, tables_dir):
     transfers = [
-        (row["cuenta_origen"], row["cuenta_destino"], row["monto"] or 0)
+        (row["cuenta_origen"], row["cuenta_destino"], row["monto"] or Decimal("0.00"))
         for row in distinct_rows(tables_dir, "transacciones")
-        if row["aprobada"] and row["divisa"] == "Transferencia" and len({None, row["cuenta_origen"], row["cuenta_destino"]}) == 3
+        if row["aprobada"] and row["divisa"] == "Transferencia"
+        if len({None, row["cuenta_origen"], row["cuenta_destino"]}) == 3
     ]
     expected = [
-        (account, min(ring), len(ring), sum((sent for src, dst, sent in transfers if src == account and dst in ring), Decimal("0.00")))
-        for ring in mutual_groups([transfer[:2] for transfer in transfers]) if len(ring) > 1
+        (account, min(ring), len(ring), sum(sent for src, dst, sent in transfers if src == account and dst in ring))
+        for ring in rings_of([transfer[:2] for transfer in transfers])
         for account in ring
     ]
     assert expected

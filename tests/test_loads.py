@@ -16,18 +16,20 @@ from tests.support import assert_same_rows, dicts, stored_rows, table, tuples
 from watchweir.analytics import reports
 from watchweir.jobs.event_store import EventStore
 from watchweir.jobs.exports import export_events
-from watchweir.jobs.loads import load_events, report_on_folder, validate_events
+from watchweir.jobs.loads import load_events, load_folder, report_on_folder, validate_events
 from watchweir.plans import files
 from watchweir.schemas import EVENT, EXPORT_FILE, LOCAL_TIME, LONG
 from watchweir.sources.json_files import infer_json_schema
+from watchweir.sources.json_splits import scan_json_folder
 from watchweir.sources.tables import read_events
 
 HEADER = ",".join(EVENT.names)
 INSERT = "INSERT INTO eventos_seguridad VALUES ("
 
 
-def file_table(spark, contents: dict[str, str], day: int = 1):
-    rows = [{"file_name": name, "modified_at": datetime(2025, 6, day), "content": text} for name, text in contents.items()]
+def file_table(spark, contents: dict[str, str]):
+    arrival = datetime(2025, 6, 1)
+    rows = [{"file_name": name, "modified_at": arrival, "content": text} for name, text in contents.items()]
     return table(spark, EXPORT_FILE, rows)
 
 
@@ -65,8 +67,8 @@ def test_json_members_must_have_the_right_type(spark, folder):
 def test_json_files_that_are_not_wholly_one_array_of_objects_are_quarantined(spark, folder):
     broken = [
         "", " ", "null", "{}", '{"id":1}\n{"id":2}', '[{"id":1},{"id"', '[{"id":1}]]', '[{"id":1}]]}', '[{"id":1}],[]',
-        '[{"id":1}] x', '[{"id":1},]', "[1]", "[null]", '[""]', '[[{"id":1}]]', "[{'id':1}]", '[{"id":NaN}]', '[{"id":01}]',
-        '[{"other":"raw\ttab"}]', '[{"other":"\\q"}]', '""',
+        '[{"id":1}] x', '[{"id":1},]', "[1]", "[null]", '[""]', '[[{"id":1}]]', "[{'id':1}]", '[{"id":NaN}]',
+        '[{"id":01}]', '[{"other":"raw\ttab"}]', '[{"other":"\\q"}]', '""',
     ]
     contents = {f"{number}.json": text for number, text in enumerate(broken)}
     loaded = load_events(file_table(spark, contents), "json", folder)
@@ -74,8 +76,39 @@ def test_json_files_that_are_not_wholly_one_array_of_objects_are_quarantined(spa
     assert_same_rows(loaded.quarantined.select("file_name"), [(name,) for name in contents])
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv", "sql"])
+def test_a_folder_read_in_small_splits_loads_like_its_whole_files(spark, configure, data_dir, tmp_path, file_format):
+    indented = json.dumps([{"id": number, "payload": "},\n  {é"} for number in range(200)], indent=2)
+    variants = [
+        indented, indented + "\r\n", indented.replace("\n", "\r\n"), indented + "\n  {", indented + ",", indented[1:],
+        indented[:-1], indented * 2, "\ufeff" + indented, indented.replace("},\n", "}\n", 1), "[\n  {}\n]", "[", "]",
+        indented.replace("},\n", "}]\n", 1), indented.replace('"id": 77', '"id": 77, "nested": [\n  {},\n  {}]'),
+    ]
+    contents = {file["file_name"]: file["content"] for file in stored_rows(data_dir, "export_files")}
+    contents |= {f"odd [{number}] {{a}}*+%.json": text for number, text in enumerate(variants)}
+    (tmp_path / "exports").mkdir()
+    for name, text in contents.items():
+        (tmp_path / "exports" / name).write_bytes(text.encode())
+
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    split = load_folder(spark, str(tmp_path / "exports"), file_format, str(tmp_path / "split"))
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    whole = load_events(file_table(spark, contents), file_format, str(tmp_path / "whole"))
+    assert_same_rows(split.accepted, tuples(whole.accepted))
+    assert_same_rows(split.quarantined, tuples(whole.quarantined))
+
+
+def test_a_sound_indented_file_is_never_read_whole(spark, configure, tmp_path):
+    (tmp_path / "large.json").write_text(json.dumps([{"id": number} for number in range(5000)], indent=2) + "\n")
+    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"})
+    events = scan_json_folder(spark, str(tmp_path), EVENT)
+    assert_same_rows(events.select("id"), [(number,) for number in range(5000)])
+    assert len(events.inputFiles()) > 4 and all(name.endswith(".parquet") for name in events.inputFiles())
+
+
 def test_inferred_schema_shows_drift(spark):
-    content = """[{"n": 1, "x": 1, "X": true, "a": [1], "o": {}, "mix": 1, "none": null, "big": 9223372036854775808, "twice": "s", "twice": 2},
+    content = """[{"n": 1, "x": 1, "X": true, "a": [1], "o": {}, "mix": 1, "none": null,
+                   "big": 9223372036854775808, "twice": "s", "twice": 2},
                   {"n": -2, "x": 1.0, "X": null, "a": [], "mix": "1"}, {}]"""
     assert_same_rows(infer_json_schema(file_table(spark, {"a.json": content, "cut.json": '[{"z": 1}'})), [
         ("n", "bigint", 1, 0, 2, 0, 0), ("x", "double", 1, 0, 2, 0, 0), ("X", "boolean", 1, 1, 0, 0, 1),
@@ -102,7 +135,8 @@ def test_csv_quoting_line_ends_and_field_counts(spark, folder):
     }
     loaded = load_events(file_table(spark, contents), "csv", folder)
     assert_same_rows(loaded.accepted.select("id", "hash_md5"), [
-        (1, 'a,"b"\r\nc\n'), (2, 'in"side\\'), (None, None), (None, " NULL "), (-5, "lone\rreturn"), (6, '"'), (11, "no line end"),
+        (1, 'a,"b"\r\nc\n'), (2, 'in"side\\'), (None, None), (None, " NULL "), (-5, "lone\rreturn"), (6, '"'),
+        (11, "no line end"),
     ])
     expected = [*[("a.csv", text) for text in refused], ("c.csv", record("12", ',"open'))]
     assert_same_rows(loaded.quarantined.select("file_name", "refused"), expected)
@@ -117,8 +151,9 @@ def test_sql_strings_and_malformed_statements(spark, folder):
         statement("99999999999999999999", r"'two\\' quote'"), statement("5", "'NULL\r'"),
     ]
     refused = [
-        statement("6", r"'ends with \'"), statement("7", "'it''s'"), statement("8", "NULL, NULL"), statement("9", "1.5"),
-        statement("10", "NULL") + "\r", statement("11", "NULL")[:-1], statement("12", "NULL").replace("eventos", "otros"),
+        statement("6", r"'ends with \'"), statement("7", "'it''s'"), statement("8", "NULL, NULL"),
+        statement("9", "1.5"), statement("10", "NULL") + "\r", statement("11", "NULL")[:-1],
+        statement("12", "NULL").replace("eventos", "otros"),
         statement("13", "NULL").replace(", ", ","), f"{INSERT}14);", " " + statement("15", "NULL"),
     ]
     content = "\n".join(["-- note", "CREATE TABLE x (", ");", *refused, *accepted])
@@ -159,10 +194,10 @@ def test_stored_sql_dumps_load_as_a_plain_tokenizer_sees_them(spark, large_data_
     statement = re.compile(re.escape(INSERT) + ", ".join(["(NULL|-?[0-9]+|'[^']*')"] * len(EVENT)) + r"\);")
     expected = []
     for file in stored_rows(large_data_dir, "export_files"):
-        for line in file["content"].replace("\\'", "￿").split("\n") if file["file_name"].endswith(".sql") else ():
+        for line in file["content"].replace("\\'", "\uffff").split("\n") if file["file_name"].endswith(".sql") else ():
             if found := statement.fullmatch(line):
                 texts = [
-                    token if field.dataType == LONG else token[1:-1].replace("￿", "'") if token[0] == "'" else None
+                    token if field.dataType == LONG else token[1:-1].replace("\uffff", "'") if token[0] == "'" else None
                     for token, field in zip(found.groups(), EVENT)
                 ]
                 expected.append((file["file_name"], *typed(texts)))
@@ -191,7 +226,8 @@ def test_report_on_an_exported_folder_equals_the_single_reports(spark, odd_dir,
 def test_validation_writes_whole_events_to_two_tables(spark, data_dir, folder):
     events = read_events(spark, data_dir)
     validate_events(events, folder)
-    clean, quarantine = (spark.read.parquet(f"{folder}/validated_events/status={name}") for name in ("accepted", "quarantined"))
+    clean = spark.read.parquet(f"{folder}/validated_events/status=accepted")
+    quarantine = spark.read.parquet(f"{folder}/validated_events/status=quarantined")
     assert clean.where("failed_columns <> ''").isEmpty() and quarantine.where("failed_columns = ''").isEmpty()
     assert_same_rows(clean.union(quarantine).select(*EVENT.names), tuples(events.distinct()))
 
@@ -208,10 +244,12 @@ class TestMerge:
     def test_merging_twice_changes_nothing_the_second_time(self, spark, folder):
         store = EventStore(spark, folder).seed(table(spark, EVENT, self.STORED))
         first = store.merge(file_table(spark, self.DELIVERY))
-        assert_same_rows(first.accepted.select("id", "action"), [(1, "updated"), (2, "unchanged"), (3, "unchanged"), (4, "inserted")])
+        actions = [(1, "updated"), (2, "unchanged"), (3, "unchanged"), (4, "inserted")]
+        assert_same_rows(first.accepted.select("id", "action"), actions)
         assert_same_rows(first.quarantined.select("file_name", "estado"), [("a.json", "no id"), ("c.json", None)])
 
-        second = EventStore(spark, folder).seed(table(spark, EVENT, self.STORED)).merge(file_table(spark, self.DELIVERY))
+        reopened = EventStore(spark, folder).seed(table(spark, EVENT, self.STORED))
+        second = reopened.merge(file_table(spark, self.DELIVERY))
         assert tuples(second.accepted.select("action").distinct()) == [("unchanged",)]
         assert_same_rows(store.read().select("id", "estado", "usuario"), self.MERGED)
 

@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, dicts, distinct_rows, table, tuples
 from watchweir.models.attack_types import classify_attack_types, predict_attack_types
@@ -40,32 +39,42 @@ def test_attack_types_of_later_events_are_mostly_right(spark, data_dir, folder):
     scores = dicts(scored.scores)
     assert sorted(row["id"] for row in scores) == sorted(events)
     assert all(0 <= row["confidence"] <= 1 for row in scores)
-    early = {key for key, event in events.items() if event["tipo_ataque"] is not None and (event["timestamp"] or LATE) < LATE}
+    typed = {key for key, event in events.items() if event["tipo_ataque"] is not None}
+    early = {key for key in typed if (events[key]["timestamp"] or LATE) < LATE}
     assert {row["id"] for row in scores if row["is_training"]} == early
-    later = [row for row in scores if row["id"] not in early and events[row["id"]]["tipo_ataque"] is not None]
+    later = [row for row in scores if row["id"] in typed and not row["is_training"]]
     accuracy = np.mean([row["predicted_attack"] == events[row["id"]]["tipo_ataque"] for row in later])
     assert accuracy >= 0.65
     assert tuples(scored.quality) == [(len(later), pytest.approx(accuracy))]
 
 
 def test_attack_types_come_from_training_rows_alone_and_from_the_saved_model(spark, folder):
-    training = [{"timestamp": EARLY, "tipo_ataque": kind, "payload": text} for kind, text in [("XSS", "script"), ("", "Año")]]
-    later = [{"timestamp": time, "tipo_ataque": "DDoS", "payload": text} for time in (LATE, None) for text in ("SCRIPT", "o", None, "?")]
+    training = [
+        {"timestamp": EARLY, "tipo_ataque": kind, "payload": text} for kind, text in [("XSS", "script"), ("", "Año")]
+    ]
+    later = [
+        {"timestamp": time, "tipo_ataque": "DDoS", "payload": text}
+        for time in (LATE, None)
+        for text in ("SCRIPT", "o", None, "?")
+    ]
     events = events_of(spark, training + later * 3)
     scores = classify_attack_types(events, folder).scores.select("id", "predicted_attack", "confidence")
     assert [row[1] for row in sorted(tuples(scores))[:4]] == ["XSS", "", "XSS", ""]
     assert {row[1] for row in tuples(scores)} == {"XSS", ""}
-    assert_same_rows(predict_attack_types(events.distinct(), load_model(folder)).select(*scores.columns), tuples(scores))
+    rescored = predict_attack_types(events.distinct(), load_model(folder))
+    assert_same_rows(rescored.select(*scores.columns), tuples(scores))
 
 
 @pytest.mark.parametrize(("time", "prediction"), [(EARLY, ("XSS", 1.0)), (LATE, (None, None))])
 def test_attack_types_with_one_wordless_type_or_no_training_rows(spark, folder, time, prediction):
-    scored = classify_attack_types(events_of(spark, [{"timestamp": time, "tipo_ataque": "XSS"}, {"payload": "x"}]), folder)
+    events = events_of(spark, [{"timestamp": time, "tipo_ataque": "XSS"}, {"payload": "x"}])
+    scored = classify_attack_types(events, folder)
     assert tuples(scored.scores.select("predicted_attack", "confidence")) == [prediction] * 2
 
 
 @pytest.mark.parametrize(
-    ("score", "name", "least_auc"), [(score_false_positives, "eventos_seguridad", 0.68), (score_approvals, "transacciones", 0.65)]
+    ("score", "name", "least_auc"),
+    [(score_false_positives, "eventos_seguridad", 0.68), (score_approvals, "transacciones", 0.65)]
 )
 def test_likelihoods_rank_later_rows(spark, data_dir, folder, score, name, least_auc):
     scored = score(read_table(spark, data_dir, name), folder)
@@ -77,15 +86,20 @@ def test_likelihoods_rank_later_rows(spark, data_dir, folder, score, name, least
 
 
 def test_likelihoods_ignore_later_labels_and_cope_with_extreme_inputs(spark, folder):
-    training = [{"timestamp": EARLY, "severidad": "BAJA", "estado": "Falso Positivo"}, {"timestamp": EARLY, "estado": "Resuelto"}]
-    inputs = [{"severidad": "BAJA"}, {}, {"bytes_transferidos": -(2**63), "puerto_destino": 2**63 - 1, "protocolo": "new"}]
+    training = [
+        {"timestamp": EARLY, "severidad": "BAJA", "estado": "Falso Positivo"},
+        {"timestamp": EARLY, "estado": "Resuelto"},
+    ]
+    extreme = {"bytes_transferidos": -(2**63), "puerto_destino": 2**63 - 1, "protocolo": "new"}
+    inputs = [{"severidad": "BAJA"}, {}, extreme]
     results = []
     for status in ("Falso Positivo", "Resuelto"):
         events = events_of(spark, training + [{"timestamp": LATE, "estado": status, **row} for row in inputs])
-        results.append(dict(tuples(score_false_positives(events, folder).scores.select("id", "probability"))))
+        scores = score_false_positives(events, f"{folder}/{status}").scores
+        results.append(dict(tuples(scores.select("id", "probability"))))
     assert results[0] == pytest.approx(results[1])
     assert results[0][0] == results[0][2] > 0.5 > results[0][1] == results[0][3] and 0 <= results[0][4] <= 1
-    rescored = with_probability(events, event_traits(), load_model(folder))
+    rescored = with_probability(events, event_traits(), load_model(f"{folder}/{status}"))
     assert dict(tuples(rescored.select("id", "probability"))) == results[1]
 
 
@@ -105,7 +119,8 @@ def test_clusters_are_tight_and_every_source_has_its_nearest_centre(spark, table
     assert (distances.idxmin(axis=1) == sources["cluster_id"]).all() and set(distances) <= set(range(6))
     assert {row["cluster_id"]: row["size"] for row in centres} == Counter(sources["cluster_id"])
     events = pd.DataFrame(distinct_rows(tables_dir, "eventos_seguridad")).query("ip_origen != ''")
-    assert sources.set_index("ip_origen")["attack_types"].to_dict() == events.groupby("ip_origen")["tipo_ataque"].nunique().to_dict()
+    attack_types = events.groupby("ip_origen")["tipo_ataque"].nunique()
+    assert sources.set_index("ip_origen")["attack_types"].to_dict() == attack_types.to_dict()
 
 
 def test_the_forecast_beats_each_systems_mean(spark, large_data_dir, folder):
@@ -122,7 +137,8 @@ def test_the_forecast_beats_each_systems_mean(spark, large_data_dir, folder):
 
 def test_the_forecast_learns_a_daily_rhythm_from_the_history_alone(spark, folder):
     history = [{"sistema_destino": "Linux", "timestamp": LATE - timedelta(days=day, hours=-9)} for day in range(1, 24)]
-    outside = [{"sistema_destino": name, "timestamp": time} for name in ("Linux", "New") for time in (LATE, datetime(1970, 1, 1))]
+    times = (LATE, datetime(1970, 1, 1))
+    outside = [{"sistema_destino": name, "timestamp": time} for name in ("Linux", "New") for time in times]
     rows = dicts(forecast_hourly_events(events_of(spark, history + outside), folder).scores)
     assert len(rows) == 168
     assert [row["forecast"] for row in rows] == pytest.approx([float(row["hour_start"].hour == 9) for row in rows])
@@ -146,9 +162,10 @@ def test_templates_are_recovered_and_rare_or_new_ones_flagged(spark, as_if_large
     }
     lines = [(template, write(), EARLY) for template, write in writers.items() for _ in range(200)]
     lines.append(("request <*> refused by policy", "request 7 refused by policy", LATE))
-    logs = [{"id_log": str(number), "mensaje": text, "fecha_hora": time} for number, (_, text, time) in enumerate(lines)]
+    logs = [{"id_log": str(key), "mensaje": text, "fecha_hora": time} for key, (_, text, time) in enumerate(lines)]
     mined = mine_templates(table(spark, LOGS.schema, logs + logs[:50]), folder)
-    assert_same_rows(mined.lines.select("id_log", "template"), [(str(number), line[0]) for number, line in enumerate(lines)])
+    expected = [(str(key), template) for key, (template, _, _) in enumerate(lines)]
+    assert_same_rows(mined.lines.select("id_log", "template"), expected)
     assert_same_rows(
         mined.templates.select("template", "template_lines", "is_rare", "is_new"),
         [*[(template, 200, False, False) for template in writers], (lines[-1][0], 1, True, True)],

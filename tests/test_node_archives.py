@@ -84,7 +84,8 @@ def test_only_lost_records_are_rebuilt_and_torn_ones_are_reported(spark, folder)
         sql=[kept["sql"], newer["sql"]],
     )
     rebuilt = rebuild_lost_records(lines, folder)
-    assert_same_rows(rebuilt.tables[LOGS.name].select("mensaje", "recovered_from"), [("newer", "csv,sql"), ("torn json", "csv")])
+    recovered = rebuilt.tables[LOGS.name].select("mensaje", "recovered_from")
+    assert_same_rows(recovered, [("newer", "csv,sql"), ("torn json", "csv")])
     assert_same_rows(rebuilt.quarantined.select("unusable"), [("tail of nothing",), (torn_csv["csv"][:70],)])
 
 

@@ -31,16 +31,18 @@ def skewed_rows(count: int, seed: int) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("by_number", [False, True])
-def test_running_values_equal_a_single_pass_over_each_key(spark, by_number):
+@pytest.mark.parametrize(("operator", "order"), [(with_running, ["at"]), (with_running_by_number, "at")])
+def test_running_values_equal_a_single_pass_over_each_key(spark, operator, order):
     rows = skewed_rows(600, seed=1)
-    values = {"sum": RunningSum("value"), "total": KeyTotal("value"), "last": LastValue("value"), "before": PreviousValue("value")}
+    kinds = {"sum": RunningSum, "total": KeyTotal, "last": LastValue, "before": PreviousValue}
+    values = {name: kind("value") for name, kind in kinds.items()}
     frame = table(spark, ROWS, rows)
-    result = with_running_by_number(frame, ["key"], "at", **values) if by_number else with_running(frame, ["key"], ["at"], **values)
+    result = operator(frame, ["key"], order, **values)
 
     expected = []
     for row in rows:
-        of_key = sorted((other["at"], other["value"]) for other in rows if other["key"] == row["key"] and other["value"])
+        peers = [other for other in rows if other["key"] == row["key"]]
+        of_key = sorted((other["at"], other["value"]) for other in peers if other["value"] is not None)
         so_far = [value for at, value in of_key if at <= row["at"]]
         earlier = [value for at, value in of_key if at < row["at"]]
         total = sum(value for _, value in of_key)
@@ -65,7 +67,8 @@ def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark):
 
     def best(row: dict) -> tuple:
         usable = [other for other in history if None not in (other["key"], other["at"], row["at"])]
-        near = [(other["at"], other["value"]) for other in usable if other["key"] == row["key"] and 0 <= row["at"] - other["at"] <= 10]
+        peers = [other for other in usable if other["key"] == row["key"]]
+        near = [(other["at"], other["value"]) for other in peers if 0 <= row["at"] - other["at"] <= 10]
         return max(near, default=(None, None))
 
     result = joined.select("value", F.col("match.at").alias("matched_at"), F.col("match.value").alias("matched"))
@@ -74,17 +77,21 @@ def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark):
 
 def test_order_statistics_are_exact_across_blocks(spark):
     draw = random.Random(3)
-    rows = [{"key": draw.choice(KEYS), "value": draw.choice([None, 7, draw.randrange(-10**6, 10**6)])} for _ in range(500)]
+    rows = [
+        {"key": draw.choice(KEYS), "value": draw.choice([None, 7, draw.randrange(-10**6, 10**6)])} for _ in range(500)
+    ]
     rows.append({"key": "only nulls", "value": None})
     histogram = table(spark, ROWS, rows).groupBy("key", "value").count()
-    result = with_ranks(histogram, ["key"], "value", "count").groupBy("key").agg(median("value"), nearest_rank("value", 95))
+    ranked = with_ranks(histogram, ["key"], "value", "count")
+    result = ranked.groupBy("key").agg(median("value"), nearest_rank("value", 95))
 
     by_key = defaultdict(list)
     for row in rows:
         if row["value"] is not None:
             by_key[row["key"]].append(row["value"])
     expected = [
-        (key, float(statistics.median(values)), sorted(values)[-(-len(values) * 95 // 100) - 1]) for key, values in by_key.items()
+        (key, float(statistics.median(values)), sorted(values)[-(-len(values) * 95 // 100) - 1])
+        for key, values in by_key.items()
     ]
     assert_same_rows(result, [*expected, ("only nulls", None, None)])
 

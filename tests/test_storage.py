@@ -37,6 +37,15 @@ def test_a_keyed_table_follows_upserts_and_deletions_through_snapshots(spark, fo
     assert keyed.obsolete_folders() == [f"{folder}/{name}" for name in obsolete]
 
 
+def test_a_keyed_table_refuses_a_version_out_of_turn(spark, folder):
+    keyed, rows = KeyedTable(spark, folder, SCHEMA, ["key"]), table(spark, SCHEMA, [{"key": "a"}])
+    for version in (0, 0, 1, 1):
+        keyed.upsert(rows, version)
+    for version in (0, 3):
+        with pytest.raises(ValueError, match="does not follow version 1"):
+            keyed.upsert(rows, version)
+
+
 def test_intermediate_tables_lie_in_the_configured_folder_until_their_scope_ends(spark):
     outer = folder_of(materialize(spark.range(3)))
     with scratch_scope():

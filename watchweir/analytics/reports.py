@@ -125,12 +125,13 @@ def security_report(events: DataFrame) -> DataFrame:
 
 def report_sections(report: DataFrame) -> dict[str, DataFrame]:
     """The result of :func:`security_report` as nine ranked tables with the columns of the single reports."""
+    # The sections' limits bound the report, so it is fetched once instead of computed nine times.
+    ranked = report.sparkSession.createDataFrame(report.toArrow().sort_by("position"))
     tables = {}
     for name, section in SECTIONS.items():
         keys = [F.col(f"key{place}").alias(key) for place, key in enumerate(section.keys, 1)]
         stats = _TRANSFER_STATS if name == "protocol" else ()
-        ranked = report.where(F.col("section") == name).orderBy("position").limit(section.k)
-        tables[name] = ranked.select(*keys, F.col("n").alias(section.count_name), *stats)
+        tables[name] = ranked.where(F.col("section") == name).select(*keys, F.col("n").alias(section.count_name), *stats)
     return tables
 
 

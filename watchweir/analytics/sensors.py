@@ -39,10 +39,11 @@ def hourly_series(readings: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     """Hourly means of the sound readings per sensor and kind; short gaps repeat the mean before them."""
     sound = with_range_check(readings.dropna(subset=["mac_address_sensor", "fecha_hora"])).where("in_range")
     series = ("sensor", "tipo_sensor")
-    used = without_copies(
-        sound, "id_lecturas", sensor_name(), "tipo_sensor", utc_hour_number("fecha_hora").alias("hour"), "valor_registrado"
+    hour = utc_hour_number("fecha_hora").alias("hour")
+    used = without_copies(sound, "id_lecturas", sensor_name(), "tipo_sensor", hour, "valor_registrado")
+    hourly = used.groupBy(*series, "hour").agg(
+        F.count("*").alias("readings"), F.avg("valor_registrado").alias("mean_value")
     )
-    hourly = used.groupBy(*series, "hour").agg(F.count("*").alias("readings"), F.avg("valor_registrado").alias("mean_value"))
     # The window sees one row per hour, however often a sensor reports.
     gap = F.lead("hour").over(Window.partitionBy(*series).orderBy("hour")) - F.col("hour") - 1
     spans = hourly.withColumn("fill", F.when(gap <= max_gap_hours, gap).otherwise(0))
@@ -56,10 +57,9 @@ def hourly_series(readings: DataFrame, max_gap_hours: int = 24) -> DataFrame:
 
 def alert_episodes(readings: DataFrame) -> DataFrame:
     """Each unbroken run of a sensor's alerts, with its start, its end and the time it cleared."""
-    used = without_copies(
-        readings.dropna(subset=["mac_address_sensor", "fecha_hora", "alerta_activa"]),
-        "id_lecturas", sensor_name(), "fecha_hora", "nivel_bateria", (~F.col("alerta_activa")).cast("long").alias("calm"),
-    )
+    flagged = readings.dropna(subset=["mac_address_sensor", "fecha_hora", "alerta_activa"])
+    calm = (~F.col("alerta_activa")).cast("long").alias("calm")
+    used = without_copies(flagged, "id_lecturas", sensor_name(), "fecha_hora", "nivel_bateria", calm)
     counted = with_running(used, ["sensor"], ["fecha_hora", "id_lecturas"], calm_so_far=RunningSum("calm"))
     # The alerts of an episode and the reading that clears it have equally many calm readings before them.
     episode = (F.col("calm_so_far") - F.col("calm")).alias("episode")

@@ -26,9 +26,8 @@ def is_critical() -> Column:
 def source_profiles(events: DataFrame) -> DataFrame:
     """Activity, reach, volume, number of attack types and main attack type of every source."""
     facets = ("ip_destino", "puerto_destino", "tipo_ataque")
-    used = without_copies(
-        events.where(is_filled("ip_origen")), "id", "ip_origen", *facets, "timestamp", "bytes_transferidos", is_critical()
-    )
+    sourced = events.where(is_filled("ip_origen"))
+    used = without_copies(sourced, "id", "ip_origen", *facets, "timestamp", "bytes_transferidos", is_critical())
     # One row per source and value of one facet; a busy source is spread over its many values.
     by_facet = used.groupingSets([("ip_origen", facet) for facet in facets], "ip_origen", *facets).agg(
         (F.grouping("tipo_ataque") == 0).alias("is_by_type"),
@@ -103,7 +102,9 @@ def attack_transitions(events: DataFrame) -> DataFrame:
         F.count("*").alias("transitions"), F.avg((F.col("at") - F.col("since")) / SECOND).alias("mean_gap_seconds")
     )
     probability = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_attack"))
-    return counts.select("from_attack", "to_attack", "transitions", probability.alias("probability"), "mean_gap_seconds")
+    return counts.select(
+        "from_attack", "to_attack", "transitions", probability.alias("probability"), "mean_gap_seconds"
+    )
 
 
 def transfer_size_outliers(events: DataFrame, min_z_score: float = 3.0) -> DataFrame:
@@ -122,7 +123,9 @@ def transactions_after_attack(transactions: DataFrame, events: DataFrame, within
     """Each transaction with the latest event from its address in the ``within`` microseconds before it."""
     payments = without_copies(transactions, "id_trx", "ubicacion_ip", F.unix_micros("fecha").alias("at"))
     attacks = events.where(is_filled("ip_origen")).select(
-        F.col("ip_origen").alias("ubicacion_ip"), local_micros("timestamp").alias("at"), "id", "tipo_ataque", "severidad"
+        F.col("ip_origen").alias("ubicacion_ip"),
+        local_micros("timestamp").alias("at"),
+        "id", "tipo_ataque", "severidad",
     )
     # Few attackers ever bank, so most events can go before anything is sorted.
     attacks = lookup(attacks, transactions.select("ubicacion_ip").distinct(), ["ubicacion_ip"], "left_semi")

@@ -14,9 +14,8 @@ from watchweir.vocabulary import FALSE_POSITIVE
 
 def daily_attack_trend(events: DataFrame) -> DataFrame:
     """Each attack type's daily count, its running total, and its ratio to the mean of the week before."""
-    dated = without_copies(
-        events.where(F.col("timestamp").isNotNull()), "id", "tipo_ataque", F.col("timestamp").cast("date").alias("event_date")
-    )
+    event_date = F.col("timestamp").cast("date").alias("event_date")
+    dated = without_copies(events.where(F.col("timestamp").isNotNull()), "id", "tipo_ataque", event_date)
     daily = dated.groupBy("tipo_ataque", "event_date").agg(F.count("*").alias("event_count"))
     # The windows see one row per day, however many events a type has.
     days = Window.partitionBy("tipo_ataque").orderBy(F.unix_date("event_date"))
@@ -36,20 +35,26 @@ def event_cube(events: DataFrame) -> DataFrame:
     dimensions = ("tipo_ataque", "severidad", "sistema_destino")
     is_false = (F.col("estado") == FALSE_POSITIVE).alias("is_false")
     used = without_copies(events, "id", *dimensions, "ip_origen", "bytes_transferidos", is_false)
-    # The cube multiplies its input by eight, so it gets sums per source instead of events.
-    per_source = used.groupBy(*dimensions, "ip_origen").agg(
+    per_source = used.groupBy("ip_origen", *dimensions).agg(
         F.count("*").alias("events"),
         F.count_if("is_false").alias("false_events"),
         wide_sum(F.col("bytes_transferidos")).alias("bytes"),
     )
-    cube = per_source.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    # With a distinct count, ``cube`` shuffles eight copies of its input. Here a source's few sums
+    # meet in one task first, so the copies are made and counted without leaving it.
+    copies = per_source.repartition("ip_origen").withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+    cells = copies.withColumns({
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(dimensions, (4, 2, 1))
+    })
+    per_cell_and_source = cells.groupBy("ip_origen", "rolled_up", *dimensions).agg(
+        *[F.sum(name).alias(name) for name in ("events", "false_events", "bytes")]
+    )
+    return per_cell_and_source.groupBy("rolled_up", *dimensions).agg(
         F.sum("events").alias("event_count"),
         F.sum("false_events").alias("false_positives"),
-        F.count_distinct("ip_origen").alias("sources"),
+        F.count("ip_origen").alias("sources"),
         F.sum("bytes").try_cast("long").alias("total_bytes"),
     )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
 def distinctive_attack_words(events: DataFrame, k: int = 10, min_share: float = 0.5) -> DataFrame:

@@ -17,7 +17,7 @@ from watchweir.generators.events import DEFAULT_AS_OF, DEFAULT_SEED
 from watchweir.jobs import archive_upkeep, exports, loads, publishing
 from watchweir.jobs.event_store import EventStore
 from watchweir.plans.catalog import named_queries
-from watchweir.schemas import EVENT_TABLE, FORMATS, LOGS, SALES, SENSORS, TOPIC_BY_NAME, TOPIC_NAMES, TRANSACTIONS
+from watchweir.schemas import EVENT_TABLE, FORMATS, LOGS, PEOPLE, SALES, SENSORS, TOPIC_BY_NAME, TRANSACTIONS
 from watchweir.session import build_session
 from watchweir.sources.folders import folder_manifest, read_folder, stream_folder
 from watchweir.sources.sql_files import DIALECTS
@@ -83,8 +83,7 @@ def manifest(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load one format's export files into a typed table and a quarantine."""
-    files = read_folder(spark, args.exports, f"*.{args.format}")
-    loaded = loads.load_events(files, args.format, args.output, DIALECTS[args.dialect])
+    loaded = loads.load_folder(spark, args.exports, args.format, args.output, DIALECTS[args.dialect])
     print(f"{loaded.accepted.count()} events loaded, {loaded.quarantined.count()} files or records quarantined")
 
 
@@ -114,7 +113,10 @@ def publish_and_archive(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Consume the topics into the archives or a live table, resuming where the last run stopped."""
-    _run_stream(_CONSUMERS[args.job](spark, args.output), [args.transport.subscribe(spark)], args.every)
+    job = _CONSUMERS[args.job](spark, args.output)
+    if isinstance(job, PeopleTable) and args.data:
+        job.seed(read_table(spark, args.data, PEOPLE.table))
+    _run_stream(job, [args.transport.subscribe(spark)], args.every)
 
 
 def follow_tables(spark: SparkSession, args: Namespace) -> None:
@@ -172,9 +174,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge, "--data", "--exports", "--output")
     add(publish, "--data", with_transport=True)
     generator = add(generate_messages, *synthetic, with_transport=True)
-    generator.add_argument("--topics", nargs="+", choices=TOPIC_NAMES, default=TOPIC_NAMES)
+    generator.add_argument("--topics", nargs="+", choices=TOPIC_BY_NAME, default=list(TOPIC_BY_NAME))
     add(publish_and_archive, "--data", "--output", with_transport=True)
-    add(consume, "--output", "--every", with_transport=True).add_argument("job", choices=_CONSUMERS)
+    consumer = add(consume, "--output", "--every", with_transport=True)
+    consumer.add_argument("job", choices=_CONSUMERS)
+    consumer.add_argument("--data", help="folder of the stored table that the people job starts from")
     add(follow_tables, "--data", "--output", "--every").add_argument("job", choices=_TABLE_FOLLOWERS)
     add(follow_exports, "--exports", "--output", "--every")
     add(tidy_archives, "--data", "--output").add_argument("job", choices=_ARCHIVE_UPKEEP)

@@ -40,7 +40,8 @@ class Draws:
 
     def choice(self, label: str, values: Sequence) -> Column:
         """One of ``values``, which are all strings or all integers."""
-        options = F.from_json(F.lit(json.dumps(values)), "array<string>" if isinstance(values[0], str) else "array<int>")
+        array_type = "array<string>" if isinstance(values[0], str) else "array<int>"
+        options = F.from_json(F.lit(json.dumps(values)), array_type)
         return F.get(options, self.integer(label, 0, len(values) - 1).cast("int"))
 
     def boolean(self, label: str) -> Column:

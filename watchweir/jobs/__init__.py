@@ -1,4 +1,5 @@
 """Batch jobs that take their inputs and an output folder and do all the steps in between.
 
-A job writes only to sub-folders that it names itself, and a rerun replaces what it wrote there.
+A job writes only to sub-folders that it names itself. Exports and archive compaction replace their
+own earlier output, the event store adds to itself, and every other job wants a folder it has not used.
 """

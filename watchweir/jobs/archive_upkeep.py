@@ -12,6 +12,7 @@ from watchweir.messages.node_archives import distinct_lines, json_records, with_
 from watchweir.messages.recovery import lost_records, typed_records, unmatched_texts
 from watchweir.schemas import TOPIC_NAMES, TOPICS
 from watchweir.session import run_together
+from watchweir.sources.filesystem import claim_output
 from watchweir.sources.tables import Screened, save_table
 from watchweir.workspace import materialize, scratch_scope
 
@@ -25,19 +26,25 @@ class RebuiltRecords(NamedTuple):
 
 def split_by_topic(lines: DataFrame, folder: str) -> Screened:
     """Write the lines verbatim to ``archives/file_format=<f>/topic=<t>/`` and quarantine those without a topic."""
-    labelled = materialize(with_topics(lines))
-    placed = labelled.where(F.col("topic").isNotNull())
-    ordered = placed.sortWithinPartitions("file_format", "topic", "node_id", "line_no")
-    _write_lines(ordered, folder, "file_format", "topic")
-    return Screened(placed, _quarantine(labelled, folder))
+    placed, unplaced = _by_known_topic(materialize(with_topics(lines)))
+    levels = ("file_format", "topic")
+    ordered = placed.sortWithinPartitions(*levels, "node_id", "line_no").select(*levels, "line")
+    ordered.write.partitionBy(*levels).text(f"{folder}/archives", lineSep="\n")
+    return Screened(placed, save_table(unplaced, folder, "quarantine"))
 
 
 def compact_json_archives(lines: DataFrame, folder: str) -> Screened:
-    """Write each different JSON record once to ``archives/topic=<t>/`` and quarantine unusable lines."""
-    records = materialize(json_records(lines))
-    compacted = materialize(distinct_lines(records.where(F.col("topic").isNotNull())))
-    _write_lines(compacted, folder, "topic")
-    return Screened(compacted, _quarantine(records, folder))
+    """Write each different JSON record once to ``archives/topic=<t>/`` and quarantine unusable lines.
+
+    Both take the place of an earlier compaction's output.
+    """
+    archives, quarantine = (claim_output(lines.sparkSession, folder, name) for name in ("archives", "quarantine"))
+    records, unusable = _by_known_topic(materialize(json_records(lines)))
+    compacted = materialize(distinct_lines(records))
+    writer = compacted.select("topic", "line").write.partitionBy("topic").option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").text(archives, lineSep="\n")
+    unusable.write.mode("overwrite").parquet(quarantine)
+    return Screened(compacted, unusable)
 
 
 def rebuild_lost_records(lines: DataFrame, folder: str) -> RebuiltRecords:
@@ -54,10 +61,6 @@ def rebuild_lost_records(lines: DataFrame, folder: str) -> RebuiltRecords:
     return RebuiltRecords(dict(zip(TOPIC_NAMES, tables)), quarantined)
 
 
-def _write_lines(lines: DataFrame, folder: str, *levels: str) -> None:
-    writer = lines.select(*levels, "line").write.partitionBy(*levels)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(f"{folder}/archives", lineSep="\n")
-
-
-def _quarantine(labelled: DataFrame, folder: str) -> DataFrame:
-    return save_table(labelled.where(F.col("topic").isNull()).drop("topic"), folder, "quarantine")
+def _by_known_topic(lines: DataFrame) -> Screened:
+    has_topic = F.col("topic").isNotNull()
+    return Screened(lines.where(has_topic), lines.where(~has_topic).drop("topic"))

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchweir.operators.joins import lookup
-from watchweir.schemas import EVENT, LONG, TEXT, extended
+from watchweir.schemas import EVENT, INT, LONG, TEXT, extended
 from watchweir.sources.json_files import parse_json_files
-from watchweir.sources.tables import Screened, save_screened
-from watchweir.sources.versioned import KeyedTable
+from watchweir.sources.tables import Screened
+from watchweir.sources.versioned import AppendTable, KeyedTable
+from watchweir.workspace import materialize, scratch_scope
 
 
 class EventStore:
     """Security events by id. A merge adds only the rows that it changes, and either wholly or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/events", extended(EVENT, action=TEXT, merge_number=LONG), ["id"])
+        refused = extended(EVENT, file_name=TEXT, position=INT, refused=TEXT)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
 
     def seed(self, events: DataFrame) -> Self:
         """Store ``events``, repeated rows once, as the first state; does nothing once the table exists."""
@@ -41,20 +43,24 @@ class EventStore:
         number = 0 if last is None else last + 1
         reason = F.coalesce("refused", F.when(F.col("id").isNull(), "element without id"))
         parsed = parse_json_files(files, EVENT).withColumn("refused", reason)
-        incoming = save_screened(parsed, F.col("refused").isNull(), f"{self.folder}/deliveries", f"merge-{number}")
+        with scratch_scope():
+            incoming = materialize(parsed)
+            self.quarantine.write(incoming.where(F.col("refused").isNotNull()), number)
+            self._commit(self._changes(incoming.where(F.col("refused").isNull())), number)
+        action = F.when(F.col("merge_number") == number, F.col("action")).otherwise("unchanged").alias("action")
+        return Screened(self.table.read().select(*EVENT.names, action), self.quarantine.read([number]))
 
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        """The winning element of each id, unless it equals the stored event."""
         event = F.struct(*EVENT.names)
-        winners = incoming.accepted.groupBy("id").agg(
+        winners = incoming.groupBy("id").agg(
             F.max_by(event, F.struct("modified_at", "file_name", "position")).alias("new")
         )
-        # The delivery is a written table, so Spark knows whether it is small enough to broadcast.
-        affected = lookup(self.read(), incoming.accepted.select("id").distinct(), ["id"], "left_semi")
+        # The delivery is a written table. If Spark finds it small, the stored events are not shuffled.
+        affected = lookup(self.read(), incoming.select("id").distinct(), ["id"], "left_semi")
         compared = winners.join(affected.select("id", event.alias("old")), "id", "left")
         action = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("action")
-        self._commit(compared.where(~F.col("new").eqNullSafe(F.col("old"))).select("new.*", action), number)
-
-        outcome = F.when(F.col("merge_number") == number, F.col("action")).otherwise("unchanged").alias("action")
-        return Screened(self.table.read().select(*EVENT.names, outcome), incoming.quarantined)
+        return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select("new.*", action)
 
     def _commit(self, changes: DataFrame, number: int) -> None:
         self.table.upsert(changes.withColumn("merge_number", F.lit(number).cast("long")), number)

@@ -31,7 +31,8 @@ def record_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def publish_records(tables: Mapping[str, DataFrame], destination: Topics) -> None:
     """Complete every row of each topic's table, pack it into an envelope and publish it."""
     topics = [TOPIC_BY_NAME[name] for name in tables]
-    destination.publish(union_all(encode_envelopes(complete_records(tables[topic.name], topic), topic) for topic in topics))
+    messages = [encode_envelopes(complete_records(tables[topic.name], topic), topic) for topic in topics]
+    destination.publish(union_all(messages))
 
 
 def publish_synthetic(

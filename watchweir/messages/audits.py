@@ -23,7 +23,8 @@ def audit_encodings(messages: DataFrame) -> DataFrame:
     def joined(quote: str) -> Column:
         return F.concat(F.lit(quote), F.array_join("texts", f"{quote},{quote}"), F.lit(quote))
 
-    statement = F.concat(F.lit("INSERT INTO "), F.translate("topic", "-", "_"), F.lit(" VALUES ("), joined("'"), F.lit(");"))
+    table = F.translate("topic", "-", "_")
+    statement = F.concat(F.lit("INSERT INTO "), table, F.lit(" VALUES ("), joined("'"), F.lit(");"))
     content = F.array_join("texts", "")
     return checked.where(F.col("texts").isNotNull()).select(
         *MESSAGE_POSITION,

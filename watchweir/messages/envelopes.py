@@ -79,7 +79,7 @@ def with_record_fields(lines: DataFrame, text: str = "json_line", **columns: Map
 
     def value(fields: Mapping[str, str]) -> Column:
         [data_type] = {TOPIC_BY_NAME[name].schema[field].dataType for name, field in fields.items()}
-        member = F.coalesce(*[F.when(F.col("topic") == name, F.col("_record")[field]) for name, field in fields.items()])
-        return typed_value(member, data_type)
+        by_topic = [F.when(F.col("topic") == name, F.col("_record")[field]) for name, field in fields.items()]
+        return typed_value(F.coalesce(*by_topic), data_type)
 
     return with_computed(parsed, **{name: value(fields) for name, fields in columns.items()}).drop("_record")

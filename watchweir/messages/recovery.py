@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from watchweir.functions.numbers import floor_div
 from watchweir.functions.strict_json import written_values
@@ -38,9 +39,9 @@ def unmatched_texts(lines: DataFrame) -> DataFrame:
     it has ``topic``, ``record_id`` and ``values``. Whatever part of it does not is in ``unusable``.
     """
     single = _with_values(with_line_start(lines.where(F.col("file_format").isin(*_PUNCTUATION))), "line")
-    known = lines.where(F.col("file_format") == "json").select(_digest(written_values(F.col("line"))).alias("digest"))
+    json_lines = lines.where(F.col("file_format") == "json")
+    known = materialize(json_lines.select(_digest(written_values(F.col("line"))).alias("digest")).distinct())
     # Nearly all lines are whole and have their JSON line; only the rest is sorted and rejoined.
-    known = materialize(known).dropna()
     rest = materialize(single.join(known, "digest", "left_anti"))
     rejoined = _with_values(_rejoin(rest.where(F.col("values").isNull())), "text").join(known, "digest", "left_anti")
     texts = rest.where(F.col("values").isNotNull()).unionByName(rejoined)
@@ -73,7 +74,9 @@ def lost_records(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def typed_records(lost: DataFrame, topic: Topic) -> DataFrame:
     """One topic's :func:`lost_records` in its schema, followed by ``recovered_from``."""
-    fields = [parse_wire_text(_value(place), field.dataType).alias(field.name) for place, field in enumerate(topic.schema)]
+    fields = [
+        parse_wire_text(_value(place), field.dataType).alias(field.name) for place, field in enumerate(topic.schema)
+    ]
     return lost.where(F.col("topic") == topic.name).select(*fields, "recovered_from")
 
 
@@ -120,11 +123,11 @@ def _topic_by_shape() -> Column:
     """The topic whose times, numbers and booleans the values fit best, for CSV that nothing else names."""
     scores = []
     for topic in TOPICS:
-        fits = [
-            F.when(_value(place).isNull(), 0).when(parse_wire_text(_value(place), field.dataType).isNull(), -1).otherwise(1)
-            for place, field in enumerate(topic.schema)
-            if field.dataType != TEXT
-        ]
+        fits = [_fit(_value(place), field) for place, field in enumerate(topic.schema) if field.dataType != TEXT]
         score = F.when(F.size("values") == len(topic.schema), sum(fits))
         scores.append(F.struct(score.alias("score"), F.lit(topic.name).alias("topic")))
     return F.array_max(F.filter(F.array(*scores), lambda fit: fit["score"] >= _MIN_FIT))["topic"]
+
+
+def _fit(value: Column, field: T.StructField) -> Column:
+    return F.when(value.isNull(), 0).when(parse_wire_text(value, field.dataType).isNull(), -1).otherwise(1)

@@ -31,7 +31,8 @@ def cluster_sources(events: DataFrame, folder: str, k: int = 6, seed: int = 42)
         centres = _learn_centres(materialize(profiles.groupBy(*MEASURES).count()), k, seed)
     sources = profiles.withColumn("cluster_id", nearest_centre(centres))
     sizes = sources.groupBy("cluster_id").agg(F.count("*").alias("size"))
-    return Clustering(sources, save_table(sizes.withColumn("centre", F.get(F.lit(centres), "cluster_id")), folder, "centres"))
+    clusters = sizes.withColumn("centre", F.get(F.lit(centres), "cluster_id"))
+    return Clustering(sources, save_table(clusters, folder, "centres"))
 
 
 def nearest_centre(centres: list[list[float]]) -> Column:

@@ -34,10 +34,11 @@ def forecast_hourly_events(
     """
     origin = epoch_micros(cutoff)
     first, end = (local_from_micros(F.lit(origin + hours * HOUR)) for hours in (-24 * history_days, _WEEK))
-    used = events.where(F.col("sistema_destino").isNotNull() & (F.col("timestamp") >= first) & (F.col("timestamp") < end))
+    in_period = events.where((F.col("timestamp") >= first) & (F.col("timestamp") < end))
     hour = floor_div(local_micros("timestamp") - origin, HOUR).cast("int").alias("hour")
+    used = without_copies(in_period.dropna(subset="sistema_destino"), "id", "sistema_destino", hour)
     with scratch_scope():
-        hourly = materialize(without_copies(used, "id", "sistema_destino", hour).groupBy("sistema_destino", "hour").count())
+        hourly = materialize(used.groupBy("sistema_destino", "hour").count())
         history = hourly.where(F.col("hour") < 0)
         totals = dict(history.groupBy("hour").sum("count").collect())
         levels = history.groupBy("sistema_destino").agg((F.sum("count") / (24 * history_days)).alias("level"))

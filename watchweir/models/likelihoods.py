@@ -62,7 +62,8 @@ def with_probability(rows: DataFrame, traits: Column, model: PipelineModel | Non
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
     """The number of labelled ``rows`` and the area under their ROC curve, ``auc``, from 10,001 score bins."""
-    bins = scores.where(F.col("label").isNotNull()).groupBy(F.floor(F.col("probability") * _SCORE_BINS).alias("bin")).agg(
+    score_bin = F.floor(F.col("probability") * _SCORE_BINS).alias("bin")
+    bins = scores.where(F.col("label").isNotNull()).groupBy(score_bin).agg(
         F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no")
     )
 
@@ -81,7 +82,7 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 def _train_and_score(
     table: DataFrame, id_column: str, traits: Column, label: Column, is_early: Column, folder: str
 ) -> Scored:
-    is_training = label.isNotNull() & is_early.eqNullSafe(True)
+    is_training = (label.isNotNull() & is_early.eqNullSafe(True)).alias("is_training")
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES),
         # Without standardization, the penalty holds rare categories back more than common ones.
@@ -90,9 +91,7 @@ def _train_and_score(
         ),
     ])
     with scratch_scope():
-        rows = materialize(
-            without_copies(table, id_column, label.alias("label"), is_training.alias("is_training"), traits.alias("traits"))
-        )
+        rows = materialize(without_copies(table, id_column, label.alias("label"), is_training, traits.alias("traits")))
         outcome = F.col("label").cast("double").alias("outcome")
         combinations = materialize(rows.where("is_training").groupBy("traits", outcome).count())
         model = None if combinations.isEmpty() else fit_and_save(pipeline, combinations, folder)

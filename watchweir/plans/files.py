@@ -9,8 +9,8 @@ from watchweir.jobs.event_store import EventStore
 from watchweir.jobs.exports import export_events, read_export
 from watchweir.jobs.loads import load_events, validate_events
 from watchweir.operators.rows import spread, union_all
-from watchweir.plans.sql_parts import JSON_ELEMENTS_SQL, JSON_EVENTS_SQL, as_text, once
-from watchweir.schemas import EVENT, EVENT_TABLE, LONG
+from watchweir.plans.sql_parts import JSON_ELEMENTS_SQL, JSON_EVENTS_SQL, as_sql_string, as_text, once
+from watchweir.schemas import EVENT, EVENT_TABLE, LONG, TEXT
 from watchweir.sources.csv_files import csv_records, write_csv
 from watchweir.sources.folders import file_manifest, read_folder
 from watchweir.sources.json_files import infer_json_schema
@@ -30,9 +30,11 @@ def export_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, folder)
 
 
-_EMPTY_AS_NULL = ", ".join(f"nullif({field.name}, '') AS {field.name}" for field in EVENT if field.dataType.typeName() == "string")
+_EMPTY_AS_NULL = ", ".join(f"nullif({field.name}, '') AS {field.name}" for field in EVENT if field.dataType == TEXT)
 EXPORT_SECURITY_EVENTS_SQL = f"""
-    WITH exported AS (SELECT DISTINCT * REPLACE (date_trunc('second', "timestamp") AS "timestamp") FROM eventos_seguridad)
+    WITH exported AS (
+        SELECT DISTINCT * REPLACE (date_trunc('second', "timestamp") AS "timestamp") FROM eventos_seguridad
+    )
     SELECT 'json' AS file_format, * FROM exported
     UNION ALL SELECT 'sql', * FROM exported
     UNION ALL SELECT 'csv', * REPLACE ({_EMPTY_AS_NULL}) FROM exported"""
@@ -43,7 +45,7 @@ def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "export")
     write_csv(spread(read_events(spark, data_dir)), folder)
     records = csv_records(read_folder(spark, folder, with_empty=False))
-    return records.select(F.substring_index("record", ",", 1).try_cast("long").alias("id"), F.col("record").alias("csv_record"))
+    return records.select(F.substring_index("record", ",", 1).try_cast("long"), "record").toDF("id", "csv_record")
 
 
 _CSV_FIELDS = ", ".join(
@@ -63,11 +65,11 @@ def export_events_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SQL_LITERALS = ", ".join(
-    f"coalesce({text}, 'NULL')" if field.dataType == LONG else f"coalesce('''' || replace({text}, '''', '''''') || '''', 'NULL')"
-    for field, text in zip(EVENT, map(as_text, EVENT))
+    f"coalesce({as_text(field) if field.dataType == LONG else as_sql_string(field)}, 'NULL')" for field in EVENT
 )
 EXPORT_EVENTS_SQL_DUMP_SQL = f"""
-    SELECT DISTINCT id, 'INSERT INTO eventos_seguridad VALUES (' || concat_ws(', ', {_SQL_LITERALS}) || ');' AS statement
+    SELECT DISTINCT id,
+           'INSERT INTO eventos_seguridad VALUES (' || concat_ws(', ', {_SQL_LITERALS}) || ');' AS statement
     FROM eventos_seguridad"""
 
 
@@ -108,7 +110,8 @@ def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 INFER_EXPORT_SCHEMA_SQL = f"""
     WITH elements AS ({JSON_ELEMENTS_SQL}),
     members AS (
-        SELECT m.key AS field, if(m.type = 'UBIGINT', if(try_cast(m.value AS BIGINT) IS NULL, 'DOUBLE', 'BIGINT'), m.type) AS kind
+        SELECT m.key AS field,
+               if(m.type = 'UBIGINT', if(try_cast(m.value AS BIGINT) IS NULL, 'DOUBLE', 'BIGINT'), m.type) AS kind
         FROM elements, json_each(element) m
     )
     SELECT field,
@@ -142,7 +145,8 @@ VALIDATE_SECURITY_EVENTS_SQL = r"""
             if(length(usuario) <= 50, NULL, 'usuario'),
             if(length(sistema_destino) <= 50, NULL, 'sistema_destino'),
             if(severidad IN ('CRÍTICA', 'ALTA', 'MEDIA', 'BAJA', 'INFORMATIVA'), NULL, 'severidad'),
-            if(estado IN ('Detectado', 'Bloqueado', 'Mitigado', 'Investigando', 'Resuelto', 'Falso Positivo'), NULL, 'estado'),
+            if(estado IN ('Detectado', 'Bloqueado', 'Mitigado', 'Investigando', 'Resuelto', 'Falso Positivo'),
+               NULL, 'estado'),
             if(payload IS NOT NULL, NULL, 'payload'),
             if(bytes_transferidos BETWEEN 0 AND 2147483647, NULL, 'bytes_transferidos'),
             if(regexp_full_match(hash_md5, '[0-9a-f]{32}'), NULL, 'hash_md5')

@@ -23,7 +23,8 @@ def score_false_positives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_transaction_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each transaction is to be approved."""
-    scored = likelihoods.score_approvals(read_table(spark, data_dir, TRANSACTIONS.table), new_folder(spark, "approvals"))
+    transactions = read_table(spark, data_dir, TRANSACTIONS.table)
+    scored = likelihoods.score_approvals(transactions, new_folder(spark, "approvals"))
     return scored.scores.withColumnRenamed("label", "aprobada")
 
 

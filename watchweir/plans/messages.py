@@ -52,7 +52,8 @@ def transactions_to_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRANSACTIONS_TO_ENVELOPES_SQL = f"""
-    SELECT record_id AS id_trx, topic, json_object('json', json_line, 'csv', csv_line, 'sql', sql_line)::VARCHAR AS value
+    SELECT record_id AS id_trx, topic,
+           json_object('json', json_line, 'csv', csv_line, 'sql', sql_line)::VARCHAR AS value
     FROM ({encodings(TRANSACTIONS)})"""
 
 
@@ -69,7 +70,8 @@ PUBLISH_TOPIC_RECORDS_SQL = " UNION ALL ".join(encodings(topic) for topic in TOP
 
 def archive_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the message log into the three archives and return their lines."""
-    return TopicArchive(spark, new_folder(spark, "archive")).drain(stream_table(spark, data_dir, "topic_messages")).lines()
+    archive = TopicArchive(spark, new_folder(spark, "archive"))
+    return archive.drain(stream_table(spark, data_dir, "topic_messages")).lines()
 
 
 ARCHIVE_TOPIC_STREAM_SQL = f"""
@@ -82,8 +84,8 @@ ARCHIVE_TOPIC_STREAM_SQL = f"""
 def publish_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the five record tables through the topics into the archives and account for every record."""
     folder = new_folder(spark, "flow")
-    tables = publishing.record_tables(spark, data_dir)
-    return publishing.publish_and_archive(tables, FolderTopics(f"{folder}/topics"), TopicArchive(spark, f"{folder}/archive"))
+    topics, archive = FolderTopics(f"{folder}/topics"), TopicArchive(spark, f"{folder}/archive")
+    return publishing.publish_and_archive(publishing.record_tables(spark, data_dir), topics, archive)
 
 
 PUBLISH_AND_ARCHIVE_SQL = " UNION ALL ".join(
@@ -114,7 +116,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_OFFSET_GAPS_SQL = f"""
-    SELECT topic, partition_id, lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 1 AS first_missing,
+    SELECT topic, partition_id,
+           lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 1 AS first_missing,
            msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing, {utc("broker_time")} AS resumed_at
     FROM topic_messages QUALIFY missing > 0"""
 
@@ -143,7 +146,8 @@ def split_archives_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_ARCHIVES_BY_TOPIC_SQL = f"""
-    SELECT * REPLACE (if(file_format = 'csv', min(topic) OVER (PARTITION BY record_id), topic) AS topic) FROM ({_LINE_STARTS})"""
+    SELECT * REPLACE (if(file_format = 'csv', min(topic) OVER (PARTITION BY record_id), topic) AS topic)
+    FROM ({_LINE_STARTS})"""
 
 
 def reconcile_archive_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +161,8 @@ RECONCILE_ARCHIVE_FORMATS_SQL = f"""
                count(*) FILTER (file_format = 'sql') AS sql_lines, count(*) FILTER (file_format = 'json') AS json_lines
         FROM ({_LINE_STARTS}) WHERE record_id IS NOT NULL GROUP BY ALL
     )
-    SELECT *, record_id IN (SELECT record_id FROM counts WHERE csv_lines * sql_lines * json_lines > 0) AS complete_somewhere
+    SELECT *,
+           record_id IN (SELECT record_id FROM counts WHERE csv_lines * sql_lines * json_lines > 0) AS complete_somewhere
     FROM counts WHERE csv_lines <> sql_lines OR sql_lines <> json_lines"""
 
 
@@ -177,7 +182,8 @@ COMPACT_NODE_ARCHIVES_SQL = f"""
 
 def rebuild_records_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the records whose JSON line is lost from the CSV and SQL archives, each with a new JSON line."""
-    rebuilt = archive_upkeep.rebuild_lost_records(read_table(spark, data_dir, "archive_lines"), new_folder(spark, "rebuilt"))
+    lines = read_table(spark, data_dir, "archive_lines")
+    rebuilt = archive_upkeep.rebuild_lost_records(lines, new_folder(spark, "rebuilt"))
     return union_all(
         rebuilt.tables[topic.name].select(
             F.lit(topic.name).alias("topic"),

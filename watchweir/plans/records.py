@@ -25,7 +25,8 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
-    SELECT categoria, (row_number() OVER (PARTITION BY categoria ORDER BY sum(cantidad) DESC, producto))::INT AS position,
+    SELECT categoria,
+           (row_number() OVER (PARTITION BY categoria ORDER BY sum(cantidad) DESC, producto))::INT AS position,
            producto, sum(cantidad)::BIGINT AS units, sum(cantidad * precio_unitario * 1.16) AS revenue,
            count(DISTINCT cliente) AS buyers
     FROM {once("ventas")}
@@ -39,8 +40,9 @@ def people_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PEOPLE_DEMOGRAPHICS_SQL = f"""
-    SELECT ciudad, CASE WHEN edad BETWEEN 18 AND 80 THEN edad // 10 * 10 END AS age_band, genero, count(*) AS registrations,
-           avg(ingreso_mensual) AS mean_income, median(ingreso_mensual::DOUBLE) AS median_income
+    SELECT ciudad, CASE WHEN edad BETWEEN 18 AND 80 THEN edad // 10 * 10 END AS age_band, genero,
+           count(*) AS registrations, avg(ingreso_mensual) AS mean_income,
+           median(ingreso_mensual::DOUBLE) AS median_income
     FROM {once("personas")} GROUP BY ALL"""
 
 
@@ -52,7 +54,7 @@ def account_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCOUNT_DAILY_FLOWS_SQL = f"""
     SELECT account, flow_date, sum(money_in)::DECIMAL(20,2) AS inflow, sum(money_out)::DECIMAL(20,2) AS outflow,
            count(*) AS movements,
-           (sum(sum(money_in) - sum(money_out)) OVER (PARTITION BY account ORDER BY flow_date))::DECIMAL(20,2) AS balance
+           (sum(sum(money_in - money_out)) OVER (PARTITION BY account ORDER BY flow_date))::DECIMAL(20,2) AS balance
     FROM (
         SELECT {utc("fecha")}::DATE AS flow_date, unnest([cuenta_origen, cuenta_destino]) AS account,
                unnest([0, monto]) AS money_in, unnest([monto, 0]) AS money_out
@@ -69,7 +71,8 @@ LOG_LATENCY_REPORT_SQL = f"""
     SELECT * EXCLUDE (times), times[(timed_lines * 50 + 99) // 100] AS p50_ms,
            times[(timed_lines * 95 + 99) // 100] AS p95_ms, times[(timed_lines * 99 + 99) // 100] AS p99_ms
     FROM (
-        SELECT entorno, modulo, count(*) AS log_lines, count(*) FILTER (codigo_estado BETWEEN 400 AND 499) AS client_errors,
+        SELECT entorno, modulo, count(*) AS log_lines,
+               count(*) FILTER (codigo_estado BETWEEN 400 AND 499) AS client_errors,
                count(*) FILTER (codigo_estado BETWEEN 500 AND 599) AS server_errors,
                count(*) FILTER (tiempo_respuesta_ms >= 0) AS timed_lines,
                list_sort(list(tiempo_respuesta_ms) FILTER (tiempo_respuesta_ms >= 0)) AS times
@@ -99,13 +102,15 @@ SENSOR_HOURLY_SERIES_SQL = f"""
         SELECT {SENSOR} AS sensor, tipo_sensor, date_trunc('hour', {utc("fecha_hora")}) AS filled_hour,
                count(*) AS used, avg(valor_registrado) AS mean_value
         FROM {once(f"({SENSOR_SPEC_SQL})")}
-        WHERE sensor IS NOT NULL AND fecha_hora IS NOT NULL AND valor_registrado BETWEEN valor_min AND valor_max GROUP BY ALL
+        WHERE sensor IS NOT NULL AND fecha_hora IS NOT NULL AND valor_registrado BETWEEN valor_min AND valor_max
+        GROUP BY ALL
     ),
     spans AS (
-        SELECT *, date_diff('hour', filled_hour, lead(filled_hour) OVER (PARTITION BY sensor, tipo_sensor ORDER BY filled_hour)) AS span
-        FROM hourly
+        SELECT *, date_diff('hour', filled_hour, lead(filled_hour) OVER series) AS span
+        FROM hourly WINDOW series AS (PARTITION BY sensor, tipo_sensor ORDER BY filled_hour)
     )
-    SELECT sensor, tipo_sensor, filled_hour + to_hours(later) AS hour_start, if(later = 0, used, 0) AS readings, mean_value
+    SELECT sensor, tipo_sensor, filled_hour + to_hours(later) AS hour_start,
+           if(later = 0, used, 0) AS readings, mean_value
     FROM (SELECT *, unnest(range(if(span <= 25, span, 1))) AS later FROM spans)"""
 
 
@@ -124,6 +129,7 @@ SENSOR_ALERT_EPISODES_SQL = f"""
                count(*) FILTER (NOT alerta_activa) OVER in_order AS run
         FROM readings WINDOW in_order AS (PARTITION BY sensor ORDER BY moment, id_lecturas)
     )
-    SELECT sensor, first(id_lecturas ORDER BY place) AS first_reading, min(moment) AS started_at, max(moment) AS last_alert_at,
+    SELECT sensor, first(id_lecturas ORDER BY place) AS first_reading,
+           min(moment) AS started_at, max(moment) AS last_alert_at,
            last(next_moment ORDER BY place) AS cleared_at, count(*) AS readings, min(nivel_bateria) AS min_battery
     FROM runs WHERE alerta_activa GROUP BY sensor, run"""

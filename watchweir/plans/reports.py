@@ -12,32 +12,27 @@ from watchweir.sources.tables import read_events, read_table
 from watchweir.workspace import new_folder
 
 _MOST_FREQUENT = """
-    SELECT {key}, count(*) AS count FROM eventos_seguridad GROUP BY ALL ORDER BY count DESC, {key} NULLS FIRST LIMIT {k}"""
+    SELECT {key}, count(*) AS count FROM eventos_seguridad
+    GROUP BY ALL ORDER BY count DESC, {key} NULLS FIRST LIMIT {k}"""
 
 _FULL_REPORT = f"""
     WITH loaded AS ({{events}}),
     tokens AS (SELECT tipo_ataque, unnest({WORDS}) AS word FROM loaded),
-    counts AS (
-        SELECT 'total' AS section, 1 AS k, count(*) AS n FROM loaded
-        UNION ALL BY NAME SELECT 'attack' AS section, 15 AS k, tipo_ataque AS key1, count(*) AS n FROM loaded GROUP BY key1
-        UNION ALL BY NAME SELECT 'severity' AS section, 20 AS k, severidad AS key1, count(*) AS n FROM loaded GROUP BY key1
-        UNION ALL BY NAME SELECT 'source' AS section, 20 AS k, ip_origen AS key1, count(*) AS n FROM loaded GROUP BY key1
-        UNION ALL BY NAME SELECT 'user' AS section, 15 AS k, usuario AS key1, count(*) AS n FROM loaded GROUP BY key1
-        UNION ALL BY NAME SELECT 'words' AS section, 20 AS k, word AS key1, count(*) AS n FROM tokens GROUP BY key1
-        UNION ALL BY NAME
-        SELECT 'attack_words' AS section, 15 AS k, tipo_ataque AS key1, count(*) AS n FROM tokens GROUP BY key1
-        UNION ALL BY NAME
-        SELECT 'system' AS section, 20 AS k, sistema_destino AS key1, estado AS key2, count(*) AS n
-        FROM loaded GROUP BY key1, key2
-        UNION ALL BY NAME
-        SELECT 'protocol' AS section, 20 AS k, protocolo AS key1, count(id) AS n, avg(bytes_transferidos) AS bytes_promedio,
-               max(bytes_transferidos) AS bytes_maximo, min(bytes_transferidos) AS bytes_minimo
-        FROM loaded GROUP BY key1
+    counts(section, k, key1, key2, n, bytes_promedio, bytes_maximo, bytes_minimo) AS (
+        SELECT 'total', 1, NULL, NULL, count(*), NULL, NULL, NULL FROM loaded
+        UNION ALL SELECT 'attack', 15, tipo_ataque, NULL, count(*), NULL, NULL, NULL FROM loaded GROUP BY 3
+        UNION ALL SELECT 'severity', 20, severidad, NULL, count(*), NULL, NULL, NULL FROM loaded GROUP BY 3
+        UNION ALL SELECT 'protocol', 20, protocolo, NULL, count(id), avg(bytes_transferidos),
+                         max(bytes_transferidos), min(bytes_transferidos) FROM loaded GROUP BY 3
+        UNION ALL SELECT 'source', 20, ip_origen, NULL, count(*), NULL, NULL, NULL FROM loaded GROUP BY 3
+        UNION ALL SELECT 'user', 15, usuario, NULL, count(*), NULL, NULL, NULL FROM loaded GROUP BY 3
+        UNION ALL SELECT 'system', 20, sistema_destino, estado, count(*), NULL, NULL, NULL FROM loaded GROUP BY 3, 4
+        UNION ALL SELECT 'words', 20, word, NULL, count(*), NULL, NULL, NULL FROM tokens GROUP BY 3
+        UNION ALL SELECT 'attack_words', 15, tipo_ataque, NULL, count(*), NULL, NULL, NULL FROM tokens GROUP BY 3
     )
-    SELECT section,
-           (row_number() OVER (PARTITION BY section ORDER BY n DESC, key1 NULLS FIRST, key2 NULLS FIRST))::INT AS position,
-           key1, key2, n, bytes_promedio, bytes_maximo, bytes_minimo
-    FROM counts QUALIFY position <= k"""
+    SELECT section, (row_number() OVER ranking)::INT AS position, * EXCLUDE (section, k) FROM counts
+    WINDOW ranking AS (PARTITION BY section ORDER BY n DESC, key1 NULLS FIRST, key2 NULLS FIRST)
+    QUALIFY position <= k"""
 
 
 def event_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 from watchweir.schemas import EVENT, TOPIC_NAMES, Topic
 
+_DATE, _CLOCK = r"\d{4}-\d\d-\d\d", r"([01]\d|2[0-3]):\d\d:\d\d"
+
 TOPIC_LIST = ", ".join(f"'{name}'" for name in TOPIC_NAMES)
 WORDS = "regexp_extract_all(lower(payload), '[a-z0-9]+')"
 SENSOR = "translate(mac_address_sensor, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -19,7 +21,8 @@ SENSOR_SPEC_SQL = """
     ) spec(kind, unit, low, high) ON kind = tipo_sensor"""
 
 SALE_AMOUNTS_SQL = """
-    SELECT *, cantidad * precio_unitario AS subtotal, subtotal * 0.16::DOUBLE AS impuesto, subtotal * 1.16::DOUBLE AS total
+    SELECT *, cantidad * precio_unitario AS subtotal,
+           subtotal * 0.16::DOUBLE AS impuesto, subtotal * 1.16::DOUBLE AS total
     FROM ventas"""
 
 JSON_ELEMENTS_SQL = """
@@ -61,8 +64,8 @@ def member(document: str, field: T.StructField) -> str:
         "bigint": (f"{kind} IN ('BIGINT', 'UBIGINT')", "BIGINT"),
         "double": (f"{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')", "DOUBLE"),
         "decimal(10,2)": (rf"{is_string} AND regexp_full_match({text}, '-?\d+\.\d\d')", "DECIMAL(10,2)"),
-        "timestamp": (rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{{3}}Z')", "TIMESTAMP"),
-        "timestamp_ntz": (rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')", "TIMESTAMP"),
+        "timestamp": (rf"regexp_full_match({text}, '{_DATE}T{_CLOCK}\.\d{{3}}Z')", "TIMESTAMP"),
+        "timestamp_ntz": (f"regexp_full_match({text}, '{_DATE} {_CLOCK}')", "TIMESTAMP"),
     }[field.dataType.simpleString()]
     return f"CASE WHEN {condition} THEN try_cast({text} AS {sql_type}) END"
 
@@ -75,13 +78,19 @@ def members(document: str, schema: T.StructType) -> str:
 def as_text(field: T.StructField) -> str:
     """A column in its wire form."""
     column = f'"{field.name}"'
+    shortest = rf"regexp_replace({column}::VARCHAR, '\.0$', '')"
     return {
         "timestamp": f"strftime({utc(column)}, '%Y-%m-%dT%H:%M:%S.%gZ')",
         "timestamp_ntz": f"strftime({column}, '%Y-%m-%d %H:%M:%S')",
-        "double": rf"regexp_replace({column}::VARCHAR, '\.0$', '').regexp_replace('-?nan', 'NaN').replace('inf', 'Infinity')",
+        "double": f"{shortest}.regexp_replace('-?nan', 'NaN').replace('inf', 'Infinity')",
     }.get(field.dataType.simpleString(), f"{column}::VARCHAR")
 
 
+def as_sql_string(field: T.StructField) -> str:
+    """A column's wire form as a standard SQL string literal."""
+    return f"'''' || replace({as_text(field)}, '''', '''''') || ''''"
+
+
 def encodings(topic: Topic) -> str:
     """``(topic, record_id, json_line, csv_line, sql_line)`` for each stored row of a topic."""
     source = {"ventas": f"({SALE_AMOUNTS_SQL})", "sensores": f"({SENSOR_SPEC_SQL})"}.get(topic.name, topic.table)
@@ -93,7 +102,7 @@ def encodings(topic: Topic) -> str:
         json_value = number if is_bare else f"to_json({text})::VARCHAR"
         json_parts.append(f"""'"{field.name}":' || coalesce({json_value}, 'null')""")
         csv_parts.append(f"""'"' || coalesce(replace({text}, '"', '""'), '') || '"'""")
-        sql_parts.append(f"coalesce('''' || replace({text}, '''', '''''') || '''', 'NULL')")
+        sql_parts.append(f"coalesce({as_sql_string(field)}, 'NULL')")
     return f"""
         SELECT '{topic.name}' AS topic, {topic.id_field} AS record_id,
                '{{' || concat_ws(',', {", ".join(json_parts)}) || '}}' AS json_line,

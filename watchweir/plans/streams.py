@@ -33,7 +33,7 @@ def stream_load_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(stream_table(spark, data_dir, "topic_messages")).overview()
 
 
-STREAM_LOAD_TOPIC_TABLES_SQL = f"WITH texts AS (SELECT DISTINCT topic, json_line, record FROM ({ENVELOPES_SQL}))" + " UNION ALL ".join(
+_LOADED_ROWS = " UNION ALL ".join(
     f"""
     SELECT topic, {member("record", topic.schema[topic.id_field])} AS record_id,
            {member("record", topic.schema[topic.time_field])} AS record_time,
@@ -41,6 +41,8 @@ STREAM_LOAD_TOPIC_TABLES_SQL = f"WITH texts AS (SELECT DISTINCT topic, json_line
     FROM texts WHERE topic = '{topic.name}' AND record_id IS NOT NULL"""
     for topic in TOPICS
 )
+STREAM_LOAD_TOPIC_TABLES_SQL = f"""
+    WITH texts AS (SELECT DISTINCT topic, json_line, record FROM ({ENVELOPES_SQL})) {_LOADED_ROWS}"""
 
 
 def stream_upsert_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +55,14 @@ STREAM_UPSERT_PEOPLE_SQL = f"""
     WITH winners AS (
         SELECT {members("record", PEOPLE.schema)}, {utc("broker_time")} AS updated_at
         FROM ({ENVELOPES_SQL}) WHERE topic = 'personas' AND id_persona IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY id_persona ORDER BY broker_time DESC, partition_id DESC, msg_offset DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY id_persona ORDER BY broker_time DESC, partition_id DESC, msg_offset DESC
+        ) = 1
     )
     FROM winners
     UNION ALL
-    SELECT DISTINCT * REPLACE ({utc("fecha_registro")} AS fecha_registro), NULL FROM personas ANTI JOIN winners USING (id_persona)"""
+    SELECT DISTINCT * REPLACE ({utc("fecha_registro")} AS fecha_registro), NULL
+    FROM personas ANTI JOIN winners USING (id_persona)"""
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,8 @@ STREAM_HOURLY_REVENUE_SQL = f"""
 
 def stream_log_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate and latency per environment in sliding one-hour windows."""
-    return LogErrorWindows(spark, new_folder(spark, "log-errors")).drain(stream_table(spark, data_dir, LOGS.table)).read()
+    job = LogErrorWindows(spark, new_folder(spark, "log-errors"))
+    return job.drain(stream_table(spark, data_dir, LOGS.table)).read()
 
 
 STREAM_LOG_ERROR_WINDOWS_SQL = f"""
@@ -107,19 +113,24 @@ def stream_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SENT_AT = " ".join(
-    f"WHEN '{topic.name}' THEN {member('record', topic.schema[topic.time_field])}" for topic in TOPICS if topic != PEOPLE
+    f"WHEN '{topic.name}' THEN {member('record', topic.schema[topic.time_field])}"
+    for topic in TOPICS
+    if topic != PEOPLE
 )
 STREAM_DELIVERY_LAG_SQL = f"""
     SELECT topic, date_trunc('hour', {utc("broker_time")}) AS hour_start, count(*) AS messages,
            count(*) FILTER (lag_ms > 600000) AS late, count(*) FILTER (lag_ms < 0) AS early,
            avg(lag_ms) AS mean_lag_ms, max(lag_ms) AS max_lag_ms
-    FROM (SELECT *, epoch_us(broker_time) // 1000 - epoch_ms(CASE topic {_SENT_AT} END) AS lag_ms FROM ({ENVELOPES_SQL}))
+    FROM (
+        SELECT *, epoch_us(broker_time) // 1000 - epoch_ms(CASE topic {_SENT_AT} END) AS lag_ms FROM ({ENVELOPES_SQL})
+    )
     WHERE lag_ms IS NOT NULL GROUP BY ALL"""
 
 
 def stream_security_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts and transfer statistics, updated as JSON export files arrive."""
-    return SecurityTotals(spark, new_folder(spark, "totals")).drain(stream_table(spark, data_dir, "export_files")).read()
+    job = SecurityTotals(spark, new_folder(spark, "totals"))
+    return job.drain(stream_table(spark, data_dir, "export_files")).read()
 
 
 STREAM_SECURITY_TOTALS_SQL = f"""
@@ -139,11 +150,13 @@ def stream_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ATTACK_SESSIONS_SQL = f"""
     WITH marked AS (
-        SELECT *, "timestamp" > lag("timestamp") OVER (PARTITION BY ip_origen ORDER BY "timestamp") + INTERVAL 30 MINUTE AS opens
+        SELECT *, "timestamp" > lag("timestamp") OVER (PARTITION BY ip_origen ORDER BY "timestamp")
+                  + INTERVAL 30 MINUTE AS opens
         FROM {once("eventos_seguridad")} WHERE "timestamp" IS NOT NULL AND ip_origen <> ''
     )
     SELECT ip_origen, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS event_count,
-           count(*) FILTER (severidad = 'CRÍTICA') AS critical_events, coalesce(sum(bytes_transferidos), 0)::BIGINT AS total_bytes
+           count(*) FILTER (severidad = 'CRÍTICA') AS critical_events,
+           coalesce(sum(bytes_transferidos), 0)::BIGINT AS total_bytes
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ip_origen ORDER BY "timestamp") AS number FROM marked)
     GROUP BY ip_origen, number"""
 
@@ -151,11 +164,13 @@ STREAM_ATTACK_SESSIONS_SQL = f"""
 def stream_denied_then_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved transactions made within 30 minutes after their address was denied access."""
     job = DeniedThenPaid(spark, new_folder(spark, "denied-then-paid"))
-    return job.drain(stream_table(spark, data_dir, TRANSACTIONS.table), stream_table(spark, data_dir, LOGS.table)).read()
+    transactions, logs = (stream_table(spark, data_dir, topic.table) for topic in (TRANSACTIONS, LOGS))
+    return job.drain(transactions, logs).read()
 
 
 STREAM_DENIED_THEN_PAID_SQL = f"""
-    SELECT id_trx, ubicacion_ip, {utc("t.fecha")} AS fecha, monto, count(*) AS denials, {utc("max(fecha_hora)")} AS last_denied_at
+    SELECT id_trx, ubicacion_ip, {utc("t.fecha")} AS fecha, monto,
+           count(*) AS denials, {utc("max(fecha_hora)")} AS last_denied_at
     FROM {once("transacciones")} t JOIN {once("logs_sistema")}
         ON ip_origen = ubicacion_ip AND fecha_hora BETWEEN t.fecha - INTERVAL 30 MINUTE AND t.fecha
     WHERE aprobada AND codigo_estado IN (401, 403) AND ubicacion_ip <> '' GROUP BY ALL"""

@@ -37,7 +37,8 @@ BRUTE_FORCE_BURSTS_SQL = f"""
     SELECT ip_origen, max(size) AS peak_attempts, first("timestamp" ORDER BY size DESC, "timestamp") AS peak_at,
            min("timestamp") FILTER (size >= 10) AS first_alert_at, count(*) AS attempts
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY ip_origen ORDER BY epoch_us("timestamp") RANGE 599999999 PRECEDING) AS size
+        SELECT *,
+               count(*) OVER (PARTITION BY ip_origen ORDER BY epoch_us("timestamp") RANGE 599999999 PRECEDING) AS size
         FROM {_EVENTS}
         WHERE tipo_ataque IN ('Brute Force', 'Credential Stuffing') AND ip_origen <> '' AND "timestamp" IS NOT NULL
     ) GROUP BY ip_origen HAVING peak_attempts >= 10"""
@@ -49,8 +50,9 @@ def port_scan_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PORT_SCAN_DETECTION_SQL = f"""
-    SELECT ip_origen, ip_destino, date_trunc('hour', "timestamp") AS hour_start, count(DISTINCT puerto_destino) AS port_count,
-           count(*) AS event_count, array_to_string(list_sort(list(DISTINCT puerto_destino)), ',') AS ports
+    SELECT ip_origen, ip_destino, date_trunc('hour', "timestamp") AS hour_start,
+           count(DISTINCT puerto_destino) AS port_count, count(*) AS event_count,
+           array_to_string(list_sort(list(DISTINCT puerto_destino)), ',') AS ports
     FROM {_EVENTS}
     WHERE "timestamp" IS NOT NULL AND puerto_destino BETWEEN 1 AND 65535 AND ip_origen <> '' AND ip_destino <> ''
     GROUP BY ip_origen, ip_destino, hour_start HAVING port_count >= 8"""
@@ -63,8 +65,9 @@ def daily_attack_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_ATTACK_TREND_SQL = f"""
     SELECT *, (sum(event_count) OVER days)::BIGINT AS running_total,
-           coalesce(sum(event_count) OVER (days RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 7
-               AS prior_week_mean,
+           coalesce(sum(event_count) OVER (
+               days RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+           ), 0) / 7 AS prior_week_mean,
            event_count / nullif(prior_week_mean, 0) AS surge
     FROM (
         SELECT tipo_ataque, "timestamp"::DATE AS event_date, count(*) AS event_count
@@ -91,11 +94,13 @@ def distinctive_attack_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTINCTIVE_ATTACK_WORDS_SQL = f"""
     WITH shares AS (
-        SELECT tipo_ataque, palabra, count(*) AS event_count, count(*) / sum(count(*)) OVER (PARTITION BY palabra) AS word_share
-        FROM (SELECT DISTINCT id, tipo_ataque, unnest({WORDS}) AS palabra FROM eventos_seguridad WHERE tipo_ataque IS NOT NULL)
-        GROUP BY tipo_ataque, palabra
+        SELECT tipo_ataque, palabra, count(*) AS event_count,
+               count(*) / sum(count(*)) OVER (PARTITION BY palabra) AS word_share
+        FROM (SELECT DISTINCT id, tipo_ataque, unnest({WORDS}) AS palabra FROM eventos_seguridad)
+        WHERE tipo_ataque IS NOT NULL GROUP BY tipo_ataque, palabra
     )
-    SELECT tipo_ataque, (row_number() OVER (PARTITION BY tipo_ataque ORDER BY event_count DESC, palabra))::INT AS position,
+    SELECT tipo_ataque,
+           (row_number() OVER (PARTITION BY tipo_ataque ORDER BY event_count DESC, palabra))::INT AS position,
            palabra, event_count, word_share
     FROM shares WHERE word_share >= 0.5 QUALIFY position <= 10"""
 
@@ -130,14 +135,16 @@ TRANSFER_SIZE_OUTLIERS_SQL = f"""
 
 def transactions_after_attack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank transaction with the latest event from its address during the day before."""
-    return threats.transactions_after_attack(read_table(spark, data_dir, TRANSACTIONS.table), read_events(spark, data_dir))
+    transactions = read_table(spark, data_dir, TRANSACTIONS.table)
+    return threats.transactions_after_attack(transactions, read_events(spark, data_dir))
 
 
 TRANSACTIONS_AFTER_ATTACK_SQL = f"""
     SELECT id_trx, ubicacion_ip, id AS event_id, tipo_ataque, severidad,
            (epoch_us(fecha) - epoch_us("timestamp")) // 1000000 AS seconds_since
     FROM transacciones LEFT JOIN eventos_seguridad
-        ON ip_origen = nullif(ubicacion_ip, '') AND "timestamp" BETWEEN {utc("fecha")} - INTERVAL 24 HOUR AND {utc("fecha")}
+        ON ip_origen = nullif(ubicacion_ip, '')
+        AND "timestamp" BETWEEN {utc("fecha")} - INTERVAL 24 HOUR AND {utc("fecha")}
     QUALIFY row_number() OVER (PARTITION BY id_trx ORDER BY "timestamp" DESC, id DESC) = 1"""
 
 

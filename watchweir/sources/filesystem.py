@@ -59,6 +59,20 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``<folder>/<name>`` for an output that each run writes anew.
+
+    A marker beside it records that this library created it. Anything else found at that path is
+    refused, so that a mistyped folder cannot cost its contents.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/_watchweir_{name}"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+        write_small_file(spark, marker, "")
+    return path
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> FileInfo:
     """Write a short constant text, such as a table definition, as UTF-8."""
     filesystem, location = hadoop_path(spark, path)

@@ -1,23 +1,32 @@
 """Folders of export files, seen as a table with one row per file.
 
-JSON arrays, CSV with quoted line breaks and SQL scripts cannot be split at arbitrary bytes, so a
-file is the unit of parallel work, as in Spark's own multi-line readers. The writers therefore
-bound the rows per file.
+CSV and standard SQL may hold line breaks inside quotes and cannot be split at arbitrary bytes, so a
+file is the unit of parallel work, as in Spark's own multi-line readers. The writers therefore bound
+the rows per file.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchweir.operators.rows import union_all
 from watchweir.sources import filesystem
 from watchweir.sources.filesystem import FileInfo
-from watchweir.sources.tables import batch_limit
+from watchweir.sources.tables import file_stream_options
 
 ROWS_PER_FILE = 100_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _MIB = 1024 * 1024
+_RENAMING_THREADS = 32
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*", with_empty: bool = True) -> DataFrame:
@@ -26,15 +35,24 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*", with_empty
     Files of zero bytes, which Spark's scans skip, come from the listing and have no ``modified_at``.
     """
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    if not with_empty:
-        return _as_export_files(scan)
-    empty = _unscanned_files(scan).withColumn("content", F.lit(""))
-    return _as_export_files(scan).unionByName(empty, allowMissingColumns=True)
+    return _with_empty_files(scan) if with_empty else _as_export_files(scan)
+
+
+def read_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """:func:`read_folder` for single files, named as in :func:`listed_files`."""
+    literal_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return _with_empty_files(spark.read.load(literal_patterns, "binaryFile"))
+
+
+def read_folder_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``(file_name, content)`` for each line of the matching files, which are read in splits."""
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return lines.select(file_name("_metadata.file_path"), F.col("value").alias("content"))
 
 
-def stream_folder(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """:func:`read_folder` as a stream of arriving files; Spark does not deliver files of zero bytes."""
-    reader = spark.readStream.schema(_BINARY_FILE).options(**batch_limit(spark, files_per_batch))
+    reader = spark.readStream.schema(_BINARY_FILE).options(**file_stream_options(spark))
     return _as_export_files(reader.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern))
 
 
@@ -55,9 +73,19 @@ def folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`file_manifest` for a folder. Files are read in splits, so they may be of any size."""
     lines = spark.read.text(folder, recursiveFileLookup=True)
     counted = lines.groupBy(F.col("_metadata.file_path").alias("path"), "_metadata.file_size").count()
-    files = _listed_files(lines).join(counted.withColumn("path", _decoded("path")), "path", "left")
-    files = files.withColumn("file_name", F.substring_index("path", "/", -1)).fillna(0)
-    return _manifest(files, F.col("file_size"), F.col("count"))
+    files = listed_files(lines).join(counted, "path", "left").select(file_name("path"), "file_size", "count")
+    return _manifest(files.fillna(0), F.col("file_size"), F.col("count"))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file of a scan, empty ones included, spelled like ``_metadata.file_path``."""
+    uris = [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
+
+
+def file_name(uri: str) -> Column:
+    """The ``file_name`` at the end of a URI column."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def place_in_file(rows_per_file: int) -> Column:
@@ -78,14 +106,19 @@ def write_text_files(
     The files take the place of an earlier export in that format. A table without rows gives one
     file that holds ``when_empty``.
     """
-    spark, path = texts.sparkSession, f"{folder}/{file_format}"
-    texts.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).text(path, "none", line_end)
-    written = []
-    for number, part in enumerate(filesystem.glob(spark, f"{path}/part-*.txt")):
+    spark = texts.sparkSession
+    path = filesystem.claim_output(spark, folder, file_format)
+    writer = texts.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    writer.text(path, compression="none", lineSep=line_end)
+
+    def finish(number: int, part: FileInfo) -> FileInfo:
         file = FileInfo(f"{path}/part-{number:07d}.{file_format}", part.size_bytes)
         filesystem.rename(spark, part.path, file.path)
-        written.append(file if file.size_bytes else filesystem.write_small_file(spark, file.path, when_empty))
-    return written
+        return file if file.size_bytes else filesystem.write_small_file(spark, file.path, when_empty)
+
+    # Loaders go by the extension, which Spark's text writer does not let a job choose.
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        return list(pool.map(finish, count(), filesystem.glob(spark, f"{path}/part-*.txt")))
 
 
 def _manifest(files: DataFrame, size: Column, line_count: Column) -> DataFrame:
@@ -102,19 +135,6 @@ def _as_export_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(uri: str) -> Column:
-    return F.url_decode(F.replace(_without_scheme(uri), F.lit("+"), F.lit("%2B")))
-
-
-def _without_scheme(uri: str) -> Column:
-    return F.regexp_replace(uri, r"^[^/]*:/+", "")
-
-
-def _listed_files(scan: DataFrame) -> DataFrame:
-    listing = scan.sparkSession.createDataFrame([(uri,) for uri in scan.inputFiles()], "path string")
-    return listing.select(_decoded("path").alias("path"))
-
-
-def _unscanned_files(scan: DataFrame) -> DataFrame:
-    missing = _listed_files(scan).join(scan.select(_without_scheme("path").alias("path")), "path", "left_anti")
-    return missing.select(F.substring_index("path", "/", -1).alias("file_name"))
+def _with_empty_files(scan: DataFrame) -> DataFrame:
+    empty = listed_files(scan).join(scan.select(F.col("_metadata.file_path").alias("path")), "path", "left_anti")
+    return union_all([_as_export_files(scan), empty.select(file_name("path"), F.lit("").alias("content"))])

@@ -1,0 +1,72 @@
+"""Reading indented JSON array files of any size in parallel splits.
+
+Spark gives a multi-line JSON file to a single task. But a raw line feed cannot occur inside a JSON
+string, so an indented export can be cut wherever a line opens an element, by the ordinary text
+reader. The cut is only a guess until every piece of the file has proved to be what it should be.
+If it fails, the file is parsed whole, unless its missing last bracket already shows it to be broken.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from watchweir.functions.strict_json import parse_object, typed_members
+from watchweir.operators.joins import lookup
+from watchweir.operators.rows import union_all, with_computed
+from watchweir.sources.folders import file_name, listed_files, place_in_partition, read_files
+from watchweir.sources.json_files import UNREADABLE, parse_json_files
+from watchweir.workspace import materialize
+
+_ELEMENT_START = "\n  {"
+
+
+def scan_json_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """``file_name``, the columns of ``schema`` and ``refused``, as ``parse_json_files`` gives them, for a folder."""
+    scan = spark.read.text(folder, lineSep=_ELEMENT_START, pathGlobFilter="*.json", recursiveFileLookup=True)
+    pieces = materialize(_parse_pieces(scan, schema))
+    files = listed_files(scan).join(_judge_files(pieces), "path", "left").fillna(False)
+    # Only names are collected, and only a part of the listing that Spark already holds.
+    irregular = spark.createDataFrame(files.where(~F.col("is_regular")).toArrow())
+
+    split = lookup(pieces.where("is_element"), irregular.select("path"), ["path"], "left_anti")
+    cut_off = irregular.where(~F.col("is_closed")).select("path", F.lit(UNREADABLE).alias("refused"))
+    parts = [union_all([split, cut_off]).select("*", file_name("path"))]
+    if undecided := [path for (path,) in irregular.where("is_closed").select("path").collect()]:
+        parts.append(parse_json_files(read_files(spark, undecided), schema))
+    return union_all(parts).select("file_name", *schema.names, "refused")
+
+
+def _parse_pieces(scan: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each piece's place and size, its last character, and the element that the text before that makes."""
+    text = F.rtrim("value", F.lit(" \t\r\n")).cast("binary")
+    placed = scan.select(
+        F.col("_metadata.file_path").alias("path"),
+        "_metadata.file_size",
+        F.struct("_metadata.file_block_start", place_in_partition().alias("row")).alias("place"),
+        F.octet_length("value").alias("piece_size"),
+        text.alias("text"),
+    )
+    body = F.concat(F.lit(b"{"), F.substring("text", 1, F.length("text") - 1))
+    parsed = with_computed(placed, element=parse_object(body, schema.names))
+    return parsed.select(
+        *placed.drop("text").columns,
+        (F.col("text") == F.lit(b"[")).alias("opens"),
+        F.col("element").isNotNull().alias("is_element"),
+        F.substring("text", -1, 1).alias("ending"),
+        *typed_members(F.col("element"), schema),
+    )
+
+
+def _judge_files(pieces: DataFrame) -> DataFrame:
+    """Whether each file ends in a bracket, and whether its pieces make up exactly one array of elements."""
+    is_closed = F.max_by("ending", "place") == F.lit(b"]")
+    cuts = F.count("*") - 1
+    is_regular = (
+        F.min_by("opens", "place")
+        & (F.count_if("is_element") == cuts)
+        & (F.count_if(F.col("ending") == F.lit(b",")) == cuts - 1)
+        & (F.sum("piece_size") + cuts * len(_ELEMENT_START) == F.max("file_size"))
+    )
+    return pieces.groupBy("path").agg(is_closed.alias("is_closed"), (is_closed & is_regular).alias("is_regular"))

@@ -24,26 +24,24 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENT_TABLE)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream that also picks up files added to it later."""
     path = f"{data_dir}/{name}.parquet"
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file is named by a pattern of one choice.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(spark, files_per_batch)).parquet(path)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**file_stream_options(spark)).parquet(path)
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """The file-stream option that bounds a micro-batch, by files if given and else by the cluster's size."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+def file_stream_options(spark: SparkSession) -> dict[str, int | str]:
+    """Options that size micro-batches to the cluster and accept late files however old their timestamps are."""
+    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE, "maxFileAge": "36500d"}
 
 
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a job's result table to ``<folder>/<name>``, in place of an earlier run's, and read it back."""
+    """Write a job's result to the new table ``<folder>/<name>`` and read it back."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -61,6 +59,6 @@ def save_screened(rows: DataFrame, is_accepted: Column, folder: str, name: str)
     """
     path = f"{folder}/{name}"
     marked = rows.withColumn("status", F.when(is_accepted, "accepted").otherwise("quarantined"))
-    marked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
+    marked.write.partitionBy("status").parquet(path)
     saved = rows.sparkSession.read.schema(marked.schema).parquet(path)
     return Screened(*[saved.where(F.col("status") == status).drop("status") for status in Screened._fields])

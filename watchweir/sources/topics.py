@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from watchweir.schemas import MESSAGE, TOPIC_NAMES
 from watchweir.sources import filesystem
 from watchweir.sources.folders import place_in_partition
-from watchweir.sources.tables import batch_limit
+from watchweir.sources.tables import file_stream_options
 
 
 class Topics(ABC):
@@ -80,7 +80,6 @@ class FolderTopics(Topics):
     """Topics as a folder of Parquet files, written by one producer at a time."""
 
     folder: str
-    files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
         # Each writing task opens a new partition, so positions are unique without a shuffle.
@@ -97,7 +96,7 @@ class FolderTopics(Topics):
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] = TOPIC_NAMES) -> DataFrame:
         filesystem.make_folder(spark, self.folder)
-        reader = spark.readStream.schema(MESSAGE).options(**batch_limit(spark, self.files_per_batch))
+        reader = spark.readStream.schema(MESSAGE).options(**file_stream_options(spark))
         return of_topics(reader.parquet(self.folder), topics)
 
     def _next_partition(self, spark: SparkSession) -> int:

@@ -30,11 +30,14 @@ class AppendTable:
         """The folder of a version."""
         return f"{self.folder}/version={version}"
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The complete versions in ascending order, optionally only those below ``before``."""
+    def has(self, version: int) -> bool:
+        """Whether a version is complete."""
+        return filesystem.exists(self.spark, f"{self.path(version)}/_SUCCESS")
+
+    def versions(self) -> list[int]:
+        """The complete versions in ascending order."""
         markers = filesystem.glob(self.spark, f"{self.folder}/version=*/_SUCCESS")
-        numbers = (int(marker.path.split("/")[-2].removeprefix("version=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(int(marker.path.split("/")[-2].removeprefix("version=")) for marker in markers)
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as a version, in place of an earlier attempt at it."""
@@ -61,12 +64,21 @@ class KeyedTable:
         self._changes = AppendTable(spark, f"{folder}/changes", extended(schema, _version=LONG, **{DELETED: BOOLEAN}))
         self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
 
-    def last_version(self, before: int | None = None) -> int | None:
-        """The newest complete version (below ``before``), or ``None`` for a table that was never written."""
-        return max(self._changes.versions(before) + self._snapshots.versions(before), default=None)
+    def has(self, version: int) -> bool:
+        """Whether a version is complete."""
+        return self._changes.has(version)
+
+    def last_version(self) -> int | None:
+        """The newest complete version, or ``None`` for a table that was never written."""
+        return max(self._changes.versions(), default=None)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Store one changed row per key; a row with true in a ``_deleted`` column removes its key."""
+        """Store one changed row per key; a row with true in a ``_deleted`` column removes its key.
+
+        ``version`` follows the last one, or repeats it.
+        """
+        if not self.has(version - 1) and (last := self.last_version()) not in (None, version):
+            raise ValueError(f"Version {version} does not follow version {last} in {self._changes.folder}")
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         self._changes.write(changes.withColumns({"_version": F.lit(version).cast("long"), DELETED: deleted}), version)
         if len(self._parts(version + 1)[1]) >= self.snapshot_every:
@@ -90,13 +102,19 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """Folders that neither a read nor a replay of the last version needs, for a retention job to expire."""
         snapshot, _ = self._parts(self.last_version())
-        if snapshot is None:
-            return []
-        return [table.path(version) for table in (self._changes, self._snapshots) for version in table.versions(snapshot)]
+        tables = () if snapshot is None else (self._changes, self._snapshots)
+        return [table.path(version) for table in tables for version in table.versions() if version < snapshot]
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        snapshot = max(self._snapshots.versions(before), default=None)
-        return snapshot, [number for number in self._changes.versions(before) if snapshot is None or number > snapshot]
+        """The snapshot and the later versions that make up the table, found without listing its whole history."""
+        version = (self.last_version() or 0) if before is None else before - 1
+        later: list[int] = []
+        while self.has(version):
+            if self._snapshots.has(version):
+                return version, later
+            later.insert(0, version)
+            version -= 1
+        return None, later
 
     def _present(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col(DELETED)).select(*self.schema.names)

@@ -40,11 +40,14 @@ class TopicArchive(StreamJob):
         return of_topics(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
+        if self._totals.has(number + 1):
+            raise ValueError(f"The archive in {self.folder} is ahead of its checkpoint")
         is_valid = F.col("valid")
         decoded = decode_envelopes(spread(batch)).withColumn("value", F.when(~is_valid, F.col("value")))
         with cached(decoded) as messages:
             new = messages.select("topic", is_valid.cast("long"), (~is_valid).cast("long"))
-            sums = self.totals(before=number).union(new).groupBy("topic").sum("archived", "rejected")
+            earlier = self._totals.read([number - 1] if number else [])
+            sums = earlier.union(new).groupBy("topic").sum("archived", "rejected")
             # There is one row for each of the five topics, and counting them fills the cache for the writes.
             totals = sums.toDF(*_TOTALS.names).toArrow()
             run_together(
@@ -60,9 +63,9 @@ class TopicArchive(StreamJob):
         writer = messages.select("topic", f"{file_format}_line").write.partitionBy("topic").mode("overwrite")
         writer.text(f"{self.folder}/{file_format}/batch={number}", lineSep="\n")
 
-    def totals(self, before: int | None = None) -> DataFrame:
+    def totals(self) -> DataFrame:
         """The numbers of ``archived`` and ``rejected`` messages per topic, over all runs."""
-        return self._totals.read(self._totals.versions(before)[-1:])
+        return self._totals.read(self._totals.versions()[-1:])
 
     def archived_counts(self) -> dict[str, int]:
         """The archived messages of each of the five topics that has had any message."""

@@ -53,14 +53,14 @@ class DeniedThenPaid(TableJob):
 
     def _touched_activity(self, number: int) -> DataFrame:
         """The payments whose flag the batch may change, and all denials that can bear on them."""
-        new, earlier = self._history.read([number]), self._history.versions(before=number)
-        if not earlier:
+        new = self._history.read([number])
+        if number == 0:
             return new
         # A new row bears on the payments of its own and the next slot; those see denials one slot further back.
         slot = floor_div(F.col("at"), self.window)
         around = new.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         slots = around.groupBy("address", (slot + F.col("shift")).alias("slot")).agg(F.max("shift").alias("shift"))
-        stored = self._history.read(earlier).where(near_batch(new, "at", "at", "at")).withColumn("slot", slot)
+        stored = self._history.read(range(number)).where(near_batch(new, "at", "at", "at")).withColumn("slot", slot)
         touched = lookup(stored, slots, ["address", "slot"]).where(F.col("id_trx").isNull() | (F.col("shift") >= 0))
         return new.union(touched.select(*new.columns))
 

@@ -30,5 +30,7 @@ def near_batch(batch: DataFrame, time: str, start: str, end: str) -> Column:
     gaps = [(before, after) for before, after in pairwise(days) if after - before > 3]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_RANGES - 1])
     firsts, lasts = days[:1] + [after for _, after in widest], [before for before, _ in widest] + days[-1:]
-    ranges = [(F.col(end) >= (first - 1) * DAY) & (F.col(start) < (last + 2) * DAY) for first, last in zip(firsts, lasts)]
+    ranges = [
+        (F.col(end) >= (first - 1) * DAY) & (F.col(start) < (last + 2) * DAY) for first, last in zip(firsts, lasts)
+    ]
     return reduce(or_, ranges, F.lit(False))

@@ -42,10 +42,10 @@ class LogErrorWindows(TableJob):
     keys = ("window_start", "entorno")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = stream.where(F.col("fecha_hora").isNotNull()).select(
-            "id_log", "fecha_hora", "entorno", "tiempo_respuesta_ms", F.col("nivel").isin(*ERROR_LEVELS).alias("is_error")
-        )
-        windows = first_arrivals(lines, "id_log").groupBy(F.window("fecha_hora", "1 hour", "15 minutes"), "entorno").agg(
+        is_error = F.col("nivel").isin(*ERROR_LEVELS).alias("is_error")
+        used = stream.select("id_log", "fecha_hora", "entorno", "tiempo_respuesta_ms", is_error)
+        lines = first_arrivals(used.where(F.col("fecha_hora").isNotNull()), "id_log")
+        windows = lines.groupBy(F.window("fecha_hora", "1 hour", "15 minutes"), "entorno").agg(
             F.count("*").alias("log_lines"),
             F.count_if("is_error").alias("errors"),
             F.avg("tiempo_respuesta_ms").alias("mean_latency_ms"),

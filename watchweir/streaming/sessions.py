@@ -36,8 +36,8 @@ class AttackSessions(TableJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = stream.where(is_filled("ip_origen") & F.col("timestamp").isNotNull())
-        used = events.select("id", "ip_origen", local_micros("timestamp").alias("at"), is_critical(), "bytes_transferidos")
-        return first_arrivals(used, "id")
+        at = local_micros("timestamp").alias("at")
+        return first_arrivals(events.select("id", "ip_origen", at, is_critical(), "bytes_transferidos"), "id")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         fragments = batch.groupBy("ip_origen", floor_div(F.col("at"), self.gap)).agg(
@@ -47,7 +47,7 @@ class AttackSessions(TableJob):
             F.count_if("is_critical").alias("critical_events"),
             wide_sum(F.col("bytes_transferidos")).alias("total_bytes"),
         ).select(*self.schema.names, F.lit(False).alias("is_stored"))
-        if self.table.last_version(before=number) is None:
+        if not self.table.has(number - 1):
             self.table.upsert(self._changes(fragments), number)
             return
         with cached(fragments):

@@ -19,7 +19,7 @@ from watchweir.streaming.job import StreamJob, TableJob, first_arrivals
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:
-    """Give usable messages a ``json_line`` and leave ``value`` only on the others.
+    """Give usable messages a ``record_id`` and a ``json_line``, and leave ``value`` only on the others.
 
     A message is usable if it is a valid envelope whose record has a string in its topic's id field.
     """
@@ -28,6 +28,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     return identified.select(
         *MESSAGE_POSITION,
         "broker_time",
+        "record_id",
         F.when(is_usable, F.col("json_line")).alias("json_line"),
         F.when(~is_usable, F.col("value")).alias("value"),
     )
@@ -44,8 +45,8 @@ class TopicTables(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # Retries share a record's text; an unusable message is identified by its position and so always kept.
         identity = F.concat_ws(":", "topic", F.coalesce("json_line", F.concat_ws(":", "partition_id", "msg_offset")))
-        screened = screen_messages(of_topics(stream)).withColumn("digest", F.unhex(F.sha2(identity, 256)))
-        return first_arrivals(screened, "digest")
+        screened = screen_messages(of_topics(stream)).drop("record_id")
+        return first_arrivals(screened.withColumn("digest", F.unhex(F.sha2(identity, 256))), "digest")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch.drop("digest")) as messages:
@@ -94,17 +95,22 @@ class PeopleTable(TableJob):
         return screen_messages(of_topics(stream, [PEOPLE.name]))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        position = ("updated_at", "partition_id", "msg_offset")
+        is_usable = F.col("record_id").isNotNull()
         with cached(batch) as messages:
-            self.quarantine.write(messages.where(F.col("json_line").isNull()), number)
-            usable = messages.where(F.col("json_line").isNotNull()).withColumnRenamed("broker_time", "updated_at")
-            latest = parse_records(usable, PEOPLE, keep=position).groupBy(*self.keys).agg(
-                F.max_by(F.struct("*"), F.struct(*position)).alias("row")
-            ).select("row.*")
-            applied = self.table.read(before=number).where(F.col("updated_at").isNotNull())
-            compared = lookup(latest, applied.select(*self.keys, F.struct(*position).alias("applied")), self.keys, "left")
-            is_newer = F.col("applied").isNull() | (F.struct(*position) > F.col("applied"))
-            self.table.upsert(compared.where(is_newer), number)
+            self.quarantine.write(messages.where(~is_usable), number)
+            self.table.upsert(self._newer_rows(messages.where(is_usable), self.table.read(before=number)), number)
 
     def read(self) -> DataFrame:
         return super().read().drop("partition_id", "msg_offset")
+
+    def _newer_rows(self, messages: DataFrame, stored: DataFrame) -> DataFrame:
+        """The row of each person's latest message, unless the stored row comes from a later one."""
+        order = ("updated_at", "partition_id", "msg_offset")
+        position = F.struct(*order)
+        rows = parse_records(messages.withColumnRenamed("broker_time", "updated_at"), PEOPLE, keep=order)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), position).alias("row")).select("row.*")
+        # Spark knows the size of the cached batch. If it is small, the stored people are not shuffled.
+        touched = lookup(stored, messages.select("record_id").distinct().toDF(*self.keys), self.keys, "left_semi")
+        applied = touched.where(F.col("updated_at").isNotNull()).select(*self.keys, position.alias("applied"))
+        compared = lookup(latest, applied, self.keys, "left")
+        return compared.where(F.col("applied").isNull() | (position > F.col("applied")))
