@@ -53,12 +53,17 @@ def tuples(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(result)]
 
 
+def plan(result: DataFrame) -> str:
+    """The physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution."""
     result.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("+- == Initial Plan ==")[0]
+    return plan(result).split("+- == Initial Plan ==")[0]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -123,6 +123,11 @@ def test_clusters_are_tight_and_every_source_has_its_nearest_centre(spark, table
     assert sources.set_index("ip_origen")["attack_types"].to_dict() == attack_types.to_dict()
 
 
+def test_sources_that_all_look_alike_form_one_cluster(spark, folder):
+    clustering = cluster_sources(events_of(spark, [{"ip_origen": "a"}, {"ip_origen": "b"}, {"ip_origen": ""}]), folder)
+    assert_same_rows(clustering.sources, [(name, 1, 0, 0, 0, 0, 0) for name in "ab"])
+
+
 def test_the_forecast_beats_each_systems_mean(spark, large_data_dir, folder):
     events = [event for event in distinct_rows(large_data_dir, "eventos_seguridad") if event["timestamp"]]
     hourly = Counter((event["sistema_destino"], event["timestamp"].replace(minute=0, second=0)) for event in events)

@@ -131,7 +131,8 @@ def report_sections(report: DataFrame) -> dict[str, DataFrame]:
     for name, section in SECTIONS.items():
         keys = [F.col(f"key{place}").alias(key) for place, key in enumerate(section.keys, 1)]
         stats = _TRANSFER_STATS if name == "protocol" else ()
-        tables[name] = ranked.where(F.col("section") == name).select(*keys, F.col("n").alias(section.count_name), *stats)
+        rows = ranked.where(F.col("section") == name)
+        tables[name] = rows.select(*keys, F.col("n").alias(section.count_name), *stats)
     return tables
 
 

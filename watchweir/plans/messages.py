@@ -161,8 +161,8 @@ RECONCILE_ARCHIVE_FORMATS_SQL = f"""
                count(*) FILTER (file_format = 'sql') AS sql_lines, count(*) FILTER (file_format = 'json') AS json_lines
         FROM ({_LINE_STARTS}) WHERE record_id IS NOT NULL GROUP BY ALL
     )
-    SELECT *,
-           record_id IN (SELECT record_id FROM counts WHERE csv_lines * sql_lines * json_lines > 0) AS complete_somewhere
+    SELECT *, record_id IN (SELECT record_id FROM counts WHERE csv_lines * sql_lines * json_lines > 0)
+           AS complete_somewhere
     FROM counts WHERE csv_lines <> sql_lines OR sql_lines <> json_lines"""
 
 

@@ -33,6 +33,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a disk that the operating system has mounted."""
+    return hadoop_path(spark, path)[0].getUri().getScheme() == "file"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files and folders that match a pattern, ordered by path."""
     filesystem, location = hadoop_path(spark, pattern)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from watchweir.operators.rows import union_all
+from watchweir.sources import filesystem
 from watchweir.sources.versioned import KeyedTable
 
 _STATE_SETTINGS = {
@@ -27,6 +29,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, Spark's default manager starts several processes per renamed file, and Hadoop
+# already keeps a checksum beside each file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class StreamJob(ABC):
@@ -42,9 +52,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan whose micro-batches go to :meth:`write_batch`."""
-        return stream
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The plan over the job's input streams whose micro-batches go to :meth:`write_batch`."""
+        return union_all(streams)
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, number: int) -> None:
@@ -57,7 +67,7 @@ class StreamJob(ABC):
         """
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_defaults(self.spark):
+        with _state_defaults(self.spark, self.folder):
             return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
     def drain(self, *streams: DataFrame) -> Self:
@@ -110,9 +120,11 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     """Apply the state settings that the session leaves open while a query starts and copies them."""
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if filesystem.is_local(spark, folder):
+        defaults |= _LOCAL_DISK_SETTINGS
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
