@@ -15,6 +15,7 @@ from watchweir.generators.events import PAYLOADS, USERS, generate_security_event
 from watchweir.generators.records import generate_messages, generate_records
 from watchweir.messages.envelopes import decode_envelopes, parse_records
 from watchweir.schemas import EVENT, LOGS, PEOPLE, SALES, SENSORS, TOPIC_BY_NAME, TOPIC_NAMES, TOPICS
+from watchweir.sources.topics import FolderTopics
 
 AS_OF = datetime(2024, 2, 29, 12)
 
@@ -131,6 +132,15 @@ def test_messages_hold_one_record_three_ways_under_unique_ids(spark):
     assert len(ids) == len(messages)
 
 
+def test_a_stream_of_row_numbers_gives_the_same_messages_as_a_table(spark, folder):
+    row_numbers(spark, 50).write.parquet(f"{folder}/numbers")
+    stream = generate_messages(spark.readStream.schema("seq long").parquet(f"{folder}/numbers"), topics=[LOGS, SALES])
+    topics = FolderTopics(f"{folder}/topics")
+    topics.stream_publisher(stream, f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    expected = tuples(generate_messages(row_numbers(spark, 50), topics=[LOGS, SALES]).drop("seq"))
+    assert_same_rows(topics.read(spark).selectExpr("topic", "string(value)"), expected)
+
+
 def test_messages_repeat_for_a_seed_and_keep_to_the_chosen_topics(spark):
     rows = row_numbers(spark, 200)
     messages = generate_messages(rows, topics=[LOGS])

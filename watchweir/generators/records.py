@@ -18,7 +18,7 @@ from watchweir.schemas import LOGS, PEOPLE, SALES, SENSORS, TOPICS, TRANSACTIONS
 
 # Short word lists from which free-text fields are put together.
 FIRST_NAMES = ("Ana", "Bruno", "Carmen", "Diego", "Elena", "Félix", "Inés", "Jorge", "Lucía", "Mateo", "Noemí", "Óscar")
-LAST_NAMES = ("Acosta", "Blanco", "Cruz", "Duarte", "Ibáñez", "Lara", "Muñoz", "O'Farrill", "Pardo", "Ríos", "Vega")
+LAST_NAMES = ("Acosta", "Blanco", "Cruz", "Duarte", "Ibáñez", "Lara", "Muñoz", "Ortega", "Pardo", "Ríos", "Vega")
 CITIES = ("Altamar", "Bellavista", "El Roble", "Las Peñas", "Puerto Claro", "Río Verde", "San Telmo", "Valle Hondo")
 STREETS = ("Avenida Central", "Calle del Sol", "Calle Olmos", "Camino Real", "Paseo del Río", "Plaza Mayor")
 MAIL_DOMAINS = ("example.com", "example.net", "example.org")
@@ -65,7 +65,7 @@ def generate_messages(
 def _person(draws: Draws) -> dict[str, Column]:
     first, last = draws.choice("nombre", FIRST_NAMES), draws.choice("apellido", LAST_NAMES)
     number = draws.integer("usuario", 1, 999_999).cast("string")
-    user = F.translate(F.lower(F.concat(first, F.lit("."), last, number)), "áéíóúñ'", "aeioun")
+    user = F.translate(F.lower(F.concat(first, F.lit("."), last, number)), "áéíóúñ", "aeioun")
     return {
         "nombre": first,
         "apellido": last,

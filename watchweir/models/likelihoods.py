@@ -87,13 +87,14 @@ def _train_and_score(
         HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES),
         # Without standardization, the penalty holds rare categories back more than common ones.
         LogisticRegression(
-            labelCol="outcome", weightCol="count", family="binomial", regParam=0.002, standardization=False, maxIter=30
+            labelCol="outcome", weightCol="count", family="binomial", regParam=0.002, standardization=False, tol=1e-4
         ),
     ])
     with scratch_scope():
         rows = materialize(without_copies(table, id_column, label.alias("label"), is_training, traits.alias("traits")))
         outcome = F.col("label").cast("double").alias("outcome")
-        combinations = materialize(rows.where("is_training").groupBy("traits", outcome).count())
+        counts = rows.where("is_training").groupBy("traits", outcome).count()
+        combinations = materialize(counts.sortWithinPartitions("traits", "outcome"))
         model = None if combinations.isEmpty() else fit_and_save(pipeline, combinations, folder)
         scores = save_table(with_probability(rows, F.col("traits"), model).drop("traits"), folder, "scores")
     return Scored(scores, report_quality(ranking_quality(scores.where(~F.col("is_training"))), folder))
