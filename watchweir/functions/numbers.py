@@ -19,6 +19,6 @@ def wide_sum(number: Column) -> Column:
     return F.coalesce(F.sum(number.cast(WIDE_INTEGER)), F.lit(0).cast(WIDE_INTEGER))
 
 
-def is_finite(column: str) -> Column:
+def is_finite(number: Column | str) -> Column:
     """A filter that keeps doubles other than null, NaN and the infinities."""
-    return F.abs(column) < float("inf")
+    return F.abs(number) < float("inf")

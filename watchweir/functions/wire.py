@@ -2,34 +2,99 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from watchweir.functions.numbers import is_finite
 from watchweir.functions.text import matches
 from watchweir.functions.times import instant_text, local_time_text, parse_instant, parse_local_time
 
+_TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
+
+
+class WireField:
+    """One column as it is written to files and messages."""
+
+    def __init__(self, field: T.StructField) -> None:
+        self.name, self.data_type = field.name, field.dataType
+        self.value = F.col("`" + field.name.replace("`", "``") + "`")
+
+    @property
+    def is_free_text(self) -> bool:
+        """Whether :attr:`text` can hold quotes, commas or line breaks."""
+        return not isinstance(self.data_type, (T.NumericType, T.BooleanType, *_TIME_TYPES))
+
+    @cached_property
+    def text(self) -> Column:
+        """The value as text: times in their fixed forms, and whole doubles without ``.0``."""
+        if isinstance(self.data_type, T.StringType):
+            return self.value
+        if isinstance(self.data_type, T.TimestampType):
+            return instant_text(self.value)
+        if isinstance(self.data_type, T.TimestampNTZType):
+            return local_time_text(self.value)
+        text = self.value.cast("string")
+        if isinstance(self.data_type, T.DoubleType):
+            return F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text)
+        return text
+
+    def json_member(self) -> Column:
+        """The value under its name, in a type that ``to_json`` writes in wire form."""
+        if isinstance(self.data_type, T.DoubleType):
+            # A variant can be an integer in one row and a double in the next. JSON has no NaN or infinity.
+            whole = self.value.try_cast("long")
+            fraction = F.when(is_finite(self.value), self.value.cast("variant"))
+            return F.when(whole == self.value, whole.cast("variant")).otherwise(fraction).alias(self.name)
+        return self.text.alias(self.name) if isinstance(self.data_type, (T.DecimalType, *_TIME_TYPES)) else self.value
+
+
+class Quote:
+    """A quotation mark that is doubled inside the values it surrounds; null stays null."""
+
+    def __init__(self, mark: str) -> None:
+        self.mark, self._doubled = F.lit(mark), F.lit(mark * 2)
+
+    def escape(self, field: WireField) -> Column:
+        """The field's text with its own marks doubled."""
+        return F.replace(field.text, self.mark, self._doubled) if field.is_free_text else field.text
+
+    def around(self, field: WireField) -> Column:
+        """The escaped text between two marks."""
+        return F.concat(self.mark, self.escape(field), self.mark)
+
 
-def column_of(field: T.StructField) -> Column:
-    """The column that a schema field describes, even if its name holds dots or backticks."""
-    return F.col("`" + field.name.replace("`", "``") + "`")
+class WireRecord:
+    """The three texts of a row that has the columns of ``schema``."""
 
+    def __init__(self, schema: T.StructType) -> None:
+        self.fields = [WireField(field) for field in schema]
 
-def wire_text(field: T.StructField) -> Column:
-    """A column as text: times in their fixed forms, and whole doubles without ``.0``."""
-    value = column_of(field)
-    if isinstance(field.dataType, T.TimestampType):
-        return instant_text(value)
-    if isinstance(field.dataType, T.TimestampNTZType):
-        return local_time_text(value)
-    if isinstance(field.dataType, T.DoubleType):
-        text = value.cast("string")
-        return F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text)
-    return value if isinstance(field.dataType, T.StringType) else value.cast("string")
+    def json(self, indented: bool = False) -> Column:
+        """A JSON object with every member in order; times and decimals are strings."""
+        members = F.struct(*[field.json_member() for field in self.fields])
+        return F.to_json(members, {"ignoreNullFields": "false", "pretty": str(indented).lower()})
+
+    def csv(self) -> Column:
+        """``"a","b"``: every value quoted, and null as ``""``."""
+        quote = Quote('"')
+        return F.concat(quote.mark, F.array_join(F.array(*map(quote.escape, self.fields)), '","', ""), quote.mark)
+
+    def sql(self, table: str) -> Column:
+        """``INSERT INTO table VALUES ('a','b');``: every value quoted, and null as ``NULL``."""
+        values = F.array_join(F.array(*map(Quote("'").around, self.fields)), ",", "NULL")
+        return F.concat(F.lit(insert_prefix(table)), values, F.lit(");"))
+
+
+def insert_prefix(table: str) -> str:
+    """The text of an INSERT statement up to its first value."""
+    return f"INSERT INTO {table} VALUES ("
 
 
 def parse_wire_text(text: Column, data_type: T.DataType) -> Column:
-    """The inverse of :func:`wire_text`; null for text in any other form or beyond the type's range."""
+    """The inverse of :attr:`WireField.text`; null for text in any other form or beyond the type's range."""
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.TimestampType):
@@ -49,54 +114,3 @@ def _text_pattern(data_type: T.DataType) -> str:
     if isinstance(data_type, T.BooleanType):
         return "true|false"
     raise TypeError(f"{data_type.simpleString()} has no wire form")
-
-
-def quoted(field: T.StructField, quote: str) -> Column:
-    """A column's wire text between two quotes, with its own quotes doubled; null stays null."""
-    mark = F.lit(quote)
-    return F.concat(mark, _escaped(field, quote), mark)
-
-
-def _escaped(field: T.StructField, quote: str) -> Column:
-    text = wire_text(field)
-    return F.replace(text, F.lit(quote), F.lit(quote * 2)) if is_free_text(field) else text
-
-
-def is_free_text(field: T.StructField) -> bool:
-    """Whether a column's wire text can hold quotes, commas or line breaks."""
-    return not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.TimestampType, T.TimestampNTZType))
-
-
-def json_text(schema: T.StructType, indented: bool = False) -> Column:
-    """The row as a JSON object with every member in order; times and decimals are strings."""
-    members = [_json_member(field).alias(field.name) for field in schema]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false", "pretty": str(indented).lower()})
-
-
-def _json_member(field: T.StructField) -> Column:
-    if isinstance(field.dataType, T.DoubleType):
-        # A variant can be an integer in one row and a double in the next. JSON has no NaN or infinity.
-        value = column_of(field)
-        whole = value.try_cast("long")
-        fraction = F.when(F.abs(value) < float("inf"), value.cast("variant"))
-        return F.when(whole == value, whole.cast("variant")).otherwise(fraction)
-    if isinstance(field.dataType, (T.DecimalType, T.TimestampType, T.TimestampNTZType)):
-        return wire_text(field)
-    return column_of(field)
-
-
-def csv_text(schema: T.StructType) -> Column:
-    """The row as ``"a","b"``: every value quoted, and null as ``""``."""
-    values = F.array_join(F.array(*[_escaped(field, '"') for field in schema]), '","', "")
-    return F.concat(F.lit('"'), values, F.lit('"'))
-
-
-def sql_text(schema: T.StructType, table: str) -> Column:
-    """The row as ``INSERT INTO table VALUES ('a','b');``: every value quoted, and null as ``NULL``."""
-    values = F.array_join(F.array(*[quoted(field, "'") for field in schema]), ",", "NULL")
-    return F.concat(F.lit(insert_prefix(table)), values, F.lit(");"))
-
-
-def insert_prefix(table: str) -> str:
-    """The text of an INSERT statement up to its first value."""
-    return f"INSERT INTO {table} VALUES ("

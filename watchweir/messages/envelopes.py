@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from watchweir.analytics.business import with_sale_totals
 from watchweir.analytics.sensors import with_sensor_spec
 from watchweir.functions.strict_json import parse_object, typed_members, typed_value
-from watchweir.functions.wire import csv_text, json_text, sql_text
+from watchweir.functions.wire import WireRecord
 from watchweir.operators.rows import with_computed
 from watchweir.schemas import FORMATS, SALES, SENSORS, TOPIC_BY_NAME, Topic
 
@@ -31,25 +31,23 @@ def complete_records(stored: DataFrame, topic: Topic, keep: Sequence[str] = ())
 
 def to_json_lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row as a compact JSON object, ``json_line``, beside the columns in ``keep``."""
-    return rows.select(*keep, json_text(rows.schema).alias("json_line"))
+    return rows.select(*keep, WireRecord(rows.schema).json().alias("json_line"))
 
 
 def to_csv_lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row as fully quoted CSV, ``csv_line``, beside the columns in ``keep``."""
-    return rows.select(*keep, csv_text(rows.schema).alias("csv_line"))
+    return rows.select(*keep, WireRecord(rows.schema).csv().alias("csv_line"))
 
 
 def to_insert_statements(rows: DataFrame, topic: Topic, keep: Sequence[str] = ()) -> DataFrame:
     """Each row as an INSERT into the topic's table, ``sql_line``, beside the columns in ``keep``."""
-    return rows.select(*keep, sql_text(rows.schema, topic.table).alias("sql_line"))
+    return rows.select(*keep, WireRecord(rows.schema).sql(topic.table).alias("sql_line"))
 
 
 def encode_envelopes(records: DataFrame, topic: Topic, keep: Sequence[str] = ()) -> DataFrame:
     """``(topic, value)`` for each of a topic's complete records, after the columns in ``keep``."""
-    schema = topic.schema
-    members = F.struct(
-        json_text(schema).alias("json"), csv_text(schema).alias("csv"), sql_text(schema, topic.table).alias("sql")
-    )
+    record = WireRecord(topic.schema)
+    members = F.struct(record.json().alias("json"), record.csv().alias("csv"), record.sql(topic.table).alias("sql"))
     return records.select(*keep, F.lit(topic.name).alias("topic"), F.to_json(members).alias("value"))
 
 

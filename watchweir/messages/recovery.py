@@ -45,6 +45,7 @@ def unmatched_texts(lines: DataFrame) -> DataFrame:
     rest = materialize(single.join(known, "digest", "left_anti"))
     rejoined = _with_values(_rejoin(rest.where(F.col("values").isNull())), "text").join(known, "digest", "left_anti")
     texts = rest.where(F.col("values").isNotNull()).unionByName(rejoined)
+    texts = texts.withColumn("values", F.transform("values", lambda value: F.when(value != "null", value)))
 
     named = lookup(texts, topics_by_id(lines).withColumnRenamed("topic", "named_topic"), ["record_id"], "left")
     placed = with_computed(named, best_topic=F.coalesce("topic", "named_topic", _topic_by_shape()))
@@ -74,16 +75,13 @@ def lost_records(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def typed_records(lost: DataFrame, topic: Topic) -> DataFrame:
     """One topic's :func:`lost_records` in its schema, followed by ``recovered_from``."""
+    values = F.col("values")
     fields = [
-        parse_wire_text(_value(place), field.dataType).alias(field.name) for place, field in enumerate(topic.schema)
+        parse_wire_text(values[place], field.dataType).alias(field.name) for place, field in enumerate(topic.schema)
     ]
     return lost.where(F.col("topic") == topic.name).select(*fields, "recovered_from")
 
 
-def _value(place: int) -> Column:
-    return F.nullif(F.get("values", place), F.lit("null"))
-
-
 def _digest(values: Column) -> Column:
     return F.unhex(F.sha2(F.to_json(values), 256))
 
@@ -121,10 +119,10 @@ def _rejoin(pieces: DataFrame) -> DataFrame:
 
 def _topic_by_shape() -> Column:
     """The topic whose times, numbers and booleans the values fit best, for CSV that nothing else names."""
-    scores = []
+    values, scores = F.col("values"), []
     for topic in TOPICS:
-        fits = [_fit(_value(place), field) for place, field in enumerate(topic.schema) if field.dataType != TEXT]
-        score = F.when(F.size("values") == len(topic.schema), sum(fits))
+        fits = [_fit(F.get(values, place), field) for place, field in enumerate(topic.schema) if field.dataType != TEXT]
+        score = F.when(F.size(values) == len(topic.schema), sum(fits))
         scores.append(F.struct(score.alias("score"), F.lit(topic.name).alias("topic")))
     return F.array_max(F.filter(F.array(*scores), lambda fit: fit["score"] >= _MIN_FIT))["topic"]
 

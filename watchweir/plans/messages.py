@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchweir.functions.wire import json_text
+from watchweir.functions.wire import WireRecord
 from watchweir.jobs import archive_upkeep, publishing
 from watchweir.messages import audits, envelopes, node_archives
 from watchweir.operators.rows import spread, union_all
@@ -190,7 +190,7 @@ def rebuild_records_from_archives(spark: SparkSession, data_dir: str) -> DataFra
             F.col(topic.id_field).alias("record_id"),
             F.col(topic.time_field).alias("record_time"),
             "recovered_from",
-            json_text(topic.schema).alias("json_line"),
+            WireRecord(topic.schema).json().alias("json_line"),
         )
         for topic in TOPICS
     )
