@@ -7,12 +7,13 @@ import io
 import json
 import logging
 import re
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, dicts, stored_rows, table, tuples
+from tests.support import assert_same_rows, deliver, dicts, stored_rows, table, tuples
 from watchweir.analytics import reports
 from watchweir.jobs.event_store import EventStore
 from watchweir.jobs.exports import export_events
@@ -232,6 +233,33 @@ def test_validation_writes_whole_events_to_two_tables(spark, data_dir, folder):
     assert_same_rows(clean.union(quarantine).select(*EVENT.names), tuples(events.distinct()))
 
 
+def test_conflicts_are_found_across_formats(spark, folder):
+    contents = {
+        "a.json": '[{"id": 1, "hash_md5": "x"}, {"id": 2, "usuario": ""}, {"id": 3}, {"id": 3, "estado": "new"}, {}]',
+        "b.csv": "\n".join([HEADER, "1" + "," * 13 + "x", "2" + "," * 13, "," * 13 + "no id", "2,refused"]),
+        "c.sql": f"{INSERT}1, '2025-06-01 00:00:00', {'NULL, ' * 11}'y');",
+    }
+    deliver(folder, "export_files", [{"file_name": name, "content": text} for name, text in contents.items()])
+    assert_same_rows(files.conflicting_export_events(spark, folder), [
+        (1, 2, 3, "timestamp,hash_md5", "a.json", "c.sql"), (3, 2, 2, "estado", "a.json", "a.json"),
+    ])
+
+
+def test_conflicts_in_the_stored_exports_equal_a_plain_comparison(spark, data_dir):
+    by_id = defaultdict(list)
+    for load in (files.load_json_exports, files.load_csv_exports, files.load_sql_dumps):
+        for name, key, *values in tuples(load(spark, data_dir)):
+            by_id[key].append((name, tuple(None if value == "" else value for value in values)))
+    expected = []
+    for key, deliveries in by_id.items():
+        names, versions = zip(*deliveries)
+        if key is not None and len(set(versions)) > 1:
+            differing = [column for column, values in zip(EVENT.names[1:], zip(*versions)) if len(set(values)) > 1]
+            expected.append((key, len(set(versions)), len(versions), ",".join(differing), min(names), max(names)))
+    assert expected
+    assert_same_rows(files.conflicting_export_events(spark, data_dir), expected)
+
+
 class TestMerge:
     STORED = [{"id": 1, "estado": "old", "usuario": "ana"}, {"id": 2, "estado": "same"}, {"id": 3}, {"id": 3}]
     DELIVERY = {

@@ -1,4 +1,4 @@
-"""The rules that a security event must meet to enter a database with the narrow column types."""
+"""Checks before events enter a database: do they fit its narrow column types, and do deliveries agree?"""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchweir.functions.text import matches
-from watchweir.schemas import EVENT
+from watchweir.schemas import EVENT, TEXT
 from watchweir.vocabulary import EVENT_STATUSES, SEVERITIES
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -36,3 +36,24 @@ def with_validity(events: DataFrame) -> DataFrame:
     failures = [F.when(F.col(name).isNull() | ~rules.get(name, F.lit(True)), name) for name in EVENT.names]
     checked = events.withColumn("failed_columns", F.concat_ws(",", *failures))
     return checked.withColumn("is_valid", F.col("failed_columns") == "")
+
+
+def conflicting_events(deliveries: DataFrame) -> DataFrame:
+    """The ids that loaded files describe in more than one way, and the columns in which they differ.
+
+    ``deliveries`` has a ``file_name`` beside the event columns. An empty string counts as null,
+    because CSV cannot tell the two apart.
+    """
+    names = EVENT.names[1:]
+    texts = {field.name: F.nullif(field.name, F.lit("")) for field in EVENT if field.dataType == TEXT}
+    versions = deliveries.where(F.col("id").isNotNull()).withColumns(texts).groupBy("id", *names).agg(
+        F.count("*").alias("deliveries"), F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file")
+    )
+    differing = [F.when((F.min(name) != F.max(name)) | ~F.count(name).isin(0, F.count("*")), name) for name in names]
+    return versions.groupBy("id").agg(
+        F.count("*").alias("versions"),
+        F.sum("deliveries").alias("deliveries"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
+        F.min("first_file").alias("first_file"),
+        F.max("last_file").alias("last_file"),
+    ).where(F.col("versions") > 1)

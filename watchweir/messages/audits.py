@@ -1,4 +1,4 @@
-"""Checks on the brokers' log: are messages consistent, and are any missing?"""
+"""Checks on the brokers' log: are messages consistent, and are any missing or repeated?"""
 
 from __future__ import annotations
 
@@ -48,3 +48,26 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         F.try_subtract("msg_offset", first_missing).alias("missing"),
         F.col("broker_time").alias("resumed_at"),
     )
+
+
+def topic_health(messages: DataFrame) -> DataFrame:
+    """Per topic: its volume, its invalid and retried messages, and how much of it the busiest partition carries.
+
+    A retry is a valid message with the same bytes as another one of its topic.
+    """
+    digest = F.when(F.col("valid"), F.unhex(F.sha2("value", 256))).alias("digest")
+    facts = decode_envelopes(messages).select("topic", "partition_id", digest, F.octet_length("value").alias("size"))
+    # One pass gives a row for each partition and a row for each different valid message.
+    groups = facts.groupingSets([("topic", "partition_id"), ("topic", "digest")], "topic", "partition_id", "digest")
+    counted = groups.agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    is_partition = F.col("partition_id").isNotNull()
+    in_partition = F.when(is_partition, F.col("rows"))
+    valid = F.sum(F.when(F.col("digest").isNotNull(), F.col("rows")).otherwise(0))
+    return counted.groupBy("topic").agg(
+        F.count("partition_id").alias("partitions"),
+        F.sum(in_partition).alias("messages"),
+        F.coalesce(F.sum(F.when(is_partition, F.col("size"))), F.lit(0)).alias("value_bytes"),
+        (F.sum(in_partition) - valid).alias("invalid"),
+        (valid - F.count("digest")).alias("retries"),
+        (F.max(in_partition) / F.sum(in_partition)).alias("busiest_share"),
+    )

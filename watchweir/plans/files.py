@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchweir.analytics.validation import conflicting_events
 from watchweir.jobs.event_store import EventStore
 from watchweir.jobs.exports import export_events, read_export
-from watchweir.jobs.loads import load_events, validate_events
+from watchweir.jobs.loads import load_events, parse_events, validate_events
 from watchweir.operators.rows import spread, union_all
 from watchweir.plans.sql_parts import JSON_ELEMENTS_SQL, JSON_EVENTS_SQL, as_sql_string, as_text, once
-from watchweir.schemas import EVENT, EVENT_TABLE, LONG, TEXT
+from watchweir.schemas import EVENT, EVENT_TABLE, FORMATS, LONG, TEXT
 from watchweir.sources.csv_files import csv_records, write_csv
 from watchweir.sources.folders import file_manifest, read_folder
 from watchweir.sources.json_files import infer_json_schema
@@ -155,6 +156,13 @@ VALIDATE_SECURITY_EVENTS_SQL = r"""
     )"""
 
 
+def conflicting_export_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event ids on which export files of any format disagree, and the columns concerned."""
+    files = _export_files(spark, data_dir)
+    parsed = union_all(parse_events(files, file_format) for file_format in FORMATS)
+    return conflicting_events(parsed.where(F.col("refused").isNull()))
+
+
 def merge_exports_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events, upsert the JSON exports into them and tell what happened to each id."""
     store = EventStore(spark, new_folder(spark, "event-store")).seed(read_events(spark, data_dir))

@@ -122,6 +122,20 @@ TOPIC_OFFSET_GAPS_SQL = f"""
     FROM topic_messages QUALIFY missing > 0"""
 
 
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's volume, invalid messages, retries and balance between partitions."""
+    return audits.topic_health(spread(read_table(spark, data_dir, "topic_messages")))
+
+
+TOPIC_HEALTH_SQL = f"""
+    SELECT topic, count(DISTINCT partition_id) AS partitions, count(*) AS messages,
+           coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes, count(*) FILTER (NOT valid) AS invalid,
+           count(*) FILTER (valid) - count(DISTINCT value) FILTER (valid) AS retries,
+           max(in_partition) / count(*) AS busiest_share
+    FROM (SELECT *, count(*) OVER (PARTITION BY topic, partition_id) AS in_partition FROM topic_messages)
+    JOIN ({ENVELOPES_SQL}) USING (topic, partition_id, msg_offset) GROUP BY topic"""
+
+
 _LINE_STARTS = r"""
     SELECT node_id, file_format, line_no, nullif(found.id, '') AS record_id, topic
     FROM (
