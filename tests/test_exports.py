@@ -69,6 +69,11 @@ def test_every_csv_file_is_what_pythons_writer_would_write(spark, folder, tmp_pa
     assert len(texts(folder, "csv")) == 3
 
 
+def test_the_file_of_every_partition_has_a_header(spark, folder):
+    write_csv(table(spark, EVENT, EVENTS), folder)
+    assert all(text.startswith("id,timestamp,") for text in texts(folder, "csv"))
+
+
 def test_the_dump_recreates_the_table_in_a_database(spark, folder):
     # SQLite takes no NUL character in a script; the read-back test below covers that row.
     loadable = [place for place, text in enumerate(AWKWARD_TEXTS) if "\0" not in (text or "")]

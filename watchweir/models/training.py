@@ -26,7 +26,7 @@ class Scored(NamedTuple):
 
 def fit_and_save(pipeline: Pipeline, training: DataFrame, folder: str) -> PipelineModel:
     """Fit the pipeline, save it as ``<folder>/model`` and return it as loaded from there."""
-    pipeline.fit(training).write().overwrite().save(f"{folder}/model")
+    pipeline.fit(training).save(f"{folder}/model")
     return load_model(folder)
 
 

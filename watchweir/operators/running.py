@@ -127,6 +127,7 @@ def _up_to(ordered: WindowSpec, end: int) -> WindowSpec:
 def _carried_values(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Running]
 ) -> DataFrame:
+    """One row per key and slice (``_group``) with what that slice learns from the key's other slices."""
     position = F.struct(*order)
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *[value.summary(position).alias(name) for name, value in values.items()]
@@ -142,6 +143,7 @@ def _carried_values(
 def _combined(
     sliced: DataFrame, carried: DataFrame, keys: Sequence[str], ordered: WindowSpec, values: dict[str, Running]
 ) -> DataFrame:
+    """The rows with their values inside the slice, corrected by what is carried into it."""
     # As a struct, the group compares null keys as equal.
     inside = sliced.withColumn("_group", F.struct(*keys, "_slice")).withColumns(
         {name: value.inside(ordered) for name, value in values.items()}
