@@ -44,9 +44,11 @@ def nearest_centre(centres: list[list[float]]) -> Column:
 
 
 def _learn_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """The centres from the quietest to the busiest."""
-    if points.isEmpty():
-        return [[0.0] * len(MEASURES)]
-    vectors = points.withColumn("features", array_to_vector(F.array(*[F.log1p(name) for name in MEASURES])))
+    """The centres from the quietest to the busiest; up to ``k`` different points are their own centres."""
+    point = F.array(*[F.log1p(name) for name in MEASURES])
+    first_points = [coordinates for (coordinates,) in points.select(point).take(k + 1)]
+    if len(first_points) <= k:
+        return sorted(first_points) or [[0.0] * len(MEASURES)]
+    vectors = points.withColumn("features", array_to_vector(point))
     model = KMeans(k=k, seed=seed, weightCol="count", maxIter=50).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())

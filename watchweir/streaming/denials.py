@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchweir.functions.numbers import floor_div
 from watchweir.functions.text import is_filled
-from watchweir.functions.times import MINUTE
+from watchweir.functions.times import DAY, MINUTE
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import union_all
 from watchweir.operators.running import LastValue, RunningSum, with_running
 from watchweir.schemas import INSTANT, LONG, MONEY, TEXT, schema_of
-from watchweir.sources.versioned import AppendTable
+from watchweir.session import run_together
+from watchweir.sources import filesystem
 from watchweir.streaming.job import TableJob
-from watchweir.streaming.pruning import near_batch
+from watchweir.streaming.pruning import batch_days
 from watchweir.vocabulary import DENIAL_CODES
-from watchweir.workspace import scratch_scope
+from watchweir.workspace import materialize, scratch_scope
 
 
 class DeniedThenPaid(TableJob):
@@ -32,11 +33,6 @@ class DeniedThenPaid(TableJob):
     keys = ("id_trx",)
     window = 30 * MINUTE
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        activity = schema_of(address=TEXT, at=LONG, id_trx=TEXT, monto=MONEY, id_log=TEXT)
-        self._history = AppendTable(spark, f"{folder}/history", activity)
-
     def transform(self, transactions: DataFrame, logs: DataFrame) -> DataFrame:
         payments = transactions.where("aprobada").select(
             F.col("ubicacion_ip").alias("address"), F.unix_micros("fecha").alias("at"), "id_trx", "monto"
@@ -47,22 +43,35 @@ class DeniedThenPaid(TableJob):
         return union_all([payments, denials]).where(is_filled("address") & F.col("at").isNotNull())
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._history.write(batch.sortWithinPartitions("at"), number)
         with scratch_scope():
-            self.table.upsert(self._flagged(self._touched_activity(number)), number)
+            new = materialize(batch)
+            activity = new.union(self._touched_history(new)) if number else new
+            run_together(
+                batch.sparkSession,
+                lambda: self.table.upsert(self._flagged(activity), number),
+                lambda: self._remember(new),
+            )
+
+    def _remember(self, new: DataFrame) -> None:
+        """Add rows to the history's day folders. A replay adds copies, which are never counted twice."""
+        by_day = new.withColumn("day", floor_div(F.col("at"), DAY)).hint("rebalance", "day")
+        by_day.write.mode("append").partitionBy("day").parquet(f"{self.folder}/history")
 
-    def _touched_activity(self, number: int) -> DataFrame:
-        """The payments whose flag the batch may change, and all denials that can bear on them."""
-        new = self._history.read([number])
-        if number == 0:
-            return new
+    def _touched_history(self, new: DataFrame) -> DataFrame:
+        """The earlier payments whose flag the new rows may change, and all earlier denials that bear on a flag."""
+        folders = [found.path for found in filesystem.glob(self.spark, f"{self.folder}/history/day=*")]
+        if (days := batch_days(new, "at")) is not None:
+            near = {f"day={day + shift}" for day in days for shift in (-1, 0, 1)}
+            folders = [path for path in folders if path.rpartition("/")[2] in near]
+        if not folders:
+            return new.limit(0)
         # A new row bears on the payments of its own and the next slot; those see denials one slot further back.
         slot = floor_div(F.col("at"), self.window)
         around = new.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         slots = around.groupBy("address", (slot + F.col("shift")).alias("slot")).agg(F.max("shift").alias("shift"))
-        stored = self._history.read(range(number)).where(near_batch(new, "at", "at", "at")).withColumn("slot", slot)
+        stored = self.spark.read.schema(new.schema).parquet(*folders).withColumn("slot", slot)
         touched = lookup(stored, slots, ["address", "slot"]).where(F.col("id_trx").isNull() | (F.col("shift") >= 0))
-        return new.union(touched.select(*new.columns))
+        return touched.select(*new.columns)
 
     def _flagged(self, activity: DataFrame) -> DataFrame:
         # A denial counts from its own moment and stops counting just after the window; payments only look.

@@ -16,6 +16,12 @@ _MAX_DAYS = 10_000
 _MAX_RANGES = 16
 
 
+def batch_days(batch: DataFrame, time: str) -> list[int] | None:
+    """The days since 1970 on which the batch's microsecond times fall, or ``None`` if they are too many to help."""
+    days = batch.select(floor_div(F.col(time), DAY)).distinct().take(_MAX_DAYS + 1)
+    return sorted(day for (day,) in days) if len(days) <= _MAX_DAYS else None
+
+
 def near_batch(batch: DataFrame, time: str, start: str, end: str) -> Column:
     """A filter for stored rows whose span from ``start`` to ``end`` may come within a day of the batch's times.
 
@@ -23,10 +29,9 @@ def near_batch(batch: DataFrame, time: str, start: str, end: str) -> Column:
     can answer, so a single late row or wrong clock does not make the batch read all history. It
     may keep too much but never too little.
     """
-    day_rows = batch.select(floor_div(F.col(time), DAY)).distinct().limit(_MAX_DAYS + 1).collect()
-    if len(day_rows) > _MAX_DAYS:
+    days = batch_days(batch, time)
+    if days is None:
         return F.lit(True)
-    days = sorted(day for (day,) in day_rows)
     gaps = [(before, after) for before, after in pairwise(days) if after - before > 3]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_RANGES - 1])
     firsts, lasts = days[:1] + [after for _, after in widest], [before for before, _ in widest] + days[-1:]
