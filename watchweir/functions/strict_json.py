@@ -1,8 +1,8 @@
 """JSON parsing that accepts only whole, well-formed documents and never converts between types.
 
 On its own, ``from_json`` ignores whatever follows the first value and turns numbers into strings,
-so a JSON Lines file would pass for one record. Here the text is parsed inside a frame that only
-closes properly around exactly one value, and members are kept as variants, which remember their
+so a JSON Lines file would pass for one record. Here the text is parsed inside a frame that must
+hold one value and be read to its end, and members are kept as variants, which remember their
 JSON type.
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from watchweir.functions.text import words
 from watchweir.functions.times import local_literal
-from watchweir.models.training import DEFAULT_CUTOFF, Scored, fit_and_save, report_quality
+from watchweir.models.training import DEFAULT_CUTOFF, PROBABILITY_ONLY, Scored, fit_and_save, report_quality
 from watchweir.operators.ranking import most_frequent
 from watchweir.operators.rows import spread, without_copies
 from watchweir.sources.tables import save_table
@@ -43,10 +43,12 @@ def predict_attack_types(events: DataFrame, model: PipelineModel | None) -> Data
         unknown = F.lit(None)
         return events.withColumns({"predicted_attack": unknown.cast("string"), "confidence": unknown.cast("double")})
     types, hasher, classifier = model.stages
-    return classifier.transform(hasher.transform(events.withColumn("words", words("payload")))).select(
+    scored = classifier.transform(hasher.transform(events.withColumn("words", words("payload"))))
+    best = F.array_position("chances", F.array_max("chances")).cast("int")
+    return scored.withColumn("chances", vector_to_array("probability")).select(
         *events.columns,
-        F.get(F.lit(list(types.labelsArray[0])), F.col("prediction").cast("int")).alias("predicted_attack"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.element_at(F.lit(list(types.labelsArray[0])), best).alias("predicted_attack"),
+        F.array_max("chances").alias("confidence"),
     )
 
 
@@ -58,6 +60,6 @@ def _train(events: DataFrame, folder: str) -> PipelineModel | None:
     pipeline = Pipeline(stages=[
         StringIndexerModel.from_labels(types, inputCol="tipo_ataque", outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=0.5),
+        NaiveBayes(smoothing=0.5, **PROBABILITY_ONLY),
     ])
     return fit_and_save(pipeline, events.withColumn("words", words("payload")), folder)

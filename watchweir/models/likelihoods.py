@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchweir.functions.times import epoch_micros, local_literal, utc_hour_number
-from watchweir.models.training import DEFAULT_CUTOFF, Scored, fit_and_save, report_quality
+from watchweir.models.training import DEFAULT_CUTOFF, PROBABILITY_ONLY, Scored, fit_and_save, report_quality
 from watchweir.operators.rows import without_copies
 from watchweir.sources.tables import save_table
 from watchweir.vocabulary import FALSE_POSITIVE
@@ -87,7 +87,8 @@ def _train_and_score(
         HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES),
         # Without standardization, the penalty holds rare categories back more than common ones.
         LogisticRegression(
-            labelCol="outcome", weightCol="count", family="binomial", regParam=0.002, standardization=False, tol=1e-4
+            labelCol="outcome", weightCol="count", family="binomial", regParam=0.002, standardization=False,
+            maxIter=30, tol=1e-4, **PROBABILITY_ONLY,
         ),
     ])
     with scratch_scope():

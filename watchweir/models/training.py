@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 # Rows before this time train the models unless a job is given another.
 DEFAULT_CUTOFF = datetime(2025, 6, 24)
 
+# Classifier parameters that turn off the other output columns, each of which costs a conversion per row.
+PROBABILITY_ONLY = {"rawPredictionCol": "", "predictionCol": ""}
+
 
 class Scored(NamedTuple):
     """A model's output for every row, and how good it was on the rows it did not learn from."""
