@@ -1,4 +1,4 @@
-"""Graph algorithms on edge tables with the non-null string columns ``src`` and ``dst``.
+"""Graph algorithms on edge tables with the non-null columns ``src`` and ``dst``.
 
 They run to their exact end, whatever the length of the paths, and keep every step in the shared
 checkpoint folder.

@@ -46,15 +46,20 @@ def label_components(block: pa.Table) -> pa.Table:
     rank[src], rank[dst] = block["src_rank"].to_numpy(), block["dst_rank"].to_numpy()
     by_rank = np.argsort(rank)
     place = np.argsort(by_rank)
-    names, src, dst = names.take(by_rank), place[src], place[dst]
-    root = np.arange(len(names))
+    names = names.take(by_rank)
+    return pa.table({"node": names, "label": names.take(component_roots(len(names), place[src], place[dst]))})
+
+
+def component_roots(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the numbers below ``nodes``, the least one that the edges connect it with."""
+    root = np.arange(nodes)
     while len(src):
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
         while not np.array_equal(root, higher := root[root]):
             root = higher
         is_open = root[src] != root[dst]
         src, dst = root[src[is_open]], root[dst[is_open]]
-    return pa.table({"node": names, "label": names.take(root)})
+    return root
 
 
 def label_cycles(block: pa.Table) -> pa.Table:

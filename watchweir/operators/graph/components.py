@@ -45,7 +45,8 @@ def _contract(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
     # Ranges keep the neighbours of an ordinary node together and cut those of a hub into many blocks.
     ordered = both_ways.repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
     ranked = ordered.withColumns({f"{end}_rank": F.xxhash64(F.lit(level), end) for end in ("src", "dst")})
-    labels = map_blocks(ranked, label_components, "node string, label string", block_edges)
+    node = edges.schema["src"].dataType.simpleString()
+    labels = map_blocks(ranked, label_components, f"node {node}, label {node}", block_edges)
     # A node has at most one label per block, so this shuffle is even and can serve both steps.
     labels = labels.repartition("node").distinct()
     return labels.withColumn("leader", F.min("label").over(Window.partitionBy("node")))
