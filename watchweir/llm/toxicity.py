@@ -30,14 +30,19 @@ _INTERCEPT = np.zeros(1, np.uint64)
 
 
 class Ftrl(NamedTuple):
-    """The learner's settings. A feature needs ``min_documents`` examples before it gets a coordinate."""
+    """The learner's settings.
 
-    alpha: float = 1.0
+    A feature needs ``min_documents`` examples before it gets a coordinate, and its value is worked
+    out as if ``smoothing`` more toxic texts, and clean ones in proportion, had it.
+    """
+
+    alpha: float = 1.5
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 3.0
     l2: float = 0.01
-    epochs: int = 20
+    epochs: int = 6
     min_documents: int = 2
+    smoothing: float = 2.0
 
 
 class ToxicityModel(NamedTuple):
@@ -57,7 +62,7 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = 20_000,
     settings: Ftrl = Ftrl(),
-    learner_bytes: int = 8_000_000,
+    learner_bytes: int = 12_000_000,
     max_weights: int = 1_000_000,
 ) -> ToxicityModel:
     """Fit a model on the :func:`labelled_sample` of at most ``rows_per_class`` toxic and clean documents.
@@ -125,6 +130,7 @@ def fit_ftrl(texts: Sequence[np.ndarray], labels: Sequence[int], settings: Ftrl)
     frequent = np.concatenate([_INTERCEPT, later[later == seen[:len(later)]]])
     features = frequent[run_starts(frequent)]
     examples = [(_positions(features, text), label) for text, label in zip(texts, labels)]
+    values = _feature_values(examples, len(features), settings.smoothing)
 
     z, n = np.zeros(len(features)), np.zeros(len(features))
     l1 = np.where(features == _INTERCEPT, 0.0, settings.l1)
@@ -135,14 +141,27 @@ def fit_ftrl(texts: Sequence[np.ndarray], labels: Sequence[int], settings: Ftrl)
 
     for _ in range(settings.epochs):
         for active, label in examples:
-            weights, before = weights_at(active), n[active]
-            gradient = sigmoid(weights.sum()) - label
+            weights, inputs, before = weights_at(active), values[active], n[active]
+            gradient = (sigmoid(np.sum(weights * inputs)) - label) * inputs
             n[active] = after = before + gradient**2
             z[active] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-    weights = weights_at(slice(None))
+    weights = weights_at(slice(None)) * values
     return features[weights != 0], weights[weights != 0]
 
 
+def _feature_values(examples: Sequence[tuple[np.ndarray, int]], features: int, smoothing: float) -> np.ndarray:
+    """What each feature counts for where it is present: its log-count ratio (Wang and Manning, 2012), if positive.
+
+    Words that clean texts use as often count for nothing, so padding cannot hide an insult.
+    """
+    counts = np.zeros((2, features))
+    for active, label in examples:
+        counts[label, active] += 1
+    texts = np.maximum(counts[:, :1], 1)
+    clean, toxic = counts / texts + smoothing / texts[1]
+    return np.concatenate([[1.0], np.maximum(np.log(toxic / clean), 0)[1:]])
+
+
 def _positions(known: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Where those of ``features`` that are among the ascending ``known`` ones stand."""
     places = np.searchsorted(known, features)
