@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
 from watchweir.llm.hashing import decoded, raw_texts, word_hashes
+from watchweir.llm.packing import packed, unpacked
 
 ROWS, DIMENSIONS = 65_536, 64
 # The mean vector, and how alike neighbouring tokens are at each of these distances.
@@ -38,7 +38,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     partials = docs.select("text").toDF("text").mapInArrow(_sum_contexts, _SLICE_SCHEMA)
     contexts = np.zeros((_SLICES, ROWS * DIMENSIONS // _SLICES), np.float32)
     for number, sums in partials.groupBy("slice").applyInArrow(_add_slices, _SLICE_SCHEMA).collect():
-        contexts[number] = _unpacked(sums)
+        contexts[number] = unpacked(sums)
     contexts = contexts.reshape(ROWS, DIMENSIONS)
     # All tokens stand next to the same few frequent ones; that shared direction tells none apart.
     shared = _unit(contexts.sum(axis=0))
@@ -80,22 +80,12 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             cells = np.concatenate([own[1:] + on_left.take(rows[:-1], axis=0), own[:-1] + on_right.take(rows[1:], axis=0)])
             np.add.at(sums, cells.ravel(), np.tile(_SIGNS, len(cells)))
     if sums is not None:
-        yield pa.record_batch({"slice": np.arange(_SLICES), "sums": [_packed(part) for part in np.split(sums, _SLICES)]})
+        yield pa.record_batch({"slice": np.arange(_SLICES), "sums": [packed(part) for part in np.split(sums, _SLICES)]})
 
 
 def _add_slices(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(_unpacked(sums) for batch in batches for sums in raw_texts(batch["sums"]))
-    yield pa.record_batch({"slice": [key[0].as_py()], "sums": [_packed(total)]})
-
-
-def _packed(sums: np.ndarray) -> bytes:
-    """Mostly small integers, with the sign in the lowest bit and byte plane by byte plane, so that they compress."""
-    return zstandard.compress(((sums << 1) ^ (sums >> 63)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    folded = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
-    return (folded >> 1) ^ -(folded & 1)
+    total = sum(unpacked(sums) for batch in batches for sums in raw_texts(batch["sums"]))
+    yield pa.record_batch({"slice": [key[0].as_py()], "sums": [packed(total)]})
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
