@@ -46,7 +46,7 @@ def test_the_full_report_scans_the_events_once(spark, data_dir):
 
 @pytest.mark.parametrize("name", [
     "payload_words", "sale_totals", "sensor_units_and_ranges", "sales_to_csv_lines", "logs_to_insert_statements",
-    "transactions_to_envelopes", "generate_people",
+    "transactions_to_envelopes", "decode_envelopes",
 ])
 def test_conversions_neither_shuffle_nor_leave_the_jvm(spark, data_dir, name):
     assert not re.search("Exchange|Python|Arrow", plan(QUERIES[name](spark, data_dir)))
@@ -69,7 +69,12 @@ def test_the_cube_sums_its_copies_before_any_shuffle(spark, data_dir):
 
 def test_json_is_parsed_once_even_when_its_outcome_is_filtered_on(spark, data_dir):
     messages, files = read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "export_files")
-    assert plan(parse_json_files(files, EVENT).where("refused IS NULL AND id > 0")).count("from_json") == 1
+
+    def parses(result) -> int:
+        """Each parse has a second attempt behind it, which runs only for the texts that the first refuses."""
+        return plan(result).count("from_json") - plan(result).count("$1s$2")
+
+    assert parses(parse_json_files(files, EVENT).where("refused IS NULL AND id > 0")) == 1
     # Once for the envelope and once for the record inside it.
-    assert plan(screen_messages(messages).where("record_id IS NOT NULL")).count("from_json") == 2
-    assert plan(audit_encodings(messages)).count("from_json") == 2
+    assert parses(screen_messages(messages).where("record_id IS NOT NULL")) == 2
+    assert parses(audit_encodings(messages)) == 2

@@ -1,14 +1,14 @@
-"""JSON parsing that accepts only whole, well-formed documents and never converts between types.
+"""JSON parsing that accepts exactly the whole, well-formed documents and never converts between types.
 
 On its own, ``from_json`` ignores whatever follows the first value and turns numbers into strings,
-so a JSON Lines file would pass for one record. Here the text is parsed inside a frame that must
-hold one value and be read to its end, and members are kept as variants, which remember their
-JSON type.
+so a JSON Lines file would pass for one record. Here the text is parsed inside a frame, where it
+must be followed directly by a seal, and members are kept as variants, which remember their JSON type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +16,16 @@ from pyspark.sql import types as T
 
 from watchweir.functions.text import matches
 from watchweir.functions.wire import parse_wire_text
-from watchweir.schemas import BOOLEAN, TEXT, schema_of
+from watchweir.schemas import TEXT, schema_of
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+    "maxNumLen": str(2**31 - 1),
+}
+# Random like the boundary of a multipart message, so that no text can close the frame and open it again.
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 # The grammar of a JSON object without nested values. Possessive repeats keep matching linear.
 _SPACE = r"[ \t\r\n]*+"
@@ -26,6 +33,9 @@ _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _BARE_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
 _MEMBER = rf'{_SPACE}"{_STRING_BODY}"{_SPACE}:{_SPACE}(?:"({_STRING_BODY})"|({_BARE_VALUE})){_SPACE}'
 _FLAT_OBJECT = rf"{_SPACE}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_SPACE}"
+_NEXT_MEMBER = rf"\G{_SPACE}[{{,]{_MEMBER}\}}?"
+# The text up to the opening quote of the next member that is a string, and the rest of that string.
+_NEXT_STRING_MEMBER = rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!{_SPACE}"))*+:{_SPACE}")({_STRING_BODY}")'
 
 
 def object_type(members: Iterable[str]) -> T.StructType:
@@ -36,20 +46,17 @@ def object_type(members: Iterable[str]) -> T.StructType:
 def parse_document(text: Column, data_type: T.DataType) -> Column:
     """Parse UTF-8 text or bytes that are wholly one JSON value of ``data_type``; null otherwise.
 
-    An array must not hold nulls, and of repeated member names the last counts.
-    """
-    frame = schema_of(values=T.ArrayType(data_type), closed=BOOLEAN, malformed=TEXT)
-    framed = F.concat(F.lit('{"values":['), F.try_validate_utf8(text.cast("string")), F.lit('],"closed":true}'))
-
-    def only_value(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        is_whole = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-        if isinstance(data_type, T.ArrayType):
-            is_whole &= F.forall(value, lambda element: element.isNotNull())
-        return F.when(is_whole, value)
+    The type is an :func:`object_type`, a map of variants, or an array of either, which must not
+    hold nulls. Of repeated member names the last counts.
 
-    # Passing the parsed frame through a one-element array makes Spark parse it only once.
-    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), only_value)[0]
+    Values may nest 1,000 deep, as in Spark's own readers. Spark makes no variant of one that repeats
+    a name inside it, so such a document is parsed once more, as text, and its inner arrays and objects
+    come back empty.
+    """
+    text = F.try_validate_utf8(text.cast("string"))
+    marked = F.regexp_replace(text, _NEXT_STRING_MEMBER, "$1s$2")
+    as_text = _sealed_value(marked, _with_text_members(data_type), lambda value: _with_variant_members(value, data_type))
+    return F.coalesce(_sealed_value(text, data_type, lambda value: value), as_text)
 
 
 def parse_object(text: Column, members: Iterable[str]) -> Column:
@@ -79,6 +86,57 @@ def written_values(text: Column) -> Column:
 
     Strings give their content. Numbers, booleans and null keep their exact spelling.
     """
-    quoted = F.regexp_replace(text, rf"\G{_SPACE}[{{,]{_MEMBER}\}}?", ',"$1$2"')
+    quoted = F.regexp_replace(text, _NEXT_MEMBER, ',"$1$2"')
     as_array = F.concat(F.lit("["), F.substr(quoted, F.lit(2)), F.lit("]"))
     return F.when(matches(text, _FLAT_OBJECT), F.from_json(as_array, "array<string>"))
+
+
+def bare_values(text: Column) -> Column:
+    """For each of the :func:`written_values`, its spelling if it stands without quotes, and else the empty string."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_MEMBER), 2)
+
+
+def _sealed_value(text: Column, data_type: T.DataType, finish: Callable[[Column], Column]) -> Column:
+    is_array = isinstance(data_type, T.ArrayType)
+    members = data_type.elementType if is_array else data_type
+    holder = members.names[0] if isinstance(members, T.StructType) else "seal"
+    seal = f'{{"{holder}":"{_SEAL}"}}'
+    frame = schema_of(**{_SEAL: T.ArrayType(data_type)}, malformed=TEXT)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",[{seal}]]}}" if is_array else f",{seal}]}}"))
+
+    def only_value(parsed: Column) -> Column:
+        value, following = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        is_whole = parsed["malformed"].isNull()
+        if is_array:
+            is_whole, following = is_whole & F.forall(value, lambda each: each.isNotNull()), F.get(following, 0)
+        return F.when(is_whole & (following[holder].cast("string") == _SEAL) & value.isNotNull(), finish(value))
+
+    # Passing the parsed frame through a one-element array makes Spark parse it only once.
+    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), only_value)[0]
+
+
+def _with_text_members(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_text_members(data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(TEXT, TEXT)
+    return schema_of(**dict.fromkeys(data_type.names, TEXT))
+
+
+def _with_variant_members(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda element: _with_variant_members(element, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(value, lambda _, member: _as_variant(member))
+    members = F.transform(F.array(*[value[name] for name in data_type.names]), _as_variant)
+    return F.transform(
+        F.array(members), lambda found: F.struct(*[found[n].alias(name) for n, name in enumerate(data_type.names)])
+    )[0]
+
+
+def _as_variant(member: Column) -> Column:
+    """A member that was read as text, where an ``s`` marks a string and a number too large is quoted infinity."""
+    hollow = F.regexp_replace(F.regexp_replace(member, r"(?s)\A([\[{]).*(.)\z", "$1$2"), '"(-?)Infinity"', "$19e999")
+    return F.when(member.startswith("s"), F.substr(member, F.lit(2)).cast("variant")).otherwise(
+        F.try_parse_json(F.coalesce(hollow, F.lit("null")))
+    )
