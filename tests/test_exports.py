@@ -10,13 +10,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import AWKWARD_TEXTS, OddTables
 from tests.support import assert_same_rows, table, tuples
 from watchweir.jobs.exports import export_events, generate_event_exports, read_export
-from watchweir.schemas import EVENT, SALES, TRANSACTIONS
+from watchweir.schemas import EVENT, EXPORT_FILE, SALES, TRANSACTIONS
 from watchweir.sources.csv_files import write_csv
-from watchweir.sources.folders import file_manifest, folder_manifest, read_folder
+from watchweir.sources.folders import file_manifest, folder_manifest, list_folder
 from watchweir.sources.json_files import read_json_array, write_json_arrays
 from watchweir.sources.sql_files import MYSQL, STANDARD, parse_sql_files, write_sql_dump
 
@@ -97,7 +98,17 @@ def test_all_three_formats_read_back_and_a_rerun_replaces_them(spark, folder, di
         for event in EVENTS
     ]
     assert_same_rows(read_export(spark, folder, dialect), expected)
-    assert dict(files) == {str(path): path.stat().st_size for path in Path(folder).glob("*/[!._]*")}
+    assert_same_rows(files, [(f"file:{path}", path.stat().st_size) for path in Path(folder).glob("[!_]*/[!.]*")])
+
+
+def test_a_stopped_export_is_refused_until_a_rerun_finishes_it(spark, folder):
+    events = table(spark, EVENT, EVENTS).repartition(3)
+    with pytest.raises(Exception, match="lost the machine"):
+        write_csv(events.withColumn("estado", F.when(F.col("id") == 5, F.raise_error("lost the machine")).cast("string")), folder)
+    with pytest.raises(Exception, match="was stopped"):
+        folder_manifest(spark, folder).collect()
+    export_events(events, folder)
+    assert read_export(spark, folder).count() == 3 * len(EVENTS)
 
 
 @pytest.mark.parametrize("topic", [SALES, TRANSACTIONS], ids=lambda topic: topic.name)
@@ -105,7 +116,7 @@ def test_dumps_of_other_tables_keep_doubles_decimals_and_booleans(spark, folder,
     odd = OddTables(seed=4)
     records = [odd.record(topic, key, finite=True) | {"fecha": datetime(2025, 6, 1)} for key in odd.ids[:40]]
     write_sql_dump(table(spark, topic.schema, records), folder, topic.table)
-    parsed = parse_sql_files(read_folder(spark, folder), topic.schema, topic.table, STANDARD)
+    parsed = parse_sql_files(list_folder(spark, folder), topic.schema, topic.table, STANDARD)
     assert_same_rows(parsed.select(*topic.schema.names, "refused"), [(*record.values(), None) for record in records])
 
 
@@ -140,10 +151,14 @@ def test_generated_events_are_the_same_in_all_three_formats(spark, folder):
     assert_same_rows(read_export(spark, folder), expected)
 
 
-def test_manifests_of_a_folder_and_of_its_file_table_agree(spark, tmp_path):
-    contents = {"empty file+%.json": "", "b é.csv": "a\r\nb\rc\n\né", "c+1%.sql": "\n"}
-    for name, content in contents.items():
+def test_manifests_of_a_folder_and_of_its_file_table_agree(spark, configure, tmp_path):
+    contents = {"empty file+%.json": "", "b é.csv": "a\r\nb\rc\n\né", "_c+1%.sql": "\n", "x/.d": "\ufeff", "x/b é.csv": "1"}
+    (tmp_path / "x").mkdir()
+    for name, content in (contents | {"_SUCCESS": "", "x/.b.crc": "checksum"}).items():
         (tmp_path / name).write_bytes(content.encode())
-    expected = [("b é.csv", 10, 10 / 2**20, 5), ("c+1%.sql", 1, 1 / 2**20, 1), ("empty file+%.json", 0, 0.0, 0)]
+    sizes = [("_c+1%.sql", 1, 1), ("b é.csv", 10, 5), ("empty file+%.json", 0, 0), ("x/.d", 3, 1), ("x/b é.csv", 1, 1)]
+    expected = [(name, size, size / 2**20, lines) for name, size, lines in sizes]
+    files = table(spark, EXPORT_FILE, [{"file_name": name, "content": text} for name, text in contents.items()])
+    assert tuples(file_manifest(files)) == expected
+    configure({"spark.sql.files.maxPartitionBytes": "2"})
     assert tuples(folder_manifest(spark, str(tmp_path))) == expected
-    assert tuples(file_manifest(read_folder(spark, str(tmp_path)))) == expected

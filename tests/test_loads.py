@@ -13,15 +13,24 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import assert_same_rows, deliver, dicts, stored_rows, table, tuples
 from watchweir.analytics import reports
 from watchweir.jobs.event_store import EventStore
 from watchweir.jobs.exports import export_events
-from watchweir.jobs.loads import load_events, load_folder, report_on_folder, validate_events
+from watchweir.jobs.loads import (
+    load_events,
+    load_folder,
+    load_in_file_order,
+    parse_events,
+    report_on_folder,
+    validate_events,
+)
 from watchweir.plans import files
 from watchweir.schemas import EVENT, EXPORT_FILE, LOCAL_TIME, LONG
+from watchweir.sources.folders import list_folder
 from watchweir.sources.json_files import infer_json_schema
-from watchweir.sources.json_splits import scan_json_folder
+from watchweir.sources.sql_files import MYSQL, STANDARD
 from watchweir.sources.tables import read_events
 
 HEADER = ",".join(EVENT.names)
@@ -69,7 +78,7 @@ def test_json_files_that_are_not_wholly_one_array_of_objects_are_quarantined(spa
     broken = [
         "", " ", "null", "{}", '{"id":1}\n{"id":2}', '[{"id":1},{"id"', '[{"id":1}]]', '[{"id":1}]]}', '[{"id":1}],[]',
         '[{"id":1}] x', '[{"id":1},]', "[1]", "[null]", '[""]', '[[{"id":1}]]', "[{'id':1}]", '[{"id":NaN}]',
-        '[{"id":01}]', '[{"other":"raw\ttab"}]', '[{"other":"\\q"}]', '""',
+        '[{"id":01}]', '[{"other":"raw\ttab"}]', '[{"other":"\\q"}]', '""', '[{"id":4}]],"x":[1',
     ]
     contents = {f"{number}.json": text for number, text in enumerate(broken)}
     loaded = load_events(file_table(spark, contents), "json", folder)
@@ -87,8 +96,10 @@ def test_a_folder_read_in_small_splits_loads_like_its_whole_files(spark, configu
     ]
     contents = {file["file_name"]: file["content"] for file in stored_rows(data_dir, "export_files")}
     contents |= {f"odd [{number}] {{a}}*+%.json": text for number, text in enumerate(variants)}
-    (tmp_path / "exports").mkdir()
+    contents |= {name: '[{"id": 1}]' for name in ("_a.json", ".b.json", "x/d.json", "y/d.json")}
+    contents |= {"open.csv": HEADER + '\n1,a"b\n2,"never closed' + "\nmore" * 3000, "none.csv": "", "none.sql": ""}
     for name, text in contents.items():
+        (tmp_path / "exports" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "exports" / name).write_bytes(text.encode())
 
     configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
@@ -99,12 +110,45 @@ def test_a_folder_read_in_small_splits_loads_like_its_whole_files(spark, configu
     assert_same_rows(split.quarantined, tuples(whole.quarantined))
 
 
-def test_a_sound_indented_file_is_never_read_whole(spark, configure, tmp_path):
-    (tmp_path / "large.json").write_text(json.dumps([{"id": number} for number in range(5000)], indent=2) + "\n")
-    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"})
-    events = scan_json_folder(spark, str(tmp_path), EVENT)
-    assert_same_rows(events.select("id"), [(number,) for number in range(5000)])
-    assert len(events.inputFiles()) > 4 and all(name.endswith(".parquet") for name in events.inputFiles())
+@pytest.mark.parametrize("dialect", [STANDARD, MYSQL], ids=["standard", "mysql"])
+def test_one_large_file_per_format_is_parsed_in_many_pieces_and_keeps_its_order(spark, configure, folder, dialect):
+    lookalikes = ['"\r\n7,,"', "},\n  {", f"');\n{INSERT}1, '", "line\n" * 900, '""\n' * 700, "''\n" * 700]
+    texts = [text for text in [*AWKWARD_TEXTS, *lookalikes] if text] * 4
+    events = table(spark, EVENT, [{"id": number, "payload": text} for number, text in enumerate(texts)])
+    configure({"spark.sql.shuffle.partitions": "1"})
+    export_events(events, f"{folder}/exports", dialect)
+    order = [event["id"] for event in json.loads(next(Path(folder, "exports/json").glob("*.json")).read_bytes())]
+
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.shuffle.partitions": "8"})
+    loaded = load_in_file_order(spark, f"{folder}/exports", folder, dialect)
+    expected = [(name, place, key, texts[key]) for name in ("json", "csv", "sql") for place, key in enumerate(order, 1)]
+    assert_same_rows(loaded.accepted.select("file_format", "record_no", "id", "payload"), expected)
+    assert loaded.quarantined.isEmpty()
+    for name in ("json", "csv", "sql"):
+        assert len(set(tuples(parse_events(list_folder(spark, f"{folder}/exports"), name, dialect).select("offset")))) > 10
+
+
+def test_refused_records_leave_no_gaps_in_the_file_order(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/a.csv").write_text("\n".join([HEADER, "7" + "," * 13, "too,short", "8" + "," * 13]))
+    (tmp_path / "exports/a.json").write_text('[{"id": 1},')
+    loaded = load_in_file_order(spark, str(tmp_path / "exports"), str(tmp_path))
+    assert_same_rows(loaded.accepted.select("record_no", "id"), [(1, 7), (2, 8)])
+    assert_same_rows(loaded.quarantined.select("file_name"), [("a.csv",), ("a.json",)])
+
+
+def test_a_value_that_no_variant_can_hold_costs_only_its_own_field(spark, folder):
+    odd_values = ['{"a":{"b":1,"b":2},"c":"d"}', "9" * 1200, "[" * 500 + "]" * 500]
+    contents = {
+        f"{number}.json": f'[{{"id":1,"big":1e999}},{{"id":2,"payload":{value},"usuario":"{{s\\":\\"","estado":null}}]'
+        for number, value in enumerate(odd_values)
+    }
+    loaded = load_events(file_table(spark, contents), "json", folder)
+    assert_same_rows(loaded.accepted.select("id", "payload", "usuario"), [(1, None, None), (2, None, '{s":"')] * 3)
+    assert_same_rows(infer_json_schema(file_table(spark, contents)), [
+        ("id", "bigint", 0, 0, 6, 0, 0), ("big", "double", 3, 0, 3, 0, 0), ("payload", "string", 3, 0, 1, 0, 2),
+        ("usuario", "string", 3, 0, 0, 3, 0), ("estado", "string", 3, 3, 0, 0, 0),
+    ])
 
 
 def test_inferred_schema_shows_drift(spark):
@@ -289,3 +333,11 @@ class TestMerge:
         assert store.read().count() == 3
         store.merge(file_table(spark, self.DELIVERY))
         assert_same_rows(store.read().select("id", "estado", "usuario"), self.MERGED)
+
+    def test_the_last_element_of_a_file_wins_across_its_pieces(self, spark, configure, tmp_path):
+        (tmp_path / "exports").mkdir()
+        elements = [{"id": number % 2, "bytes_transferidos": number} for number in range(500)]
+        (tmp_path / "exports/large.json").write_text(json.dumps(elements, indent=4))
+        configure({"spark.sql.files.maxPartitionBytes": "1k"})
+        merged = EventStore(spark, str(tmp_path / "store")).merge(list_folder(spark, str(tmp_path / "exports")))
+        assert_same_rows(merged.accepted.select("id", "bytes_transferidos"), [(0, 498), (1, 499)])

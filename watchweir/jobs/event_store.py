@@ -20,7 +20,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/events", extended(EVENT, action=TEXT, merge_number=LONG), ["id"])
-        refused = extended(EVENT, file_name=TEXT, position=INT, refused=TEXT)
+        refused = extended(EVENT, file_name=TEXT, offset=LONG, position=INT, refused=TEXT)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
 
     def seed(self, events: DataFrame) -> Self:
@@ -42,9 +42,8 @@ class EventStore:
         last = self.table.last_version()
         number = 0 if last is None else last + 1
         reason = F.coalesce("refused", F.when(F.col("id").isNull(), "element without id"))
-        parsed = parse_json_files(files, EVENT).withColumn("refused", reason)
         with scratch_scope():
-            incoming = materialize(parsed)
+            incoming = materialize(parse_json_files(files, EVENT).withColumn("refused", reason))
             self.quarantine.write(incoming.where(F.col("refused").isNotNull()), number)
             self._commit(self._changes(incoming.where(F.col("refused").isNull())), number)
         action = F.when(F.col("merge_number") == number, F.col("action")).otherwise("unchanged").alias("action")
@@ -54,7 +53,7 @@ class EventStore:
         """The winning element of each id, unless it equals the stored event."""
         event = F.struct(*EVENT.names)
         winners = incoming.groupBy("id").agg(
-            F.max_by(event, F.struct("modified_at", "file_name", "position")).alias("new")
+            F.max_by(event, F.struct("modified_at", "file_name", "offset", "position")).alias("new")
         )
         # The delivery is a written table. If Spark finds it small, the stored events are not shuffled.
         affected = lookup(self.read(), incoming.select("id").distinct(), ["id"], "left_semi")

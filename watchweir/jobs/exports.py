@@ -15,22 +15,22 @@ from watchweir.operators.rows import union_all
 from watchweir.schemas import EVENT, EVENT_SQL_TYPES, EVENT_TABLE
 from watchweir.session import run_together
 from watchweir.sources.csv_files import write_csv
-from watchweir.sources.filesystem import FileInfo
-from watchweir.sources.folders import read_folder
+from watchweir.sources.folders import list_folder, unfinished_export
 from watchweir.sources.json_files import read_json_array, write_json_arrays
 from watchweir.sources.sql_files import STANDARD, Dialect, write_sql_dump
-from watchweir.workspace import materialize, scratch_scope
+from watchweir.workspace import IterationState
 
 logger = logging.getLogger(__name__)
 
 
-def export_events(events: DataFrame, folder: str, dialect: Dialect = STANDARD) -> list[FileInfo]:
-    """Write the same events to ``json/``, ``csv/`` and ``sql/`` below ``folder`` and return the files.
+def export_events(events: DataFrame, folder: str, dialect: Dialect = STANDARD) -> DataFrame:
+    """Write the same events to ``json/``, ``csv/`` and ``sql/`` below ``folder``; returns ``(path, size_bytes)``.
 
     Repeated rows are written once, because the id is the dump's primary key.
     """
-    with scratch_scope():
-        return _write_formats(materialize(events.distinct()), folder, dialect, None)
+    # The small report takes the place of the copy of the events.
+    steps = IterationState()
+    return steps.save(_write_formats(steps.save(events.distinct()), folder, dialect, None))
 
 
 def generate_event_exports(
@@ -46,22 +46,20 @@ def read_export(spark: SparkSession, folder: str, dialect: Dialect = STANDARD) -
     """The events of an export, once per ``file_format``; reading fails if any part of it is damaged."""
     tables = {"json": read_json_array(spark, f"{folder}/json", EVENT)}
     for name in ("csv", "sql"):
-        parsed = parse_events(read_folder(spark, f"{folder}/{name}", with_empty=False), name, dialect)
+        parsed = parse_events(list_folder(spark, folder), name, dialect)
         damage = F.raise_error(F.concat(F.lit("Damaged export file "), "file_name"))
         tables[name] = parsed.where(F.when(F.col("refused").isNull(), True).otherwise(damage))
     return union_all(rows.select(F.lit(name).alias("file_format"), *EVENT.names) for name, rows in tables.items())
 
 
-def _write_formats(
-    events: DataFrame, folder: str, dialect: Dialect, column_types: Mapping[str, str] | None
-) -> list[FileInfo]:
-    written = run_together(
-        events.sparkSession,
-        lambda: write_json_arrays(events, folder),
-        lambda: write_csv(events, folder),
-        lambda: write_sql_dump(events, folder, EVENT_TABLE, "id", column_types, dialect),
-    )
-    files = [file for files_of_format in written for file in files_of_format]
-    for file in files:
-        logger.info("Wrote %s (%d bytes)", *file)
+def _write_formats(events: DataFrame, folder: str, dialect: Dialect, column_types: Mapping[str, str] | None) -> DataFrame:
+    with unfinished_export(events.sparkSession, folder):
+        files = union_all(run_together(
+            events.sparkSession,
+            lambda: write_json_arrays(events, folder),
+            lambda: write_csv(events, folder),
+            lambda: write_sql_dump(events, folder, EVENT_TABLE, "id", column_types, dialect),
+        ))
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Wrote %d files of %d bytes to %s", *files.agg(F.count("*"), F.sum("size_bytes")).first(), folder)
     return files

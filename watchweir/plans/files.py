@@ -9,11 +9,11 @@ from watchweir.analytics.validation import conflicting_events
 from watchweir.jobs.event_store import EventStore
 from watchweir.jobs.exports import export_events, read_export
 from watchweir.jobs.loads import load_events, parse_events, validate_events
-from watchweir.operators.rows import spread, union_all
+from watchweir.operators.rows import union_all
 from watchweir.plans.sql_parts import JSON_ELEMENTS_SQL, JSON_EVENTS_SQL, as_sql_string, as_text, once
 from watchweir.schemas import EVENT, EVENT_TABLE, FORMATS, LONG, TEXT
 from watchweir.sources.csv_files import csv_records, write_csv
-from watchweir.sources.folders import file_manifest, read_folder
+from watchweir.sources.folders import file_manifest, list_folder
 from watchweir.sources.json_files import infer_json_schema
 from watchweir.sources.sql_files import STANDARD, insert_statements, write_sql_dump
 from watchweir.sources.tables import read_events, read_table
@@ -21,7 +21,7 @@ from watchweir.workspace import new_folder
 
 
 def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "export_files"))
+    return read_table(spark, data_dir, "export_files")
 
 
 def export_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ EXPORT_SECURITY_EVENTS_SQL = f"""
 def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every row as CSV and return the exact text of each written record."""
     folder = new_folder(spark, "export")
-    write_csv(spread(read_events(spark, data_dir)), folder)
-    records = csv_records(read_folder(spark, folder, with_empty=False))
+    write_csv(read_events(spark, data_dir), folder)
+    records = csv_records(list_folder(spark, folder))
     return records.select(F.substring_index("record", ",", 1).try_cast("long"), "record").toDF("id", "csv_record")
 
 
@@ -61,7 +61,7 @@ def export_events_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each event once as a standard SQL script and return the exact text of each written INSERT."""
     folder = new_folder(spark, "export")
     write_sql_dump(read_events(spark, data_dir).distinct(), folder, EVENT_TABLE, primary_key="id")
-    statements = insert_statements(read_folder(spark, folder, with_empty=False), STANDARD)
+    statements = insert_statements(list_folder(spark, folder), STANDARD)
     return statements.select(F.regexp_extract("statement", r"\(([^,]*)", 1).try_cast("long").alias("id"), "statement")
 
 

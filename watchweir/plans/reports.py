@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchweir.analytics import reports
 from watchweir.jobs.loads import report_on_files
-from watchweir.operators.rows import spread
 from watchweir.plans.sql_parts import JSON_EVENTS_SQL, WORDS
 from watchweir.sources.tables import read_events, read_table
 from watchweir.workspace import new_folder
@@ -127,7 +126,7 @@ PAYLOAD_WORDS_SQL = f"SELECT id, tipo_ataque, unnest({WORDS}) AS palabra FROM ev
 
 def security_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine standard results for the stored events, from a single scan."""
-    return reports.security_report(spread(read_events(spark, data_dir)))
+    return reports.security_report(read_events(spark, data_dir))
 
 
 SECURITY_REPORT_SQL = _FULL_REPORT.format(events="FROM eventos_seguridad")
@@ -135,7 +134,7 @@ SECURITY_REPORT_SQL = _FULL_REPORT.format(events="FROM eventos_seguridad")
 
 def security_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine standard results for the JSON export files, skipping and naming unreadable ones."""
-    return report_on_files(spread(read_table(spark, data_dir, "export_files")), new_folder(spark, "report")).rows
+    return report_on_files(read_table(spark, data_dir, "export_files"), new_folder(spark, "report")).rows
 
 
 SECURITY_REPORT_FROM_FILES_SQL = _FULL_REPORT.format(events=JSON_EVENTS_SQL)

@@ -21,6 +21,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path`` with its file system's scheme, which means the same on every executor."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = hadoop_path(spark, path)
@@ -45,12 +51,6 @@ def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return sorted(FileInfo(status.getPath().toString(), status.getLen()) for status in found)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a pattern."""
-    filesystem, location = hadoop_path(spark, pattern)
-    return bool(filesystem.globStatus(location))
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = hadoop_path(spark, path)
@@ -88,3 +88,15 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> FileInfo:
     finally:
         stream.close()
     return FileInfo(path, len(content))
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """What :func:`write_small_file` wrote, or ``None`` if there is no such file."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

@@ -1,59 +1,63 @@
-"""Folders of export files, seen as a table with one row per file.
-
-CSV and standard SQL may hold line breaks inside quotes and cannot be split at arbitrary bytes, so a
-file is the unit of parallel work, as in Spark's own multi-line readers. The writers therefore bound
-the rows per file.
-"""
+"""Folders of export files: listing them, measuring them and writing them, all of it in tasks."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import count
-from urllib.parse import unquote
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from watchweir.operators.rows import union_all
-from watchweir.sources import filesystem
-from watchweir.sources.filesystem import FileInfo
+from watchweir.sources import filesystem, task_files
+from watchweir.sources.pieces import cut_at_line_ends
 from watchweir.sources.tables import file_stream_options
+from watchweir.sources.task_files import Framing
+from watchweir.workspace import materialize
 
 ROWS_PER_FILE = 100_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _MIB = 1024 * 1024
-_RENAMING_THREADS = 32
+_UNFINISHED = "_watchweir_unfinished"
+# What Spark, Hadoop and this library keep beside the data. Any other name is a file like the rest.
+_BOOKKEEPING = r"(?:\A|/)(?:_watchweir_|_temporary/|_SUCCESS\z|\.[^/]+\.crc\z)"
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*", with_empty: bool = True) -> DataFrame:
-    """``(file_name, modified_at, content)`` for the matching files in and below a folder.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, file_name, modified_at, size_bytes)`` for the files in and below a folder, empty ones included.
 
-    Files of zero bytes, which Spark's scans skip, come from the listing and have no ``modified_at``.
+    ``file_name`` is the path from the folder on. Reading fails if an export in the folder is unfinished.
     """
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _with_empty_files(scan) if with_empty else _as_export_files(scan)
-
-
-def read_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """:func:`read_folder` for single files, named as in :func:`listed_files`."""
-    literal_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
-    return _with_empty_files(spark.read.load(literal_patterns, "binaryFile"))
-
+    root, schema = filesystem.qualified(spark, folder), from_arrow_schema(task_files.LISTING)
+    start = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), F.lit(True).alias("is_folder")).to(schema)
+    entries = start.mapInArrow(partial(task_files.list_folders, recursive=False), schema)
+    files = entries.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        partial(task_files.list_folders, recursive=True), schema
+    )
+    name = _relative(F.col("path"), root)
+    unfinished = F.raise_error(F.concat(F.lit("An export is being written or was stopped, as shown by "), "path"))
+    is_data = F.when(name.endswith(_UNFINISHED) & ~name.contains("_watchweir_replaced/"), unfinished).otherwise(
+        ~F.col("is_folder") & ~name.rlike(_BOOKKEEPING)
+    )
+    return files.where(is_data).select("path", name.alias("file_name"), "modified_at", "size_bytes")
 
-def read_folder_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``(file_name, content)`` for each line of the matching files, which are read in splits."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return lines.select(file_name("_metadata.file_path"), F.col("value").alias("content"))
 
+def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`list_folder` as a stream of arriving files.
 
-def stream_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """:func:`read_folder` as a stream of arriving files; Spark does not deliver files of zero bytes."""
+    Spark's file stream passes over empty files and names that start with ``_`` or ``.``, which is
+    how writers keep a file from being picked up before it is complete.
+    """
     reader = spark.readStream.schema(_BINARY_FILE).options(**file_stream_options(spark))
-    return _as_export_files(reader.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern))
+    return reader.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        "path",
+        _relative(F.col("path"), filesystem.qualified(spark, folder)).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )
 
 
 def of_format(files: DataFrame, file_format: str) -> DataFrame:
@@ -62,35 +66,18 @@ def of_format(files: DataFrame, file_format: str) -> DataFrame:
 
 
 def file_manifest(files: DataFrame) -> DataFrame:
-    """Size and number of lines of each row of a file table; LF, CRLF and a lone CR each end a line."""
+    """Size and number of lines of each file in a table of files or pieces; LF, CRLF and a lone CR each end a line."""
     content = F.col("content")
     has_open_line = (content != "") & ~content.endswith("\n") & ~content.endswith("\r")
-    line_count = F.regexp_count(content, F.lit(r"\r\n?|\n")) + has_open_line.cast("long")
-    return _manifest(files, F.octet_length(content).cast("long"), line_count)
+    line_count = F.sum(F.regexp_count(content, F.lit(r"\r\n?|\n")) + has_open_line.cast("long"))
+    size = F.sum(F.octet_length(content))
+    measures = [size.alias("size_bytes"), (size / _MIB).alias("size_mib"), line_count.alias("line_count")]
+    return files.groupBy("file_name").agg(*measures).orderBy("file_name")
 
 
 def folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`file_manifest` for a folder. Files are read in splits, so they may be of any size."""
-    lines = spark.read.text(folder, recursiveFileLookup=True)
-    counted = lines.groupBy(F.col("_metadata.file_path").alias("path"), "_metadata.file_size").count()
-    files = listed_files(lines).join(counted, "path", "left").select(file_name("path"), "file_size", "count")
-    return _manifest(files.fillna(0), F.col("file_size"), F.col("count"))
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file of a scan, empty ones included, spelled like ``_metadata.file_path``."""
-    uris = [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
-    return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
-
-
-def file_name(uri: str) -> Column:
-    """The ``file_name`` at the end of a URI column."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def place_in_file(rows_per_file: int) -> Column:
-    """The place, from 0, that a row takes in its file if it is written next by :func:`write_text_files`."""
-    return place_in_partition() % rows_per_file
+    """:func:`file_manifest` for a folder whose files may be of any size."""
+    return file_manifest(cut_at_line_ends(list_folder(spark, folder)))
 
 
 def place_in_partition() -> Column:
@@ -98,43 +85,46 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
-def write_text_files(
-    texts: DataFrame, folder: str, file_format: str, rows_per_file: int, line_end: str = "\n", when_empty: str = ""
-) -> list[FileInfo]:
-    """Write a one-column table to ``<folder>/<file_format>/part-<n>.<file_format>``.
-
-    The files take the place of an earlier export in that format. A table without rows gives one
-    file that holds ``when_empty``.
-    """
-    spark = texts.sparkSession
-    path = filesystem.claim_output(spark, folder, file_format)
-    writer = texts.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-    writer.text(path, compression="none", lineSep=line_end)
-
-    def finish(number: int, part: FileInfo) -> FileInfo:
-        file = FileInfo(f"{path}/part-{number:07d}.{file_format}", part.size_bytes)
-        filesystem.rename(spark, part.path, file.path)
-        return file if file.size_bytes else filesystem.write_small_file(spark, file.path, when_empty)
-
-    # Loaders go by the extension, which Spark's text writer does not let a job choose.
-    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        return list(pool.map(finish, count(), filesystem.glob(spark, f"{path}/part-*.txt")))
-
-
-def _manifest(files: DataFrame, size: Column, line_count: Column) -> DataFrame:
-    measures = [size.alias("size_bytes"), (size / _MIB).alias("size_mib"), line_count.alias("line_count")]
-    # A sort samples its input first; the shuffle before it keeps that from reading every file twice.
-    return files.select("file_name", *measures).hint("rebalance").orderBy("file_name")
+@contextmanager
+def unfinished_export(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark ``folder`` as unfinished until the ``with`` block has succeeded."""
+    filesystem.write_small_file(spark, f"{folder}/{_UNFINISHED}", "")
+    yield
+    store, marker = filesystem.hadoop_path(spark, f"{folder}/{_UNFINISHED}")
+    store.delete(marker, False)
 
 
-def _as_export_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
+def write_text_files(
+    texts: DataFrame,
+    folder: str,
+    file_format: str,
+    rows_per_file: int,
+    framing: Framing,
+    fixed_files: dict[str, str] | None = None,
+) -> DataFrame:
+    """Write a one-column table to ``<folder>/<file_format>/*.<file_format>``; returns ``(path, size_bytes)``.
+
+    Each task streams its rows into files under their final names, so nothing is sorted or shuffled.
+    ``fixed_files`` are short texts by name, and a table without rows gives one file that is framed
+    as empty. An earlier export in the format is first moved to ``<folder>/_watchweir_replaced/``.
+    """
+    spark, small_files = texts.sparkSession, dict(fixed_files or {})
+    path = filesystem.qualified(spark, filesystem.claim_output(spark, folder, file_format))
+    if filesystem.exists(spark, path):
+        filesystem.make_folder(spark, f"{folder}/_watchweir_replaced")
+        filesystem.rename(spark, path, f"{folder}/_watchweir_replaced/{file_format}-{uuid.uuid4().hex}")
+    write = partial(
+        task_files.write_files, folder=path, extension=file_format, rows_per_file=rows_per_file, framing=framing
     )
-
-
-def _with_empty_files(scan: DataFrame) -> DataFrame:
-    empty = listed_files(scan).join(scan.select(F.col("_metadata.file_path").alias("path")), "path", "left_anti")
-    return union_all([_as_export_files(scan), empty.select(file_name("path"), F.lit("").alias("content"))])
+    with unfinished_export(spark, path):
+        report = materialize(texts.mapInArrow(write, "path string, size_bytes long"))
+        if not small_files and report.isEmpty():
+            small_files[f"empty.{file_format}"] = framing.when_empty
+        for name, text in small_files.items():
+            written = filesystem.write_small_file(spark, f"{path}/{name}", text)
+            report = report.union(spark.range(1).select(*map(F.lit, written)))
+    return report
+
+
+def _relative(path: Column, root: str) -> Column:
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchweir.functions.numbers import WIDE_INTEGER
-from watchweir.operators.rows import cached, spread
+from watchweir.operators.rows import cached
 from watchweir.schemas import EVENT, INSTANT, LONG, TEXT, schema_of
 from watchweir.sources.json_files import parse_json_files
 from watchweir.sources.versioned import AppendTable
 from watchweir.streaming.job import TableJob
+from watchweir.workspace import scratch_scope
 
 DIMENSIONS = ("tipo_ataque", "severidad", "protocolo")
 
@@ -18,8 +19,8 @@ DIMENSIONS = ("tipo_ataque", "severidad", "protocolo")
 class SecurityTotals(TableJob):
     """Event counts and transfer statistics per attack type, severity and protocol.
 
-    The stream has one row per file. Each file is parsed once, for both the totals and the
-    quarantine of unreadable files, and its sums are added to the stored ones.
+    The stream has one row per file, with its path or its content. Each file is parsed once, for both
+    the totals and the quarantine of unreadable files, and its sums are added to the stored ones.
     """
 
     output_mode = "append"
@@ -35,7 +36,7 @@ class SecurityTotals(TableJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         used = schema_of(**{name: EVENT[name].dataType for name in (*DIMENSIONS, "bytes_transferidos")})
         size = F.col("bytes_transferidos")
-        with cached(parse_json_files(spread(batch), used)) as parsed:
+        with scratch_scope(), cached(parse_json_files(batch, used)) as parsed:
             self.quarantine.write(parsed.where(F.col("refused").isNotNull()).hint("rebalance"), number)
             events = parsed.where(F.col("refused").isNull()).unpivot(size, list(DIMENSIONS), *self.keys)
             new = events.select(*self.keys, F.lit(1), size.isNotNull().cast("long"), size, size, size)
