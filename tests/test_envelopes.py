@@ -85,6 +85,42 @@ def test_only_whole_utf8_objects_with_three_strings_are_valid(spark):
     assert tuples(decoded) == [(True, "j", "", "s")] * len(valid) + [(False, None, None, None)] * len(invalid)
 
 
+def test_mutated_envelopes_are_valid_exactly_if_pythons_parser_says_so(spark):
+    # Damaged messages, made up for the test.
+    draw, good = random.Random(5), '{"json":"j","csv":"c","sql":"s"}'
+    repeated = '{"json":{"a":1,"a":2},"json":"j","csv":"c:\\"","sql":"s"}'
+    texts = [good + '],"x":[1', good + '],"closed":true} any junk', '],"values":[' + good, f"{good},{good}", repeated]
+    inserts = [*'{}[]",:\\ 1-\n', "null", "NaN", '"x":[],', '"sql":{"b":[{"c":1,"c":1}]},', '"csv":01,', "/**/", ""]
+    for _ in range(4000):
+        text = draw.choice([good, repeated])
+        for place in draw.sample(range(len(text) + 1), draw.randint(1, 2)):
+            text = text[:place] + draw.choice(inserts) + text[place + draw.randrange(2):]
+        texts.append(text)
+
+    def members(text: str) -> tuple:
+        try:
+            parsed = json.loads(text, parse_constant=int)
+        except ValueError:
+            parsed = None
+        found = [parsed.get(name) for name in ("json", "csv", "sql")] if isinstance(parsed, dict) else [None]
+        return (True, *found) if all(isinstance(value, str) for value in found) else (False, None, None, None)
+
+    decoded = envelopes.decode_envelopes(table(spark, schema_of(value=TEXT), [{"value": text} for text in texts]))
+    assert_same_rows(decoded, [(text, *members(text)) for text in texts])
+
+
+def test_publishing_reads_no_earlier_message_and_keeps_positions_unique(spark, tmp_path):
+    topics, rows = FolderTopics(str(tmp_path)), table(spark, MESSAGE, [{"topic": "ventas", "value": b"v"}] * 9)
+    topics.publish(rows)
+    earlier = {path: path.read_bytes() for path in tmp_path.glob("part-*")}
+    for path in earlier:
+        path.write_bytes(b"unreadable for now")
+    topics.publish(rows)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert topics.read(spark).select(*MESSAGE_POSITION).distinct().count() == 18
+
+
 def test_fields_outside_their_wire_form_are_null(spark):
     lines = [
         '{"edad":30,"ingreso_mensual":"-5000.50","fecha_registro":"2025-03-01T15:26:30.000Z","nombre":""}',

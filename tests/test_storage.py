@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_same_rows, table
 from watchweir.schemas import BOOLEAN, LONG, TEXT, extended, schema_of
-from watchweir.sources.versioned import KeyedTable
+from watchweir.sources.versioned import AppendTable, KeyedTable
 from watchweir.workspace import IterationState, materialize, scratch_scope, shared_folder
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
@@ -31,10 +31,33 @@ def test_a_keyed_table_follows_upserts_and_deletions_through_snapshots(spark, fo
         keyed.upsert(table(spark, extended(SCHEMA, _deleted=BOOLEAN), changes), version)
         kept = {key: value for key, value in states[-1].items() if key not in [change["key"] for change in changes]}
         states.append(kept | {change["key"]: change["value"] for change in changes if not change["_deleted"]})
-    for version, state in enumerate(states):
-        assert_same_rows(keyed.read(before=version), state.items())
-    obsolete = [f"changes/version={version}" for version in range(5)] + ["snapshots/version=2"]
-    assert keyed.obsolete_folders() == [f"{folder}/{name}" for name in obsolete]
+        assert_same_rows(keyed.read(before=version), states[-2].items())
+    assert_same_rows(keyed.read(), states[-1].items())
+    assert sorted(path.name for path in Path(folder, "changes").iterdir()) == [f"version={n}" for n in range(2, 8)]
+    assert [path for path in keyed.obsolete_folders() if "/changes/" in path] == [
+        f"{folder}/changes/version={version}" for version in range(2, 5)
+    ]
+
+
+def test_a_small_change_reads_and_rewrites_only_its_part_and_spares_what_other_runs_wrote(spark, folder):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, folder, SCHEMA, ["key"], snapshot_every=1, parts=8)
+
+    opened().seed(table(spark, SCHEMA, [{"key": str(number), "value": 0} for number in range(100)]), 0)
+    keyed = opened()
+    for version in (1, 2, 3):
+        change = table(spark, SCHEMA, [{"key": "7", "value": version}])
+        assert len(keyed.read(version, keyed.parts_of(change)).inputFiles()) == 1
+        keyed.upsert(change, version)
+    assert [len(list(Path(folder).glob(f"snapshots/version={version}/_part=*"))) for version in range(4)] == [8, 0, 1, 1]
+    assert_same_rows(keyed.read(), [(str(number), 3 * (number == 7)) for number in range(100)])
+
+
+def test_the_end_of_consecutive_versions_is_found(spark, tmp_path):
+    for version in range(10):
+        assert AppendTable(spark, str(tmp_path), SCHEMA).next_version(0) == version
+        (tmp_path / f"version={version}").mkdir()
+        (tmp_path / f"version={version}/_SUCCESS").touch()
 
 
 def test_a_keyed_table_refuses_a_version_out_of_turn(spark, folder):

@@ -18,6 +18,9 @@ from watchweir.sources import filesystem
 from watchweir.sources.folders import place_in_partition
 from watchweir.sources.tables import file_stream_options
 
+# No job writes with more tasks than this.
+_PARTITIONS_PER_PUBLISH = 10_000_000
+
 
 class Topics(ABC):
     """A set of append-only topics."""
@@ -82,10 +85,11 @@ class FolderTopics(Topics):
     folder: str
 
     def publish(self, messages: DataFrame) -> None:
+        first_partition = self._reserve_partitions(messages.sparkSession)
         # Each writing task opens a new partition, so positions are unique without a shuffle.
         messages.select(
             "topic",
-            (F.spark_partition_id().cast("long") + self._next_partition(messages.sparkSession)).alias("partition_id"),
+            (F.spark_partition_id().cast("long") + first_partition).alias("partition_id"),
             place_in_partition().alias("msg_offset"),
             F.current_timestamp().alias("broker_time"),
             F.col("value").cast("binary"),
@@ -99,11 +103,15 @@ class FolderTopics(Topics):
         reader = spark.readStream.schema(MESSAGE).options(**file_stream_options(spark))
         return of_topics(reader.parquet(self.folder), topics)
 
-    def _next_partition(self, spark: SparkSession) -> int:
-        if not filesystem.exists(spark, self.folder):
-            return 0
-        highest = spark.read.schema(MESSAGE).parquet(self.folder).agg(F.max("partition_id")).first()[0]
-        return 0 if highest is None else highest + 1
+    def _reserve_partitions(self, spark: SparkSession) -> int:
+        """Advance the folder's counter. Only a folder that has none, such as a copied log, is scanned, once."""
+        counter = f"{self.folder}/_next_partition"
+        first = filesystem.read_small_file(spark, counter)
+        if not first and filesystem.exists(spark, self.folder):
+            first = spark.read.schema(MESSAGE).parquet(self.folder).agg(F.max("partition_id") + 1).first()[0]
+        first = int(first or 0)
+        filesystem.write_small_file(spark, counter, str(first + _PARTITIONS_PER_PUBLISH))
+        return first
 
 
 def of_topics(messages: DataFrame, topics: Sequence[str] = TOPIC_NAMES) -> DataFrame:

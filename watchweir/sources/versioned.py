@@ -6,9 +6,11 @@ half-way, or a replayed micro-batch, writes the same version again instead of ad
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +41,13 @@ class AppendTable:
         markers = filesystem.glob(self.spark, f"{self.folder}/version=*/_SUCCESS")
         return sorted(int(marker.path.split("/")[-2].removeprefix("version=")) for marker in markers)
 
+    def next_version(self, first: int) -> int:
+        """Where the consecutive versions from ``first`` on end, found by bisection instead of listing them."""
+        span = 1
+        while self.has(first + span - 1):
+            span *= 2
+        return first + bisect_left(range(span), True, span // 2, span - 1, key=lambda step: not self.has(first + step))
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as a version, in place of an earlier attempt at it."""
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -53,16 +62,26 @@ class AppendTable:
 class KeyedTable:
     """A table with one current row per key, updated without rewriting the rows that stay.
 
-    A version holds only changed rows, and reading lays them over the last snapshot. A new snapshot
-    is written after every ``snapshot_every`` versions, which keeps reads short.
+    A version holds only changed rows, and reading lays them over the last snapshot. Snapshots are
+    divided into ``parts`` by a hash of the key. After every ``snapshot_every`` versions, the parts
+    that changed are written anew, and a small index tells which snapshot holds each part. A table
+    must always be opened with the same number of parts.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str], snapshot_every: int = 50
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 50,
+        parts: int = 64,
     ) -> None:
-        self.schema, self.keys, self.snapshot_every = schema, list(keys), snapshot_every
+        self.spark, self.schema, self.keys = spark, schema, list(keys)
+        self.snapshot_every, self.parts = snapshot_every, parts
         self._changes = AppendTable(spark, f"{folder}/changes", extended(schema, _version=LONG, **{DELETED: BOOLEAN}))
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
+        self._snapshots = f"{folder}/snapshots"
+        self._written: set[str] = set()
 
     def has(self, version: int) -> bool:
         """Whether a version is complete."""
@@ -72,28 +91,50 @@ class KeyedTable:
         """The newest complete version, or ``None`` for a table that was never written."""
         return max(self._changes.versions(), default=None)
 
+    def seed(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as the first snapshot; does nothing once the table exists."""
+        if self.last_version() is None:
+            self._write_snapshot(rows, version, {})
+            self.upsert(no_rows(self.spark, self.schema), version)
+
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store one changed row per key; a row with true in a ``_deleted`` column removes its key.
 
-        ``version`` follows the last one, or repeats it.
+        ``version`` follows the last one, or repeats it. With each new snapshot, those
+        :meth:`obsolete_folders` that this object wrote itself are removed.
         """
         if not self.has(version - 1) and (last := self.last_version()) not in (None, version):
             raise ValueError(f"Version {version} does not follow version {last} in {self._changes.folder}")
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         self._changes.write(changes.withColumns({"_version": F.lit(version).cast("long"), DELETED: deleted}), version)
-        if len(self._parts(version + 1)[1]) >= self.snapshot_every:
-            self._snapshots.write(self.read(before=version + 1), version)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        snapshot, versions = self._parts(before)
-        if snapshot is None:
-            base, versions = self._present(self._changes.read(versions[:1])), versions[1:]
+        self._written.add(self._changes.path(version))
+        index, versions = self._layers(version + 1)
+        if len(versions) >= self.snapshot_every:
+            parts = self.parts_of(self._changes.read(versions))
+            unchanged = {part: holder for part, holder in (index or {}).items() if part not in parts}
+            self._write_snapshot(self.read(version + 1, parts), version, unchanged)
+            for path in self._written.intersection(self.obsolete_folders()):
+                store, location = filesystem.hadoop_path(self.spark, path)
+                store.delete(location, True)
+                self._written.remove(path)
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that hold the keys of ``rows``."""
+        return {part for (part,) in rows.select(self._part()).distinct().collect()}
+
+    def read(self, before: int | None = None, parts: set[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version; of some ``parts`` only, if they are given."""
+        index, versions = self._layers(before)
+        is_wanted = F.lit(True) if parts is None else self._part().isin(parts)
+        if index is None:
+            base, versions = self._present(self._changes.read(versions[:1]).where(is_wanted)), versions[1:]
+        elif paths := [self._part_path(holder, part) for part, holder in index.items() if parts is None or part in parts]:
+            base = self.spark.read.schema(self.schema).parquet(*paths)
         else:
-            base = self._snapshots.read([snapshot])
+            base = no_rows(self.spark, self.schema)
         if not versions:
             return base
-        changes = self._changes.read(versions)
+        changes = self._changes.read(versions).where(is_wanted)
         untouched = lookup(base, changes.select(*self.keys), self.keys, "left_anti")
         if len(versions) > 1:
             changes = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
@@ -101,20 +142,48 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither a read nor a replay of the last version needs, for a retention job to expire."""
-        snapshot, _ = self._parts(self.last_version())
-        tables = () if snapshot is None else (self._changes, self._snapshots)
-        return [table.path(version) for table in tables for version in table.versions() if version < snapshot]
-
-    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The snapshot and the later versions that make up the table, found without listing its whole history."""
+        last = self.last_version()
+        index, later = self._layers(last)
+        if index is None:
+            return []
+        snapshot = last - len(later) - 1
+        changes = [self._changes.path(version) for version in self._changes.versions() if version < snapshot]
+        older = [(version, part) for version, part in self._stored_parts("*") if version < snapshot]
+        return changes + [self._part_path(version, part) for version, part in older if index.get(part) != version]
+
+    def _layers(self, before: int | None) -> tuple[dict[int, int] | None, list[int]]:
+        """The last snapshot's index and the later versions, found without listing the table's whole history."""
         version = (self.last_version() or 0) if before is None else before - 1
         later: list[int] = []
         while self.has(version):
-            if self._snapshots.has(version):
-                return version, later
+            if index := filesystem.read_small_file(self.spark, self._index_path(version)):
+                return dict(json.loads(index)), later
             later.insert(0, version)
             version -= 1
         return None, later
 
+    def _write_snapshot(self, rows: DataFrame, version: int, unchanged: dict[int, int]) -> None:
+        divided = rows.select(*self.schema.names, self._part().alias("_part")).hint("rebalance", "_part")
+        divided.write.mode("overwrite").partitionBy("_part").parquet(f"{self._snapshots}/version={version}")
+        stored = self._stored_parts(str(version))
+        self._written.update(self._part_path(*found) for found in stored)
+        index = unchanged | {part: version for _, part in stored}
+        filesystem.write_small_file(self.spark, self._index_path(version), json.dumps(sorted(index.items())))
+
+    def _stored_parts(self, versions: str) -> list[tuple[int, ...]]:
+        """Version and part of each folder in the snapshots that match a pattern."""
+        folders = filesystem.glob(self.spark, f"{self._snapshots}/version={versions}/_part=*")
+        return [tuple(int(name.partition("=")[2]) for name in folder.path.split("/")[-2:]) for folder in folders]
+
+    def _part(self) -> Column:
+        typed_keys = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+        return F.pmod(F.xxhash64(*typed_keys), F.lit(self.parts))
+
+    def _part_path(self, version: int, part: int) -> str:
+        return f"{self._snapshots}/version={version}/_part={part}"
+
+    def _index_path(self, version: int) -> str:
+        return f"{self._snapshots}/version={version}/_index.json"
+
     def _present(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col(DELETED)).select(*self.schema.names)

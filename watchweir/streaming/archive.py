@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchweir.messages.envelopes import decode_envelopes
-from watchweir.operators.rows import cached, no_rows, spread, union_all
+from watchweir.operators.rows import cached, no_rows, union_all
 from watchweir.schemas import FORMATS, LONG, MESSAGE, TEXT, schema_of
 from watchweir.session import run_together
-from watchweir.sources import filesystem
+from watchweir.sources.folders import list_folder
+from watchweir.sources.pieces import cut_at_line_ends, split_lines
 from watchweir.sources.topics import of_topics
 from watchweir.sources.versioned import AppendTable
 from watchweir.streaming.job import StreamJob
@@ -20,7 +21,7 @@ from watchweir.streaming.job import StreamJob
 logger = logging.getLogger(__name__)
 
 _TOTALS = schema_of(topic=TEXT, archived=LONG, rejected=LONG)
-_LINES = schema_of(value=TEXT, batch=LONG, topic=TEXT)
+_LINES = schema_of(topic=TEXT, file_format=TEXT, line=TEXT)
 
 
 class TopicArchive(StreamJob):
@@ -43,7 +44,7 @@ class TopicArchive(StreamJob):
         if self._totals.has(number + 1):
             raise ValueError(f"The archive in {self.folder} is ahead of its checkpoint")
         is_valid = F.col("valid")
-        decoded = decode_envelopes(spread(batch)).withColumn("value", F.when(~is_valid, F.col("value")))
+        decoded = decode_envelopes(batch).withColumn("value", F.when(~is_valid, F.col("value")))
         with cached(decoded) as messages:
             new = messages.select("topic", is_valid.cast("long"), (~is_valid).cast("long"))
             earlier = self._totals.read([number - 1] if number else [])
@@ -65,7 +66,7 @@ class TopicArchive(StreamJob):
 
     def totals(self) -> DataFrame:
         """The numbers of ``archived`` and ``rejected`` messages per topic, over all runs."""
-        return self._totals.read(self._totals.versions()[-1:])
+        return self._totals.read(self._finished_batches()[-1:])
 
     def archived_counts(self) -> dict[str, int]:
         """The archived messages of each of the five topics that has had any message."""
@@ -73,17 +74,18 @@ class TopicArchive(StreamJob):
 
     def rejected(self) -> DataFrame:
         """The messages that were not valid envelopes, unchanged and with their positions."""
-        return self._rejected.read(self._totals.versions())
+        return self._rejected.read(self._finished_batches())
 
     def lines(self, *formats: str) -> DataFrame:
-        """``(topic, file_format, line)`` for every line of the given archives, or of all three."""
-        last_batch = max(self._totals.versions(), default=-1)
-        return union_all(
-            self._read_format(name).where(F.col("batch") <= last_batch).select(
-                "topic", F.lit(name).alias("file_format"), F.col("value").alias("line")
-            )
-            for name in formats or FORMATS
+        """``(topic, file_format, line)`` for every line of the given archives, or of all three, byte for byte."""
+        if not (batches := self._finished_batches()):
+            return no_rows(self.spark, _LINES)
+        file_format, batch, topic = (
+            F.regexp_extract("file_name", r"\A(\w+)/batch=(\d+)/topic=([^/]+)/", group) for group in (1, 2, 3)
         )
+        is_wanted = file_format.isin(*formats or FORMATS) & (batch.try_cast("long") <= batches[-1])
+        pieces = cut_at_line_ends(list_folder(self.spark, self.folder).where(is_wanted))
+        return split_lines(pieces.withColumns({"topic": topic, "file_format": file_format})).select(*_LINES.names)
 
     def summary(self) -> DataFrame:
         """Per topic, its message counts, the lines in each archive and the bytes of all three."""
@@ -95,8 +97,5 @@ class TopicArchive(StreamJob):
             F.coalesce(F.sum(F.octet_length("line") + 1), F.lit(0)).alias("archive_bytes"),
         )
 
-    def _read_format(self, file_format: str) -> DataFrame:
-        path = f"{self.folder}/{file_format}"
-        if not filesystem.any_match(self.spark, f"{path}/batch=*/topic=*"):
-            return no_rows(self.spark, _LINES)
-        return self.spark.read.schema(_LINES).text(path, lineSep="\n")
+    def _finished_batches(self) -> range:
+        return range(self._totals.next_version(0))

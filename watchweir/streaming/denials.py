@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchweir.functions.numbers import floor_div
 from watchweir.functions.text import is_filled
-from watchweir.functions.times import DAY, MINUTE
+from watchweir.functions.times import MINUTE
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import union_all
 from watchweir.operators.running import LastValue, RunningSum, with_running
@@ -15,7 +15,7 @@ from watchweir.schemas import INSTANT, LONG, MONEY, TEXT, schema_of
 from watchweir.session import run_together
 from watchweir.sources import filesystem
 from watchweir.streaming.job import TableJob
-from watchweir.streaming.pruning import batch_days
+from watchweir.streaming.pruning import day_of, days_near
 from watchweir.vocabulary import DENIAL_CODES
 from watchweir.workspace import materialize, scratch_scope
 
@@ -54,15 +54,14 @@ class DeniedThenPaid(TableJob):
 
     def _remember(self, new: DataFrame) -> None:
         """Add rows to the history's day folders. A replay adds copies, which are never counted twice."""
-        by_day = new.withColumn("day", floor_div(F.col("at"), DAY)).hint("rebalance", "day")
+        by_day = new.withColumn("day", day_of("at")).hint("rebalance", "day")
         by_day.write.mode("append").partitionBy("day").parquet(f"{self.folder}/history")
 
     def _touched_history(self, new: DataFrame) -> DataFrame:
         """The earlier payments whose flag the new rows may change, and all earlier denials that bear on a flag."""
-        folders = [found.path for found in filesystem.glob(self.spark, f"{self.folder}/history/day=*")]
-        if (days := batch_days(new, "at")) is not None:
-            near = {f"day={day + shift}" for day in days for shift in (-1, 0, 1)}
-            folders = [path for path in folders if path.rpartition("/")[2] in near]
+        near = {f"day={day}" for day in days_near(new, "at", (-1, 0, 1))}
+        days = filesystem.glob(self.spark, f"{self.folder}/history/day=*")
+        folders = [day.path for day in days if day.path.rpartition("/")[2] in near]
         if not folders:
             return new.limit(0)
         # A new row bears on the payments of its own and the next slot; those see denials one slot further back.

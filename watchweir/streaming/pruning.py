@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import pairwise
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +10,13 @@ from pyspark.sql import functions as F
 from watchweir.functions.numbers import floor_div
 from watchweir.functions.times import DAY
 
-_MAX_DAYS = 10_000
-_MAX_RANGES = 16
-
-
-def batch_days(batch: DataFrame, time: str) -> list[int] | None:
-    """The days since 1970 on which the batch's microsecond times fall, or ``None`` if they are too many to help."""
-    days = batch.select(floor_div(F.col(time), DAY)).distinct().take(_MAX_DAYS + 1)
-    return sorted(day for (day,) in days) if len(days) <= _MAX_DAYS else None
-
-
-def near_batch(batch: DataFrame, time: str, start: str, end: str) -> Column:
-    """A filter for stored rows whose span from ``start`` to ``end`` may come within a day of the batch's times.
-
-    All three columns are microseconds. The filter is a few plain ranges, which Parquet statistics
-    can answer, so a single late row or wrong clock does not make the batch read all history. It
-    may keep too much but never too little.
-    """
-    days = batch_days(batch, time)
-    if days is None:
-        return F.lit(True)
-    gaps = [(before, after) for before, after in pairwise(days) if after - before > 3]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_RANGES - 1])
-    firsts, lasts = days[:1] + [after for _, after in widest], [before for before, _ in widest] + days[-1:]
-    ranges = [
-        (F.col(end) >= (first - 1) * DAY) & (F.col(start) < (last + 2) * DAY) for first, last in zip(firsts, lasts)
-    ]
-    return reduce(or_, ranges, F.lit(False))
+
+def day_of(time: str) -> Column:
+    """The day since 1970 of a time in microseconds."""
+    return floor_div(F.col(time), DAY)
+
+
+def days_near(batch: DataFrame, time: str, shifts: Iterable[int]) -> set[int]:
+    """The days that lie ``shifts`` away from the batch's times. The calendar bounds them, not the number of rows."""
+    days = batch.select(day_of(time)).distinct().toArrow().column(0).to_pylist()
+    return {day + shift for shift in shifts for day in days}

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from watchweir.analytics.threats import is_critical
 from watchweir.functions.numbers import WIDE_INTEGER, floor_div, wide_sum
 from watchweir.functions.text import is_filled
-from watchweir.functions.times import MINUTE, local_from_micros, local_micros
+from watchweir.functions.times import DAY, MINUTE, local_from_micros, local_micros
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import cached
 from watchweir.schemas import LONG, TEXT, schema_of
 from watchweir.sources.versioned import DELETED
 from watchweir.streaming.job import TableJob, first_arrivals
-from watchweir.streaming.pruning import near_batch
+from watchweir.streaming.pruning import day_of, days_near
 
 _SUMS = ("event_count", "critical_events", "total_bytes")
 
@@ -25,11 +25,14 @@ class AttackSessions(TableJob):
     ``session_window`` would send all events of a busy source to one task and needs a watermark.
     Here events are first summed into fragments as long as the gap, which cannot hold a break. A
     source then has at most 48 fragments a day, and these are merged with its stored sessions.
+
+    A session of up to a day is stored with the ``day`` it starts on, so a batch reads only the days
+    around its own and the few longer sessions.
     """
 
     output_mode = "append"
     schema = schema_of(
-        ip_origen=TEXT, start=LONG, end=LONG, event_count=LONG, critical_events=LONG, total_bytes=WIDE_INTEGER
+        ip_origen=TEXT, start=LONG, end=LONG, event_count=LONG, critical_events=LONG, total_bytes=WIDE_INTEGER, day=LONG
     )
     keys = ("ip_origen", "start")
     gap = 30 * MINUTE
@@ -46,12 +49,13 @@ class AttackSessions(TableJob):
             F.count("*").alias("event_count"),
             F.count_if("is_critical").alias("critical_events"),
             wide_sum(F.col("bytes_transferidos")).alias("total_bytes"),
-        ).select(*self.schema.names, F.lit(False).alias("is_stored"))
+        ).withColumn("day", day_of("start")).select(*self.schema.names, F.lit(False).alias("is_stored"))
         if not self.table.has(number - 1):
             self.table.upsert(self._changes(fragments), number)
             return
         with cached(fragments):
-            stored = self.table.read(before=number).where(near_batch(fragments, "start", "start", "end"))
+            is_near = F.col("day").isNull() | F.col("day").isin(days_near(fragments, "start", (-2, -1, 0, 1)))
+            stored = self.table.read(before=number).where(is_near)
             stored = lookup(stored, fragments.select("ip_origen").distinct(), ["ip_origen"], "left_semi")
             self.table.upsert(self._changes(fragments.union(stored.withColumn("is_stored", F.lit(True)))), number)
 
@@ -78,4 +82,5 @@ class AttackSessions(TableJob):
             **{name: F.sum(name).over(session) for name in _SUMS},
         })
         changed = merged.where(~F.col("is_unchanged") & (F.col("opens") | F.col("is_stored")))
-        return changed.withColumn(DELETED, ~F.col("opens")).sortWithinPartitions("start")
+        day = F.when(F.col("end") - F.col("start") <= DAY, day_of("start"))
+        return changed.withColumns({DELETED: ~F.col("opens"), "day": day}).sortWithinPartitions("start")

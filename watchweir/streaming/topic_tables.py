@@ -75,6 +75,7 @@ class PeopleTable(TableJob):
     """The people table, in which each person's latest message stands, whatever order messages arrive in.
 
     A row remembers the position of the message it came from, which is how an older one is recognised.
+    A batch reads only the parts of the table that hold its people.
     """
 
     output_mode = "append"
@@ -87,8 +88,7 @@ class PeopleTable(TableJob):
 
     def seed(self, people: DataFrame) -> Self:
         """Store ``people`` as the table before the first batch; does nothing once the table exists."""
-        if self.table.last_version() is None:
-            self.table.upsert(union_all([no_rows(self.spark, self.schema), people.distinct()]), -1)
+        self.table.seed(union_all([no_rows(self.spark, self.schema), people.distinct()]), -1)
         return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -98,7 +98,9 @@ class PeopleTable(TableJob):
         is_usable = F.col("record_id").isNotNull()
         with cached(batch) as messages:
             self.quarantine.write(messages.where(~is_usable), number)
-            self.table.upsert(self._newer_rows(messages.where(is_usable), self.table.read(before=number)), number)
+            usable = messages.where(is_usable)
+            stored = self.table.read(number, self.table.parts_of(usable.select("record_id").toDF(*self.keys)))
+            self.table.upsert(self._newer_rows(usable, stored), number)
 
     def read(self) -> DataFrame:
         return super().read().drop("partition_id", "msg_offset")
