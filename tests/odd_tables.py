@@ -65,6 +65,7 @@ class OddTables:
             "export_files": self.export_files(),
             "topic_messages": self.messages(),
             "archive_lines": self.archive_lines(),
+            "logs_servicios": records["logs_sistema"],
         }
 
     def with_copies(self, rows: list[dict]) -> list[dict]:

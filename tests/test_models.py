@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, dicts, distinct_rows, table, tuples
-from watchweir.models.attack_types import classify_attack_types, predict_attack_types
+from watchweir.models.attack_types import classify_attack_types, load_attack_model, predict_attack_types
 from watchweir.models.behaviour import MEASURES, cluster_sources
 from watchweir.models.forecast import forecast_hourly_events
 from watchweir.models.likelihoods import event_traits, score_approvals, score_false_positives, with_probability
@@ -61,10 +61,16 @@ def test_attack_types_come_from_training_rows_alone_and_from_the_saved_model(spa
     scores = classify_attack_types(events, folder).scores.select("id", "predicted_attack", "confidence")
     assert [row[1] for row in sorted(tuples(scores))[:4]] == ["XSS", "", "XSS", ""]
     assert {row[1] for row in tuples(scores)} == {"XSS", ""}
-    rescored = predict_attack_types(events.distinct(), load_model(folder))
+    rescored = predict_attack_types(events.distinct(), load_attack_model(spark, folder))
     assert_same_rows(rescored.select(*scores.columns), tuples(scores))
 
 
+def test_every_one_of_300_attack_types_is_learned(spark, folder):
+    rows = [{"timestamp": EARLY, "tipo_ataque": f"type {kind}", "payload": f"common word{kind}"} for kind in range(300)]
+    scores = classify_attack_types(events_of(spark, rows * 5), folder).scores
+    assert_same_rows(scores.select("tipo_ataque", "predicted_attack"), [(row["tipo_ataque"],) * 2 for row in rows * 5])
+
+
 @pytest.mark.parametrize(("time", "prediction"), [(EARLY, ("XSS", 1.0)), (LATE, (None, None))])
 def test_attack_types_with_one_wordless_type_or_no_training_rows(spark, folder, time, prediction):
     events = events_of(spark, [{"timestamp": time, "tipo_ataque": "XSS"}, {"payload": "x"}])
@@ -177,8 +183,15 @@ def test_templates_are_recovered_and_rare_or_new_ones_flagged(spark, as_if_large
     )
 
 
-def test_few_templates_cover_the_stored_logs(spark, large_data_dir, folder):
-    mined = mine_templates(read_table(spark, large_data_dir, LOGS.table), folder)
-    sizes = sorted((row["template_lines"] for row in dicts(mined.templates)), reverse=True)
-    assert sum(sizes) == mined.lines.count() == len(distinct_rows(large_data_dir, LOGS.table))
-    assert sum(sizes[:30]) >= 0.95 * sum(sizes) and sizes[0] < 0.3 * sum(sizes)
+def test_noise_in_the_stored_logs_joins_its_wording_and_planted_wordings_stand_out(spark, large_data_dir, folder):
+    # Two log messages, made up for the test.
+    planted = [
+        {"id_log": "rare", "mensaje": "latido no recibido", "fecha_hora": EARLY},
+        *[{"id_log": str(key), "mensaje": f"ventilador {key} parado", "fecha_hora": LATE} for key in range(40)],
+    ]
+    mined = mine_templates(read_table(spark, large_data_dir, LOGS.table).union(table(spark, LOGS.schema, planted)), folder)
+    templates = dicts(mined.templates)
+    assert sum(row["template_lines"] for row in templates) == len(distinct_rows(large_data_dir, LOGS.table) + planted)
+    assert [row["template"] for row in templates if row["is_rare"]] == ["latido no recibido"]
+    assert [row["template"] for row in templates if row["is_new"]] == ["ventilador <*> parado"]
+    assert 15 <= len(templates) <= 25

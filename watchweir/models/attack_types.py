@@ -1,65 +1,101 @@
-"""Naming an event's attack type from the words of its payload, with naive Bayes."""
+"""Naming an event's attack type from the words of its payload, with naive Bayes.
+
+The model is a table of counts that scoring joins with, so it grows with the data and knows every
+type and every word.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchweir.functions.text import words
 from watchweir.functions.times import local_literal
-from watchweir.models.training import DEFAULT_CUTOFF, PROBABILITY_ONLY, Scored, fit_and_save, report_quality
-from watchweir.operators.ranking import most_frequent
-from watchweir.operators.rows import spread, without_copies
+from watchweir.models.training import DEFAULT_CUTOFF, Scored, report_quality
+from watchweir.operators.joins import lookup
+from watchweir.operators.ranking import top_k
+from watchweir.operators.rows import union_all, without_copies
 from watchweir.sources.tables import save_table
 from watchweir.workspace import materialize, scratch_scope
 
-# The model has a weight for each type and hashed word, so these two bound its size whatever the data holds.
-MAX_TYPES = 256
-WORD_BUCKETS = 1 << 13
+_SMOOTHING = 0.5
+# Evidence is summed as integers in this unit, so that the order of the words cannot decide a tie.
+_UNIT = 1e-9
+# Stands for what is said of a payload in which no word is known.
+_NO_WORD = ""
 
 
 def classify_attack_types(events: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> Scored:
     """Train on typed events before ``cutoff``, predict every event and report the accuracy on the others."""
     is_training = F.col("tipo_ataque").isNotNull() & (F.col("timestamp") < local_literal(cutoff)).eqNullSafe(True)
     with scratch_scope():
-        used = without_copies(events, "id", "tipo_ataque", "payload", is_training.alias("is_training"))
-        rows = spread(materialize(used))
-        model = _train(rows.where("is_training"), folder)
+        rows = materialize(without_copies(events, "id", "tipo_ataque", "payload", is_training.alias("is_training")))
+        model = save_table(_train(rows.where("is_training")), folder, "model")
         scores = save_table(predict_attack_types(rows, model).drop("payload"), folder, "scores")
     later = scores.where(~F.col("is_training") & F.col("tipo_ataque").isNotNull())
     accuracy = F.avg((F.col("predicted_attack") == F.col("tipo_ataque")).cast("double"))
     return Scored(scores, report_quality(later.agg(F.count("*").alias("rows"), accuracy.alias("accuracy")), folder))
 
 
-def predict_attack_types(events: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_attack`` and ``confidence`` from each row's ``payload``; both are null without a model."""
-    if model is None:
-        unknown = F.lit(None)
-        return events.withColumns({"predicted_attack": unknown.cast("string"), "confidence": unknown.cast("double")})
-    types, hasher, classifier = model.stages
-    scored = classifier.transform(hasher.transform(events.withColumn("words", words("payload"))))
-    best = F.array_position("chances", F.array_max("chances")).cast("int")
-    return scored.withColumn("chances", vector_to_array("probability")).select(
-        *events.columns,
-        F.element_at(F.lit(list(types.labelsArray[0])), best).alias("predicted_attack"),
-        F.array_max("chances").alias("confidence"),
+def load_attack_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The model that :func:`classify_attack_types` saved in ``folder``."""
+    return spark.read.parquet(f"{folder}/model")
+
+
+def predict_attack_types(events: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_attack`` and ``confidence`` from each row's ``payload``; both are null if nothing was trained.
+
+    The types that were seen with any of the payload's words compete. A payload without a known word
+    gets the most frequent type, with that type's share as its confidence.
+    """
+    keyed = events.withColumn("_payload", F.unhex(F.md5(F.coalesce("payload", F.lit("")))))
+    payload_words = F.array_union(words("payload"), F.array(F.lit(_NO_WORD)))
+    asked = keyed.select("_payload", "payload").dropDuplicates(["_payload"]).select(
+        "_payload", F.explode(payload_words).alias("word")
+    )
+    by_type = lookup(asked, model, ["word"]).groupBy("_payload", "type", "prior", "unseen").agg(
+        F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("words")
+    )
+    # These windows hold one row per type.
+    payload = Window.partitionBy("_payload")
+    known = F.sum("words").over(payload)
+    scored = by_type.withColumn("score", F.log("prior") + known * F.col("unseen") + F.col("evidence") * _UNIT)
+    odds = scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(payload)))
+    best = odds.groupBy("_payload").agg(
+        F.min(F.when(F.col("odds") == 1, F.col("type"))).alias("predicted_attack"),
+        F.when(F.sum("words") == 0, F.max("prior")).otherwise(1 / F.sum("odds")).alias("confidence"),
+    )
+    return lookup(keyed, best, ["_payload"], "left").drop("_payload")
+
+
+def _train(events: DataFrame) -> DataFrame:
+    """One row per word and type seen together.
+
+    ``unseen`` is the type's log-likelihood of a word it never had, and ``evidence`` what this word
+    adds to that. One row of each word ``is_first``, which lets scoring count the known words.
+    """
+    typed = events.withColumnRenamed("tipo_ataque", "type")
+    pairs = typed.select("type", F.explode(F.array_distinct(words("payload"))).alias("word"))
+    counts = materialize(pairs.groupBy("word", "type").count())
+    vocabulary = counts.groupBy("word").agg(F.min("type").alias("first_type"))
+
+    totals = union_all([typed.select("type", F.lit(1).alias("events")), counts]).groupBy("type").agg(
+        F.sum("events").alias("events"), F.coalesce(F.sum("count"), F.lit(0)).alias("words")
+    )
+    prior = F.col("events") / _row_count(typed)
+    unseen = F.log(_SMOOTHING / (F.col("words") + _SMOOTHING * (_row_count(vocabulary) + 1)))
+    types = materialize(totals.select("type", prior.alias("prior"), unseen.alias("unseen")))
+
+    seen = lookup(lookup(counts, vocabulary, ["word"]), types, ["type"]).select(
+        *types.columns,
+        "word",
+        (F.log1p(F.col("count") / _SMOOTHING) / _UNIT).cast("long").alias("evidence"),
+        (F.col("type") == F.col("first_type")).alias("is_first"),
     )
+    return seen.union(top_k(types, "prior", ["type"], 1).select("*", F.lit(_NO_WORD), F.lit(0), F.lit(False)))
 
 
-def _train(events: DataFrame, folder: str) -> PipelineModel | None:
-    """Fit on the most frequent types; should there be more than ``MAX_TYPES``, the rarest are never predicted."""
-    types = [name for name, _ in most_frequent(events, ["tipo_ataque"], MAX_TYPES).collect()]
-    if not types:
-        return None
-    pipeline = Pipeline(stages=[
-        StringIndexerModel.from_labels(types, inputCol="tipo_ataque", outputCol="label", handleInvalid="skip"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=0.5, **PROBABILITY_ONLY),
-    ])
-    return fit_and_save(pipeline, events.withColumn("words", words("payload")), folder)
+def _row_count(rows: DataFrame) -> Column:
+    return rows.groupBy().count().scalar()

@@ -24,8 +24,8 @@ from watchweir.sources.tables import save_table
 from watchweir.vocabulary import FALSE_POSITIVE
 from watchweir.workspace import materialize, scratch_scope
 
-_HASHED_FEATURES = 1 << 14
-_SCORE_BINS = 10_000
+# Categories are hashed into this many weights by default; give the jobs more if the data has more.
+HASHED_FEATURES = 1 << 14
 
 
 def event_traits() -> Column:
@@ -40,16 +40,20 @@ def transaction_traits() -> Column:
     return _traits({**categories, "monto": _magnitude("monto"), "hour": F.pmod(utc_hour_number("fecha"), F.lit(24))})
 
 
-def score_false_positives(events: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> Scored:
+def score_false_positives(
+    events: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF, features: int = HASHED_FEATURES
+) -> Scored:
     """The ``probability`` that each event is a false positive, learned from the events before ``cutoff``."""
     is_early = F.col("timestamp") < local_literal(cutoff)
-    return _train_and_score(events, "id", event_traits(), F.col("estado") == FALSE_POSITIVE, is_early, folder)
+    return _train_and_score(events, "id", event_traits(), F.col("estado") == FALSE_POSITIVE, is_early, folder, features)
 
 
-def score_approvals(transactions: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> Scored:
+def score_approvals(
+    transactions: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF, features: int = HASHED_FEATURES
+) -> Scored:
     """The ``probability`` that each transaction is approved, learned from those before ``cutoff``."""
     is_early = F.unix_micros("fecha") < epoch_micros(cutoff)
-    return _train_and_score(transactions, "id_trx", transaction_traits(), F.col("aprobada"), is_early, folder)
+    return _train_and_score(transactions, "id_trx", transaction_traits(), F.col("aprobada"), is_early, folder, features)
 
 
 def with_probability(rows: DataFrame, traits: Column, model: PipelineModel | None) -> DataFrame:
@@ -60,9 +64,9 @@ def with_probability(rows: DataFrame, traits: Column, model: PipelineModel | Non
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def ranking_quality(scores: DataFrame) -> DataFrame:
-    """The number of labelled ``rows`` and the area under their ROC curve, ``auc``, from 10,001 score bins."""
-    score_bin = F.floor(F.col("probability") * _SCORE_BINS).alias("bin")
+def ranking_quality(scores: DataFrame, score_bins: int = 10_000) -> DataFrame:
+    """The number of labelled ``rows`` and the area under their ROC curve, ``auc``; scores in one bin tie."""
+    score_bin = F.floor(F.col("probability") * score_bins).alias("bin")
     bins = scores.where(F.col("label").isNotNull()).groupBy(score_bin).agg(
         F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no")
     )
@@ -80,11 +84,11 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
 
 def _train_and_score(
-    table: DataFrame, id_column: str, traits: Column, label: Column, is_early: Column, folder: str
+    table: DataFrame, id_column: str, traits: Column, label: Column, is_early: Column, folder: str, features: int
 ) -> Scored:
     is_training = (label.isNotNull() & is_early.eqNullSafe(True)).alias("is_training")
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=features),
         # Without standardization, the penalty holds rare categories back more than common ones.
         LogisticRegression(
             labelCol="outcome", weightCol="count", family="binomial", regParam=0.002, standardization=False,

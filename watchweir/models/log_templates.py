@@ -7,6 +7,9 @@ other variable words are found by counting, never by comparing shapes in pairs:
    word of its own shape does. Counting shapes keeps a popular value from passing for fixed text.
 2. Shapes that agree in everything but their candidates form a family. A candidate becomes a
    wildcard if its family has several different words there, so a rare wording keeps its text.
+3. Text before, after or in place of a value shifts all places and would make a new template. So a
+   shape joins a far more frequent template if it holds that template's fixed stretches, each
+   unbroken and all in order. They meet in a join on the template's rarest word.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ WILDCARD = "<*>"
 
 # A word is plainly a value if it holds a digit or is a path, an address or a dotted name.
 _VALUE_WORD = r"(?<![^ ])(?=[^ ]*?(?:[\d/\\@]|\w\.\w))[^ ]++"
+# A template takes in the shapes of templates that have at most a tenth of its lines, if it has two fixed words.
+_PARENT_RATIO, _PARENT_WORDS = 10, 2
 
 
 class MinedTemplates(NamedTuple):
@@ -48,7 +53,8 @@ def mine_templates(
     with scratch_scope():
         lines = materialize(without_copies(logs, "id_log", "fecha_hora", message_shape("mensaje").alias("shape")))
         lines = lines.withColumn("shape_id", F.unhex(F.md5("shape")))
-        templates = shape_templates(lines.select("shape_id", "shape").distinct(), min_variants)
+        shapes = materialize(lines.groupBy("shape_id", "shape").agg(F.count("*").alias("lines")))
+        templates = _with_variants_attached(materialize(shapes.join(shape_templates(shapes, min_variants), "shape_id")))
         assigned = lookup(lines, templates, ["shape_id"]).select(
             "id_log", "fecha_hora", F.md5("template").alias("template_id"), "template"
         )
@@ -86,3 +92,31 @@ def shape_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
     return lookup(families, variants, ["family", "place"], "left").groupBy("shape_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("place", word)))["word"], " ").alias("template")
     )
+
+
+def _with_variants_attached(shapes: DataFrame) -> DataFrame:
+    """``(shape_id, template)``, with a noisy variant under the most specific frequent template that it holds."""
+
+    def words_of(text: str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+
+    def after_stretch(start: Column, stretch: Column) -> Column:
+        found = F.position(stretch, F.col("shape"), start)
+        return F.when(found > 0, found + F.length(stretch))
+
+    sizes = materialize(shapes.groupBy("template").agg(F.sum("lines").alias("size")))
+    words = lookup(shapes, sizes, ["template"]).select("shape_id", "size", F.explode(words_of("shape")).alias("word"))
+    parents = sizes.where((F.col("size") >= _PARENT_RATIO) & (F.size(words_of("template")) >= _PARENT_WORDS))
+    parent_words = parents.withColumn("word", F.explode(words_of("template")))
+    anchors = lookup(parent_words, words.groupBy("word").count(), ["word"]).groupBy("template", "size").agg(
+        F.min(F.struct("count", "word"))["word"]
+    )
+    candidates = lookup(words, anchors.toDF("parent", "parent_size", "word"), ["word"]).where(
+        F.col("parent_size") >= _PARENT_RATIO * F.col("size")
+    )
+    stretches = F.array_remove(F.split("parent", rf" ?\Q{WILDCARD}\E ?"), "")
+    held = materialize(candidates.join(shapes, "shape_id").where(F.aggregate(stretches, F.lit(1), after_stretch) > 0))
+    # A parent that is itself a variant does not count.
+    held = lookup(held, held.select(F.col("template").alias("parent")).distinct(), ["parent"], "left_anti")
+    chosen = held.groupBy("shape_id").agg(F.max_by("parent", F.struct(F.length("parent"), "parent")).alias("parent"))
+    return shapes.join(chosen, "shape_id", "left").select("shape_id", F.coalesce("parent", "template").alias("template"))

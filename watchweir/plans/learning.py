@@ -41,3 +41,9 @@ def forecast_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line with its mined template, flagged if the template is rare or new."""
     return log_templates.mine_templates(read_table(spark, data_dir, LOGS.table), new_folder(spark, "templates")).lines
+
+
+def service_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue of templates in the further services' logs, with their use and whether they are rare or new."""
+    logs = read_table(spark, data_dir, "logs_servicios")
+    return log_templates.mine_templates(logs, new_folder(spark, "templates")).templates

@@ -138,5 +138,6 @@ TABLE_SCHEMAS = {
     "export_files": EXPORT_FILE,
     "topic_messages": MESSAGE,
     "archive_lines": ARCHIVE_LINE,
+    "logs_servicios": LOGS.schema,
     **{topic.table: topic.stored_schema for topic in TOPICS},
 }
