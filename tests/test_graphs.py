@@ -11,8 +11,10 @@ import pytest
 
 from tests.support import assert_same_rows, distinct_rows, table
 from watchweir.operators.graph import connected_components, earliest_arrivals, pagerank, strong_components
+from watchweir.operators.graph.cycles import least_ancestors
 from watchweir.plans import networks
 from watchweir.schemas import LONG, TEXT, schema_of
+from watchweir.workspace import IterationState
 
 EDGES = schema_of(src=TEXT, dst=TEXT, at=LONG)
 
@@ -21,6 +23,10 @@ def edge_table(spark, edges):
     return table(spark, EDGES, [dict(zip(EDGES.names, edge)) for edge in edges])
 
 
+def start_table(spark, starts):
+    return table(spark, schema_of(node=TEXT, at=LONG), [{"node": node, "at": at} for node, at in starts])
+
+
 def reach(neighbours: dict, start) -> set:
     seen, pending = {start}, [start]
     while pending:
@@ -103,11 +109,11 @@ class TestAcrossManySmallBlocks:
         edges = [*ring, *row, ("self", "self")]
         assert_same_rows(strong_components(edge_table(spark, edges)), as_rows(rings_of(edges)))
 
-    def test_parts_too_large_for_a_task_are_split_again(self, spark):
+    def test_strong_components_of_a_random_graph(self, spark):
         draw = random.Random(2)
         edges = [(f"r{draw.randrange(80)}", f"r{draw.randrange(80)}") for _ in range(120)]
         edges += [(dst, src) for src, dst in edges[:12]]
-        assert_same_rows(strong_components(edge_table(spark, edges), block_edges=3), as_rows(rings_of(edges)))
+        assert_same_rows(strong_components(edge_table(spark, edges)), as_rows(rings_of(edges)))
 
     def test_arrivals_follow_time_through_long_paths_and_ties(self, spark):
         draw = random.Random(3)
@@ -115,8 +121,8 @@ class TestAcrossManySmallBlocks:
         loose = [(f"r{draw.randrange(40)}", f"r{draw.randrange(40)}", draw.randrange(12)) for _ in range(150)]
         edges = [*rising, *loose, ("c00599", "too early", 0), ("c00010", "late start", 500)]
         starts = [("c00000", 100), ("r1", 2), ("r1", 9), ("r2", 6), ("late start", 900), ("alone", 5)]
-        start_table = table(spark, schema_of(node=TEXT, at=LONG), [{"node": node, "at": at} for node, at in starts])
-        assert_same_rows(earliest_arrivals(edge_table(spark, edges), start_table, 80), plain_arrivals(edges, starts))
+        found = earliest_arrivals(edge_table(spark, edges), start_table(spark, starts))
+        assert_same_rows(found, plain_arrivals(edges, starts))
 
     @pytest.mark.parametrize("iterations", [0, 1, 6])
     def test_pagerank_with_cycles_self_loops_and_dead_ends(self, spark, iterations):
@@ -125,6 +131,36 @@ class TestAcrossManySmallBlocks:
         assert_same_rows(pagerank(weighted, iterations), plain_pagerank(edges, iterations).items())
 
 
+class TestIterationsDoNotFollowHops:
+    NAMES = [f"{name:08d}" for name in random.Random(4).sample(range(10**8), 6003)]
+
+    @pytest.fixture
+    def steps(self, as_if_large, monkeypatch) -> list:
+        saved, save = [], IterationState.save
+        monkeypatch.setattr(IterationState, "save", lambda state, rows: saved.append(state) or save(state, rows))
+        return saved
+
+    def test_chains_of_2000_hops_with_tied_and_rising_times_and_one_entered_half_way(self, spark, steps):
+        tied, rising, entered = self.NAMES[:2001], self.NAMES[2001:4002], self.NAMES[4002:]
+        edges = [(*edge, 5) for edge in pairwise(tied)] + [(*edge, at) for at, edge in enumerate(pairwise(rising), 1)]
+        edges += [*[(*edge, 9) for edge in pairwise(entered)], (tied[-1], entered[1000], 9)]
+        found = earliest_arrivals(edge_table(spark, edges), start_table(spark, [(tied[0], 5), (rising[0], 0)]))
+        expected = dict.fromkeys(tied, 5) | dict.fromkeys(entered[1000:], 9) | {name: at for at, name in enumerate(rising)}
+        assert_same_rows(found.select("node", "reached_at"), expected.items())
+        assert len(steps) < 30
+
+    def test_a_ring_of_2000_nodes(self, spark, steps):
+        ring = self.NAMES[:2000]
+        assert_same_rows(strong_components(edge_table(spark, pairwise([*ring, ring[0]]))), as_rows([ring]))
+        assert len(steps) < 20
+
+    def test_a_label_that_enters_a_settled_ring_late(self, spark, steps):
+        ring, path = self.NAMES[:2000], ["0", *self.NAMES[2000:4000]]
+        labels = least_ancestors(edge_table(spark, pairwise([*path, *ring, ring[0]])))
+        assert_same_rows(labels, [(node, "0") for node in path + ring])
+        assert len(steps) < 40
+
+
 def attacks(tables_dir: str) -> list[dict]:
     events = distinct_rows(tables_dir, "eventos_seguridad")
     return [event for event in events if event["ip_origen"] and event["ip_destino"]]

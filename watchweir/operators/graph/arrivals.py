@@ -5,42 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchweir.operators.graph.blocks import BLOCK_EDGES, improve_arrivals, map_blocks
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import union_all
-from watchweir.workspace import IterationState
+from watchweir.workspace import IterationState, materialize
 
 
-def earliest_arrivals(edges: DataFrame, starts: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, reached_at, started_at)`` for each node reached from ``starts`` by edges whose times never fall.
 
     ``edges`` has ``(src, dst, at)`` and ``starts`` has ``(node, at)``, with integer times;
     ``started_at`` is null for nodes that are not among the starts.
 
-    Tasks get the edges in blocks of consecutive times and follow paths through their block. A path
-    never returns to an earlier time, so it costs one iteration per block it crosses, not per hop.
+    The edges are written once, and each iteration follows only those of the nodes that just
+    improved. That alone is exact but costs an iteration per hop. So each node also has a *shortcut*:
+    a path that leaves some ``anchor`` at one time and arrives at another. It starts as the node's
+    earliest incoming edge and is joined to its anchor's shortcut in every iteration, which doubles
+    its length. When shortcuts stop helping, they start over.
     """
-    arrival_state, edge_state = IterationState(), IterationState()
-    arrivals = arrival_state.save(
-        starts.groupBy("node").agg(F.min("at").alias("reached_at"), F.min("at").alias("started_at"))
-    )
-    edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "at").distinct()
+    edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "at")
+    entries = starts.select("node", "at").union(edges.select("dst", "at")).groupBy("node").agg(F.min("at"))
+    # No path takes an edge that leaves a node before anything can have entered it.
+    feasible = lookup(edges, entries.toDF("src", "entered_at"), ["src"]).where(F.col("entered_at") <= F.col("at"))
+    edges = materialize(feasible.drop("entered_at").distinct())
+
+    as_shortcut = F.struct(F.col("at").alias("arrives"), F.col("at").alias("leaves"), F.col("src").alias("anchor"))
+    first = union_all([starts.select("node", "at"), edges.select(F.col("dst").alias("node"), as_shortcut.alias("edge"))])
+    state = IterationState()
+    nodes = state.save(first.groupBy("node").agg(
+        *[F.min("at").alias(name) for name in ("reached_at", "started_at")],
+        *[F.min("edge").alias(name) for name in ("edge", "shortcut")],
+        F.min("at").isNotNull().alias("improved"),
+    ))
     while True:
-        edges = edge_state.save(_useful_edges(edges.select("src", "dst", "at"), arrivals))
-        if edges.where(F.col("reached_at") <= F.col("at")).isEmpty():
-            return arrivals
-        ordered = edges.repartitionByRange("at", "src", "dst").sortWithinPartitions("at")
-        found = map_blocks(ordered, improve_arrivals, "node string, reached_at long", block_edges)
-        arrivals = arrival_state.save(
-            union_all([arrivals, found]).groupBy("node").agg(
-                F.min("reached_at").alias("reached_at"), F.min("started_at").alias("started_at")
-            )
-        )
-
-
-def _useful_edges(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The edges that would reach their target earlier than is known, with the ``reached_at`` of their source."""
-    times = arrivals.select("node", "reached_at")
-    targets = lookup(edges, times.toDF("dst", "deadline"), ["dst"], "left")
-    earlier = targets.where(F.col("deadline").isNull() | (F.col("at") < F.col("deadline"))).drop("deadline")
-    return lookup(earlier, times.toDF("src", "reached_at"), ["src"], "left")
+        nodes = state.save(_advance(nodes, edges))
+        improved, helped = nodes.where("improved").agg(F.count("*"), F.count_if("by_shortcut")).first()
+        if not improved:
+            return nodes.where(F.col("reached_at").isNotNull()).select("node", "reached_at", "started_at")
+        if not helped:
+            nodes = nodes.withColumn("shortcut", F.col("edge"))
+
+
+def _advance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    frontier = nodes.where("improved").select(F.col("node").alias("src"), "reached_at")
+    hops = lookup(edges, frontier, ["src"]).where(F.col("reached_at") <= F.col("at"))
+
+    waiting = nodes.where(F.coalesce(F.col("shortcut.arrives") < F.col("reached_at"), F.col("shortcut").isNotNull()))
+    anchors = nodes.select("node", "reached_at", "shortcut").toDF("anchor", "anchor_reached_at", "before")
+    is_open = F.col("anchor_reached_at") <= F.col("leaves")
+    doubled = F.when(F.col("before.arrives") <= F.col("leaves"), F.struct("arrives", "before.leaves", "before.anchor"))
+    jumps = lookup(waiting.select("node", "shortcut.*"), anchors, ["anchor"]).select(
+        "node", F.when(is_open, F.col("arrives")).alias("jumped_at"), doubled.alias("shortcut")
+    )
+
+    known = nodes.select("node", "reached_at", "started_at", "edge")
+    best = F.least(F.min("reached_at"), F.min("at"), F.min("jumped_at"))
+    return union_all([known, hops.select(F.col("dst").alias("node"), "at"), jumps]).groupBy("node").agg(
+        best.alias("reached_at"),
+        *[F.min(name).alias(name) for name in ("started_at", "edge", "shortcut")],
+        (~best.eqNullSafe(F.min("reached_at"))).alias("improved"),
+        (best == F.min("jumped_at")).alias("by_shortcut"),
+    )

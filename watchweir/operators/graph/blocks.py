@@ -1,13 +1,9 @@
-"""What a task works out from one bounded block of edges.
-
-Following paths inside a block saves the Spark jobs around it one shuffle for every hop.
-"""
+"""Merging the nodes that one bounded block of edges connects, which saves a shuffle for every hop."""
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +15,6 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_EDGES = 500_000
-NEVER = np.iinfo(np.int64).max
 
 
 def map_blocks(edges: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: str, block_edges: int) -> DataFrame:
@@ -62,84 +57,8 @@ def component_roots(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     return root
 
 
-def label_cycles(block: pa.Table) -> pa.Table:
-    """Each ``node`` with a ``label`` that it shares with the nodes it both reaches and is reached by."""
-    names, src, dst = _numbered(block)
-    # Kosaraju: order the nodes by when a search finishes them, then search backwards from the last.
-    first, by_src = _adjacency(src, len(names))
-    targets, next_edge, is_seen, finished = dst[by_src].tolist(), first[:-1], [False] * len(names), []
-    for start in range(len(names)):
-        path = [] if is_seen[start] else [start]
-        while path:
-            node = path[-1]
-            is_seen[node] = True
-            if next_edge[node] == first[node + 1]:
-                finished.append(path.pop())
-                continue
-            target = targets[next_edge[node]]
-            next_edge[node] += 1
-            if not is_seen[target]:
-                path.append(target)
-    return pa.table({"node": names, "label": names.take(_first_to_reach(reversed(finished), dst, src, len(names)))})
-
-
-def spread_labels(block: pa.Table) -> pa.Table:
-    """Each ``node`` with the least ``label`` that it has or that the block's edges bring to it."""
-    names, src, dst = _numbered(block)
-    row_of_node = np.empty(len(names), np.int64)
-    row_of_node[np.concatenate([src, dst])] = np.arange(2 * len(block))
-    labels = _stacked(block, "src_label", "dst_label").take(row_of_node)
-    origins = _first_to_reach(pc.sort_indices(labels).to_numpy().tolist(), src, dst, len(names))
-    return pa.table({"node": names, "label": labels.take(origins)})
-
-
-def improve_arrivals(block: pa.Table) -> pa.Table:
-    """Each ``node`` that the block's timed edges reach from sources with a ``reached_at``, and when first."""
-    names, src, dst = _numbered(block)
-    known = np.full(len(names), NEVER)
-    known[src] = block["reached_at"].fill_null(NEVER).to_numpy()
-    first, by_src = _adjacency(src, len(names))
-    targets, times, best = dst[by_src].tolist(), block["at"].to_numpy()[by_src].tolist(), known.tolist()
-    queue = sorted((best[node], node) for node in np.flatnonzero(known != NEVER).tolist())
-    while queue:
-        since, node = heapq.heappop(queue)
-        if since > best[node]:
-            continue
-        for edge in range(first[node], first[node + 1]):
-            if since <= times[edge] < best[targets[edge]]:
-                best[targets[edge]] = times[edge]
-                heapq.heappush(queue, (times[edge], targets[edge]))
-    best = np.array(best, np.int64)
-    improved = np.flatnonzero(best < known)
-    return pa.table({"node": names.take(improved), "reached_at": best[improved]})
-
-
-def _first_to_reach(starts: Iterable[int], src: np.ndarray, dst: np.ndarray, nodes: int) -> list[int]:
-    """For each node, the first of ``starts`` from which edges lead to it."""
-    first, by_src = _adjacency(src, nodes)
-    targets, origins = dst[by_src].tolist(), [-1] * nodes
-    for start in starts:
-        pending = [start]
-        while pending:
-            node = pending.pop()
-            if origins[node] < 0:
-                origins[node] = start
-                pending.extend(targets[first[node]:first[node + 1]])
-    return origins
-
-
-def _stacked(block: pa.Table, upper: str, lower: str) -> pa.Array:
-    return pa.concat_arrays(block[upper].chunks + block[lower].chunks)
-
-
 def _numbered(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The block's node names, and both ends of its edges as positions among them."""
-    ends = pc.dictionary_encode(_stacked(block, "src", "dst"))
+    ends = pc.dictionary_encode(pa.concat_arrays(block["src"].chunks + block["dst"].chunks))
     src, dst = np.split(ends.indices.to_numpy(), 2)
     return ends.dictionary, src, dst
-
-
-def _adjacency(ends: np.ndarray, nodes: int) -> tuple[list[int], np.ndarray]:
-    """Where each node's edges begin once the edges are ordered by ``ends``, and that order."""
-    order = np.argsort(ends)
-    return np.searchsorted(ends[order], np.arange(nodes + 1)).tolist(), order

@@ -1,4 +1,4 @@
-"""Strongly connected components by forward-backward splitting."""
+"""Strongly connected components by trimming and forward-backward splitting."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchweir.functions.draws import hex_digits
-from watchweir.operators.graph.blocks import BLOCK_EDGES, label_cycles, map_blocks, spread_labels
 from watchweir.operators.graph.components import named_components
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import union_all
@@ -16,52 +15,92 @@ from watchweir.workspace import IterationState, materialize
 
 _RANK_DIGITS = 8
 _FORWARD, _BACKWARD = "f", "b"
+# Trimming is repeated for as long as a pass removes this share of the edges.
+_WORTH_TRIMMING = 0.2
 
 
-def strong_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """``(node, component, size)`` for the sets of two or more nodes that all reach each other.
+def strong_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, size)`` for the sets of two or more string nodes that all reach each other.
 
     Every node learns the first node, in a random order, among those that reach it and among those
     it reaches. Where the two are the same, that names its component. Otherwise the pair names a
-    *part* that no component crosses. Parts of at most ``block_edges`` edges are finished inside
-    tasks, and larger ones are split again.
+    *part* that no component crosses, and the edges inside the parts go through the same again.
     """
-    labels = []
+    edges = edges.select("src", "dst")
+    labels = [edges.limit(0).toDF("node", "label")]
     for level in count():
-        parts = materialize(_parts(edges, level, block_edges))
+        edges = _trimmed(edges)
+        if edges.isEmpty():
+            break
+        parts = materialize(_parts(edges, level))
         is_component = F.col("ancestor") == F.col("descendant")
         labels.append(parts.where(is_component).select("node", F.col("ancestor").alias("label")))
         undecided = parts.where(~is_component)
-        part = ["ancestor", "descendant"]
-        inner = lookup(edges.select("src", "dst"), undecided.withColumnRenamed("node", "src"), ["src"])
-        inner = lookup(inner, undecided.withColumnRenamed("node", "dst"), ["dst", *part], "left_semi")
-        sized = materialize(lookup(inner, inner.groupBy(*part).count(), part))
-        labels.append(_finish(sized.where(F.col("count") <= block_edges), part, block_edges))
-        edges = sized.where(F.col("count") > block_edges)
-        if edges.isEmpty():
-            break
-    return materialize(named_components(materialize(union_all(labels))).where(F.col("size") > 1))
+        inner = lookup(edges, undecided.withColumnRenamed("node", "src"), ["src"])
+        same_part = ["dst", "ancestor", "descendant"]
+        edges = lookup(inner, undecided.withColumnRenamed("node", "dst"), same_part, "left_semi").select("src", "dst")
+    return materialize(named_components(union_all(labels)).where(F.col("size") > 1))
 
 
-def least_ancestors(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def least_ancestors(edges: DataFrame) -> DataFrame:
     """Each ``node`` with, as its ``label``, the least node that reaches it, itself included.
 
-    Nodes that share a label form a connected region. The edges into a region are put in one block,
-    so a better label crosses the whole region in a single iteration instead of one hop.
+    Only labels that just changed travel along the edges, which alone is exact but costs an iteration
+    per hop. So a node also takes the labels of two nodes known to reach it: its own label, and a
+    ``pointer`` that starts one edge back and doubles its distance in every iteration. When pointers
+    stop helping, they start over.
     """
-    label_state, edge_state = IterationState(), IterationState()
-    labelled = edges.withColumns({"src_label": F.col("src"), "dst_label": F.col("dst")})
+    state = IterationState()
+    ends = edges.select(F.stack(F.lit(2), "src", F.lit(None), "dst", "src").alias("node", "parent"))
+    nodes = state.save(ends.groupBy("node").agg(
+        F.least("node", F.min("parent")).alias("label"),
+        *[F.min("parent").alias(name) for name in ("parent", "pointer")],
+        F.lit(True).alias("changed"),
+    ))
+    while True:
+        nodes = state.save(_spread(nodes, edges))
+        changed, helped = nodes.where("changed").agg(F.count("*"), F.count_if("by_pointer")).first()
+        if not changed:
+            return nodes.select("node", "label")
+        if not helped:
+            nodes = nodes.withColumn("pointer", F.col("parent"))
+
+
+def _spread(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    hops = lookup(edges, nodes.where("changed").select("node", "label").toDF("src", "offer"), ["src"])
+    asking = nodes.select("node", F.posexplode(F.array("label", "pointer")).alias("is_pointer", "ancestor")).dropna()
+    jumps = lookup(asking, nodes.select("node", "label", "pointer").toDF("ancestor", "offer", "further"), ["ancestor"])
+
+    def by_pointer(name: str) -> Column:
+        return F.min(F.when(F.col("is_pointer") == 1, F.col(name)))
+
+    best = F.least(F.min("label"), F.min("offer"))
+    offers = union_all([nodes.select("node", "label", "parent"), hops.withColumnRenamed("dst", "node"), jumps])
+    return offers.groupBy("node").agg(
+        best.alias("label"),
+        F.min("parent").alias("parent"),
+        by_pointer("further").alias("pointer"),
+        (best < F.min("label")).alias("changed"),
+        (best == by_pointer("offer")).alias("by_pointer"),
+    )
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Drop edges at nodes that nothing enters or nothing leaves, which cannot lie on a cycle."""
+    state, before = IterationState(), None
+    edges = edges.where(F.col("src") != F.col("dst"))
     while True:
-        by_region = labelled.repartitionByRange("dst_label", "dst", "src").sortWithinPartitions("dst_label")
-        offers = map_blocks(by_region, spread_labels, "node string, label string", block_edges)
-        labels = label_state.save(offers.groupBy("node").agg(F.min("label").alias("label")))
-        labelled = lookup(labelled.select("src", "dst"), labels.toDF("src", "src_label"), ["src"])
-        labelled = edge_state.save(lookup(labelled, labels.toDF("dst", "dst_label"), ["dst"]))
-        if labelled.where(F.col("src_label") < F.col("dst_label")).isEmpty():
-            return labels
+        ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+        passable = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("both")).where("both").select("node")
+        edges = lookup(edges, passable.toDF("src"), ["src"], "left_semi")
+        edges = state.save(lookup(edges, passable.toDF("dst"), ["dst"], "left_semi"))
+        left = edges.count()
+        if not left or (before and left > (1 - _WORTH_TRIMMING) * before):
+            return edges
+        before = left
 
 
-def _parts(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
+def _parts(edges: DataFrame, level: int) -> DataFrame:
     """``(node, ancestor, descendant)``, from one search over the graph and its mirror image side by side."""
 
     def ranked(direction: str, end: str) -> Column:
@@ -75,14 +114,7 @@ def _parts(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
         return F.min(F.when(F.col("node").startswith(direction), plain("label")))
 
     ends = [ranked(_FORWARD, "src"), ranked(_FORWARD, "dst"), ranked(_BACKWARD, "dst"), ranked(_BACKWARD, "src")]
-    labels = least_ancestors(edges.select(F.stack(F.lit(2), *ends).alias("src", "dst")), block_edges)
+    labels = least_ancestors(edges.select(F.stack(F.lit(2), *ends).alias("src", "dst")))
     return labels.groupBy(plain("node").alias("node")).agg(
         least(_FORWARD).alias("ancestor"), least(_BACKWARD).alias("descendant")
     )
-
-
-def _finish(edges: DataFrame, part: list[str], block_edges: int) -> DataFrame:
-    """Label the components of small parts, packed by hash into groups of about ``block_edges`` edges."""
-    groups = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // block_edges + 1)
-    packed = edges.select("src", "dst", F.pmod(F.xxhash64(*part), F.lit(groups)).alias("group"))
-    return packed.groupBy("group").applyInArrow(label_cycles, "node string, label string")
