@@ -32,6 +32,7 @@ def test_generate_then_list_report_load_and_follow(spark, run, folder):
     assert re.search(r"(?s)^total\n.*\|300 *\|.*attack_words", printed)
     loaded = run(f"load sql --dialect standard --exports {folder}/exports --output {folder}/loaded")
     assert loaded.startswith("300 events loaded, 0 files")
+    assert run(f"load all --dialect standard --exports {folder}/exports --output {folder}/loaded").startswith("900 events")
     run(f"follow-exports --exports {folder}/exports --output {folder}/totals")
     assert SecurityTotals(spark, f"{folder}/totals").read().groupBy().sum("event_count").first()[0] == 3 * 300
 
@@ -61,3 +62,11 @@ def test_jobs_and_queries_on_the_stored_tables(spark, run, odd_dir, folder):
     assert "Brute Force" in run(f"query events_by_attack_type --data {odd_dir}")
     run(f"query sale_totals --data {odd_dir} --save {folder}/saved")
     assert spark.read.parquet(f"{folder}/saved").count() == len(stored_rows(odd_dir, "ventas"))
+
+
+def test_load_node_files_then_replay_them(run, tmp_path):
+    (tmp_path / "nodes").mkdir()
+    (tmp_path / "nodes/data_node1.json").write_text('{"id_log":"a"}\nundefined\n')
+    assert run(f"load-archives --archives {tmp_path}/nodes --output {tmp_path}/tables").startswith("2 lines loaded")
+    replay = f"replay-archives --data {tmp_path}/tables --messages {tmp_path}/topics --output {tmp_path}/replay"
+    assert run(replay).startswith("1 lines quarantined")

@@ -13,10 +13,18 @@ from tests.odd_tables import unescaped_texts
 from tests.support import assert_same_rows, dicts, stored_rows, table, tuples
 from watchweir.generators.events import row_numbers
 from watchweir.generators.records import generate_records
-from watchweir.jobs.archive_upkeep import compact_json_archives, rebuild_lost_records, split_by_topic
-from watchweir.messages.envelopes import parse_records
+from watchweir.jobs.archive_upkeep import (
+    compact_json_archives,
+    load_node_archives,
+    rebuild_lost_records,
+    replay_archives,
+    split_by_topic,
+)
+from watchweir.messages.envelopes import decode_envelopes, parse_records
+from watchweir.plans.messages import replay_archives_to_topics
 from watchweir.schemas import ARCHIVE_LINE, LOGS, TOPICS
 from watchweir.sources.tables import read_table
+from watchweir.sources.topics import FolderTopics
 
 
 def archive(spark, **files: list[str]):
@@ -86,7 +94,18 @@ def test_only_lost_records_are_rebuilt_and_torn_ones_are_reported(spark, folder)
     rebuilt = rebuild_lost_records(lines, folder)
     recovered = rebuilt.tables[LOGS.name].select("mensaje", "recovered_from")
     assert_same_rows(recovered, [("newer", "csv,sql"), ("torn json", "csv")])
-    assert_same_rows(rebuilt.quarantined.select("unusable"), [("tail of nothing",), (torn_csv["csv"][:70],)])
+    assert_same_rows(
+        rebuilt.quarantined.select("unusable", "is_unconfirmed"),
+        [("tail of nothing", False), (torn_csv["csv"][:70], False), (garbled["csv"], True)],
+    )
+
+
+def test_a_record_of_any_length_is_rebuilt_and_loose_lines_are_reported_one_by_one(spark, folder):
+    record = log_record(1, "line\n" * 10_050)
+    whole, loose = unescaped_texts(LOGS, record), [unescaped_texts(LOGS, log_record(2, "x"))["csv"][:70], *["junk"] * 50]
+    rebuilt = rebuild_lost_records(archive(spark, csv=[*loose, whole["csv"], "undefined"], sql=[whole["sql"]]), folder)
+    assert_same_rows(rebuilt.tables[LOGS.name], [(*record.values(), "csv,sql")])
+    assert_same_rows(rebuilt.quarantined.select("unusable"), [(line,) for line in [*loose, "undefined"]])
 
 
 def test_csv_alone_finds_its_topic_by_the_shape_of_its_values(spark, folder):
@@ -104,3 +123,47 @@ def test_held_out_json_lines_are_recovered_from_the_stored_archives(spark, large
         truth = {json.dumps(row, default=str) for row in tuples(held_out.dropna(subset=topic.id_field))}
         found = {json.dumps(row, default=str) for row in tuples(rebuilt.tables[topic.name].drop("recovered_from"))}
         assert len(found & truth) >= 0.97 * max(len(truth), len(found))
+
+
+def test_node_files_load_byte_for_byte_with_line_numbers_across_pieces(spark, configure, tmp_path):
+    lines = ["\ufefffirst", "", ' "a\r', "undefined", "é" * 300, "\ufeff"] * 20
+    contents = {"data_node1.csv": "\n".join(lines) + "\n", "data_node20.json": "a\n\nopen end", "data_node3.sql": ""}
+    others = ["_notes.txt", "data_node01.csv", "data_node2.txt"]
+    (tmp_path / "files").mkdir()
+    for name, text in (contents | dict.fromkeys(others, "x")).items():
+        (tmp_path / "files" / name).write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    loaded = load_node_archives(spark, str(tmp_path / "files"), str(tmp_path))
+    expected = [(1, "csv", *line) for line in enumerate(lines, 1)] + [(20, "json", *line) for line in enumerate(["a", "", "open end"], 1)]
+    assert_same_rows(read_table(spark, str(tmp_path), "archive_lines"), expected)
+    assert_same_rows(loaded.quarantined, [(name,) for name in others])
+
+
+def test_replay_keeps_values_as_written_and_quarantines_what_is_no_flat_record(spark, folder):
+    usable = ' { "id_l\\u006fg" : "a\\"\'b", "n":1.50,"x":null,"y":"null","z":true,"e":""}'
+    unusable = ['{"id_log":1}', '{"n":1,"id_log":"a"}', '{"id_log":"a","n":[]}', '{"id_log":"a","n":1,"\\u006e":2}', "{}", "{"]
+    topics = FolderTopics(f"{folder}/topics")
+    quarantined = replay_archives(archive(spark, json=[*unusable, usable, usable], csv=[usable]), topics, folder)
+    assert_same_rows(quarantined.select("line_no", "line"), enumerate(unusable, 65_530))
+    assert_same_rows(decode_envelopes(topics.read(spark)).select("topic", "json_line", "csv_line", "sql_line"), [(
+        "logs-sistema", usable, """"a""'b","1.50","","null","true",""" + '""',
+        """INSERT INTO logs_sistema VALUES ('a"''b','1.50',NULL,'null','true','');""",
+    )])
+
+
+def test_replayed_archives_equal_a_plain_encoding(spark, tables_dir):
+    expected, topics = set(), {topic.id_field: topic for topic in TOPICS}
+    for line in {row["line"] for row in stored_rows(tables_dir, "archive_lines") if row["file_format"] == "json"}:
+        try:
+            record, spelled = json.loads(line), json.loads(line, parse_int=str, parse_float=str, object_pairs_hook=list)
+        except ValueError:
+            continue
+        if not isinstance(record, dict) or len(spelled) != len(record) or any(isinstance(v, list) for _, v in spelled):
+            continue
+        if spelled and (topic := topics.get(spelled[0][0])) and isinstance(record[topic.id_field], str):
+            values = [json.dumps(value) if isinstance(value, bool) else value for _, value in spelled]
+            csv = ",".join('"' + (value or "").replace('"', '""') + '"' for value in values)
+            sql = ",".join("NULL" if value is None else "'" + value.replace("'", "''") + "'" for value in values)
+            expected.add((topic.name, values[0], line, csv, f"INSERT INTO {topic.table} VALUES ({sql});"))
+    assert expected
+    assert_same_rows(replay_archives_to_topics(spark, tables_dir), expected)

@@ -19,7 +19,7 @@ from watchweir.jobs.event_store import EventStore
 from watchweir.plans.catalog import named_queries
 from watchweir.schemas import EVENT_TABLE, FORMATS, LOGS, PEOPLE, SALES, SENSORS, TOPIC_BY_NAME, TRANSACTIONS
 from watchweir.session import build_session
-from watchweir.sources.folders import folder_manifest, read_folder, stream_folder
+from watchweir.sources.folders import folder_manifest, list_folder, stream_folder
 from watchweir.sources.sql_files import DIALECTS
 from watchweir.sources.tables import read_events, read_table, stream_table
 from watchweir.sources.topics import FolderTopics, KafkaTopics
@@ -72,8 +72,9 @@ def generate_events(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write the stored security events as JSON, CSV and SQL exports."""
-    exports.export_events(read_events(spark, args.data), args.output, DIALECTS[args.dialect])
+    """Write the stored security events as JSON, CSV and SQL exports, and list the files."""
+    files = exports.export_events(read_events(spark, args.data), args.output, DIALECTS[args.dialect])
+    files.orderBy("path").show(args.show, truncate=False)
 
 
 def manifest(spark: SparkSession, args: Namespace) -> None:
@@ -82,15 +83,18 @@ def manifest(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Load one format's export files into a typed table and a quarantine."""
-    loaded = loads.load_folder(spark, args.exports, args.format, args.output, DIALECTS[args.dialect])
+    """Load export files into a typed table and a quarantine; with all formats, events keep their file order."""
+    if args.format == "all":
+        loaded = loads.load_in_file_order(spark, args.exports, args.output, DIALECTS[args.dialect])
+    else:
+        loaded = loads.load_folder(spark, args.exports, args.format, args.output, DIALECTS[args.dialect])
     print(f"{loaded.accepted.count()} events loaded, {loaded.quarantined.count()} files or records quarantined")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert JSON exports into an event store, which the first run fills from the stored events."""
     store = EventStore(spark, args.output).seed(read_events(spark, args.data))
-    store.merge(read_folder(spark, args.exports, "*.json")).accepted.groupBy("action").count().show()
+    store.merge(list_folder(spark, args.exports)).accepted.groupBy("action").count().show()
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +131,19 @@ def follow_tables(spark: SparkSession, args: Namespace) -> None:
 
 def follow_exports(spark: SparkSession, args: Namespace) -> None:
     """Keep event totals current as JSON exports arrive in a folder."""
-    _run_stream(SecurityTotals(spark, args.output), [stream_folder(spark, args.exports, "*.json")], args.every)
+    _run_stream(SecurityTotals(spark, args.output), [stream_folder(spark, args.exports)], args.every)
+
+
+def load_archives(spark: SparkSession, args: Namespace) -> None:
+    """Load the nodes' old archive files as the stored table that tidy-archives and replay-archives read."""
+    loaded = archive_upkeep.load_node_archives(spark, args.archives, args.output)
+    print(f"{loaded.accepted.count()} lines loaded, {loaded.quarantined.count()} other files skipped")
+
+
+def replay_archives(spark: SparkSession, args: Namespace) -> None:
+    """Publish the records of the nodes' old archives to their topics again."""
+    unusable = archive_upkeep.replay_archives(read_table(spark, args.data, "archive_lines"), args.transport, args.output)
+    print(f"{unusable.count()} lines quarantined")
 
 
 def tidy_archives(spark: SparkSession, args: Namespace) -> None:
@@ -166,10 +182,10 @@ def build_parser() -> argparse.ArgumentParser:
     synthetic = ("--rows", "--seed", "--as-of")
     add(report, "--exports", "--output")
     add(generate_events, "--output", *synthetic)
-    add(export, "--data", "--output").add_argument("--dialect", choices=DIALECTS, default="standard")
+    add(export, "--data", "--output", "--show").add_argument("--dialect", choices=DIALECTS, default="standard")
     add(manifest, "--exports", "--show")
     loader = add(load, "--exports", "--output")
-    loader.add_argument("format", choices=FORMATS)
+    loader.add_argument("format", choices=(*FORMATS, "all"))
     loader.add_argument("--dialect", choices=DIALECTS, default="legacy")
     add(merge, "--data", "--exports", "--output")
     add(publish, "--data", with_transport=True)
@@ -181,6 +197,8 @@ def build_parser() -> argparse.ArgumentParser:
     consumer.add_argument("--data", help="folder of the stored table that the people job starts from")
     add(follow_tables, "--data", "--output", "--every").add_argument("job", choices=_TABLE_FOLLOWERS)
     add(follow_exports, "--exports", "--output", "--every")
+    add(load_archives, "--output").add_argument("--archives", required=True, help="folder of the nodes' archive files")
+    add(replay_archives, "--data", "--output", with_transport=True)
     add(tidy_archives, "--data", "--output").add_argument("job", choices=_ARCHIVE_UPKEEP)
     named = add(query, "--data", "--show")
     named.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchweir.messages.node_archives import distinct_lines, json_records, with_topics
-from watchweir.messages.recovery import lost_records, typed_records, unmatched_texts
-from watchweir.schemas import TOPIC_NAMES, TOPICS
+from watchweir.messages.node_archives import (
+    distinct_lines,
+    json_records,
+    rebuilt_envelopes,
+    with_replayable_record,
+    with_topics,
+)
+from watchweir.messages.recovery import judged_texts, typed_records, unmatched_texts
+from watchweir.schemas import ARCHIVE_LINE, FORMATS, TOPIC_NAMES, TOPICS
 from watchweir.session import run_together
 from watchweir.sources.filesystem import claim_output
+from watchweir.sources.folders import list_folder
+from watchweir.sources.pieces import cut_at_line_ends, split_lines, with_record_numbers
 from watchweir.sources.tables import Screened, save_table
+from watchweir.sources.topics import Topics
 from watchweir.workspace import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
+_NODE_FILE = rf"\Adata_node(0|-?[1-9]\d*)\.({'|'.join(FORMATS)})\z"
+
 
 class RebuiltRecords(NamedTuple):
     """Recovered records by topic name, and the archive text that gave none."""
@@ -24,6 +38,33 @@ class RebuiltRecords(NamedTuple):
     quarantined: DataFrame
 
 
+def load_node_archives(spark: SparkSession, archives: str, folder: str) -> Screened:
+    """Load the files ``data_node<n>.<format>`` of the folder ``archives`` as the stored table ``archive_lines``.
+
+    Files may be of any size, and their lines are kept byte for byte. ``folder`` can then serve the
+    other jobs here as their data folder. Files with other names are listed in ``other_files``.
+    """
+    node_id, file_format = (F.regexp_extract("file_name", _NODE_FILE, group) for group in (1, 2))
+    node_id = node_id.try_cast("long")
+    with scratch_scope():
+        files = materialize(list_folder(spark, archives))
+        others = save_table(files.where(node_id.isNull()).select("file_name"), folder, "other_files")
+        if skipped := others.count():
+            logger.warning("Skipped %d files that are not node archives, listed in %s/other_files", skipped, folder)
+        lines = materialize(split_lines(cut_at_line_ends(files.where(node_id.isNotNull()))))
+        numbered = with_record_numbers(lines, "line_no", F.lit(True)).select(node_id, file_format, "line_no", "line")
+        return Screened(save_table(numbered.toDF(*ARCHIVE_LINE.names), folder, "archive_lines.parquet"), others)
+
+
+def replay_archives(lines: DataFrame, destination: Topics, folder: str) -> DataFrame:
+    """Publish each different archived JSON record again as a whole envelope; returns the quarantined lines."""
+    with scratch_scope():
+        records, unusable = _by_known_topic(materialize(with_replayable_record(lines.where(F.col("file_format") == "json"))))
+        quarantined = save_table(unusable, folder, "quarantine")
+        destination.publish(rebuilt_envelopes(records.select("topic", "line").distinct()))
+    return quarantined
+
+
 def split_by_topic(lines: DataFrame, folder: str) -> Screened:
     """Write the lines verbatim to ``archives/file_format=<f>/topic=<t>/`` and quarantine those without a topic."""
     placed, unplaced = _by_known_topic(materialize(with_topics(lines)))
@@ -50,13 +91,14 @@ def compact_json_archives(lines: DataFrame, folder: str) -> Screened:
 def rebuild_lost_records(lines: DataFrame, folder: str) -> RebuiltRecords:
     """Write a typed table per topic of the records that only the CSV or SQL archives still hold."""
     with scratch_scope():
-        texts = materialize(unmatched_texts(lines))
-        lost = materialize(lost_records(texts, lines))
-        unusable = texts.where(F.col("unusable").isNotNull()).select("node_id", "file_format", "line_no", "unusable")
+        texts = materialize(judged_texts(materialize(unmatched_texts(lines)), lines))
+        unusable = texts.where(F.col("unusable").isNotNull()).select(
+            "node_id", "file_format", "line_no", "unusable", "is_unconfirmed"
+        )
         quarantined, *tables = run_together(
             lines.sparkSession,
             partial(save_table, unusable, folder, "quarantine"),
-            *[partial(save_table, typed_records(lost, topic), folder, topic.table) for topic in TOPICS],
+            *[partial(save_table, typed_records(texts, topic), folder, topic.table) for topic in TOPICS],
         )
     return RebuiltRecords(dict(zip(TOPIC_NAMES, tables)), quarantined)
 

@@ -10,7 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchweir.functions.strict_json import parse_object, typed_value
+from watchweir.functions.strict_json import bare_values, parse_object, typed_value, written_values
+from watchweir.functions.wire import insert_prefix
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import with_computed
 from watchweir.schemas import ID_FIELDS, TEXT, TOPICS
@@ -78,5 +79,34 @@ def distinct_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def with_replayable_record(lines: DataFrame) -> DataFrame:
+    """Add the ``topic`` of each line that can be published again as it is, and null for any other.
+
+    Such a line is one JSON object without nested values or repeated names that starts with a string id.
+    """
+    line = F.col("line")
+    named = with_computed(lines, _names=F.when(written_values(line).isNotNull(), F.json_object_keys(line)))
+    is_usable = (F.array_distinct("_names") == F.col("_names")) & (F.get(bare_values(line), 0) == "")
+    topic = F.when(is_usable, _translated(F.get("_names", 0), _TOPIC_BY_ID_FIELD))
+    return with_computed(named, topic=topic).drop("_names")
+
+
+def rebuilt_envelopes(records: DataFrame) -> DataFrame:
+    """``(topic, value)`` for replayable lines: the line itself, and its values as written as CSV and as SQL."""
+
+    def quoted(mark: str, null: str) -> Column:
+        def quote(value: Column) -> Column:
+            return F.concat(F.lit(mark), F.replace(value, F.lit(mark), F.lit(2 * mark)), F.lit(mark))
+
+        return F.array_join(F.transform("values", quote), ",", null)
+
+    line = F.col("line")
+    values = F.zip_with(written_values(line), bare_values(line), lambda value, bare: F.when(bare != "null", value))
+    prefix = _translated(F.col("topic"), {topic.name: insert_prefix(topic.table) for topic in TOPICS})
+    sql = F.concat(prefix, quoted("'", "NULL"), F.lit(");"))
+    envelope = F.to_json(F.struct(line.alias("json"), quoted('"', '""').alias("csv"), sql.alias("sql")))
+    return with_computed(records, values=values).select("topic", envelope.alias("value"))
+
+
 def _translated(key: Column, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), key)

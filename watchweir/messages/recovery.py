@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from watchweir.functions.numbers import floor_div
 from watchweir.functions.strict_json import written_values
 from watchweir.functions.wire import parse_wire_text
 from watchweir.messages.node_archives import json_records, topics_by_id, with_line_start
@@ -23,9 +22,6 @@ from watchweir.operators.running import LastValue, RunningSum, with_running_by_n
 from watchweir.schemas import TEXT, TOPICS, Topic
 from watchweir.workspace import materialize
 
-# Longer runs of loose lines are taken for damage: they are reported in pieces of this size.
-MAX_RECORD_LINES = 10_000
-
 # Patterns for the text before the first value, between two values and after the last.
 _PUNCTUATION = {"csv": ('"', '","', '"'), "sql": (r"INSERT INTO \w+ VALUES \('", "','", r"'\);")}
 _FILE = ("node_id", "file_format")
@@ -36,7 +32,7 @@ def unmatched_texts(lines: DataFrame) -> DataFrame:
     """The CSV and SQL texts, rejoined where split, whose values no JSON line of any node holds.
 
     A row has its place (``node_id``, ``file_format``, ``line_no``) and ``text``. If it gives a record,
-    it has ``topic``, ``record_id`` and ``values``. Whatever part of it does not is in ``unusable``.
+    it has ``topic``, ``record_id`` and ``values``. If not, the text is in ``unusable`` too.
     """
     single = _with_values(with_line_start(lines.where(F.col("file_format").isin(*_PUNCTUATION))), "line")
     json_lines = lines.where(F.col("file_format") == "json")
@@ -54,32 +50,38 @@ def unmatched_texts(lines: DataFrame) -> DataFrame:
     return placed.select(
         *_FILE, "line_no", "text", "record_id", "values",
         F.when(is_record, F.col("best_topic")).alias("topic"),
-        F.when(is_record, F.nullif(F.col("leftover"), F.lit(""))).otherwise(F.col("text")).alias("unusable"),
+        F.when(~is_record.eqNullSafe(True), F.col("text")).alias("unusable"),
     )
 
 
-def lost_records(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(topic, values, recovered_from)`` for each different record among the :func:`unmatched_texts`.
+def judged_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``recovered_from``, the formats that hold it, to each of the :func:`unmatched_texts` that is a lost record.
 
     Where a JSON line with the same id survives, one differing text may just be wrong, so CSV and SQL
-    must agree before it counts as a lost version of that record.
+    must agree before it counts as a lost version of that record. Otherwise it becomes ``unusable``,
+    and ``is_unconfirmed`` tells it from a damaged text.
     """
-    witnessed = texts.where(F.col("topic").isNotNull()).groupBy("topic", "record_id", "values").agg(
+    record = ["topic", "record_id", "values"]
+    witnessed = texts.where(F.col("topic").isNotNull()).groupBy(*record).agg(
         F.sort_array(F.collect_set("file_format")).alias("formats")
     )
     surviving = json_records(lines).select("record_id", F.lit(True).alias("has_json")).distinct()
-    checked = lookup(witnessed, surviving, ["record_id"], "left")
-    is_lost = F.col("has_json").isNull() | (F.size("formats") == len(_PUNCTUATION))
-    return checked.where(is_lost).select("topic", "values", F.array_join("formats", ",").alias("recovered_from"))
+    is_unconfirmed = (F.col("has_json") & (F.size("formats") < len(_PUNCTUATION))).eqNullSafe(True)
+    return lookup(texts, lookup(witnessed, surviving, ["record_id"], "left"), record, "left").withColumns({
+        "is_unconfirmed": is_unconfirmed,
+        "recovered_from": F.when(~is_unconfirmed, F.array_join("formats", ",")),
+        "unusable": F.when(is_unconfirmed, F.col("text")).otherwise(F.col("unusable")),
+    }).drop("formats", "has_json")
 
 
-def typed_records(lost: DataFrame, topic: Topic) -> DataFrame:
-    """One topic's :func:`lost_records` in its schema, followed by ``recovered_from``."""
+def typed_records(judged: DataFrame, topic: Topic) -> DataFrame:
+    """One topic's different lost records among the :func:`judged_texts`, in its schema and with ``recovered_from``."""
     values = F.col("values")
     fields = [
         parse_wire_text(values[place], field.dataType).alias(field.name) for place, field in enumerate(topic.schema)
     ]
-    return lost.where(F.col("topic") == topic.name).select(*fields, "recovered_from")
+    lost = judged.where((F.col("topic") == topic.name) & F.col("recovered_from").isNotNull())
+    return lost.select("values", "recovered_from").distinct().select(*fields, "recovered_from")
 
 
 def _digest(values: Column) -> Column:
@@ -87,34 +89,50 @@ def _digest(values: Column) -> Column:
 
 
 def _with_values(rows: DataFrame, text: str) -> DataFrame:
-    """Add the ``values`` of the fewest leading lines of the text that close a record, and the ``leftover``."""
+    """Add the ``values`` of a text that is one whole record, and their ``digest``."""
     sizes = [len(topic.schema) for topic in TOPICS]
-    values, leftover = [], []
+    values = []
     for name, (opening, separator, closing) in _PUNCTUATION.items():
         quote = separator[0]
         inner = f"(?:[^{quote}]++|(?!{separator}){quote})*+"
-        last = rf"(?:[^{quote}]++|(?!{separator}|{closing}(?:\n|\z)){quote})*+"
-        record = rf"\A{opening}((?:{inner}{separator}){{{min(sizes) - 1},{max(sizes) - 1}}}?{last}){closing}(?:\n|\z)"
-        is_format = F.col("file_format") == name
-        values.append(F.when(is_format, F.split(F.get(F.regexp_extract_all(text, F.lit(record), 1), 0), separator)))
-        leftover.append(F.when(is_format & F.col(text).contains("\n"), F.regexp_replace(text, record, "")))
-    parsed = with_computed(rows, values=F.coalesce(*values), leftover=F.coalesce(*leftover))
+        last = rf"(?:[^{quote}]++|(?!{separator}|{closing}\z){quote})*+"
+        record = rf"\A{opening}((?:{inner}{separator}){{{min(sizes) - 1},{max(sizes) - 1}}}?{last}){closing}\z"
+        found = F.split(F.get(F.regexp_extract_all(text, F.lit(record), 1), 0), separator)
+        values.append(F.when(F.col("file_format") == name, found))
+    parsed = with_computed(rows, values=F.coalesce(*values))
     return parsed.withColumnRenamed(text, "text").withColumn("digest", _digest(F.col("values")))
 
 
 def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Join each piece that begins a record with the pieces on the lines directly below it."""
-    marked = pieces.withColumns({"begins": F.when(F.col("record_id").isNotNull(), F.col("line_no")), "one": F.lit(1)})
-    ordered = with_running_by_number(marked, _FILE, "line_no", start=LastValue("begins"), rank=RunningSum("one"))
+    """Join each piece that begins a record with those directly below it, up to the one that closes the record.
+
+    Pieces outside such a stretch stay single, so only the lines of one record ever meet.
+    """
+    separators, ends_closed = [], []
+    for name, (_, separator, closing) in _PUNCTUATION.items():
+        values, is_format = F.split("text", separator), F.col("file_format") == name
+        separators.append(F.when(is_format, F.size(values) - 1))
+        ends_closed.append(F.when(is_format, F.element_at(values, -1).rlike(rf"{closing}\z")))
+    marked = pieces.withColumns({"separators": F.coalesce(*separators), "one": F.lit(1)})
+    counted = with_running_by_number(marked, _FILE, "line_no", seen=RunningSum("separators"), rank=RunningSum("one"))
+
     # Line number minus rank is the same exactly for pieces with no other line between them.
-    run = (F.col("line_no") - F.col("rank")).alias("run")
-    part = floor_div(F.col("line_no") - F.coalesce("start", F.lit(0)), MAX_RECORD_LINES).alias("part")
-    return ordered.groupBy(*_FILE, "start", run, part).agg(
-        F.min("line_no").alias("line_no"),
+    run = F.col("line_no") - F.col("rank")
+    opening = F.struct("line_no", run.alias("run"), (F.col("seen") - F.col("separators")).alias("seen"))
+    opened = materialize(counted.withColumn("opening", F.when(F.col("record_id").isNotNull(), opening)))
+    placed = with_running_by_number(opened, _FILE, "line_no", start=LastValue("opening"))
+    sizes = [len(topic.schema) for topic in TOPICS]
+    has_its_fields = (F.col("seen") - F.col("start.seen") + 1).between(min(sizes), max(sizes))
+    closes = F.coalesce(*ends_closed) & has_its_fields & (run == F.col("start.run"))
+    placed = materialize(placed.withColumns({"closes": closes, "start": F.col("start.line_no")}))
+
+    ends = placed.where("closes").groupBy(*_FILE, "start").agg(F.min("line_no").alias("end"))
+    first_line = F.when(F.col("line_no") <= F.col("end"), F.col("start")).otherwise(F.col("line_no"))
+    return lookup(placed, ends, [*_FILE, "start"], "left").groupBy(*_FILE, first_line.alias("first_line")).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"),
         F.max("record_id").alias("record_id"),
         F.max("topic").alias("topic"),
-    ).drop("start", "run", "part")
+    ).withColumnRenamed("first_line", "line_no")
 
 
 def _topic_by_shape() -> Column:

@@ -38,12 +38,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan before heavy per-row work; large scans stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a ``with`` block; lost blocks are recomputed."""

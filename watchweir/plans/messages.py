@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchweir.functions.wire import WireRecord
 from watchweir.jobs import archive_upkeep, publishing
 from watchweir.messages import audits, envelopes, node_archives
-from watchweir.operators.rows import spread, union_all
+from watchweir.operators.rows import union_all
 from watchweir.plans.sql_parts import ENVELOPES_SQL, TOPIC_LIST, encodings, member, utc
 from watchweir.schemas import ID_FIELDS, LOGS, MESSAGE_POSITION, PEOPLE, SALES, TOPICS, TRANSACTIONS
 from watchweir.sources.tables import read_table, stream_table
@@ -61,6 +61,10 @@ def publish_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five record tables to a message folder and return the messages read back."""
     topics = FolderTopics(new_folder(spark, "topics"))
     publishing.publish_records(publishing.record_tables(spark, data_dir), topics)
+    return _read_back(spark, topics)
+
+
+def _read_back(spark: SparkSession, topics: FolderTopics) -> DataFrame:
     messages = envelopes.with_record_fields(envelopes.decode_envelopes(topics.read(spark)), record_id=ID_FIELDS)
     return messages.select("topic", "record_id", *envelopes.LINE_COLUMNS)
 
@@ -98,7 +102,7 @@ PUBLISH_AND_ARCHIVE_SQL = " UNION ALL ".join(
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's three texts, or a flag that it is not a valid envelope."""
-    decoded = envelopes.decode_envelopes(spread(read_table(spark, data_dir, "topic_messages")))
+    decoded = envelopes.decode_envelopes(read_table(spark, data_dir, "topic_messages"))
     return decoded.select(*MESSAGE_POSITION, "valid", *envelopes.LINE_COLUMNS)
 
 
@@ -107,7 +111,7 @@ DECODE_ENVELOPES_SQL = f"SELECT * EXCLUDE (broker_time, record) FROM ({ENVELOPES
 
 def audit_envelope_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each message's CSV and SQL text agree with its JSON record and are safe to load."""
-    return audits.audit_encodings(spread(read_table(spark, data_dir, "topic_messages")))
+    return audits.audit_encodings(read_table(spark, data_dir, "topic_messages"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ TOPIC_OFFSET_GAPS_SQL = f"""
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's volume, invalid messages, retries and balance between partitions."""
-    return audits.topic_health(spread(read_table(spark, data_dir, "topic_messages")))
+    return audits.topic_health(read_table(spark, data_dir, "topic_messages"))
 
 
 TOPIC_HEALTH_SQL = f"""
@@ -194,6 +198,14 @@ COMPACT_NODE_ARCHIVES_SQL = f"""
     WHERE record_id IS NOT NULL GROUP BY ALL"""
 
 
+def replay_archives_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nodes' archived records again to a message folder and return the messages read back."""
+    folder = new_folder(spark, "replay")
+    topics = FolderTopics(f"{folder}/topics")
+    archive_upkeep.replay_archives(read_table(spark, data_dir, "archive_lines"), topics, folder)
+    return _read_back(spark, topics)
+
+
 def rebuild_records_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the records whose JSON line is lost from the CSV and SQL archives, each with a new JSON line."""
     lines = read_table(spark, data_dir, "archive_lines")
