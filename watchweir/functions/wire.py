@@ -36,10 +36,11 @@ class WireField:
             return instant_text(self.value)
         if isinstance(self.data_type, T.TimestampNTZType):
             return local_time_text(self.value)
-        text = self.value.cast("string")
         if isinstance(self.data_type, T.DoubleType):
+            # Adding zero takes the sign off a negative zero.
+            text = (self.value + 0.0).cast("string")
             return F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text)
-        return text
+        return self.value.cast("string")
 
     def json_member(self) -> Column:
         """The value under its name, in a type that ``to_json`` writes in wire form."""

@@ -78,7 +78,7 @@ def members(document: str, schema: T.StructType) -> str:
 def as_text(field: T.StructField) -> str:
     """A column in its wire form."""
     column = f'"{field.name}"'
-    shortest = rf"regexp_replace({column}::VARCHAR, '\.0$', '')"
+    shortest = rf"regexp_replace({column}::VARCHAR, '\.0$', '').regexp_replace('^-0$', '0')"
     return {
         "timestamp": f"strftime({utc(column)}, '%Y-%m-%dT%H:%M:%S.%gZ')",
         "timestamp_ntz": f"strftime({column}, '%Y-%m-%d %H:%M:%S')",
@@ -98,7 +98,7 @@ def encodings(topic: Topic) -> str:
     for field in topic.schema:
         text = as_text(field)
         is_bare = field.dataType.simpleString() in ("int", "double", "boolean")
-        number = f"regexp_replace(regexp_replace({text}, '^-0$', '0'), 'NaN|-?Infinity', 'null')"
+        number = f"regexp_replace({text}, 'NaN|-?Infinity', 'null')"
         json_value = number if is_bare else f"to_json({text})::VARCHAR"
         json_parts.append(f"""'"{field.name}":' || coalesce({json_value}, 'null')""")
         csv_parts.append(f"""'"' || coalesce(replace({text}, '"', '""'), '') || '"'""")
