@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchweir.generators.events import row_numbers
-from watchweir.generators.records import generate_messages, generate_records
+from watchweir.generators.records import generate_messages
 from watchweir.jobs.exports import generate_event_exports
-from watchweir.schemas import LOGS, PEOPLE, SALES, SENSORS, TRANSACTIONS, Topic
 from watchweir.sources.tables import read_events, read_table
 from watchweir.sources.topics import FolderTopics
-from watchweir.workspace import materialize, new_folder
+from watchweir.workspace import new_folder
 
 
 def generate_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,35 +20,6 @@ def generate_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic envelopes mixed over the five topics, also published to a message folder."""
     size = read_table(spark, data_dir, "topic_messages").count()
-    messages = materialize(generate_messages(row_numbers(spark, size)))
+    messages = generate_messages(row_numbers(spark, size))
     FolderTopics(new_folder(spark, "topics")).publish(messages)
     return messages
-
-
-def generate_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic registrations."""
-    return _stand_in(spark, data_dir, PEOPLE)
-
-
-def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic sales with their amounts."""
-    return _stand_in(spark, data_dir, SALES)
-
-
-def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic bank transactions."""
-    return _stand_in(spark, data_dir, TRANSACTIONS)
-
-
-def generate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic system log lines."""
-    return _stand_in(spark, data_dir, LOGS)
-
-
-def generate_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic sensor readings within the range of their kind."""
-    return _stand_in(spark, data_dir, SENSORS)
-
-
-def _stand_in(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
-    return generate_records(row_numbers(spark, read_table(spark, data_dir, topic.table).count()), topic).drop("seq")
