@@ -32,7 +32,8 @@ def test_generate_then_list_report_load_and_follow(spark, run, folder):
     assert re.search(r"(?s)^total\n.*\|300 *\|.*attack_words", printed)
     loaded = run(f"load sql --dialect standard --exports {folder}/exports --output {folder}/loaded")
     assert loaded.startswith("300 events loaded, 0 files")
-    assert run(f"load all --dialect standard --exports {folder}/exports --output {folder}/loaded").startswith("900 events")
+    loaded = run(f"load all --dialect standard --exports {folder}/exports --output {folder}/loaded")
+    assert loaded.startswith("900 events")
     run(f"follow-exports --exports {folder}/exports --output {folder}/totals")
     assert SecurityTotals(spark, f"{folder}/totals").read().groupBy().sum("event_count").first()[0] == 3 * 300
 

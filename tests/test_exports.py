@@ -103,8 +103,9 @@ def test_all_three_formats_read_back_and_a_rerun_replaces_them(spark, folder, di
 
 def test_a_stopped_export_is_refused_until_a_rerun_finishes_it(spark, folder):
     events = table(spark, EVENT, EVENTS).repartition(3)
+    failing = F.when(F.col("id") == 5, F.raise_error("lost the machine")).cast("string")
     with pytest.raises(Exception, match="lost the machine"):
-        write_csv(events.withColumn("estado", F.when(F.col("id") == 5, F.raise_error("lost the machine")).cast("string")), folder)
+        write_csv(events.withColumn("estado", failing), folder)
     with pytest.raises(Exception, match="was stopped"):
         folder_manifest(spark, folder).collect()
     export_events(events, folder)
@@ -152,7 +153,9 @@ def test_generated_events_are_the_same_in_all_three_formats(spark, folder):
 
 
 def test_manifests_of_a_folder_and_of_its_file_table_agree(spark, configure, tmp_path):
-    contents = {"empty file+%.json": "", "b é.csv": "a\r\nb\rc\n\né", "_c+1%.sql": "\n", "x/.d": "\ufeff", "x/b é.csv": "1"}
+    contents = {
+        "empty file+%.json": "", "b é.csv": "a\r\nb\rc\n\né", "_c+1%.sql": "\n", "x/.d": "\ufeff", "x/b é.csv": "1"
+    }
     (tmp_path / "x").mkdir()
     for name, content in (contents | {"_SUCCESS": "", "x/.b.crc": "checksum"}).items():
         (tmp_path / name).write_bytes(content.encode())

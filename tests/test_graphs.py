@@ -145,7 +145,8 @@ class TestIterationsDoNotFollowHops:
         edges = [(*edge, 5) for edge in pairwise(tied)] + [(*edge, at) for at, edge in enumerate(pairwise(rising), 1)]
         edges += [*[(*edge, 9) for edge in pairwise(entered)], (tied[-1], entered[1000], 9)]
         found = earliest_arrivals(edge_table(spark, edges), start_table(spark, [(tied[0], 5), (rising[0], 0)]))
-        expected = dict.fromkeys(tied, 5) | dict.fromkeys(entered[1000:], 9) | {name: at for at, name in enumerate(rising)}
+        expected = dict.fromkeys(tied, 5) | dict.fromkeys(entered[1000:], 9)
+        expected |= {name: at for at, name in enumerate(rising)}
         assert_same_rows(found.select("node", "reached_at"), expected.items())
         assert len(steps) < 30
 

@@ -125,7 +125,8 @@ def test_one_large_file_per_format_is_parsed_in_many_pieces_and_keeps_its_order(
     assert_same_rows(loaded.accepted.select("file_format", "record_no", "id", "payload"), expected)
     assert loaded.quarantined.isEmpty()
     for name in ("json", "csv", "sql"):
-        assert len(set(tuples(parse_events(list_folder(spark, f"{folder}/exports"), name, dialect).select("offset")))) > 10
+        parsed = parse_events(list_folder(spark, f"{folder}/exports"), name, dialect)
+        assert parsed.select("offset").distinct().count() > 10
 
 
 def test_refused_records_leave_no_gaps_in_the_file_order(spark, tmp_path):

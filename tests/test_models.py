@@ -189,7 +189,9 @@ def test_noise_in_the_stored_logs_joins_its_wording_and_planted_wordings_stand_o
         {"id_log": "rare", "mensaje": "latido no recibido", "fecha_hora": EARLY},
         *[{"id_log": str(key), "mensaje": f"ventilador {key} parado", "fecha_hora": LATE} for key in range(40)],
     ]
-    mined = mine_templates(read_table(spark, large_data_dir, LOGS.table).union(table(spark, LOGS.schema, planted)), folder)
+    mined = mine_templates(
+        read_table(spark, large_data_dir, LOGS.table).union(table(spark, LOGS.schema, planted)), folder
+    )
     templates = dicts(mined.templates)
     assert sum(row["template_lines"] for row in templates) == len(distinct_rows(large_data_dir, LOGS.table) + planted)
     assert [row["template"] for row in templates if row["is_rare"]] == ["latido no recibido"]

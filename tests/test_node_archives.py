@@ -102,7 +102,8 @@ def test_only_lost_records_are_rebuilt_and_torn_ones_are_reported(spark, folder)
 
 def test_a_record_of_any_length_is_rebuilt_and_loose_lines_are_reported_one_by_one(spark, folder):
     record = log_record(1, "line\n" * 10_050)
-    whole, loose = unescaped_texts(LOGS, record), [unescaped_texts(LOGS, log_record(2, "x"))["csv"][:70], *["junk"] * 50]
+    whole = unescaped_texts(LOGS, record)
+    loose = [unescaped_texts(LOGS, log_record(2, "x"))["csv"][:70], *["junk"] * 50]
     rebuilt = rebuild_lost_records(archive(spark, csv=[*loose, whole["csv"], "undefined"], sql=[whole["sql"]]), folder)
     assert_same_rows(rebuilt.tables[LOGS.name], [(*record.values(), "csv,sql")])
     assert_same_rows(rebuilt.quarantined.select("unusable"), [(line,) for line in [*loose, "undefined"]])
@@ -134,14 +135,17 @@ def test_node_files_load_byte_for_byte_with_line_numbers_across_pieces(spark, co
         (tmp_path / "files" / name).write_bytes(text.encode())
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     loaded = load_node_archives(spark, str(tmp_path / "files"), str(tmp_path))
-    expected = [(1, "csv", *line) for line in enumerate(lines, 1)] + [(20, "json", *line) for line in enumerate(["a", "", "open end"], 1)]
+    expected = [(1, "csv", *line) for line in enumerate(lines, 1)]
+    expected += [(20, "json", *line) for line in enumerate(["a", "", "open end"], 1)]
     assert_same_rows(read_table(spark, str(tmp_path), "archive_lines"), expected)
     assert_same_rows(loaded.quarantined, [(name,) for name in others])
 
 
 def test_replay_keeps_values_as_written_and_quarantines_what_is_no_flat_record(spark, folder):
     usable = ' { "id_l\\u006fg" : "a\\"\'b", "n":1.50,"x":null,"y":"null","z":true,"e":""}'
-    unusable = ['{"id_log":1}', '{"n":1,"id_log":"a"}', '{"id_log":"a","n":[]}', '{"id_log":"a","n":1,"\\u006e":2}', "{}", "{"]
+    unusable = [
+        '{"id_log":1}', '{"n":1,"id_log":"a"}', '{"id_log":"a","n":[]}', '{"id_log":"a","n":1,"\\u006e":2}', "{}", "{"
+    ]
     topics = FolderTopics(f"{folder}/topics")
     quarantined = replay_archives(archive(spark, json=[*unusable, usable, usable], csv=[usable]), topics, folder)
     assert_same_rows(quarantined.select("line_no", "line"), enumerate(unusable, 65_530))

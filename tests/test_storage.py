@@ -49,7 +49,9 @@ def test_a_small_change_reads_and_rewrites_only_its_part_and_spares_what_other_r
         change = table(spark, SCHEMA, [{"key": "7", "value": version}])
         assert len(keyed.read(version, keyed.parts_of(change)).inputFiles()) == 1
         keyed.upsert(change, version)
-    assert [len(list(Path(folder).glob(f"snapshots/version={version}/_part=*"))) for version in range(4)] == [8, 0, 1, 1]
+    assert [
+        len(list(Path(folder).glob(f"snapshots/version={version}/_part=*"))) for version in range(4)
+    ] == [8, 0, 1, 1]
     assert_same_rows(keyed.read(), [(str(number), 3 * (number == 7)) for number in range(100)])
 
 

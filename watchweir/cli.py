@@ -142,7 +142,8 @@ def load_archives(spark: SparkSession, args: Namespace) -> None:
 
 def replay_archives(spark: SparkSession, args: Namespace) -> None:
     """Publish the records of the nodes' old archives to their topics again."""
-    unusable = archive_upkeep.replay_archives(read_table(spark, args.data, "archive_lines"), args.transport, args.output)
+    lines = read_table(spark, args.data, "archive_lines")
+    unusable = archive_upkeep.replay_archives(lines, args.transport, args.output)
     print(f"{unusable.count()} lines quarantined")
 
 

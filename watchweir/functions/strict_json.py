@@ -55,7 +55,9 @@ def parse_document(text: Column, data_type: T.DataType) -> Column:
     """
     text = F.try_validate_utf8(text.cast("string"))
     marked = F.regexp_replace(text, _NEXT_STRING_MEMBER, "$1s$2")
-    as_text = _sealed_value(marked, _with_text_members(data_type), lambda value: _with_variant_members(value, data_type))
+    as_text = _sealed_value(
+        marked, _with_text_members(data_type), lambda value: _with_variant_members(value, data_type)
+    )
     return F.coalesce(_sealed_value(text, data_type, lambda value: value), as_text)
 
 

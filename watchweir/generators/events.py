@@ -17,8 +17,9 @@ DEFAULT_AS_OF = datetime(2025, 7, 1)
 # The user names and the sample attack texts of synthetic events. The texts are only ever data.
 USERS = (*(f"user{number}" for number in range(1, 101)), "admin", "root", "hacker", "anonymous")
 PAYLOADS = (
-    "login=guest' OR 'a'='a", '<img src="x" onerror="probe()">', "GET /.git/config HTTP/1.1", "SYN flood from 4096 hosts",
-    "invoice_june.pdf.scr attached", "sweep of ports 1-1024", "%n%n%n in greeting field", "forged ARP reply for gateway",
+    "login=guest' OR 'a'='a", '<img src="x" onerror="probe()">', "GET /.git/config HTTP/1.1",
+    "SYN flood from 4096 hosts", "invoice_june.pdf.scr attached", "sweep of ports 1-1024",
+    "%n%n%n in greeting field", "forged ARP reply for gateway",
 )
 
 _ROWS_PER_TASK = 1_000_000

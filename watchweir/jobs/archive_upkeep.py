@@ -58,8 +58,9 @@ def load_node_archives(spark: SparkSession, archives: str, folder: str) -> Scree
 
 def replay_archives(lines: DataFrame, destination: Topics, folder: str) -> DataFrame:
     """Publish each different archived JSON record again as a whole envelope; returns the quarantined lines."""
+    json_lines = lines.where(F.col("file_format") == "json")
     with scratch_scope():
-        records, unusable = _by_known_topic(materialize(with_replayable_record(lines.where(F.col("file_format") == "json"))))
+        records, unusable = _by_known_topic(materialize(with_replayable_record(json_lines)))
         quarantined = save_table(unusable, folder, "quarantine")
         destination.publish(rebuilt_envelopes(records.select("topic", "line").distinct()))
     return quarantined

@@ -52,7 +52,9 @@ def read_export(spark: SparkSession, folder: str, dialect: Dialect = STANDARD) -
     return union_all(rows.select(F.lit(name).alias("file_format"), *EVENT.names) for name, rows in tables.items())
 
 
-def _write_formats(events: DataFrame, folder: str, dialect: Dialect, column_types: Mapping[str, str] | None) -> DataFrame:
+def _write_formats(
+    events: DataFrame, folder: str, dialect: Dialect, column_types: Mapping[str, str] | None
+) -> DataFrame:
     with unfinished_export(events.sparkSession, folder):
         files = union_all(run_together(
             events.sparkSession,

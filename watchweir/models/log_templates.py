@@ -119,4 +119,6 @@ def _with_variants_attached(shapes: DataFrame) -> DataFrame:
     # A parent that is itself a variant does not count.
     held = lookup(held, held.select(F.col("template").alias("parent")).distinct(), ["parent"], "left_anti")
     chosen = held.groupBy("shape_id").agg(F.max_by("parent", F.struct(F.length("parent"), "parent")).alias("parent"))
-    return shapes.join(chosen, "shape_id", "left").select("shape_id", F.coalesce("parent", "template").alias("template"))
+    return shapes.join(chosen, "shape_id", "left").select(
+        "shape_id", F.coalesce("parent", "template").alias("template")
+    )

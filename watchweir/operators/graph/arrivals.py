@@ -29,7 +29,7 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     edges = materialize(feasible.drop("entered_at").distinct())
 
     as_shortcut = F.struct(F.col("at").alias("arrives"), F.col("at").alias("leaves"), F.col("src").alias("anchor"))
-    first = union_all([starts.select("node", "at"), edges.select(F.col("dst").alias("node"), as_shortcut.alias("edge"))])
+    first = union_all([starts.select("node", "at"), edges.select("dst", as_shortcut).toDF("node", "edge")])
     state = IterationState()
     nodes = state.save(first.groupBy("node").agg(
         *[F.min("at").alias(name) for name in ("reached_at", "started_at")],

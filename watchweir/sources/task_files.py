@@ -24,7 +24,7 @@ from pyspark import TaskContext, cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING = pa.schema(
-    [("path", pa.string()), ("is_folder", pa.bool_()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))]
+    {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 )
 # No match of a boundary pattern is longer.
 BOUNDARY_BYTES = 1024
@@ -55,7 +55,9 @@ def list_folders(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator
                 yield pa.record_batch(list(map(list, zip(*rows))), LISTING)
 
 
-def read_ranges(batches: Iterable[pa.RecordBatch], boundary: bytes | None, batch_bytes: int) -> Iterator[pa.RecordBatch]:
+def read_ranges(
+    batches: Iterable[pa.RecordBatch], boundary: bytes | None, batch_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Add the ``content`` of each ``path`` from ``offset`` to ``end``, in batches of about ``batch_bytes``.
 
     With a ``boundary`` pattern, both ends first move on to the end of the next match, and a range in
@@ -99,17 +101,19 @@ def write_file(path: str, runs: Iterable[pa.Array], framing: Framing) -> int:
     """Stream non-empty runs of texts into one file, which appears only once it is whole, and return its size."""
     store, inner = _Stores().locate(path)
     # An object store shows an upload only when it ends; elsewhere the file is renamed into place.
-    draft = f"{inner.rpartition('/')[0]}/_watchweir_{uuid.uuid4().hex}" if store.type_name in ("local", "hdfs") else inner
+    is_renamed = store.type_name in ("local", "hdfs")
+    draft = f"{inner.rpartition('/')[0]}/_watchweir_{uuid.uuid4().hex}" if is_renamed else inner
     with store.open_output_stream(draft, compression=None) as file:
         lead = framing.opening
         for texts in runs:
-            joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(texts)], texts), pa.scalar(framing.separator, texts.type))
+            as_one_list = pa.LargeListArray.from_arrays([0, len(texts)], texts)
+            joined = pc.binary_join(as_one_list, pa.scalar(framing.separator, texts.type))
             file.write(lead.encode())
             file.write(joined[0].as_buffer())
             lead = framing.separator
         file.write(framing.closing.encode())
         size = file.tell()
-    if draft != inner:
+    if is_renamed:
         store.move(draft, inner)
     return size
 

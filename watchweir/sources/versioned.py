@@ -128,7 +128,9 @@ class KeyedTable:
         is_wanted = F.lit(True) if parts is None else self._part().isin(parts)
         if index is None:
             base, versions = self._present(self._changes.read(versions[:1]).where(is_wanted)), versions[1:]
-        elif paths := [self._part_path(holder, part) for part, holder in index.items() if parts is None or part in parts]:
+        elif paths := [
+            self._part_path(holder, part) for part, holder in index.items() if parts is None or part in parts
+        ]:
             base = self.spark.read.schema(self.schema).parquet(*paths)
         else:
             base = no_rows(self.spark, self.schema)
