@@ -45,7 +45,9 @@ def test_held_out_labels_are_predicted(spark, large_data_dir, query, column, thr
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores], ids=["quality", "toxicity"])
 def test_scores_ignore_held_out_labels_other_columns_and_partitioning(spark, small_data_dir, folder, query):
     flipped = {name: F.when(is_held_out(), 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
-    spark.read.parquet(f"{small_data_dir}/labels.parquet").withColumns(flipped).write.parquet(f"{folder}/labels.parquet")
+    spark.read.parquet(f"{small_data_dir}/labels.parquet").withColumns(flipped).write.parquet(
+        f"{folder}/labels.parquet"
+    )
     docs = spark.read.parquet(f"{small_data_dir}/documents.parquet").select("doc_id", "text")
     docs.repartition(3).write.parquet(f"{folder}/documents.parquet")
     changed = query(spark, folder)
@@ -64,7 +66,8 @@ def test_quality_covers_odd_rows_and_the_end_of_a_long_text(spark):
     assert_carried(scored)
     found = tuples(scored.select("doc_id", "quality"))
     scores = dict(found)
-    assert len(found) == len(rows + odd) and len(set(found)) == len(scores) and all(0 <= each <= 1 for each in scores.values())
+    assert len(found) == len(rows + odd) and len(set(found)) == len(scores)
+    assert all(0 <= each <= 1 for each in scores.values())
     assert scores[200] == scores[201] == scores[202] == 0 and scores[None] == scores[1]
     assert scores[207] > 0.7 > scores[208]
 
@@ -80,7 +83,9 @@ def test_toxicity_learns_words_pairs_and_skip_grams_in_few_weights(spark):
     long = [(1_000 + toxic, text(toxic, 0, 40_000).upper()) for toxic in (False, True)]
     odd = [*enumerate(ODD_TEXTS, 2_000), (None, "Grubnax!")] * 2
     docs = with_clashing_columns(corpus(spark, rows + long + odd), "toxicity")
-    model = train_toxicity(docs, labels_of(spark, [(number, number % 2) for number in range(600)]), learner_bytes=100_000)
+    model = train_toxicity(
+        docs, labels_of(spark, [(number, number % 2) for number in range(600)]), learner_bytes=100_000
+    )
     assert len(model.weights) < 200
     scored = score_toxicity(docs, model)
     assert_carried(scored)
@@ -105,7 +110,9 @@ def test_empty_tables_stay_empty(spark):
 def test_the_sample_is_bounded_per_class_and_leaves_out_doubtful_labels(spark):
     docs = corpus(spark, [(number, "text") for number in range(1_020)] * 2)
     doubtful = [(1_010, 0), (1_010, 1), (1_011, None), (1_012, 2), (None, 1), (5_000, 1)]
-    sample = labelled_sample(docs, labels_of(spark, [(key, int(key >= 1_000)) for key in range(1_010)] * 2 + doubtful), 50)
+    sample = labelled_sample(
+        docs, labels_of(spark, [(key, int(key >= 1_000)) for key in range(1_010)] * 2 + doubtful), 50
+    )
     chosen = tuples(sample.rows.select("label", "doc_id"))
     assert sorted(key for label, key in chosen if label) == list(range(1_000, 1_010))
     assert 30 <= len(chosen) - 10 <= 50 and sample.logit_shift == pytest.approx(math.log(50 / 1_000))

@@ -36,7 +36,9 @@ def plain_findings(text: str | None, items: list[tuple], width: int) -> dict:
                 for start in (start for start in starts[window[0]] if words[start:start + len(window)] == window):
                     hit.update(range(start, start + len(window)))
                     found.add(key)
-    runs = zip(sorted(place for place in hit if place - 1 not in hit), sorted(place for place in hit if place + 1 not in hit))
+    runs = zip(
+        sorted(place for place in hit if place - 1 not in hit), sorted(place for place in hit if place + 1 not in hit)
+    )
     spans = [
         {"start": places[first].start(), "end": places[last].end(), "first_word": first, "end_word": last + 1}
         for first, last in runs
@@ -60,7 +62,9 @@ def test_hits_and_original_offsets_equal_a_plain_search(spark, automaton_bytes):
         vocabulary, gaps = ["ab", "AB", "b", "abb", "É", "é", "7", "🙂"], [" ", ", ", "\n", "_", "-\0-"]
         return "".join(draw.choice(gaps) + draw.choice(vocabulary) for _ in range(words))
 
-    items = [(9, noisy(8), "Ab, b!"), (10, noisy(6), None), (10, "", noisy(3)), (None, "7 7", "?"), (2, "ab b", noisy(5))]
+    items = [
+        (9, noisy(8), "Ab, b!"), (10, noisy(6), None), (10, "", noisy(3)), (None, "7 7", "?"), (2, "ab b", noisy(5))
+    ]
     texts = [noisy(draw.randrange(60)) for _ in range(80)] + [f"é{noisy(3)} {items[0][1].upper()}", "ab b", *ODD_TEXTS]
     rows = [*enumerate(texts), (None, "AB;B"), (None, "AB;B"), (500, f"{prose(draw, 30_000)} {items[1][1]}")]
     docs = with_clashing_columns(corpus(spark, rows), "n_hit", "item_ids")

@@ -21,7 +21,9 @@ def vectors_of(spark, rows, number=LONG):
 def brute_force(asking: list[tuple], offered: list[tuple], k: int) -> list[tuple]:
     best = []
     for key, query in asking:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in offered if other != key)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), other) for other, vector in offered if other != key
+        )
         best += [(key, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], 1)]
     return best
 
@@ -60,7 +62,9 @@ def test_the_bounds_spare_most_exact_products(monkeypatch):
 
 def test_odd_vectors_take_no_part_or_are_padded(spark, folder):
     usable = [(0, [1.0, -0.001]), (50, []), (1, [0.5]), (2, [0.5, 0.0, 9.0]), (-50, [-2.0, 3.0])]
-    unusable = [(100, None), (150, [1.0, None]), (3, [math.nan, 1.0]), (200, [math.inf]), (4, [-math.inf]), (None, [9.0])]
+    unusable = [
+        (100, None), (150, [1.0, None]), (3, [math.nan, 1.0]), (200, [math.inf]), (4, [-math.inf]), (None, [9.0])
+    ]
     stored = with_clashing_columns(vectors_of(spark, usable * 2 + unusable, T.FloatType()), "length", "floor", "score")
     stored.write.parquet(f"{folder}/embeddings.parquet")
     quantized = [(key, [math.floor(256 * x) for x in vector]) for key, vector in usable]
@@ -70,7 +74,9 @@ def test_odd_vectors_take_no_part_or_are_padded(spark, folder):
 
 def test_integer_scores_are_exact_beyond_doubles_and_never_wrap_around(spark):
     rows = [(0, [2**30, 1]), (1, [2**30, 0]), (2, [2**30, 1]), (3, [2**30, 2])]
-    assert_same_rows(top_inner_products(vectors_of(spark, rows), vectors_of(spark, rows), 2), brute_force(rows, rows, 2))
+    assert_same_rows(
+        top_inner_products(vectors_of(spark, rows), vectors_of(spark, rows), 2), brute_force(rows, rows, 2)
+    )
     huge = vectors_of(spark, [(0, [2**40]), (1, [2**40])])
     with pytest.raises(Exception, match="too long for integer scores"):
         top_inner_products(huge, huge, 1).collect()

@@ -24,7 +24,8 @@ def brute_force(texts: dict[int, str | None], width: int, threshold: float) -> l
         if shared and shared / (len(sets[one]) + len(sets[other]) - shared) >= threshold:
             links[one], links[other] = links[one] + 1, links[other] + 1
             low, high = sorted([classes[one], classes[other]])
-            classes = {key: low if label == high else label for key, label in classes.items()} if low < high else classes
+            if low < high:
+                classes = {key: low if label == high else label for key, label in classes.items()}
     return [(key, classes[key], links[key]) for key in texts]
 
 
@@ -40,7 +41,7 @@ def test_the_stored_documents_match_sql(spark, small_data_dir):
 
 
 @pytest.mark.parametrize(("width", "threshold", "block_documents"), [(5, 0.8, 12), (2, 0.5, 500)])
-def test_families_chains_and_pairs_at_the_threshold_equal_brute_force(spark, configure, width, threshold, block_documents):
+def test_families_chains_and_borderline_pairs_equal_brute_force(spark, configure, width, threshold, block_documents):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     draw = random.Random(5)
     parent, passage, long = prose(draw, 120), prose(draw, 40), prose(draw, 20_000)
@@ -80,7 +81,9 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(7), 60)
-    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (9, text), (None, text), (4, None), (5, None), (6, "other")]
+    rows = [
+        (3, text), (2, f"{text} more"), (2, f"{text} more"), (9, text), (None, text), (4, None), (5, None), (6, "other")
+    ]
     kept = drop_near_duplicates(with_clashing_columns(corpus(spark, rows), "class_id"))
     assert_carried(kept)
     assert_same_rows(kept.select("doc_id", "class_id"), [(key, "class_id") for key in (2, 2, None, 4, 5, 6)])

@@ -46,17 +46,21 @@ def test_the_stored_documents_get_their_targets(spark, data_dir):
 
 
 def test_odd_rows_and_sources_that_fill_up_one_after_another(spark, as_if_large):
-    sources = ["hot", None, "", "Z", "é", "🙂", "Ｘ"]
-    rows = [(number, "w " * words, source) for number, (words, source) in enumerate(zip([900, 1, 3, 20, 60, 90, 120], sources))]
+    sizes = {"hot": 900, None: 1, "": 3, "Z": 20, "é": 60, "🙂": 90, "Ｘ": 120}
+    rows = [(number, "w " * words, source) for number, (source, words) in enumerate(sizes.items())]
     rows += [(100 + number, text, "hot") for number, text in enumerate(ODD_TEXTS)] * 2
     rows += [(None, "no id", "Z"), (200, None, "wordless")]
-    planned = plan_mix(with_clashing_columns(corpus(spark, rows), "size", "target", "copies"), cyclic_weights([1, 2, 3]))
+    planned = plan_mix(
+        with_clashing_columns(corpus(spark, rows), "size", "target", "copies"), cyclic_weights([1, 2, 3])
+    )
     assert_planned(planned, rows)
     assert_carried(emit_copies(planned))
 
 
 def test_emitted_words_come_near_the_targets_however_the_rows_are_partitioned(spark):
-    docs = corpus(spark, [(number, "a b c", ["hot", "hot", "hot", None, "unwanted"][number % 5]) for number in range(10_000)])
+    docs = corpus(
+        spark, [(number, "a b c", ["hot", "hot", "hot", None, "unwanted"][number % 5]) for number in range(10_000)]
+    )
     weigh = named_weights({"hot": 1, None: 1})
     mixed = tuples(emit_copies(plan_mix(docs, weigh)).select("source", "doc_id", "copy"))
     assert Counter(row[0] for row in mixed) == pytest.approx({"hot": 5_000, None: 5_000}, rel=0.02)

@@ -92,7 +92,9 @@ def _candidates(docs: DataFrame, repository: str, owner: str, detectors: Sequenc
     of the matches and of the gaps between them. Each window holds the matches of one text.
     """
     texts = docs.select("doc_id", "text", F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner"))
-    found = [F.regexp_extract_all("text", F.lit(each.pattern), 0).alias(f"found_{n}") for n, each in enumerate(detectors)]
+    found = [
+        F.regexp_extract_all("text", F.lit(each.pattern), 0).alias(f"found_{n}") for n, each in enumerate(detectors)
+    ]
     # Behind a generator, the patterns are not copied into the filters that follow.
     searched = texts.select("*", F.inline(F.array(F.struct(*found))))
     any_found = reduce(operator.or_, [F.size(f"found_{n}") > 0 for n in range(len(detectors))])

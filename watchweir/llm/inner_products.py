@@ -80,7 +80,8 @@ def top_inner_products(
 
     floored = queries.mapInArrow(add_floors, f"vec_id long, embedding array<{number}>, length double, floor double")
     query_blocks = max(math.ceil(query_rows * width / block_components), 1)
-    vector_blocks = max(math.ceil(vector_rows * width / block_components), context.defaultParallelism // query_blocks, 1)
+    enough_for_all_cores = math.ceil(context.defaultParallelism / query_blocks)
+    vector_blocks = max(math.ceil(vector_rows * width / block_components), enough_for_all_cores)
     blocks = {"query_block": query_blocks, "vector_block": vector_blocks}
     best = _dealt(floored, "query_block", "vector_block", blocks).groupBy(*blocks).cogroup(
         _dealt(vectors, "vector_block", "query_block", blocks).groupBy(*blocks)

@@ -44,7 +44,8 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray) -> Network:
     for label in (0, 1):
         is_calibration[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1::_CALIBRATION_EVERY]] = True
     network = _trained(inputs[~is_calibration], labels[~is_calibration])
-    return network._replace(temperature=best_temperature(network.logits(inputs[is_calibration]), labels[is_calibration]))
+    temperature = best_temperature(network.logits(inputs[is_calibration]), labels[is_calibration])
+    return network._replace(temperature=temperature)
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

@@ -39,8 +39,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_0
         return pa.array(list(_pooled_texts(shared.value, texts)), pa.list_(pa.float64()))
 
     sample = labelled_sample(docs, labels, rows_per_class)
-    examples = sample.rows.select("draw", F.xxhash64("text").alias("tie"), "label", pool("text").alias("inputs")).toArrow()
-    examples = examples.sort_by([("draw", "ascending"), ("tie", "ascending")])
+    examples = sample.rows.select("draw", F.xxhash64("text").alias("tie"), "label", pool("text").alias("inputs"))
+    examples = examples.toArrow().sort_by([("draw", "ascending"), ("tie", "ascending")])
     inputs = np.asarray(pc.list_flatten(examples["inputs"])).reshape(-1, POOLED_WIDTH)
     has_tokens = inputs.any(axis=1)
     inputs, classes = inputs[has_tokens], examples["label"].to_numpy()[has_tokens]

@@ -80,10 +80,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, on components in 256ths."""
+
     def quantized(component: Column) -> Column:
         return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * 256))
 
-    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
+    stored = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = stored.withColumn("embedding", F.transform("embedding", quantized))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
@@ -112,7 +114,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(findings, lambda each: each[field].isin(*values))
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"])), ",")
+        spans = F.transform(some, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
+        return F.array_join(spans, ",")
 
     return docs.select("doc_id").join(per_document, "doc_id", "left").select(
         "doc_id",
@@ -152,7 +155,7 @@ WITH texts AS (
     FROM texts JOIN (SELECT DISTINCT len(words) AS n FROM windows) ON n <= len(w) WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT position) AS n_hit, list_sort(list_distinct(list(item))) AS items
-    FROM (SELECT doc_id, item, unnest(range(start, start + len(words))) AS position FROM runs JOIN windows USING (words))
+    FROM (SELECT *, unnest(range(start, start + len(words))) AS position FROM runs JOIN windows USING (words))
     GROUP BY doc_id
 )
 SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

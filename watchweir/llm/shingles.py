@@ -45,8 +45,8 @@ class MinHashPlan(NamedTuple):
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The least value of a non-empty set under each hash function."""
         short, step = (shingles >> 32).astype(np.uint32), max(_CELLS_AT_ONCE // len(self.multipliers) // 8, 1)
-        parts = [np.outer(short[first:first + step], self.multipliers).min(axis=0) for first in range(0, len(short), step)]
-        return np.minimum.reduce(parts)
+        parts = [short[first:first + step] for first in range(0, len(short), step)]
+        return np.minimum.reduce([np.outer(part, self.multipliers).min(axis=0) for part in parts])
 
     def band_keys(self, signature: np.ndarray) -> np.ndarray:
         """One 64-bit key per band; keys of different bands do not meet."""

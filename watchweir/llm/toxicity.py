@@ -86,7 +86,9 @@ def train_toxicity(
 
     learner = F.pmod(F.xxhash64(F.lit("learner"), "doc_id"), F.lit(text_bytes // learner_bytes + 1))
     learned = rows.withColumn("learner", learner).groupBy("learner").applyInArrow(learn, "feature long, weight double")
-    averaged = learned.groupBy("feature").agg(F.sum(F.col("weight").cast("decimal(28,12)")).cast("double").alias("weight"))
+    # Unlike doubles, decimals add up the same in any order.
+    total = F.sum(F.col("weight").cast("decimal(28,12)")).cast("double")
+    averaged = learned.groupBy("feature").agg(total.alias("weight"))
     kept = averaged.orderBy(F.desc(F.abs("weight")), "feature").limit(max_weights).toArrow()
     features = kept["feature"].to_numpy().view(np.uint64)
     order = np.argsort(features)

@@ -77,7 +77,8 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             on_right = (on_left + 1) % DIMENSIONS
         for rows in map(_token_rows, raw_texts(batch["text"])):
             own = rows[:, None] * DIMENSIONS
-            cells = np.concatenate([own[1:] + on_left.take(rows[:-1], axis=0), own[:-1] + on_right.take(rows[1:], axis=0)])
+            from_left, from_right = on_left.take(rows[:-1], axis=0), on_right.take(rows[1:], axis=0)
+            cells = np.concatenate([own[1:] + from_left, own[:-1] + from_right])
             np.add.at(sums, cells.ravel(), np.tile(_SIGNS, len(cells)))
     if sums is not None:
         yield pa.record_batch({"slice": np.arange(_SLICES), "sums": [packed(part) for part in np.split(sums, _SLICES)]})
