@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from tests.llm.corpus import prose
-from watchweir.llm.hashing import BASE, window_hashes, word_hashes
+from watchweir.llm.hashing import BASE, token_hashes, window_hashes, word_hashes
 
 
 @pytest.mark.parametrize(("words", "width"), [(0, 1), (4, 5), (5, 5), (300, 1), (300, 20)])
@@ -16,3 +17,11 @@ def test_the_rolling_hash_equals_the_polynomial_of_each_window(words, width):
         for start in range(words - width + 1)
     ]
     assert window_hashes(hashes, width).tolist() == expected
+
+
+@pytest.mark.parametrize(("with_marks", "pattern"), [(False, "[abé7]+"), (True, "[abé7]+|[!_]+|[“¿。🙂]")])
+def test_tokens_hash_alike_exactly_if_they_are_alike(with_marks, pattern):
+    text = "".join(random.Random(2).choices("aaaaaaaaaaaaaaaaaaaabé7 \n!_“¿。🙂", k=50_000))
+    tokens, hashes = re.findall(pattern, text), token_hashes(text.encode(), with_marks).tolist()
+    assert len(set(zip(tokens, hashes, strict=True))) == len(set(tokens)) == len(set(hashes))
+    assert max(map(len, tokens)) > 16 and not len(token_hashes(b"", with_marks))

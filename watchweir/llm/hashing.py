@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -11,6 +13,14 @@ import xxhash
 # Odd 64-bit bases of two independent Rabin-Karp hashes.
 BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
+_SPACE, _LETTER, _MARK = range(3)
+_KIND_OF_BYTE = bytes(
+    _SPACE if byte <= 0x20 else _MARK if chr(byte) in string.punctuation else _LETTER for byte in range(256)
+)
+# In UTF-8: Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
+_WIDE_MARK = re.compile(rb"(?s)\xc2.|\xe2..|\xe3\x80.|\xf0\x9f..")
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def raw_texts(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, one at a time; null is empty."""
@@ -33,6 +43,24 @@ def word_hashes(words: Sequence[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def token_hashes(text: bytes, with_marks: bool) -> np.ndarray:
+    """A 64-bit hash of each run of letters and digits and, ``with_marks``, of each run of punctuation.
+
+    No Python object is made for a token of up to 16 bytes: it is loaded as two integers, which are mixed.
+    """
+    padded = b" " + _WIDE_MARK.sub(rb" \g<0> " if with_marks else b" ", text) + b" " * 16
+    kinds = np.frombuffer(padded.translate(_KIND_OF_BYTE), np.uint8)
+    borders = run_starts(kinds)
+    is_token = kinds[borders] != _SPACE if with_marks else kinds[borders] == _LETTER
+    starts, lengths = borders[is_token], np.diff(borders)[is_token[:-1]]
+    from_each_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    hashes = _mixed(from_each_byte[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    hashes = _mixed(hashes + (from_each_byte[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")))
+    for long in np.flatnonzero(lengths > 16).tolist():
+        hashes[long] = xxhash.xxh3_64_intdigest(padded[starts[long]:starts[long] + lengths[long]])
+    return hashes
+
+
 def window_hashes(words: np.ndarray, width: int, base: int = BASE) -> np.ndarray:
     """The Rabin-Karp hash of every run of ``width`` hashed words, at a constant cost per window.
 
@@ -62,3 +90,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod()
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble in which every bit affects all others."""
+    for odd in (BASE, OTHER_BASE):
+        values = (values ^ (values >> 32)) * np.uint64(odd)
+    return values ^ (values >> 32)

@@ -9,7 +9,6 @@ Only those few are broadcast, and scoring is one pass over the corpus without a
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchweir.llm.hashing import BASE, OTHER_BASE, decoded, raw_texts, run_starts, sorted_distinct, word_hashes
+from watchweir.llm.hashing import BASE, OTHER_BASE, decoded, raw_texts, run_starts, sorted_distinct, token_hashes
 from watchweir.llm.training import labelled_sample, sigmoid
+from watchweir.operators.ranking import top_k
 from watchweir.workspace import materialize
 
-_WORD = re.compile(r"\w+")
 # How far apart the words of a pair lie: 1 is a bigram, and more is a skip-gram.
 _DISTANCES = (1, 2, 3)
 # The feature that every text has.
@@ -62,37 +61,31 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = 20_000,
     settings: Ftrl = Ftrl(),
-    learner_bytes: int = 12_000_000,
-    max_weights: int = 1_000_000,
+    learner_bytes: int = 10_000_000,
+    max_weights: int = 200_000,
 ) -> ToxicityModel:
     """Fit a model on the :func:`labelled_sample` of at most ``rows_per_class`` toxic and clean documents.
 
-    The sample is dealt by hash to parallel learners of about ``learner_bytes`` of text each, and
-    Spark averages their weights. The model keeps the ``max_weights`` largest, which bounds the
-    broadcast at 16 MB; the L1 term normally leaves far fewer. Without a toxic example every text scores 0.
+    The sample has far too many features for one process, so it is dealt by hash to parallel learners
+    of about ``learner_bytes`` of text each. A last learner then sees the whole sample, reduced to the
+    features to which any of them gave a weight. At most the ``max_weights`` heaviest go on, which
+    bounds the broadcast; the L1 term normally leaves far fewer. Without a toxic example every text scores 0.
     """
     sample = labelled_sample(docs, labels, rows_per_class)
     rows = materialize(sample.rows)
     text_bytes, toxic_rows = rows.agg(F.sum(F.octet_length("text")), F.sum("label")).first()
     if not toxic_rows:
         return ToxicityModel(_INTERCEPT, np.zeros(1), -math.inf)
+    selected = _selected_features(rows, text_bytes // learner_bytes + 1, settings, max_weights)
 
-    def learn(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by([("draw", "ascending"), ("text", "ascending")])
-        texts = [text_features(text) for text in raw_texts(examples["text"])]
-        features, weights = fit_ftrl(texts, examples["label"].to_pylist(), settings)
-        share = sum(examples["label"].to_pylist()) / toxic_rows
-        return pa.table({"feature": features.view(np.int64), "weight": weights * share})
+    @F.arrow_udf("binary")
+    def reduced(texts: pa.Array) -> pa.Array:
+        found = [_positions(selected, text_features(text)).astype(np.int32).tobytes() for text in raw_texts(texts)]
+        return pa.array(found, pa.binary())
 
-    learner = F.pmod(F.xxhash64(F.lit("learner"), "doc_id"), F.lit(text_bytes // learner_bytes + 1))
-    learned = rows.withColumn("learner", learner).groupBy("learner").applyInArrow(learn, "feature long, weight double")
-    # Unlike doubles, decimals add up the same in any order.
-    total = F.sum(F.col("weight").cast("decimal(28,12)")).cast("double")
-    averaged = learned.groupBy("feature").agg(total.alias("weight"))
-    kept = averaged.orderBy(F.desc(F.abs("weight")), "feature").limit(max_weights).toArrow()
-    features = kept["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(features)
-    return ToxicityModel(features[order], kept["weight"].to_numpy()[order], sample.logit_shift)
+    examples = sorted(rows.select("draw", "label", reduced("text")).collect())
+    texts = [selected[np.frombuffer(positions, np.int32)] for _, _, positions in examples]
+    return ToxicityModel(*fit_ftrl(texts, [example.label for example in examples], settings), sample.logit_shift)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -116,7 +109,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
 
 def text_features(text: bytes) -> np.ndarray:
     """The different hashed features of a text, in ascending order."""
-    words = word_hashes(_WORD.findall(decoded(text).lower()))
+    words = token_hashes(decoded(text).lower().encode(), with_marks=False)
     pairs = [
         words[:-distance] * np.uint64(BASE) + words[distance:] * np.uint64(OTHER_BASE) + np.uint64(distance)
         for distance in _DISTANCES
@@ -151,6 +144,20 @@ def fit_ftrl(texts: Sequence[np.ndarray], labels: Sequence[int], settings: Ftrl)
     return features[weights != 0], weights[weights != 0]
 
 
+def _selected_features(rows: DataFrame, learners: int, settings: Ftrl, max_weights: int) -> np.ndarray:
+    def learn(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("draw", "ascending"), ("text", "ascending")])
+        texts = [text_features(text) for text in raw_texts(examples["text"])]
+        features, weights = fit_ftrl(texts, examples["label"].to_pylist(), settings)
+        return pa.table({"feature": features.view(np.int64), "weight": np.abs(weights)})
+
+    dealt = rows.withColumn("learner", F.pmod(F.xxhash64(F.lit("learner"), "doc_id"), F.lit(learners)))
+    learned = dealt.groupBy("learner").applyInArrow(learn, "feature long, weight double")
+    weights = learned.groupBy("feature").agg(F.max("weight").alias("weight"))
+    heaviest = top_k(weights, "weight", ["feature"], max_weights)
+    return sorted_distinct(np.append(_INTERCEPT, heaviest.toArrow()["feature"].to_numpy().view(np.uint64)))
+
+
 def _feature_values(examples: Sequence[tuple[np.ndarray, int]], features: int, smoothing: float) -> np.ndarray:
     """What each feature counts for where it is present: its log-count ratio (Wang and Manning, 2012), if positive.
 
