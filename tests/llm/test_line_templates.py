@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, assert_carried, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, dicts, stored_rows
 from watchweir.llm import queries
-from watchweir.llm.line_templates import TemplateTree, _mine_part, remove_template_lines
+from watchweir.llm.line_templates import TemplateTree, _mine_part, _parsed, remove_template_lines
 
 
 def plain_groups(lines: list[tuple], similarity: float) -> set[frozenset]:
@@ -37,6 +37,11 @@ def test_indexed_mining_equals_comparing_with_every_template(width, kinds, simil
     assert set(map(frozenset, groups.values())) == plain_groups(lines, similarity) != set()
 
 
+def test_lines_share_a_leaf_only_if_length_and_leading_tokens_agree():
+    lines = [f"{first} {second}" + " x" * rest for first in "aeyAEY" for second in "aeoy" for rest in range(300)]
+    assert len({leaf for _, _, leaf, _, _ in _parsed(0, "\n".join(lines).encode(), 2)}) == len(lines)
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(leaf_lines=25)], ids=["whole leaves", "crowded leaves"])
 def test_templates_with_variable_words_and_numbers_go_and_prose_stays(spark, as_if_large, tree):
     draw, rows, expected = random.Random(9), [], []
@@ -46,8 +51,11 @@ def test_templates_with_variable_words_and_numbers_go_and_prose_stays(spark, as_
 
     for number in range(100):
         own = [prose(draw, draw.randrange(8, 30)), "", f"Posted by {prose(draw, 9)}", f"{number} 2.5 {number}%"]
-        own += [f"Rare notice for {name()} alone to read"] * (number < 4) + ["said twice in one text"] * 9 * (number == 0)
-        boilerplate = [f"Posted by {name()} on 2025-06-{number} in the forum of {name()} today", " All\trights reserved.\r"]
+        own += [f"Rare notice for {name()} alone to read"] * (number < 4)
+        own += ["said twice in one text"] * 9 * (number == 0)
+        boilerplate = [
+            f"Posted by {name()} on 2025-06-{number} in the forum of {name()} today", " All\trights reserved.\r"
+        ]
         boilerplate += [f"{number} readers liked this", *[f"Thanks to {name()} for the fine photo"] * (number < 5)]
         rows.append((number, "\n".join([boilerplate[0], *own, *boilerplate[1:]])))
         expected.append((number, "\n".join(own), len(own) + len(boilerplate), len(boilerplate)))

@@ -89,7 +89,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, tree: TemplateTree
         return _batches(rows, _LINES)
 
     lines = materialize(identified_texts(docs).mapInArrow(parse, from_arrow_schema(_LINES)))
-    assigned = lookup(lines.select("doc_id", "line", "shape"), materialize(_mined(lines, min_documents, tree)), ["shape"], "left")
+    mined = materialize(_mined(lines, min_documents, tree))
+    assigned = lookup(lines.select("doc_id", "line", "shape"), mined, ["shape"], "left")
     assigned = assigned.select("doc_id", "line", F.coalesce("template", "shape").alias("template"))
     spread = assigned.groupBy("template").agg(F.count_distinct("doc_id").alias("n_documents"))
     return lookup(assigned, spread.where(F.col("n_documents") >= min_documents), ["template"])
@@ -104,7 +105,8 @@ def _parsed(doc_id: int, text: bytes, leading: int) -> Iterator[tuple]:
             tokens, depth = (tokens, len(tokens)) if set(masked) == {_VARIABLE} else (masked, leading)
         if tokens:
             codes = np.maximum(word_hashes(tokens[depth:]).astype(np.uint16), 1)
-            yield doc_id, number, _hash(b" ".join(tokens[:depth]), len(tokens)), _hash(b" ".join(tokens)), codes.tobytes()
+            leaf, shape = (_hash(len(tokens), b" ".join(part)) for part in (tokens[:depth], tokens))
+            yield doc_id, number, leaf, shape, codes.tobytes()
 
 
 def _mined(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
@@ -151,12 +153,12 @@ def _mine_part(rows: Sequence[tuple], similarity: float) -> Iterator[tuple[int,
                 founders[field].append(line)
     for founder, merged in members.items():
         if len(merged) > 1:
-            template = _hash(templates[founder].tobytes(), leaves[0])
+            template = _hash(leaves[0], templates[founder].tobytes())
             yield from ((shape, template) for shape in merged)
 
 
-def _hash(content: bytes, seed: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(content, seed % 2**64) - 2**63
+def _hash(number: int, content: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(b"%d %b" % (number, content)) - 2**63
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
