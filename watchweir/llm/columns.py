@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The rows of a Bloom filter, each with 64 bits. They bound its broadcast at 64 MB.
+_FILTER_WORDS = 1 << 22
 
 
 def word_count(text: str = "text") -> Column:
@@ -42,6 +44,30 @@ def with_facts(rows: DataFrame, facts: DataFrame, key: str, use: Callable[[DataF
     return use(joined, F.col(holder)).drop(other, holder)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join as growing with the corpus, so that it is hashed by partition at every size.
+
+    Spark would broadcast it by its compressed size while that is small, and later sort the larger side.
+    """
+    return table.hint("shuffle_hash")
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` of the rows that have both, which are those that corpus-wide statistics count."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).dropna()
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key`` may be in ``wanted``, and those whose key surely is not, without a shuffle.
+
+    A join on the key then has to move only the first. The sieve is a Bloom filter of a fixed size,
+    which lets ever more rows through beyond some hundred million keys but never loses one.
+    """
+    mixed = F.xxhash64(F.col(key).cast("long"))
+    word = F.pmod(F.shiftright(mixed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), mixed.bitwiseAND(63).cast("int"))
+    number, bits = spare_name(rows, "_word"), spare_name(rows, "_bits")
+    words = wanted.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(bits))
+    probed = rows.join(F.broadcast(words), word == F.col(number), "left")
+    may_be_wanted = F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
+    return probed.where(may_be_wanted).drop(number, bits), probed.where(~may_be_wanted).drop(number, bits)

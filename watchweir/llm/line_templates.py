@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from watchweir.llm.columns import identified_texts, spare_name, with_facts
+from watchweir.llm.columns import growing, identified_texts, sieve, spare_name, with_facts
 from watchweir.llm.hashing import raw_documents, word_hashes
 from watchweir.operators.joins import lookup
 from watchweir.operators.running import RunningSum, with_running
@@ -72,7 +72,7 @@ def remove_template_lines(docs: DataFrame, min_documents: int = 5, tree: Templat
             "removed_lines": removed,
         }).drop(name)
 
-    return with_facts(docs, dropped, "doc_id", cut)
+    return with_facts(docs, growing(dropped), "doc_id", cut)
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 5, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -90,10 +90,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, tree: TemplateTree
 
     lines = materialize(identified_texts(docs).mapInArrow(parse, from_arrow_schema(_LINES)))
     mined = materialize(_mined(lines, min_documents, tree))
-    assigned = lookup(lines.select("doc_id", "line", "shape"), mined, ["shape"], "left")
+    assigned = lookup(lines.select("doc_id", "line", "shape"), growing(mined), ["shape"], "left")
     assigned = assigned.select("doc_id", "line", F.coalesce("template", "shape").alias("template"))
     spread = assigned.groupBy("template").agg(F.count_distinct("doc_id").alias("n_documents"))
-    return lookup(assigned, spread.where(F.col("n_documents") >= min_documents), ["template"])
+    return lookup(assigned, growing(spread.where(F.col("n_documents") >= min_documents)), ["template"])
 
 
 def _parsed(doc_id: int, text: bytes, leading: int) -> Iterator[tuple]:
@@ -112,8 +112,9 @@ def _parsed(doc_id: int, text: bytes, leading: int) -> Iterator[tuple]:
 def _mined(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """``(shape, template)`` for the lines that were merged with different ones."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("shape") < F.max("shape")).alias("varies"))
-    promising = leaves.where(F.col("varies") & (F.col("lines") >= min_documents)).select("leaf")
-    shapes = lookup(lines.select("leaf", "shape", "tokens"), promising, ["leaf"], "left_semi").distinct()
+    # Mining other leaves as well does no harm, so an inexact filter will do.
+    promising, _ = sieve(lines, leaves.where(F.col("varies") & (F.col("lines") >= min_documents)), "leaf")
+    shapes = promising.select("leaf", "shape", "tokens").distinct()
     ranked = with_running(shapes.withColumn("one", F.lit(1)), ["leaf"], ["tokens", "shape"], place=RunningSum("one"))
     parts = ranked.select("leaf", F.floor((F.col("place") - 1) / tree.leaf_lines).alias("part"), "shape", "tokens")
 
