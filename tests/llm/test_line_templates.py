@@ -42,7 +42,9 @@ def test_lines_share_a_leaf_only_if_length_and_leading_tokens_agree():
     assert len({leaf for _, _, leaf, _, _ in _parsed(0, "\n".join(lines).encode(), 2)}) == len(lines)
 
 
-@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(leaf_lines=25)], ids=["whole leaves", "crowded leaves"])
+@pytest.mark.parametrize(
+    "tree", [TemplateTree(), TemplateTree(part_tokens=225)], ids=["whole leaves", "crowded leaves"]
+)
 def test_templates_with_variable_words_and_numbers_go_and_prose_stays(spark, as_if_large, tree):
     draw, rows, expected = random.Random(9), [], []
 

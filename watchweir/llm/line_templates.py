@@ -6,7 +6,7 @@ which the two differ become variable. Templates that recur across documents are
 
 Spark's shuffle is the tree: a line's path is its key. Mining sees each different line once, as two
 bytes per token. A crowded leaf is cut along the order of its further tokens, like a deeper tree,
-so that no task mines more than a bounded number of lines together.
+so that no task mines more than a bounded number of tokens together.
 """
 
 from __future__ import annotations
@@ -41,11 +41,15 @@ _MINED = pa.schema([("shape", pa.int64()), ("template", pa.int64())])
 
 
 class TemplateTree(NamedTuple):
-    """``similarity`` is the share of the tokens after the ``leading_tokens`` that a template must keep fixed."""
+    """``similarity`` is the share of the tokens after the ``leading_tokens`` that a template must keep fixed.
+
+    A leaf is mined in parts of about ``part_tokens``. Every line is in one of them, and equal
+    templates from different parts are counted as one.
+    """
 
     leading_tokens: int = 2
     similarity: float = 0.6
-    leaf_lines: int = 20_000
+    part_tokens: int = 200_000
 
 
 def remove_template_lines(docs: DataFrame, min_documents: int = 5, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -115,8 +119,9 @@ def _mined(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFram
     # Mining other leaves as well does no harm, so an inexact filter will do.
     promising, _ = sieve(lines, leaves.where(F.col("varies") & (F.col("lines") >= min_documents)), "leaf")
     shapes = promising.select("leaf", "shape", "tokens").distinct()
-    ranked = with_running(shapes.withColumn("one", F.lit(1)), ["leaf"], ["tokens", "shape"], place=RunningSum("one"))
-    parts = ranked.select("leaf", F.floor((F.col("place") - 1) / tree.leaf_lines).alias("part"), "shape", "tokens")
+    sized = shapes.withColumn("size", F.octet_length("tokens") / 2)
+    ranked = with_running(sized, ["leaf"], ["tokens", "shape"], filled=RunningSum("size"))
+    parts = ranked.select("leaf", F.ceil(F.col("filled") / tree.part_tokens).alias("part"), "shape", "tokens")
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
