@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -117,12 +117,13 @@ def write_text_files(
         task_files.write_files, folder=path, extension=file_format, rows_per_file=rows_per_file, framing=framing
     )
     with unfinished_export(spark, path):
-        report = materialize(texts.mapInArrow(write, "path string, size_bytes long"))
-        if not small_files and report.isEmpty():
+        files, counted = texts.mapInArrow(write, "path string, size_bytes long"), Observation()
+        report = materialize(files.observe(counted, F.count("*").alias("files")))
+        if not small_files and not counted.get["files"]:
             small_files[f"empty.{file_format}"] = framing.when_empty
         for name, text in small_files.items():
             written = filesystem.write_small_file(spark, f"{path}/{name}", text)
-            report = report.union(spark.range(1).select(*map(F.lit, written)))
+            report = report.union(spark.range(1, numPartitions=1).select(*map(F.lit, written)))
     return report
 
 

@@ -50,7 +50,9 @@ def list_folders(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator
         for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
             store, inner = stores.locate(folder)
             root = folder.removesuffix(inner)
-            for some in batched(store.get_file_info(fs.FileSelector(inner, recursive=recursive)), 10_000):
+            # A running job may remove its temporary sub-folders at any moment.
+            selector = fs.FileSelector(inner, recursive=recursive, allow_not_found=recursive)
+            for some in batched(store.get_file_info(selector), 10_000):
                 rows = [(root + each.path, each.type == fs.FileType.Directory, each.size, each.mtime) for each in some]
                 yield pa.record_batch(list(map(list, zip(*rows))), LISTING)
 

@@ -92,10 +92,12 @@ class TableJob(StreamJob):
     output_mode = "update"
     schema: T.StructType
     keys: Sequence[str]
+    # Raise this, before the first run, to several times the keys in a batch if the table is much larger than that.
+    parts = 64
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys, parts=self.parts)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(batch, number)
