@@ -9,7 +9,8 @@ times the corpus. Windows travel instead in compressed *packs* of about nine byt
    stay large, one shuffle fans out to a bounded number of buckets, and a corpus that needs more
    repeats the first two steps on each bucket. Two shuffles suffice for 500 TB.
 3. A final bucket fits in memory and is counted whole.
-4. Each document gathers the starts of its repeated windows and merges them into maximal intervals.
+4. Repeated windows return to their documents in the same way, as packs of intervals dealt by document
+   id. They are merged wherever they meet, and are maximal after the last shuffle.
 
 Windows count as equal if one 64-bit hash agrees and a second one chose the same bucket. Even at
 100 TB, that mistakes about one window in a billion.
@@ -18,26 +19,29 @@ Windows count as equal if one 64-bit hash agrees and a second one chose the same
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from watchweir.llm.columns import identified_texts, with_facts, with_fields
-from watchweir.llm.hashing import OTHER_BASE, raw_documents, raw_texts, run_starts, window_hashes, word_hashes
+from watchweir.llm.columns import growing, identified_texts, with_facts, with_fields
+from watchweir.llm.hashing import BASE, OTHER_BASE, raw_documents, raw_texts, run_starts, window_hashes, word_hashes
+from watchweir.llm.packing import packed, unpacked
 from watchweir.workspace import materialize
 
 BUCKET_BYTES = 8_000_000
 MAX_FAN_OUT = 8_192
 
-_BLOCK_WINDOWS = 1_000_000
-# A row holds either a pack of windows still to be counted, or one document's windows found to be repeats.
-_ROWS = pa.schema([("bucket", pa.int64()), ("pack", pa.binary()), ("doc_id", pa.int64()), ("starts", pa.list_(pa.int32()))])
+_BLOCK_ENTRIES = 1_000_000
+# An entry is a document id, a word number and a value: a window's hash or an interval's length.
+_PACKS = pa.schema([("bucket", pa.int64()), ("kind", pa.string()), ("places", pa.binary()), ("values", pa.binary())])
+_INTERVAL = pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())])
+_REMOVED = pa.schema([("doc_id", pa.int64()), ("removed", pa.list_(_INTERVAL))])
 _CUT = pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -60,9 +64,11 @@ def remove_repeats(
     def cut(rows: DataFrame, facts: Column) -> DataFrame:
         removed = F.coalesce(facts["removed"], F.array())
         pieces = F.arrow_udf(_cut_texts, from_arrow_type(_CUT)).asNondeterministic()("text", removed)
-        return with_fields(rows, pieces, _CUT.names).withColumns({"text": F.col("text").cast("string"), "removed": removed})
+        return with_fields(rows, pieces, _CUT.names).withColumns(
+            {"text": F.col("text").cast("string"), "removed": removed}
+        )
 
-    return with_facts(docs, intervals, "doc_id", cut)
+    return with_facts(docs, growing(intervals), "doc_id", cut)
 
 
 def repeated_intervals(
@@ -83,130 +89,133 @@ def repeated_intervals(
     shuffles = math.ceil(math.log(buckets, max_fan_out))
     fan_out = math.ceil(buckets ** (1 / shuffles))
 
-    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks((_hashed(*document, window) for document in raw_documents(batches)), _BLOCK_WINDOWS):
-            yield from _count(block, 0, fan_out)
-
-    rows = texts.mapInArrow(deal_texts, from_arrow_schema(_ROWS))
+    packs = texts.mapInArrow(partial(_hash_texts, window=window, fan_out=fan_out), from_arrow_schema(_PACKS))
     for further in [fan_out] * (shuffles - 1) + [0]:
-        rows = _count_buckets(rows, further)
-    starts = rows.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_set("starts"))).alias("starts"))
-    return starts.select("doc_id", _merged(F.col("starts"), window).alias("removed"))
-
-
-class _Windows(NamedTuple):
-    """Windows as parallel arrays; ``routes`` holds the random bits that choose their next bucket."""
-
-    hashes: np.ndarray
-    routes: np.ndarray
-    doc_ids: np.ndarray
-    starts: np.ndarray
+        packs = _in_buckets(packs, "windows", partial(_count, window=window, fan_out=fan_out, further=further), further)
+    for _ in range(shuffles - 1):
+        packs = _in_buckets(packs, "intervals", partial(_deal_intervals, fan_out=fan_out), fan_out)
+    return _in_buckets(packs, "intervals", _by_document, 0, _REMOVED)
+
+
+def _hash_texts(batches: Iterator[pa.RecordBatch], window: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    waiting, entries = [], 0
+
+    def count_block() -> Iterator[pa.RecordBatch]:
+        waiting.sort(key=lambda document: document[0, 0])
+        block = _drained(waiting)
+        return _count(block[:3], 0, window, fan_out, fan_out, routing=block[3])
+
+    for doc_id, text in raw_documents(batches):
+        words = word_hashes(text.split())
+        if (windows := len(words) - window + 1) > 0:
+            hashes = [window_hashes(words, window, base).view(np.int64) for base in (BASE, OTHER_BASE)]
+            waiting.append(np.array([np.full(windows, doc_id), np.arange(windows), *hashes]))
+            entries += windows
+        if entries >= _BLOCK_ENTRIES:
+            yield from count_block()
+            entries = 0
+    if waiting:
+        yield from count_block()
 
-    def take(self, chosen: np.ndarray | slice) -> _Windows:
-        return _Windows(*[column[chosen] for column in self])
 
+def _in_buckets(
+    packs: DataFrame,
+    kind: str,
+    step: Callable[[np.ndarray, int], Iterator[pa.RecordBatch]],
+    further: int,
+    schema: pa.Schema = _PACKS,
+) -> DataFrame:
+    """Apply ``step`` to each bucket's entries of one kind: block by block if it is split ``further``, else whole.
 
-def _hashed(doc_id: int, text: bytes, window: int) -> _Windows:
-    words = word_hashes(text.split())
-    hashes = window_hashes(words, window)
-    routes = (window_hashes(words, window, OTHER_BASE) >> 32).astype(np.uint32)
-    return _Windows(hashes, routes, np.full(len(hashes), doc_id, np.int64), np.arange(len(hashes), dtype=np.int32))
+    Packs of the other kind pass through.
+    """
 
+    def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, entries = [], 0
+        for batch in batches:
+            own = batch.filter(pc.equal(batch["kind"], kind))
+            if len(own) < len(batch):
+                yield batch.filter(pc.not_equal(batch["kind"], kind)).cast(_PACKS)
+            for places, values in zip(raw_texts(own["places"]), raw_texts(own["values"])):
+                steps = unpacked(places).reshape(2, -1)
+                waiting.append(np.vstack([steps.cumsum(axis=1), np.frombuffer(values, np.int64)]))
+                entries += waiting[-1].shape[1]
+                if further and entries >= _BLOCK_ENTRIES:
+                    yield from step(_drained(waiting), key[0].as_py())
+                    entries = 0
+        if waiting:
+            yield from step(_drained(waiting), key[0].as_py())
 
-def _blocks(pieces: Iterable[_Windows], size: float) -> Iterator[_Windows]:
-    """Join consecutive pieces until they hold ``size`` windows."""
-    waiting, windows = [], 0
-    for piece in pieces:
-        if len(piece.hashes):
-            waiting.append(piece)
-            windows += len(piece.hashes)
-        if windows >= size:
-            yield _drained(waiting)
-            windows = 0
-    if waiting:
-        yield _drained(waiting)
+    return packs.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
 
 
-def _drained(pieces: list[_Windows]) -> _Windows:
-    joined = _Windows(*map(np.concatenate, zip(*pieces)))
+def _drained(pieces: list[np.ndarray]) -> np.ndarray:
+    joined = np.concatenate(pieces, axis=1)
     pieces.clear()
     return joined
 
 
-def _count_buckets(rows: DataFrame, fan_out: int) -> DataFrame:
-    """Count each bucket block by block and deal it into ``fan_out`` smaller ones, or count it whole for 0."""
-
-    def count_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, waiting, windows = key[0].as_py(), [], 0
-        for batch in batches:
-            yield batch.filter(batch["pack"].is_null()).cast(_ROWS)
-            for pack in raw_texts(batch["pack"].drop_null()):
-                waiting.append(_unpacked(pack, bucket))
-                windows += len(waiting[-1].hashes)
-                if fan_out and windows >= _BLOCK_WINDOWS:
-                    yield from _count(_drained(waiting), bucket, fan_out)
-                    windows = 0
-        if waiting:
-            yield from _count(_drained(waiting), bucket, fan_out)
-
-    return rows.groupBy("bucket").applyInArrow(count_bucket, rows.schema)
-
-
-def _count(block: _Windows, bucket: int, fan_out: int) -> Iterator[pa.RecordBatch]:
-    """Rows for the block's repeats, and packs of its other windows for the buckets below ``bucket``."""
-    block = block.take(np.lexsort((block.starts, block.doc_ids)))
-    is_repeat = _follows_an_equal_window(block)
-    first_child = (bucket + 1) * fan_out
-
-    repeats = block.take(is_repeat)
-    firsts = run_starts(repeats.doc_ids)
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(repeats.starts)), repeats.starts)
-    # Repeats only ride along with the packs, so any bucket will do that spreads them evenly.
-    carriers = first_child + (repeats.routes[firsts] + repeats.doc_ids[firsts]) % max(fan_out, 1)
-    yield pa.record_batch([carriers, pa.nulls(len(firsts), pa.binary()), repeats.doc_ids[firsts], starts], _ROWS)
-
-    if fan_out:
-        children = block.routes % fan_out
-        order = np.flatnonzero(~is_repeat)
-        order = order[np.argsort(children[order], kind="stable")]
-        firsts = run_starts(children[order])
-        packs = [_packed(block.take(chosen)) for chosen in np.split(order, firsts[1:])]
-        nothing = [pa.nulls(len(packs), _ROWS.field(name).type) for name in ("doc_id", "starts")]
-        yield pa.record_batch([first_child + children[order[firsts]].astype(np.int64), packs, *nothing], _ROWS)
-
-
-def _follows_an_equal_window(block: _Windows) -> np.ndarray:
-    """For windows in corpus order, whether the earliest one with the same hash lies somewhere else."""
-    order = np.argsort(block.hashes)
-    groups = run_starts(block.hashes[order])
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(order, groups), np.diff(groups, append=len(order)))
-    return (block.doc_ids != block.doc_ids[earliest]) | (block.starts != block.starts[earliest])
-
-
-def _packed(windows: _Windows) -> bytes:
-    """The hashes and the steps between positions, byte plane by byte plane so that their zeros compress away."""
-    steps = [np.diff(column.astype(np.int64), prepend=0) for column in (windows.doc_ids, windows.starts)]
-    table = np.stack([windows.hashes.view(np.int64), *steps], axis=1)
-    return zstandard.compress(table.view(np.uint8).T.tobytes(), 1)
-
-
-def _unpacked(pack: bytes, bucket: int) -> _Windows:
-    planes = np.frombuffer(zstandard.decompress(pack), np.uint8).reshape(24, -1)
-    hashes, id_steps, start_steps = planes.T.copy().view(np.int64).T
-    hashes = hashes.astype(np.uint64)
-    # Each bucket multiplies by another odd number, so its windows spread evenly once more.
-    routes = (hashes * np.uint64(pow(OTHER_BASE, bucket, 2**64)) >> 32).astype(np.uint32)
-    return _Windows(hashes, routes, id_steps.cumsum(), start_steps.cumsum().astype(np.int32))
-
-
-def _merged(starts: Column, window: int) -> Column:
-    """The maximal intervals that windows at the ascending ``starts`` cover."""
-    opening = F.filter(starts, lambda start, n: F.coalesce(start > F.get(starts, n - 1) + window, F.lit(True)))
-    closing = F.filter(starts, lambda start, n: F.coalesce(F.get(starts, n + 1) > start + window, F.lit(True)))
-    return F.zip_with(
-        opening, closing, lambda first, last: F.struct(first.alias("first_word"), (last + window).alias("end_word"))
-    )
+def _count(
+    block: np.ndarray, bucket: int, window: int, fan_out: int, further: int, routing: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Turn the windows that follow an equal one into intervals, and deal the others to ``further`` buckets."""
+    doc_ids, starts, hashes = block
+    order = np.argsort(hashes)
+    groups = run_starts(hashes[order])
+    sizes = np.diff(groups, append=len(order))
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+
+    def is_least(values: np.ndarray) -> np.ndarray:
+        return values == np.repeat(np.minimum.reduceat(values, np.cumsum(sizes) - sizes), sizes)
+
+    is_repeat = np.zeros(len(hashes), bool)
+    is_repeat[order] = ~is_least(np.where(is_least(doc_ids[order]), starts[order], np.iinfo(np.int64).max))
+    if is_repeat.any():
+        repeats = block.compress(is_repeat, axis=1)
+        repeats[2] = window
+        yield from _deal_intervals(repeats, 0, fan_out)
+    if further:
+        keys = hashes if routing is None else routing
+        yield _dealt(block, np.flatnonzero(~is_repeat), keys, "windows", bucket, further)
+
+
+def _deal_intervals(block: np.ndarray, bucket: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    merged = _merged(block)
+    yield _dealt(merged, np.arange(merged.shape[1]), merged[0], "intervals", bucket, fan_out)
+
+
+def _by_document(block: np.ndarray, _: int) -> Iterator[pa.RecordBatch]:
+    doc_ids, firsts, lengths = _merged(block)
+    documents = run_starts(doc_ids)
+    intervals = pa.StructArray.from_arrays([firsts, firsts + lengths], _INTERVAL.names)
+    removed = pa.ListArray.from_arrays([*documents, len(firsts)], intervals)
+    yield pa.record_batch([doc_ids[documents], removed], _REMOVED)
+
+
+def _merged(block: np.ndarray) -> np.ndarray:
+    """Join the intervals of each document that overlap or touch."""
+    # Laid out on one line with the documents far apart, all intervals merge in a single sweep.
+    doc_ids, documents = np.unique(block[0], return_inverse=True)
+    places = (documents << 32) + block[1]
+    firsts, ends = np.sort(places), np.sort(places + block[2])
+    is_gap = firsts[1:] > ends[:-1]
+    firsts, ends = firsts[np.append(True, is_gap)], ends[np.append(is_gap, True)]
+    return np.array([doc_ids[firsts >> 32], firsts & 0xFFFFFFFF, ends - firsts])
+
+
+def _dealt(
+    block: np.ndarray, chosen: np.ndarray, keys: np.ndarray, kind: str, bucket: int, fan_out: int
+) -> pa.RecordBatch:
+    """Pack the ``chosen`` entries for the buckets below ``bucket``, equal keys together."""
+    # Each bucket multiplies by another odd number, so that its keys spread evenly once more.
+    mixed = keys[chosen].view(np.uint64) * np.uint64(pow(OTHER_BASE, bucket + 1, 2**64))
+    children = ((mixed >> 32) * np.uint64(fan_out) >> 32).astype(np.min_scalar_type(fan_out))
+    order = np.argsort(children, kind="stable")
+    firsts = run_starts(children[order])
+    parts = (block.take(part, axis=1) for part in np.split(chosen[order], firsts[1:]))
+    places, values = zip(*[(packed(np.diff(part[:2], prepend=0)), part[2].tobytes()) for part in parts])
+    buckets = bucket * fan_out + 1 + children[order[firsts]].astype(np.int64)
+    return pa.record_batch([buckets, [kind] * len(buckets), list(places), list(values)], _PACKS)
 
 
 def _cut_texts(texts: pa.Array, removed: pa.Array) -> pa.Array:
