@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -17,6 +18,7 @@ from watchweir.models.forecast import forecast_hourly_events
 from watchweir.models.likelihoods import event_traits, score_approvals, score_false_positives, with_probability
 from watchweir.models.log_templates import mine_templates
 from watchweir.models.training import DEFAULT_CUTOFF, load_model
+from watchweir.plans.learning import service_log_templates
 from watchweir.schemas import EVENT, LOGS
 from watchweir.sources.tables import read_events, read_table
 
@@ -197,3 +199,12 @@ def test_noise_in_the_stored_logs_joins_its_wording_and_planted_wordings_stand_o
     assert [row["template"] for row in templates if row["is_rare"]] == ["latido no recibido"]
     assert [row["template"] for row in templates if row["is_new"]] == ["ventilador <*> parado"]
     assert 15 <= len(templates) <= 25
+
+
+def test_no_template_of_the_service_logs_is_an_instance_of_another(spark, large_data_dir):
+    templates = dicts(service_log_templates(spark, large_data_dir))
+    assert sum(row["template_lines"] for row in templates) == len(distinct_rows(large_data_dir, "logs_servicios"))
+    patterns = [re.compile(".+".join(map(re.escape, row["template"].split("<*>")))) for row in templates]
+    assert all(sum(bool(pattern.fullmatch(row["template"])) for pattern in patterns) == 1 for row in templates)
+    common = [row for row in templates if not row["is_rare"]]
+    assert 24 <= len(common) <= 48 and 2 <= sum(row["is_new"] for row in common) <= 8 and len(templates) < 80

@@ -7,9 +7,11 @@ other variable words are found by counting, never by comparing shapes in pairs:
    word of its own shape does. Counting shapes keeps a popular value from passing for fixed text.
 2. Shapes that agree in everything but their candidates form a family. A candidate becomes a
    wildcard if its family has several different words there, so a rare wording keeps its text.
-3. Text before, after or in place of a value shifts all places and would make a new template. So a
-   shape joins a far more frequent template if it holds that template's fixed stretches, each
-   unbroken and all in order. They meet in a join on the template's rarest word.
+   Neighbouring wildcards become one, which covers lists of any length.
+3. Text before, after or in place of a value shifts all places and makes a new template. So a
+   template joins a far more frequent one if it holds that one's fixed stretches, each unbroken and
+   all in order. If it only fills in wildcards, as with a very popular value, the other need not
+   be more frequent. The two meet in a join on the other's rarest word.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ WILDCARD = "<*>"
 
 # A word is plainly a value if it holds a digit or is a path, an address or a dotted name.
 _VALUE_WORD = r"(?<![^ ])(?=[^ ]*?(?:[\d/\\@]|\w\.\w))[^ ]++"
-# A template takes in the shapes of templates that have at most a tenth of its lines, if it has two fixed words.
+# A template with two fixed words takes in the noisy variants that have at most a tenth of its lines.
 _PARENT_RATIO, _PARENT_WORDS = 10, 2
 
 
@@ -54,7 +56,11 @@ def mine_templates(
         lines = materialize(without_copies(logs, "id_log", "fecha_hora", message_shape("mensaje").alias("shape")))
         lines = lines.withColumn("shape_id", F.unhex(F.md5("shape")))
         shapes = materialize(lines.groupBy("shape_id", "shape").agg(F.count("*").alias("lines")))
-        templates = _with_variants_attached(materialize(shapes.join(shape_templates(shapes, min_variants), "shape_id")))
+        mined = materialize(shapes.join(shape_templates(shapes, min_variants), "shape_id").drop("shape"))
+        parents = _parents(materialize(mined.groupBy("template").agg(F.sum("lines").alias("size"))))
+        templates = lookup(mined, parents, ["template"], "left").withColumn(
+            "template", F.coalesce("parent", "template")
+        )
         assigned = lookup(lines, templates, ["shape_id"]).select(
             "id_log", "fecha_hora", F.md5("template").alias("template_id"), "template"
         )
@@ -89,36 +95,37 @@ def shape_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
         F.count_distinct("word").alias("variants")
     )
     word = F.when(F.col("variants") >= min_variants, WILDCARD).otherwise(F.col("word")).alias("word")
+    template = F.array_join(F.sort_array(F.collect_list(F.struct("place", word)))["word"], " ")
     return lookup(families, variants, ["family", "place"], "left").groupBy("shape_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", word)))["word"], " ").alias("template")
+        F.regexp_replace(template, rf"(?<=\Q{WILDCARD}\E) \Q{WILDCARD}\E", "").alias("template")
     )
 
 
-def _with_variants_attached(shapes: DataFrame) -> DataFrame:
-    """``(shape_id, template)``, with a noisy variant under the most specific frequent template that it holds."""
-
-    def words_of(text: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+def _parents(sizes: DataFrame) -> DataFrame:
+    """``(template, parent)``: for each template that is a variant, the most specific one that it is a variant of."""
 
     def after_stretch(start: Column, stretch: Column) -> Column:
-        found = F.position(stretch, F.col("shape"), start)
+        found = F.position(stretch, F.col("template"), start)
         return F.when(found > 0, found + F.length(stretch))
 
-    sizes = materialize(shapes.groupBy("template").agg(F.sum("lines").alias("size")))
-    words = lookup(shapes, sizes, ["template"]).select("shape_id", "size", F.explode(words_of("shape")).alias("word"))
-    parents = sizes.where((F.col("size") >= _PARENT_RATIO) & (F.size(words_of("template")) >= _PARENT_WORDS))
-    parent_words = parents.withColumn("word", F.explode(words_of("template")))
-    anchors = lookup(parent_words, words.groupBy("word").count(), ["word"]).groupBy("template", "size").agg(
+    own_words = F.array_distinct(F.regexp_extract_all("template", F.lit(r"\p{L}+"), 0))
+    keyed = sizes.withColumns({"key": F.unhex(F.md5("template")), "words": own_words})
+    words = keyed.select("key", F.size("words").alias("n_words"), "size", F.explode("words").alias("word"))
+    eligible = words.where((F.col("n_words") >= _PARENT_WORDS) & (F.col("size") > 1))
+    anchors = lookup(eligible, words.groupBy("word").count(), ["word"]).groupBy("key").agg(
         F.min(F.struct("count", "word"))["word"]
     )
-    candidates = lookup(words, anchors.toDF("parent", "parent_size", "word"), ["word"]).where(
-        F.col("parent_size") >= _PARENT_RATIO * F.col("size")
+    met = lookup(words.select("key", "word"), anchors.toDF("other", "word"), ["word"]).where("key <> other")
+    texts = keyed.select("key", "template", "size")
+    candidates = lookup(lookup(met, texts, ["key"]), texts.toDF("other", "parent", "parent_size"), ["other"])
+
+    stretches, template = F.split("parent", rf" ?\Q{WILDCARD}\E ?"), F.col("template")
+    fills_in = (F.size(stretches) > 1) & template.startswith(stretches[0]) & template.endswith(
+        F.element_at(stretches, -1)
     )
-    stretches = F.array_remove(F.split("parent", rf" ?\Q{WILDCARD}\E ?"), "")
-    held = materialize(candidates.join(shapes, "shape_id").where(F.aggregate(stretches, F.lit(1), after_stretch) > 0))
+    is_outweighed = F.col("parent_size") >= F.when(fills_in, 1 / _PARENT_RATIO).otherwise(_PARENT_RATIO) * F.col("size")
+    holds_it = F.aggregate(F.array_remove(stretches, ""), F.lit(1), after_stretch) > 0
+    held = materialize(candidates.where(is_outweighed & holds_it))
     # A parent that is itself a variant does not count.
-    held = lookup(held, held.select(F.col("template").alias("parent")).distinct(), ["parent"], "left_anti")
-    chosen = held.groupBy("shape_id").agg(F.max_by("parent", F.struct(F.length("parent"), "parent")).alias("parent"))
-    return shapes.join(chosen, "shape_id", "left").select(
-        "shape_id", F.coalesce("parent", "template").alias("template")
-    )
+    held = lookup(held, held.select(F.col("key").alias("other")).distinct(), ["other"], "left_anti")
+    return held.groupBy("template").agg(F.max_by("parent", F.struct(F.length("parent"), "parent")).alias("parent"))
