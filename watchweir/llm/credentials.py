@@ -67,6 +67,7 @@ def scan_secrets(
     Null and empty texts have no findings, texts of any length are scanned whole, and repeated rows
     count and are reported once. All null owners count as one owner, and likewise an owner's null
     repositories. A row without id is reported with a null id. An empty table has no findings.
+    Other columns are ignored, whatever their names.
     """
     candidates = materialize(_candidates(docs, repository, owner, detectors))
     by_owner = candidates.groupBy("secret_sha256", "owner").agg(F.count_distinct("repository").alias("repositories"))

@@ -56,6 +56,7 @@ def find_contamination(
     Null and empty texts have no words and match nothing, on either side. Texts of any length are
     scanned whole, and each row by itself, so repeated rows and null ids need no care. Benchmark rows
     with one id are one item; a row without id hits words but is not listed. Either table may be empty.
+    Other columns are carried along, but those named like a result are replaced.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

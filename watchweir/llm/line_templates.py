@@ -61,6 +61,7 @@ def remove_template_lines(docs: DataFrame, min_documents: int = 5, tree: Templat
     A null text stays null and has no lines. An empty text is one blank line, and blank lines are
     always kept. Lines and texts of any length are compared whole. Repeated rows are one document,
     a row without id takes no part and is unchanged, and an empty table stays empty.
+    Other columns are carried along, but those named like a result are replaced.
     """
     recurring = recurring_lines(docs, min_documents, tree)
     dropped = materialize(recurring.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))

@@ -55,8 +55,9 @@ def plan_mix(
     probability. That draw is a hash of ``seed`` and ``doc_id``, so reruns and retried tasks agree.
 
     A null source is a source of its own, and a null or empty text has size 0. A source without
-    words or without positive weight gets target 0 and no copies. Repeated rows each count and draw
-    alike; a row without id draws by its text. An empty table stays empty.
+    words or without positive weight gets target 0 and no copies. Long texts count whole.
+    Repeated rows each count and draw alike; a row without id draws by its text. An empty table stays empty.
+    Other columns are carried along, but those named like a result are replaced.
     """
     if budget < 0 or not 0 < max_rate < math.inf:
         raise ValueError("The budget must not be negative, and the highest rate must be positive and finite")

@@ -54,6 +54,7 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality")
 
     The score depends on the whole text, however long, and on nothing else, so equal texts and
     repeated rows score alike. A null, empty or blank text scores 0, and an empty table stays empty.
+    Other columns are carried along, but one named ``output`` is replaced.
     """
     shared, network, offset = docs.sparkSession.sparkContext.broadcast(model.vectors), model.network, model.offset
 

@@ -29,6 +29,7 @@ def assign_shards(
     ``shards`` is a count, or the numbers of the shards in use. Every row comes back once. Rows with
     equal keys, null included, share a shard, so the key should tell most rows apart. Texts are
     not read unless they are part of the key, and an empty table stays empty.
+    Other columns are carried along, but those named like a result are replaced.
     """
     owners = fill_table(range(shards) if isinstance(shards, int) else shards, slots)
     listed = F.split(F.lit(",".join(map(str, owners))), ",").cast("array<int>")

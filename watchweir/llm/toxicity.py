@@ -93,7 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
 
     The score depends on the whole text, however long, and on nothing else, so equal texts and
     repeated rows score alike. A null or empty text gets the score of a text without any known
-    feature, and an empty table stays empty.
+    feature, and an empty table stays empty. Other columns are carried along, but one named ``output``
+    is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
