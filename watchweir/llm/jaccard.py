@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from watchweir.llm.columns import identified_texts, with_facts
+from watchweir.llm.columns import growing, identified_texts, sieve
 from watchweir.llm.hashing import raw_documents, raw_texts
 from watchweir.llm.shingles import MinHashPlan, similar_pairs
 from watchweir.operators.graph import connected_components
@@ -68,8 +68,9 @@ def jaccard_classes(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of the first document of each of the :func:`jaccard_classes`, and all rows without id."""
     classes = jaccard_classes(docs, shingle_words, threshold)
-    later = materialize(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id", "class_id"))
-    return with_facts(docs, later, "doc_id", lambda rows, duplicate: rows.where(duplicate.isNull()))
+    later = materialize(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
+    suspects, others = sieve(docs, later)
+    return others.unionByName(suspects.join(growing(later), "doc_id", "left_anti"))
 
 
 def _linked_documents(docs: DataFrame, plan: MinHashPlan, block_documents: int) -> DataFrame:
@@ -86,7 +87,7 @@ def _linked_documents(docs: DataFrame, plan: MinHashPlan, block_documents: int)
     edges = found.where(F.col("doc_id") != F.col("root")).select("doc_id", "root").toDF("src", "dst")
     components = connected_components(edges).select(F.col("node").alias("doc_id"), "component")
 
-    classes = copies.join(links, "doc_id", "left").join(components, "doc_id", "left").select(
+    classes = copies.join(growing(links), "doc_id", "left").join(growing(components), "doc_id", "left").select(
         "digest",
         F.coalesce("component", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -141,7 +142,8 @@ def _compare_tiles(texts: DataFrame, visits: DataFrame, plan: MinHashPlan) -> Da
         roots = ids[component_roots(len(ids), left, right)]
         return pa.table({"doc_id": ids, "links": links, "root": roots}).filter(links > 0)
 
-    candidates = texts.where(_has_words()).join(visits, "doc_id").dropDuplicates(["doc_id"])
+    suspects, _ = sieve(texts, visits)
+    candidates = suspects.where(_has_words()).join(growing(visits), "doc_id").dropDuplicates(["doc_id"])
     visiting = candidates.withColumn("partner", F.explode("partners")).select(
         F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
         "doc_id", "block", "copies", "text",
