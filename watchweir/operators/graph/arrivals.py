@@ -36,9 +36,9 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
         *[F.min("edge").alias(name) for name in ("edge", "shortcut")],
         F.min("at").isNotNull().alias("improved"),
     ))
+    progress = (F.col("improved"), F.col("improved") & F.col("by_shortcut"))
     while True:
-        nodes = state.save(_advance(nodes, edges))
-        improved, helped = nodes.where("improved").agg(F.count("*"), F.count_if("by_shortcut")).first()
+        nodes, (improved, helped) = state.save_and_count(_advance(nodes, edges), *progress)
         if not improved:
             return nodes.where(F.col("reached_at").isNotNull()).select("node", "reached_at", "started_at")
         if not helped:

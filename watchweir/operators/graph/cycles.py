@@ -57,9 +57,9 @@ def least_ancestors(edges: DataFrame) -> DataFrame:
         *[F.min("parent").alias(name) for name in ("parent", "pointer")],
         F.lit(True).alias("changed"),
     ))
+    progress = (F.col("changed"), F.col("changed") & F.col("by_pointer"))
     while True:
-        nodes = state.save(_spread(nodes, edges))
-        changed, helped = nodes.where("changed").agg(F.count("*"), F.count_if("by_pointer")).first()
+        nodes, (changed, helped) = state.save_and_count(_spread(nodes, edges), *progress)
         if not changed:
             return nodes.select("node", "label")
         if not helped:
@@ -93,8 +93,7 @@ def _trimmed(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
         passable = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("both")).where("both").select("node")
         edges = lookup(edges, passable.toDF("src"), ["src"], "left_semi")
-        edges = state.save(lookup(edges, passable.toDF("dst"), ["dst"], "left_semi"))
-        left = edges.count()
+        edges, [left] = state.save_and_count(lookup(edges, passable.toDF("dst"), ["dst"], "left_semi"), F.lit(True))
         if not left or (before and left > (1 - _WORTH_TRIMMING) * before):
             return edges
         before = left

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from watchweir.sources.filesystem import hadoop_path
 
@@ -73,6 +74,12 @@ class IterationState:
             previous.remove()
         return self._step.rows
 
+    def save_and_count(self, rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+        """:meth:`save`, and the number of rows that meet each condition, counted on the way instead of by a job."""
+        counted = Observation()
+        counts = [F.count_if(condition).alias(f"count_{number}") for number, condition in enumerate(conditions)]
+        return self.save(rows.observe(counted, *counts)), list(counted.get.values())
+
 
 class _Intermediate:
     """A table in a folder that this object names and creates, and which it alone removes."""
