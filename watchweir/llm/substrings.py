@@ -85,13 +85,15 @@ def repeated_intervals(
         raise ValueError("A window needs at least one word, and a shuffle at least two buckets")
     texts = identified_texts(docs)
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(corpus_bytes / bucket_bytes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(corpus_bytes / bucket_bytes, partitions, 2)
     shuffles = math.ceil(math.log(buckets, max_fan_out))
     fan_out = math.ceil(buckets ** (1 / shuffles))
 
     packs = texts.mapInArrow(partial(_hash_texts, window=window, fan_out=fan_out), from_arrow_schema(_PACKS))
-    for further in [fan_out] * (shuffles - 1) + [0]:
-        packs = _in_buckets(packs, "windows", partial(_count, window=window, fan_out=fan_out, further=further), further)
+    for level, further in enumerate([fan_out] * (shuffles - 1) + [0], 1):
+        count = partial(_count, window=window, fan_out=fan_out, further=further)
+        packs = _in_buckets(_in_turn(packs, min(fan_out**level, max(fan_out, partitions))), "windows", count, further)
     for _ in range(shuffles - 1):
         packs = _in_buckets(packs, "intervals", partial(_deal_intervals, fan_out=fan_out), fan_out)
     return _in_buckets(packs, "intervals", _by_document, 0, _REMOVED)
@@ -118,6 +120,11 @@ def _hash_texts(batches: Iterator[pa.RecordBatch], window: int, fan_out: int) ->
         yield from count_block()
 
 
+def _in_turn(packs: DataFrame, tasks: int) -> DataFrame:
+    """Deal the buckets, which are all about as large, to the tasks in turn; hashing would give some several."""
+    return packs.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def _in_buckets(
     packs: DataFrame,
     kind: str,
@@ -135,7 +142,7 @@ def _in_buckets(
         for batch in batches:
             own = batch.filter(pc.equal(batch["kind"], kind))
             if len(own) < len(batch):
-                yield batch.filter(pc.not_equal(batch["kind"], kind)).cast(_PACKS)
+                yield batch.filter(pc.not_equal(batch["kind"], kind)).select(_PACKS.names).cast(_PACKS)
             for places, values in zip(raw_texts(own["places"]), raw_texts(own["values"])):
                 steps = unpacked(places).reshape(2, -1)
                 waiting.append(np.vstack([steps.cumsum(axis=1), np.frombuffer(values, np.int64)]))
@@ -146,7 +153,8 @@ def _in_buckets(
         if waiting:
             yield from step(_drained(waiting), key[0].as_py())
 
-    return packs.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
+    keys = [name for name in ("task", "bucket") if name in packs.columns]
+    return packs.groupBy(*keys).applyInArrow(apply, from_arrow_schema(schema))
 
 
 def _drained(pieces: list[np.ndarray]) -> np.ndarray:
