@@ -57,7 +57,7 @@ def remove_repeats(
     A null text stays null and has no words. A text shorter than a window is unchanged, and a long
     one is processed whole. Of equal texts, the one with the least id is kept. Repeated rows are one
     document and do not cut each other. A row without id takes no part and is unchanged. An empty
-    table stays empty.
+    table stays empty. Other columns are carried along, but those named like a result are replaced.
     """
     intervals = materialize(repeated_intervals(docs, window, bucket_bytes, max_fan_out))
 
