@@ -8,14 +8,13 @@ a fixed number of rows, so the table has the same size for any corpus.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from watchweir.llm.hashing import decoded, raw_texts, word_hashes
+from watchweir.llm.hashing import raw_texts, token_hashes
 from watchweir.llm.packing import packed, unpacked
 
 ROWS, DIMENSIONS = 65_536, 64
@@ -23,8 +22,6 @@ ROWS, DIMENSIONS = 65_536, 64
 _POOLED_DISTANCES = (1, 2)
 POOLED_WIDTH = DIMENSIONS + len(_POOLED_DISTANCES)
 
-# Case and punctuation say much about quality, so both are kept.
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
 _SIGNS = np.array([1, -1, 1, -1])
 _SLICES = 256
 _SLICE_SCHEMA = "slice long, sums binary"
@@ -60,7 +57,8 @@ def pooled(vectors: np.ndarray, text: bytes) -> np.ndarray:
 
 
 def _token_rows(text: bytes) -> np.ndarray:
-    return (word_hashes(_TOKEN.findall(decoded(text))) % ROWS).astype(np.int64)
+    """Case and punctuation say much about quality, so both are kept."""
+    return (token_hashes(text, with_marks=True) % ROWS).astype(np.int64)
 
 
 def _index_dimensions() -> np.ndarray:
