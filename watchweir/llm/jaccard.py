@@ -111,18 +111,28 @@ def _sketches(texts: DataFrame, plan: MinHashPlan) -> DataFrame:
 
 
 def _tile_visits(representatives: DataFrame, block_documents: int) -> DataFrame:
-    """``(doc_id, block, partners)``: a candidate's own block, and every block with which it shares a bucket."""
+    """``(doc_id, block, partners)``: a candidate's own block, and the ranges of blocks with which it shares a bucket.
+
+    A document's *home* is its largest bucket, and a home is divided into numbered blocks. A small
+    bucket lists its members' blocks. A large one lists whole homes, of which it has few, since each
+    is at least as large as itself.
+    """
     load = (1 + F.col("shingles") / _SHINGLES_PER_DOCUMENT).cast("int")
     banded = representatives.select("doc_id", load.alias("load"), F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("documents"), F.sum("load").alias("bucket_load"))
-    shared = materialize(lookup(banded.drop("load"), buckets.where(F.col("documents") > 1), ["bucket"]))
-
-    homes = shared.groupBy("doc_id").agg(F.max(F.struct("documents", "bucket", "bucket_load")).alias("home"))
-    piece = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("home.bucket_load") / block_documents))
-    blocks = homes.select("doc_id", F.xxhash64("home.bucket", piece).alias("block"))
-    placed = shared.select("doc_id", "bucket").join(blocks, "doc_id")
-    present = placed.groupBy("bucket").agg(F.collect_set("block").alias("partners"))
-    return lookup(placed, present, ["bucket"]).groupBy("doc_id", "block").agg(
+    shared = materialize(lookup(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+
+    homed = shared.groupBy("doc_id").agg(
+        F.max(F.struct("count", "bucket"))["bucket"].alias("home"), F.max("load").alias("load")
+    )
+    homes = homed.groupBy("home").agg(F.ceil(F.sum("load") / block_documents).alias("blocks"))
+    numbered = lookup(homed, homes, ["home"]).withColumn("number", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    placed = shared.drop("load").join(numbered, "doc_id")
+
+    is_small = F.col("count") <= block_documents
+    first, last = (F.when(is_small, F.col("number")).otherwise(end) for end in (F.lit(0), F.col("blocks") - 1))
+    ranges = F.collect_set(F.struct("home", first.alias("first"), last.alias("last")))
+    present = placed.groupBy("bucket").agg(ranges.alias("partners"))
+    return lookup(placed, present, ["bucket"]).groupBy("doc_id", F.xxhash64("home", "number").alias("block")).agg(
         F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
     )
 
@@ -142,9 +152,14 @@ def _compare_tiles(texts: DataFrame, visits: DataFrame, plan: MinHashPlan) -> Da
         roots = ids[component_roots(len(ids), left, right)]
         return pa.table({"doc_id": ids, "links": links, "root": roots}).filter(links > 0)
 
+    def blocks_in(partners: Column) -> Column:
+        numbers = F.sequence(partners["first"], partners["last"])
+        return F.transform(numbers, lambda number: F.xxhash64(partners["home"], number))
+
+    partner = F.explode(F.array_distinct(F.flatten(F.transform("partners", blocks_in))))
     suspects, _ = sieve(texts, visits)
     candidates = suspects.where(_has_words()).join(growing(visits), "doc_id").dropDuplicates(["doc_id"])
-    visiting = candidates.withColumn("partner", F.explode("partners")).select(
+    visiting = candidates.withColumn("partner", partner).select(
         F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
         "doc_id", "block", "copies", "text",
     )
