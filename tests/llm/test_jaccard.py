@@ -8,9 +8,9 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_carried, assert_matches_corpus_sql, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows
-from watchweir.llm import queries
+from watchweir.llm import jaccard, queries
 from watchweir.llm.jaccard import drop_near_duplicates, jaccard_classes
-from watchweir.llm.shingles import MinHashPlan, fewest_credible_matches, prune
+from watchweir.llm.shingles import MinHashPlan, assured_similarity, fewest_credible_matches, prune
 
 
 def brute_force(texts: dict[int, str | None], width: int, threshold: float) -> list[tuple]:
@@ -59,6 +59,46 @@ def test_families_chains_and_borderline_pairs_equal_brute_force(spark, configure
     assert_same_rows(found, brute_force(by_id, width, threshold))
 
 
+@pytest.fixture
+def visitors(monkeypatch) -> list[int]:
+    """The ids of the documents that are sent to tiles."""
+    seen, compare_tiles = [], jaccard._compare_tiles
+
+    def watched(texts, visits, plan):
+        seen.extend(row.doc_id for row in visits.collect())
+        return compare_tiles(texts, visits, plan)
+
+    monkeypatch.setattr(jaccard, "_compare_tiles", watched)
+    return seen
+
+
+def test_the_links_of_a_tight_family_are_counted_without_comparing_its_pairs(spark, visitors):
+    page = prose(random.Random(8), 200)
+    rows = [(key, f"visit {key // 2} {page} served in {key // 2} ms") for key in range(6_000)]
+    assert_same_rows(jaccard_classes(corpus(spark, rows)), [(key, 0, len(rows) - 1) for key, _ in rows])
+    assert not visitors
+
+
+def test_dropping_follows_links_from_a_core_through_its_fringe(spark):
+    draw = random.Random(9)
+    parents = [prose(draw, 150), prose(draw, 150)]
+    texts = [edited(draw, parent, draw.randrange(7)) for parent in parents for _ in range(120)]
+    chain = parents[0]
+    texts += [chain := edited(draw, chain, 2) for _ in range(20)]
+    by_id = dict(zip(draw.sample(range(1_000), len(texts)), texts))
+    kept = drop_near_duplicates(corpus(spark, list(by_id.items())), block_documents=12)
+    assert_same_rows(kept.select("doc_id"), {(label,) for _, label, _ in brute_force(by_id, 5, 0.8)})
+
+
+def test_two_sets_are_at_least_as_similar_as_their_pivot_assures():
+    random = np.random.default_rng(10)
+    for _ in range(500):
+        pivot, one, other = (np.flatnonzero(random.random(60) < random.uniform(0.8, 1)) for _ in range(3))
+        exact = len(np.intersect1d(one, other)) / len(np.union1d(one, other))
+        assert assured_similarity(one, other) == exact
+        assert min(assured_similarity(one, pivot, 2), assured_similarity(other, pivot, 2)) <= exact
+
+
 @pytest.mark.parametrize("compared", [32, 200])
 def test_the_pruning_limits_follow_from_the_posterior(compared):
     similarity = np.linspace(0, 1, 400_001)

@@ -3,11 +3,14 @@
 Pairs exist only inside tasks. What Spark shuffles is documents:
 
 1. Documents with equal shingle sets collapse into one representative.
-2. Representatives that share a MinHash band are candidates. Each is put in a bounded *block* with
-   others of the largest bucket it is in, so that a family of near copies fills few blocks.
-3. A *tile* is two blocks that meet in some bucket. It gets the texts concerned, once however many
-   bands they share, so a large family is spread over many tasks.
-4. A tile compares its candidates' signatures step by step, drops a pair once the posterior chance of
+2. Representatives that share a MinHash band are candidates. In a crowded bucket, each is first
+   compared with one central document, its *pivot*. Those so close to it that they are provably linked
+   form a *core*, whose pairs are counted without being looked at.
+3. Each candidate is put in a bounded *block* with others around the same pivot, or else of the
+   largest bucket it is in, so that a family of near copies fills few blocks.
+4. A *tile* is two blocks that meet in some bucket and are not of one core. It gets the texts
+   concerned, once however many bands they share, so a large family is spread over many tasks.
+5. A tile compares its candidates' signatures step by step, drops a pair once the posterior chance of
    reaching the threshold is negligible, and verifies the rest on the shingle sets. It returns one
    row per document: its number of links, and one edge that keeps it connected.
 """
@@ -15,6 +18,7 @@ Pairs exist only inside tasks. What Spark shuffles is documents:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +29,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from watchweir.llm.columns import growing, identified_texts, sieve
 from watchweir.llm.hashing import raw_documents, raw_texts
-from watchweir.llm.shingles import MinHashPlan, similar_pairs
+from watchweir.llm.shingles import MinHashPlan, assured_similarity, similar_pairs
 from watchweir.operators.graph import connected_components
 from watchweir.operators.graph.blocks import component_roots
 from watchweir.operators.joins import lookup
+from watchweir.operators.rows import union_all
 from watchweir.workspace import materialize
 
 BLOCK_DOCUMENTS = 500
@@ -37,6 +42,9 @@ _SHINGLES_PER_DOCUMENT = 1_000
 _SKETCHES = pa.schema(
     [("doc_id", pa.int64()), ("digest", pa.binary()), ("shingles", pa.int64()), ("bands", pa.list_(pa.int64()))]
 )
+_FAMILIES = pa.schema([("doc_id", pa.int64()), ("pivot", pa.int64()), ("is_core", pa.bool_())])
+# From this share of the threshold, a document is similar enough to its pivot to share blocks with the others around it.
+_FAMILY_SHARE = 0.5
 
 
 def jaccard_classes(
@@ -50,39 +58,55 @@ def jaccard_classes(
 
     Two documents are linked if their sets of ``shingle_words`` consecutive lower-cased words have a
     Jaccard similarity of ``threshold`` or more. ``n_links`` counts a document's partners, copies
-    included, and ``class_id`` is the least id that links connect it with. Every link is verified,
-    and nothing is capped. A link right at the threshold is missed with a probability of the order
-    of ``tolerance``, and a stronger one far more rarely.
+    included, and ``class_id`` is the least id that links connect it with. Every link is proven on
+    the shingle sets, and nothing is capped. A link right at the threshold is missed with a probability
+    of the order of ``tolerance``, and a stronger one far more rarely.
 
     A text with fewer words is a single shingle, and a long one is compared whole. Null, empty and
     blank texts have no links and are each a class of their own. Repeated rows are one document.
     Rows without id are left out, other columns are ignored, and an empty table gives an empty result.
     """
-    linked = _linked_documents(docs, MinHashPlan.of(shingle_words, threshold, tolerance), block_documents)
+    plan = MinHashPlan.of(shingle_words, threshold, tolerance)
+    linked = _linked_documents(docs, plan, block_documents, counts_links=True)
     ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
     return ids.join(linked, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of the first document of each of the :func:`jaccard_classes`, and all rows without id."""
-    classes = jaccard_classes(docs, shingle_words, threshold)
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tolerance: float = 1e-7,
+    block_documents: int = BLOCK_DOCUMENTS,
+) -> DataFrame:
+    """The rows of the first document of each of the :func:`jaccard_classes`, and all rows without id.
+
+    Classes alone need fewer comparisons than link counts: all documents linked to one pivot are in its class.
+    """
+    plan = MinHashPlan.of(shingle_words, threshold, tolerance)
+    classes = _linked_documents(docs, plan, block_documents, counts_links=False)
     later = materialize(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
     suspects, others = sieve(docs, later)
     return others.unionByName(suspects.join(growing(later), "doc_id", "left_anti"))
 
 
-def _linked_documents(docs: DataFrame, plan: MinHashPlan, block_documents: int) -> DataFrame:
-    """``(doc_id, class_id, n_links)`` for the documents that have words."""
+def _linked_documents(docs: DataFrame, plan: MinHashPlan, block_documents: int, counts_links: bool) -> DataFrame:
+    """``(doc_id, class_id)`` for the documents that have words, and ``n_links`` if it ``counts_links``."""
     texts = identified_texts(docs)
     sketches = materialize(_sketches(texts, plan))
     members = sketches.groupBy("doc_id").agg(F.min("digest").alias("digest"))
     copies = materialize(members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     representatives = sketches.join(copies, ["doc_id", "digest"], "left_semi")
 
-    visits = materialize(_tile_visits(representatives, block_documents).join(copies, "doc_id"))
-    found = materialize(_compare_tiles(texts, visits, plan))
+    shared = materialize(_shared_buckets(representatives))
+    followers = materialize(_pivots(shared.where(F.col("count") > block_documents)))
+    families = materialize(_families(texts, followers, plan, steps=2 if counts_links else 1))
+    visits = materialize(_tile_visits(shared, families, block_documents).join(copies, "doc_id"))
+    cores = families.where("is_core").select("doc_id", F.col("pivot").alias("root"))
+    in_cores = _with_core_links(cores, copies) if counts_links else cores
+    found = materialize(union_all([_compare_tiles(texts, visits, plan), in_cores]))
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     edges = found.where(F.col("doc_id") != F.col("root")).select("doc_id", "root").toDF("src", "dst")
     components = connected_components(edges).select(F.col("node").alias("doc_id"), "component")
@@ -92,7 +116,7 @@ def _linked_documents(docs: DataFrame, plan: MinHashPlan, block_documents: int)
         F.coalesce("component", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return lookup(members, classes, ["digest"]).drop("digest")
+    return lookup(members, classes if counts_links else classes.drop("n_links"), ["digest"]).drop("digest")
 
 
 def _sketches(texts: DataFrame, plan: MinHashPlan) -> DataFrame:
@@ -110,20 +134,66 @@ def _sketches(texts: DataFrame, plan: MinHashPlan) -> DataFrame:
     return texts.mapInArrow(sketch, from_arrow_schema(_SKETCHES))
 
 
-def _tile_visits(representatives: DataFrame, block_documents: int) -> DataFrame:
-    """``(doc_id, block, partners)``: a candidate's own block, and the ranges of blocks with which it shares a bucket.
-
-    A document's *home* is its largest bucket, and a home is divided into numbered blocks. A small
-    bucket lists its members' blocks. A large one lists whole homes, of which it has few, since each
-    is at least as large as itself.
-    """
+def _shared_buckets(representatives: DataFrame) -> DataFrame:
+    """``(doc_id, load, bucket, count)`` for each band that a document shares with ``count - 1`` others."""
     load = (1 + F.col("shingles") / _SHINGLES_PER_DOCUMENT).cast("int")
     banded = representatives.select("doc_id", load.alias("load"), F.explode("bands").alias("bucket"))
-    shared = materialize(lookup(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+    return lookup(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"])
+
+
+def _pivots(crowded: DataFrame) -> DataFrame:
+    """``(doc_id, pivot)``: of all documents in the same buckets, the one whose own buckets hold the most."""
+    central = crowded.groupBy("doc_id").agg(F.sum("count").alias("weight"), F.collect_set("bucket").alias("buckets"))
+    leaders = central.withColumn("bucket", F.explode("buckets")).groupBy("bucket").agg(
+        F.max(F.struct("weight", "doc_id")).alias("leader")
+    )
+    return lookup(crowded, leaders, ["bucket"]).groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("pivot"))
 
-    homed = shared.groupBy("doc_id").agg(
-        F.max(F.struct("count", "bucket"))["bucket"].alias("home"), F.max("load").alias("load")
+
+def _families(texts: DataFrame, followers: DataFrame, plan: MinHashPlan, steps: int) -> DataFrame:
+    """``(doc_id, pivot, is_core)`` for the followers that resemble their pivot.
+
+    With one step, the members of a core are linked to the pivot. With two, they are also linked to each other.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivot_shingles = lru_cache(maxsize=8)(plan.shingles)
+        for batch in batches:
+            is_near, is_core = np.zeros((2, len(batch)), bool)
+            for row, (text, pivot) in enumerate(zip(raw_texts(batch["text"]), raw_texts(batch["pivot_text"]))):
+                sets = plan.shingles(text), pivot_shingles(pivot)
+                is_core[row] = assured_similarity(*sets, steps) >= plan.threshold
+                is_near[row] = is_core[row] or assured_similarity(*sets) >= _FAMILY_SHARE * plan.threshold
+            yield pa.record_batch([batch["doc_id"], batch["pivot"], is_core], _FAMILIES).filter(is_near)
+
+    suspects = sieve(texts, followers)[0].where(_has_words())
+    pivots = suspects.join(growing(followers.select("pivot").distinct()), F.col("doc_id") == F.col("pivot"))
+    pivot_texts = pivots.groupBy("pivot").agg(F.min("text").alias("pivot_text"))
+    paired = lookup(suspects.join(growing(followers), "doc_id"), pivot_texts, ["pivot"])
+    return paired.mapInArrow(measure, from_arrow_schema(_FAMILIES)).distinct()
+
+
+def _with_core_links(cores: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(doc_id, links, root)``: each member of a core is linked to all copies of the other members."""
+    members = cores.join(copies, "doc_id")
+    totals = members.groupBy("root").agg(F.sum("copies").alias("total"))
+    return lookup(members, totals, ["root"]).select("doc_id", (F.col("total") - F.col("copies")).alias("links"), "root")
+
+
+def _tile_visits(shared: DataFrame, families: DataFrame, block_documents: int) -> DataFrame:
+    """``(doc_id, block, partners)``: a candidate's own block, and the ranges of blocks that it has to meet.
+
+    A document's *home* is the core or the fringe of its family, or else its largest bucket. A home is
+    divided into numbered blocks. A small bucket lists its members' blocks. A large one lists whole
+    homes, of which it has few, since each stems from a large bucket.
+    """
+    largest = shared.groupBy("doc_id").agg(
+        F.max(F.struct("count", "bucket"))["bucket"].alias("bucket"), F.max("load").alias("load")
     )
+    home = F.when(F.col("pivot").isNull(), F.col("bucket")).otherwise(F.xxhash64("pivot", "is_core"))
+    homed = materialize(largest.join(families, "doc_id", "left").select(
+        "doc_id", "load", home.alias("home"), F.when(F.col("is_core"), home).alias("core")
+    ))
     homes = homed.groupBy("home").agg(F.ceil(F.sum("load") / block_documents).alias("blocks"))
     numbered = lookup(homed, homes, ["home"]).withColumn("number", F.pmod(F.xxhash64("doc_id"), "blocks"))
     placed = shared.drop("load").join(numbered, "doc_id")
@@ -132,7 +202,9 @@ def _tile_visits(representatives: DataFrame, block_documents: int) -> DataFrame:
     first, last = (F.when(is_small, F.col("number")).otherwise(end) for end in (F.lit(0), F.col("blocks") - 1))
     ranges = F.collect_set(F.struct("home", first.alias("first"), last.alias("last")))
     present = placed.groupBy("bucket").agg(ranges.alias("partners"))
-    return lookup(placed, present, ["bucket"]).groupBy("doc_id", F.xxhash64("home", "number").alias("block")).agg(
+    outside_core = F.filter("partners", lambda blocks: ~blocks["home"].eqNullSafe(F.col("core")))
+    meetings = lookup(placed, present, ["bucket"]).withColumn("partners", outside_core).where(F.size("partners") > 0)
+    return meetings.groupBy("doc_id", F.xxhash64("home", "number").alias("block")).agg(
         F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
     )
 

@@ -84,6 +84,17 @@ def similar_pairs(plan: MinHashPlan, texts: Sequence[bytes], is_wanted: np.ndarr
     return left[is_similar], right[is_similar]
 
 
+def assured_similarity(shingles: np.ndarray, pivot: np.ndarray, steps: int = 1) -> float:
+    """The similarity to ``pivot`` that is left if a set's differences from it are counted ``steps`` times.
+
+    One step gives the Jaccard similarity itself. Two sets lack at most the sum of what each lacks of
+    the pivot and add at most the sum of what each adds, so they are at least as similar to each
+    other as the lesser of their values for two steps.
+    """
+    shared = len(np.intersect1d(shingles, pivot, assume_unique=True))
+    return (len(pivot) - steps * (len(pivot) - shared)) / (len(pivot) + steps * (len(shingles) - shared))
+
+
 def prune(
     signatures: np.ndarray, left: np.ndarray, right: np.ndarray, min_matches: dict[int, int]
 ) -> tuple[np.ndarray, np.ndarray]:
