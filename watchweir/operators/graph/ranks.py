@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from watchweir.operators.joins import lookup
 from watchweir.operators.rows import union_all
-from watchweir.workspace import materialize
-
-_HOPS_PER_CHECKPOINT = 4
+from watchweir.workspace import IterationState, materialize
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,38 +15,33 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     A node without outgoing edges shares its score equally among all nodes.
 
-    Each step moves scores along the edges and then adds the same amount to every node. The result
-    is therefore a weighted sum of how much of a unit on every node arrives after 0, 1, 2, ... hops.
-    Computed that way, a step needs no total over the graph and involves only the nodes that a walk
-    of that length can still reach, which in attack graphs are few.
+    A score is the ``mass`` that arrived along edges plus a ``base`` that is the same for every node.
+    What the base of all its sources brings a node is a fixed multiple of it, the node's ``inflow``.
+    So the state is one row per node that is a target, and a step reads only the edges between
+    targets, which in attack graphs are few.
     """
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     links = materialize(lookup(edges, totals, ["src"]).select("src", "dst", share))
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    # After the first hop, scores only leave nodes that are themselves targets.
-    onward = materialize(lookup(links, links.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi"))
-
-    saved, unsaved = [], [nodes.withColumns({"mass": F.lit(1.0), "hops": F.lit(0)})]
-    moving = links.withColumn("mass", F.lit(1.0))
-    for hops in range(1, iterations + 1):
-        arrived = moving.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-        unsaved.append(arrived.withColumn("hops", F.lit(hops)))
-        if hops % _HOPS_PER_CHECKPOINT == 0 or hops == iterations:
-            saved.append(materialize(union_all(unsaved)))
-            arrived, unsaved = saved[-1].where(F.col("hops") == hops).drop("hops"), []
-        moving = lookup(onward, arrived.withColumnRenamed("node", "src"), ["src"])
-
-    walks = union_all(saved + unsaved)
-    mass_by_hops = dict(walks.groupBy("hops").agg(F.sum("mass")).collect())
-    weight = F.get(F.lit(_hop_weights(mass_by_hops, iterations)), "hops")
-    return walks.groupBy("node").agg(F.sum(F.col("mass") * weight).alias("score"))
-
-
-def _hop_weights(mass_by_hops: dict[int, float], iterations: int) -> list[float]:
-    """What each step added to every node so that scores summed to 1, the last step first."""
-    added: list[float] = []
-    for _ in range(iterations + 1):
-        moved = sum(amount * mass_by_hops.get(hops, 0.0) for hops, amount in enumerate(added, 1))
-        added.insert(0, (1 - moved) / mass_by_hops.get(0, 1.0))
-    return added
+    ends = links.select(F.stack(F.lit(2), "src", F.lit(None), "dst", "share").alias("node", "share"))
+    nodes, [node_count] = IterationState().save_and_count(
+        ends.groupBy("node").agg(F.sum("share").alias("inflow")), F.lit(True)
+    )
+    targets = nodes.where(F.col("inflow").isNotNull()).withColumn("mass", F.lit(0.0))
+    onward = materialize(lookup(links, targets.select(F.col("node").alias("src")), ["src"], "left_semi"))
+
+    state, equal_share = IterationState(), 1 / max(node_count, 1)
+    base = equal_share
+    for _ in range(iterations):
+        moved = Observation()
+        targets = state.save(_step(targets, onward, base).observe(moved, F.sum("mass").alias("mass")))
+        base = (1 - (moved.get["mass"] or 0.0)) * equal_share
+    return nodes.join(targets, "node", "left").select("node", (base + F.coalesce("mass", F.lit(0.0))).alias("score"))
+
+
+def _step(targets: DataFrame, onward: DataFrame, base: float) -> DataFrame:
+    passed_on = lookup(onward, targets.select("node", "mass").toDF("src", "mass"), ["src"]).select(
+        F.col("dst").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
+    )
+    arriving = union_all([targets.withColumn("mass", base * F.col("inflow")), passed_on])
+    return arriving.groupBy("node").agg(F.max("inflow").alias("inflow"), F.sum("mass").alias("mass"))
