@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, assert_carried, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, dicts, stored_rows
 from watchweir.llm import queries
-from watchweir.llm.line_templates import TemplateTree, _mine_part, _parsed, remove_template_lines
+from watchweir.llm.line_templates import TemplateTree, _mine_part, _parsed, recurring_lines, remove_template_lines
 
 
 def plain_groups(lines: list[tuple], similarity: float) -> set[frozenset]:
@@ -65,6 +66,35 @@ def test_templates_with_variable_words_and_numbers_go_and_prose_stays(spark, as_
     assert_same_rows(cut.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
+@pytest.mark.parametrize("part_tokens", [1, 200, 1_500, 200_000])
+def test_a_template_of_five_documents_is_found_in_a_crowded_leaf(spark, part_tokens):
+    draw = random.Random(11)
+
+    def words(count: int) -> str:
+        return " ".join("".join(draw.choices("abcdefghij", k=9)) for _ in range(count))
+
+    # The bylines are made up for the test, and all fall into one leaf.
+    kept = [f"Posted by {words(8)}" for _ in range(400)]
+    kept += [f"Posted by {words(1)} who is seen four times and no-more" for _ in range(4)]
+    recurring = [f"Posted by {words(1)} in the forum of {words(1)} this morning" for _ in range(5)]
+    docs = corpus(spark, enumerate(kept + recurring))
+    cut = remove_template_lines(docs, tree=TemplateTree(part_tokens=part_tokens))
+    assert_same_rows(cut.select("doc_id", "text"), list(enumerate(kept + [""] * 5)))
+
+
+def test_merging_across_parts_leaves_no_similar_templates_and_none_too_loose(spark):
+    draw = random.Random(12)
+    lines = sorted({tuple(draw.choices("abcd", k=5)) for _ in range(60)})
+    docs = corpus(spark, enumerate(" ".join(["one", "leaf", *line]) for line in lines * 2))
+    members = defaultdict(list)
+    for row in dicts(recurring_lines(docs, 2, TemplateTree(part_tokens=30))):
+        members[row["template"]].append(set(enumerate(lines[row["doc_id"] % len(lines)])))
+    fixed = [set.intersection(*group) for group in members.values()]
+    assert sum(map(len, members.values())) == 2 * len(lines)
+    assert min(map(len, fixed)) >= 3
+    assert max(len(one & other) for one, other in combinations(fixed, 2)) < 3
+
+
 def test_odd_rows_are_unchanged_and_long_lines_are_compared_whole(spark):
     draw = random.Random(10)
     long = prose(draw, 20_000)

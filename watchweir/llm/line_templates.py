@@ -6,7 +6,8 @@ which the two differ become variable. Templates that recur across documents are
 
 Spark's shuffle is the tree: a line's path is its key. Mining sees each different line once, as two
 bytes per token. A crowded leaf is cut along the order of its further tokens, like a deeper tree,
-so that no task mines more than a bounded number of tokens together.
+so that no task mines more than a bounded number of tokens together. The templates and unmerged lines
+of its parts, called *patterns*, are then merged across the whole leaf until no two are similar.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from watchweir.llm.columns import growing, identified_texts, sieve, spare_name, with_facts
 from watchweir.llm.hashing import raw_documents, word_hashes
 from watchweir.operators.joins import lookup
-from watchweir.operators.running import RunningSum, with_running
+from watchweir.operators.running import KeyTotal, RunningSum, with_running
 from watchweir.workspace import materialize
 
 _VARIABLE = b"<*>"
@@ -37,14 +38,18 @@ _DIGIT = re.compile(rb"[0-9]")
 _LINES = pa.schema([
     ("doc_id", pa.int64()), ("line", pa.int32()), ("leaf", pa.int64()), ("shape", pa.int64()), ("tokens", pa.binary())
 ])
-_MINED = pa.schema([("shape", pa.int64()), ("template", pa.int64())])
+# A row assigns a shape to a template or, if it has no shape, lists the fixed (position, token) fields of a pattern.
+_MINED = pa.schema([
+    ("shape", pa.int64()), ("template", pa.int64()),
+    ("leaf", pa.int64()), ("needed", pa.int32()), ("fields", pa.list_(pa.int64())),
+])
 
 
 class TemplateTree(NamedTuple):
     """``similarity`` is the share of the tokens after the ``leading_tokens`` that a template must keep fixed.
 
-    A leaf is mined in parts of about ``part_tokens``. Every line is in one of them, and equal
-    templates from different parts are counted as one.
+    A leaf is mined in parts of about ``part_tokens``, and similar lines and templates of different parts
+    are merged afterwards. Where a line fits several templates, the order of merging decides which it joins.
     """
 
     leading_tokens: int = 2
@@ -115,22 +120,27 @@ def _parsed(doc_id: int, text: bytes, leading: int) -> Iterator[tuple]:
 
 
 def _mined(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
-    """``(shape, template)`` for the lines that were merged with different ones."""
+    """``(shape, template)`` for the lines whose template is not named by their own shape."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("shape") < F.max("shape")).alias("varies"))
     # Mining other leaves as well does no harm, so an inexact filter will do.
     promising, _ = sieve(lines, leaves.where(F.col("varies") & (F.col("lines") >= min_documents)), "leaf")
     shapes = promising.select("leaf", "shape", "tokens").distinct()
     sized = shapes.withColumn("size", F.octet_length("tokens") / 2)
-    ranked = with_running(sized, ["leaf"], ["tokens", "shape"], filled=RunningSum("size"))
-    parts = ranked.select("leaf", F.ceil(F.col("filled") / tree.part_tokens).alias("part"), "shape", "tokens")
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        merged = (row for _, part in groupby(rows, itemgetter(0, 1)) for row in _mine_part(list(part), tree.similarity))
-        return _batches(merged, _MINED)
+    ranked = with_running(sized, ["leaf"], ["tokens", "shape"], filled=RunningSum("size"), total=KeyTotal("size"))
+    part, is_cut = F.ceil(F.col("filled") / tree.part_tokens), F.col("total") > tree.part_tokens
+    parts = ranked.select("leaf", part.alias("part"), "shape", "tokens", is_cut.alias("is_cut"))
+
+    def mined_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (_, _, has_other_parts), group in groupby(_rows(batches), itemgetter(0, 1, 4)):
+            rows = [row[:4] for row in group]
+            templates = dict(_mine_part(rows, tree.similarity))
+            yield from ((shape, template, None, None, None) for shape, template in templates.items())
+            if has_other_parts:
+                yield from _patterns(rows, templates, tree.similarity)
 
     in_order = parts.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "tokens", "shape")
-    return in_order.mapInArrow(mine, from_arrow_schema(_MINED))
+    assigned, patterns = _split(materialize(_mapped(in_order, mined_rows)))
+    return _followed(assigned, _merged_across_parts(patterns))
 
 
 def _mine_part(rows: Sequence[tuple], similarity: float) -> Iterator[tuple[int, int]]:
@@ -142,7 +152,7 @@ def _mine_part(rows: Sequence[tuple], similarity: float) -> Iterator[tuple[int,
     leaves, _, shapes, codes = zip(*rows)
     lines = np.frombuffer(b"".join(codes), np.uint16).reshape(len(rows), -1)
     width = lines.shape[1]
-    needed = math.ceil(round(similarity * width, 9))
+    needed = _needed(width, similarity)
     fields = lines + (np.arange(width) << 16)
     _, kinds, counts = np.unique(fields, return_inverse=True, return_counts=True)
     frequency = counts[kinds]
@@ -164,9 +174,123 @@ def _mine_part(rows: Sequence[tuple], similarity: float) -> Iterator[tuple[int,
             yield from ((shape, template) for shape in merged)
 
 
+def _patterns(rows: Sequence[tuple], templates: dict[int, int], similarity: float) -> Iterator[tuple]:
+    """The fixed fields of each template of a part, and of each line that has none."""
+    leaf, width, fixed = rows[0][0], len(rows[0][3]) // 2, {}
+    positions = np.arange(width) << 16
+    for _, _, shape, codes in rows:
+        template, fields = templates.get(shape, shape), set((np.frombuffer(codes, np.uint16) + positions).tolist())
+        fixed[template] = fixed.get(template, fields) & fields
+    return ((None, template, leaf, _needed(width, similarity), sorted(fields)) for template, fields in fixed.items())
+
+
+def _merged_across_parts(patterns: DataFrame) -> DataFrame:
+    """``(shape, template)`` for each pattern that joins another; patterns count as older the lower their hash is.
+
+    In each step, a pattern without an older similar one is a founder, and the others ask to join their
+    most similar founder. Merging only takes fields away, so it links no patterns that were not linked before.
+    """
+    patterns = materialize(patterns.dropDuplicates(["template"]))
+    merged, pairs = patterns.select(F.col("template").alias("shape"), "template").limit(0), _candidates(patterns)
+    while True:
+        links = materialize(_similar(pairs, patterns).select("older", "newer", "agreement"))
+        if links.isEmpty():
+            return merged
+        followers = links.select(F.col("newer").alias("older")).distinct()
+        offers = lookup(links, growing(followers), ["older"], "left_anti")
+        chosen = offers.groupBy("newer").agg(F.min_by("older", F.struct(-F.col("agreement"), "older")).alias("older"))
+        asking = _similar(chosen, patterns).repartition("older")
+        in_order = asking.sortWithinPartitions("older", F.desc("agreement"), "newer").drop("agreement")
+        moves, founders = _split(materialize(_mapped(in_order, _admitted)))
+        merged = materialize(_followed(merged, moves))
+
+        ends = _renamed(_renamed(links, "older", moves), "newer", moves).where(F.col("older") != F.col("newer"))
+        ends = ends.select(F.least("older", "newer").alias("older"), F.greatest("older", "newer").alias("newer"))
+        pairs = materialize(ends.distinct())
+        if pairs.isEmpty():
+            return merged
+        linked = pairs.select(F.explode(F.array("older", "newer")).alias("template")).distinct()
+        unchanged = lookup(patterns, growing(founders.select("template")), ["template"], "left_anti")
+        patterns = materialize(lookup(unchanged.unionByName(founders), growing(linked), ["template"], "left_semi"))
+
+
+def _candidates(patterns: DataFrame) -> DataFrame:
+    """``(older, newer)`` for the patterns that share one of their rarest fields, counted over the whole leaf.
+
+    As in :func:`_mine_part`, each looks up one field more than it may miss, so no similar pair is lost.
+    """
+    fields = patterns.select("template", "leaf", "needed", F.explode("fields").alias("field"))
+    shared = fields.groupBy("leaf", "field").count().where(F.col("count") > 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("field").bitwiseAND(63))
+    ranked = lookup(fields, growing(shared), ["leaf", "field"]).groupBy("template", "leaf", "needed").agg(
+        F.sort_array(F.collect_list(F.struct("count", "field")))["field"].alias("fields"), F.bit_xor(bit).alias("bits")
+    )
+    hopeful = materialize(ranked.withColumn("spare", F.array_size("fields") - F.col("needed")).where("spare >= 0"))
+    rarest = F.explode(F.slice("fields", 1, F.col("spare") + 1))
+    older, newer = (
+        hopeful.select("leaf", rarest.alias("field"), F.struct("template", "spare", "bits").alias(side))
+        for side in ("older", "newer")
+    )
+    # Each bit that differs stands for at least one field that only one of the two has.
+    missed = F.bit_count(F.col("older.bits").bitwiseXOR(F.col("newer.bits")))
+    pairs = older.join(newer.hint("merge"), ["leaf", "field"]).where(
+        (F.col("older.template") < F.col("newer.template")) & (missed <= F.col("older.spare") + F.col("newer.spare"))
+    )
+    return pairs.select("older.template", "newer.template").toDF("older", "newer").distinct()
+
+
+def _similar(pairs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The pairs that could form one template, with the ``fields`` that they share and their number, ``agreement``."""
+    older = patterns.withColumnRenamed("template", "older")
+    newer = patterns.select(F.col("template").alias("newer"), F.col("fields").alias("others"))
+    both = lookup(lookup(pairs, growing(older), ["older"]), growing(newer), ["newer"])
+    shared = both.select("older", "newer", "leaf", "needed", F.array_intersect("fields", "others").alias("fields"))
+    return shared.withColumn("agreement", F.array_size("fields")).where(F.col("agreement") >= F.col("needed"))
+
+
+def _admitted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Let each founder take in, one at a time, the patterns that leave it enough fixed fields."""
+    for (founder, leaf, needed), asking in groupby(_rows(batches), itemgetter(0, 2, 3)):
+        fixed = None
+        for _, pattern, _, _, fields in asking:
+            left = set(fields) if fixed is None else fixed.intersection(fields)
+            if len(left) >= needed:
+                fixed = left
+                yield pattern, founder, None, None, None
+        yield None, founder, leaf, needed, sorted(fixed)
+
+
+def _followed(assigned: DataFrame, moves: DataFrame) -> DataFrame:
+    """Two tables of ``(shape, template)`` as one, where the second may move the templates of the first."""
+    return _renamed(assigned, "template", moves).unionByName(moves)
+
+
+def _renamed(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
+    found = lookup(rows, growing(moves.toDF(name, "moved_to")), [name], "left")
+    return found.withColumn(name, F.coalesce("moved_to", name)).drop("moved_to")
+
+
+def _mapped(rows: DataFrame, mine: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _batches(mine(batches), _MINED), from_arrow_schema(_MINED))
+
+
+def _split(mined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The assignments and the patterns among mined rows."""
+    is_pattern = F.col("shape").isNull()
+    return mined.where(~is_pattern).select("shape", "template"), mined.where(is_pattern).drop("shape")
+
+
+def _needed(width: int, similarity: float) -> int:
+    return math.ceil(round(similarity * width, 9))
+
+
 def _hash(number: int, content: bytes) -> int:
     return xxhash.xxh3_64_intdigest(b"%d %b" % (number, content)) - 2**63
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch(list(map(list, zip(*some))), schema) for some in batched(rows, 10_000))
