@@ -5,10 +5,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import ODD_TEXTS, assert_carried, assert_matches_corpus_sql, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, dicts, plan, table
-from watchweir.llm import queries
+from watchweir.llm import decontamination, queries
 from watchweir.llm.decontamination import AUTOMATON_BYTES, find_contamination
 from watchweir.schemas import LONG, TEXT, schema_of
 
@@ -76,6 +77,27 @@ def test_hits_and_original_offsets_equal_a_plain_search(spark, automaton_bytes):
         assert row == {"text": row["text"], **plain_findings(row["text"], items, 4)}
 
 
+def test_the_benchmark_is_cut_into_windows_by_tasks(spark, monkeypatch):
+    windows = decontamination._windows
+
+    def only_in_tasks(words: list[bytes], width: int) -> set[str]:
+        if TaskContext.get() is None:
+            raise RuntimeError("Windows were built outside a task")
+        return windows(words, width)
+
+    monkeypatch.setattr(decontamination, "_windows", only_in_tasks)
+    found = find_contamination(corpus(spark, [(1, "x b c y")]), items_of(spark, [(7, "A, b c", None)]), FIELDS, 2)
+    assert_same_rows(found.select("n_hit", "item_ids"), [(2, ["7"])])
+
+
+def test_parts_stay_bounded_and_whole_when_all_items_share_a_window(spark, as_if_large):
+    items = items_of(spark, [(number, "all say this", f"own {number}") for number in range(200)])
+    parts = list(decontamination._parts(decontamination._item_windows(items, FIELDS, 3), 300))
+    assert max(sum(len(words) + sum(map(len, ids)) for words, ids in part.items()) for part in parts) < 340
+    pairs = sorted((words, item) for part in parts for words, ids in part.items() for item in ids)
+    assert pairs == sorted((words, str(n)) for n in range(200) for words in (" all say this ", f" own {n} "))
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(corpus(spark, []), items_of(spark, [(1, "a", "b")]), FIELDS).isEmpty()
     clean = find_contamination(corpus(spark, [(1, "a b")]), items_of(spark, []), FIELDS)

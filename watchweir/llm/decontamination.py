@@ -2,13 +2,15 @@
 
 Benchmark and corpus are normalised alike: A-Z become lower case, and every run of ASCII characters
 other than letters and digits becomes one space. The automaton holds every window of the benchmark,
-so a text is read once however many items there are, and the corpus is never shuffled.
+so a text is read once however many items there are, and the corpus is never shuffled. Tasks build and
+group the windows, and only a finished part of bounded size is fetched for each broadcast.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import ahocorasick
 import numpy as np
@@ -16,11 +18,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from watchweir.llm.columns import with_fields
 from watchweir.llm.hashing import raw_texts
-from watchweir.workspace import IterationState
+from watchweir.operators.running import PreviousValue, RunningSum, with_running
+from watchweir.workspace import IterationState, materialize
 
 # An automaton needs about 50 bytes for each byte of its windows, in every Python worker.
 AUTOMATON_BYTES = 4_000_000
@@ -31,8 +34,7 @@ _SPAN = pa.struct([(name, pa.int64()) for name in ("start", "end", "first_word",
 _FINDINGS = pa.struct([
     ("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string())), ("hit_spans", pa.list_(_SPAN))
 ])
-
-Window = tuple[str, str | None]
+_WINDOWS = pa.schema([("words", pa.string()), ("item", pa.string())])
 
 
 def find_contamination(
@@ -60,12 +62,8 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields).cast("array<binary>")))
-    windows = (
-        (words, item) for item, text in items.toLocalIterator() for words in _windows(_words(text or b""), window)
-    )
     state, earlier = IterationState(), F.lit(None).cast(from_arrow_type(_FINDINGS))
-    for number, part in enumerate(_parts(windows, automaton_bytes)):
+    for number, part in enumerate(_parts(_item_windows(benchmark, fields, window), automaton_bytes)):
         if number:
             docs, earlier = state.save(docs), F.struct(*_FINDINGS.names)
         docs = with_fields(docs, _scan(docs.sparkSession.sparkContext.broadcast(part), earlier), _FINDINGS.names)
@@ -85,16 +83,34 @@ def _windows(words: list[bytes], width: int) -> set[str]:
     return {_spaced(words[start:start + width]) for start in range(max(len(words) - width, 0) + 1) if words}
 
 
-def _parts(windows: Iterable[Window], max_bytes: int) -> Iterator[dict[str, set[str]]]:
-    """The items of each window, in one or more parts whose windows and ids have about ``max_bytes``."""
-    part, size = {}, 0
-    for words, item in windows:
-        if size >= max_bytes:
-            yield part
-            part, size = {}, 0
-        size += (0 if words in part else len(words)) + len(item or "")
-        part.setdefault(words, set()).update(() if item is None else (item,))
-    yield part
+def _item_windows(benchmark: DataFrame, fields: Sequence[str], width: int) -> DataFrame:
+    """``(words, item)`` for each different window of each item."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (row for batch in batches for row in zip(batch["item"].to_pylist(), raw_texts(batch["text"])))
+        rows = ((words, item) for item, text in texts for words in _windows(_words(text), width))
+        return (pa.record_batch(list(map(list, zip(*some))), _WINDOWS) for some in batched(rows, 10_000))
+
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields).cast("array<binary>")))
+    return items.toDF("item", "text").mapInArrow(cut, from_arrow_schema(_WINDOWS)).distinct()
+
+
+def _parts(windows: DataFrame, max_bytes: int) -> Iterator[dict[str, set[str]]]:
+    """The items of each window, in one or more parts whose windows and ids have about ``max_bytes``.
+
+    A window counts once however many items have it, and its items may run on into the next part.
+    """
+    order = ["words", "item"]
+    ordered = with_running(windows, [], order, previous=PreviousValue("words"))
+    window_size = F.when(F.col("words") == F.col("previous"), 0).otherwise(F.length("words"))
+    sized = ordered.select(*order, (window_size + F.coalesce(F.length("item"), F.lit(0))).alias("size"))
+    ranked = with_running(sized, [], order, filled=RunningSum("size"))
+    placed = ranked.withColumn("part", F.floor((F.col("filled") - F.col("size")) / max_bytes))
+    grouped = placed.groupBy("part", "words").agg(F.collect_list("item").alias("items"))
+    parts = materialize(grouped.sortWithinPartitions("part"))
+    for number in sorted(row.part for row in parts.select("part").distinct().collect()) or [0]:
+        part = parts.where(F.col("part") == number).select("words", "items").toArrow()
+        yield dict(zip(part["words"].to_pylist(), map(set, part["items"].to_pylist())))
 
 
 def _scan(part: Broadcast, earlier: Column) -> Column:
