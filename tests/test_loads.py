@@ -7,11 +7,12 @@ import io
 import json
 import logging
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import assert_same_rows, deliver, dicts, stored_rows, table, tuples
@@ -28,6 +29,7 @@ from watchweir.jobs.loads import (
 )
 from watchweir.plans import files
 from watchweir.schemas import EVENT, EXPORT_FILE, LOCAL_TIME, LONG
+from watchweir.sources import pieces
 from watchweir.sources.folders import list_folder
 from watchweir.sources.json_files import infer_json_schema
 from watchweir.sources.sql_files import MYSQL, STANDARD
@@ -129,6 +131,38 @@ def test_one_large_file_per_format_is_parsed_in_many_pieces_and_keeps_its_order(
         assert parsed.select("offset").distinct().count() > 10
 
 
+def test_the_records_of_a_large_json_file_never_meet_in_one_task(spark, as_if_large, configure, tmp_path):
+    text = json.dumps([{"id": number} for number in range(2000)], indent=2)
+    (tmp_path / "large.json").write_text(text)
+    (tmp_path / "cut off.json").write_text(text[:5000])
+    configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
+    parsed = dicts(parse_events(list_folder(spark, str(tmp_path)), "json").withColumn("task", F.spark_partition_id()))
+    assert Counter(row["file_name"] for row in parsed) == {"large.json": 2000, "cut off.json": 1}
+    assert max(Counter(row["task"] for row in parsed).values()) < 1000
+
+
+def test_larger_files_are_read_by_more_tasks(spark, configure, monkeypatch, tmp_path):
+    (tmp_path / "lines.txt").write_text("123456789\n" * 4000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(pieces, "_TASK_BYTES", 5000)
+    cut = pieces.cut_at_line_ends(list_folder(spark, str(tmp_path)))
+    sizes = [size for _, size in tuples(cut.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("content"))))]
+    assert sum(sizes) == 40_000 and max(sizes) < 6000
+
+
+def test_records_are_numbered_across_pieces_with_and_without_gaps(spark):
+    counted = {0: [True, True], 10: [False, True, False, True], 20: [False], 30: [True, True, True]}
+    rows = [
+        (name, offset, position, is_counted)
+        for name in "ab" for offset, marks in counted.items() for position, is_counted in enumerate(marks, offset == 0)
+    ]
+    records = spark.createDataFrame(rows, "file_name string, offset long, position int, is_counted boolean")
+    numbered = pieces.with_record_numbers(records, "number", F.col("is_counted"))
+    kept = [row for row in rows if row[-1]]
+    assert numbered.count() == len(rows)
+    assert_same_rows(numbered.where("is_counted"), [(*row, place % 7 + 1) for place, row in enumerate(kept)])
+
+
 def test_refused_records_leave_no_gaps_in_the_file_order(spark, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports/a.csv").write_text("\n".join([HEADER, "7" + "," * 13, "too,short", "8" + "," * 13]))
