@@ -9,11 +9,12 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_same_rows, distinct_rows, table
+from tests.support import assert_same_rows, distinct_rows, final_plan, table
+from watchweir.analytics.networks import transfer_rings
 from watchweir.operators.graph import connected_components, earliest_arrivals, pagerank, strong_components
 from watchweir.operators.graph.cycles import least_ancestors
 from watchweir.plans import networks
-from watchweir.schemas import LONG, TEXT, schema_of
+from watchweir.schemas import LONG, TEXT, TRANSACTIONS, schema_of
 from watchweir.workspace import IterationState
 
 EDGES = schema_of(src=TEXT, dst=TEXT, at=LONG)
@@ -210,3 +211,15 @@ def test_transfer_rings(spark, tables_dir):
     ]
     assert expected
     assert_same_rows(networks.transfer_rings(spark, tables_dir), expected)
+
+
+def test_no_step_of_the_ring_search_broadcasts_its_accounts(spark, monkeypatch):
+    plans, save = [], IterationState.save
+    monkeypatch.setattr(IterationState, "save", lambda state, rows: plans.append(final_plan(rows)) or save(state, rows))
+    transfers = [
+        {"id_trx": src + dst, "cuenta_origen": src, "cuenta_destino": dst, "aprobada": True, "divisa": "Transferencia"}
+        for src, dst in ("ab", "ba", "bc")
+    ]
+    rings = transfer_rings(table(spark, TRANSACTIONS.schema, transfers))
+    assert_same_rows(rings, [(account, "a", 2, Decimal("0.00")) for account in "ab"])
+    assert plans and not any("Broadcast" in text for text in [*plans, final_plan(rings)])

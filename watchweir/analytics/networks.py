@@ -9,7 +9,7 @@ from watchweir.analytics.business import MONEY_TOTAL
 from watchweir.functions.text import is_filled, normal_name
 from watchweir.functions.times import local_from_micros, local_micros
 from watchweir.operators.graph import connected_components, earliest_arrivals, pagerank, strong_components
-from watchweir.operators.joins import lookup
+from watchweir.operators.joins import lookup, shuffled_lookup
 from watchweir.operators.rows import without_copies
 from watchweir.vocabulary import CRITICAL, TRANSFER
 from watchweir.workspace import materialize
@@ -63,8 +63,9 @@ def transfer_rings(transactions: DataFrame) -> DataFrame:
     used = without_copies(transfers.where(is_used), "id_trx", "src", "dst", "monto")
     flows = materialize(used.groupBy("src", "dst").agg(F.sum("monto").alias("sent")))
     rings = strong_components(flows)
-    senders = lookup(flows, rings.toDF("src", "ring_id", "ring_size"), ["src"])
-    inside = lookup(senders, rings.select("node", "component").toDF("dst", "ring_id"), ["dst", "ring_id"], "left_semi")
+    senders = shuffled_lookup(flows, rings.toDF("src", "ring_id", "ring_size"), ["src"])
+    receivers = rings.select("node", "component").toDF("dst", "ring_id")
+    inside = shuffled_lookup(senders, receivers, ["dst", "ring_id"], "left_semi")
     return inside.groupBy(F.col("src").alias("account"), "ring_id", "ring_size").agg(
         F.coalesce(F.sum("sent"), F.lit(0)).cast(MONEY_TOTAL).alias("sent_in_ring")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchweir.operators.graph.blocks import BLOCK_EDGES, label_components, map_blocks
-from watchweir.operators.joins import lookup
+from watchweir.operators.joins import lookup, shuffled_lookup
 from watchweir.workspace import materialize
 
 
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 def named_components(labels: DataFrame) -> DataFrame:
     """Turn ``(node, label)`` into ``(node, component, size)``, with the least node of a label as its name."""
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, ["label"]).select("node", "component", "size")
+    return shuffled_lookup(labels, components, ["label"]).select("node", "component", "size")
 
 
 def _contract(edges: DataFrame, level: int, block_edges: int) -> DataFrame:

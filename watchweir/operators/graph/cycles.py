@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchweir.functions.draws import hex_digits
 from watchweir.operators.graph.components import named_components
-from watchweir.operators.joins import lookup
+from watchweir.operators.joins import shuffled_lookup
 from watchweir.operators.rows import union_all
 from watchweir.workspace import IterationState, materialize
 
@@ -36,9 +36,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         is_component = F.col("ancestor") == F.col("descendant")
         labels.append(parts.where(is_component).select("node", F.col("ancestor").alias("label")))
         undecided = parts.where(~is_component)
-        inner = lookup(edges, undecided.withColumnRenamed("node", "src"), ["src"])
-        same_part = ["dst", "ancestor", "descendant"]
-        edges = lookup(inner, undecided.withColumnRenamed("node", "dst"), same_part, "left_semi").select("src", "dst")
+        inner = shuffled_lookup(edges, undecided.withColumnRenamed("node", "src"), ["src"])
+        targets, same_part = undecided.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"]
+        edges = shuffled_lookup(inner, targets, same_part, "left_semi").select("src", "dst")
     return materialize(named_components(union_all(labels)).where(F.col("size") > 1))
 
 
@@ -67,9 +67,10 @@ def least_ancestors(edges: DataFrame) -> DataFrame:
 
 
 def _spread(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    hops = lookup(edges, nodes.where("changed").select("node", "label").toDF("src", "offer"), ["src"])
+    hops = shuffled_lookup(edges, nodes.where("changed").select("node", "label").toDF("src", "offer"), ["src"])
     asking = nodes.select("node", F.posexplode(F.array("label", "pointer")).alias("is_pointer", "ancestor")).dropna()
-    jumps = lookup(asking, nodes.select("node", "label", "pointer").toDF("ancestor", "offer", "further"), ["ancestor"])
+    ancestors = nodes.select("node", "label", "pointer").toDF("ancestor", "offer", "further")
+    jumps = shuffled_lookup(asking, ancestors, ["ancestor"])
 
     def by_pointer(name: str) -> Column:
         return F.min(F.when(F.col("is_pointer") == 1, F.col(name)))
@@ -92,8 +93,9 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     while True:
         ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
         passable = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("both")).where("both").select("node")
-        edges = lookup(edges, passable.toDF("src"), ["src"], "left_semi")
-        edges, [left] = state.save_and_count(lookup(edges, passable.toDF("dst"), ["dst"], "left_semi"), F.lit(True))
+        edges = shuffled_lookup(edges, passable.toDF("src"), ["src"], "left_semi")
+        edges = shuffled_lookup(edges, passable.toDF("dst"), ["dst"], "left_semi")
+        edges, [left] = state.save_and_count(edges, F.lit(True))
         if not left or (before and left > (1 - _WORTH_TRIMMING) * before):
             return edges
         before = left

@@ -23,6 +23,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` that never broadcasts, for tables that grow with the input.
+
+    A broadcast passes through the driver, and an iterative job would send its state there at every step.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, tolerance: int) -> DataFrame:
     """Give each row, as the struct ``match``, the latest ``history`` row of its key at or before its time.
 
