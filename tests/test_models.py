@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, dicts, distinct_rows, table, tuples
+from watchweir.models import attack_types
 from watchweir.models.attack_types import classify_attack_types, load_attack_model, predict_attack_types
 from watchweir.models.behaviour import MEASURES, cluster_sources
 from watchweir.models.forecast import forecast_hourly_events
@@ -73,6 +74,44 @@ def test_every_one_of_300_attack_types_is_learned(spark, folder):
     assert_same_rows(scores.select("tipo_ataque", "predicted_attack"), [(row["tipo_ataque"],) * 2 for row in rows * 5])
 
 
+def test_a_word_of_many_types_is_not_shuffled_for_each_payload(spark, folder, as_if_large, capsys):
+    rows = [{"timestamp": EARLY, "tipo_ataque": f"type {n % 50}", "payload": f"common word{n}"} for n in range(2000)]
+    events = events_of(spark, rows)
+    classify_attack_types(events, folder)
+    scores = predict_attack_types(events, load_attack_model(spark, folder))
+    assert all(row.predicted_attack == row.tipo_ataque for row in scores.collect())
+    scores.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 5 * len(rows)
+
+
+def test_attack_types_scored_in_many_blocks_follow_naive_bayes(spark, folder, monkeypatch):
+    draw, kinds = random.Random(5), ["a", "b", "c", "ñ"]
+    texts = [{f"w{draw.randrange(150)}" for _ in range(draw.choice([0, 1, 3, 40, 300]))} for _ in range(120)]
+    training = [(draw.choice(kinds), text) for text in texts[:90] if len(text) < 4]
+    rows = [{"timestamp": EARLY, "tipo_ataque": kind, "payload": " ".join(text)} for kind, text in training]
+    rows += [{"payload": " ".join(text)} for text in texts]
+    events, seen = Counter(kind for kind, _ in training), Counter((kind, w) for kind, text in training for w in text)
+    totals, vocabulary = Counter(kind for kind, _ in seen.elements()), {word for _, word in seen}
+
+    def prediction(payload: str) -> tuple[str, float]:
+        known, commonest = vocabulary & set(payload.split()), max(kinds, key=events.get)
+        if not known:
+            return commonest, events[commonest] / len(training)
+        odds = {
+            kind: events[kind] / len(training) * np.prod(
+                sorted((seen[kind, word] + 0.5) / (totals[kind] + 0.5 * (len(vocabulary) + 1)) for word in known)
+            )
+            for kind in kinds if kind == commonest or any(seen[kind, word] for word in known)
+        }
+        return max(odds, key=odds.get), float(max(odds.values()) / sum(odds.values()))
+
+    monkeypatch.setattr(attack_types, "_BLOCK_BITS", 9)
+    scores = classify_attack_types(events_of(spark, rows), folder).scores
+    found = tuples(scores.orderBy("id").select("predicted_attack", "confidence"))
+    assert found == [(kind, pytest.approx(share)) for kind, share in (prediction(row["payload"]) for row in rows)]
+
+
 @pytest.mark.parametrize(("time", "prediction"), [(EARLY, ("XSS", 1.0)), (LATE, (None, None))])
 def test_attack_types_with_one_wordless_type_or_no_training_rows(spark, folder, time, prediction):
     events = events_of(spark, [{"timestamp": time, "tipo_ataque": "XSS"}, {"payload": "x"}])

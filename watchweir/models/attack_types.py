@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from watchweir.functions.text import words
 from watchweir.functions.times import local_literal
+from watchweir.models.evidence import PREDICTIONS, best_types
 from watchweir.models.training import DEFAULT_CUTOFF, Scored, report_quality
-from watchweir.operators.joins import lookup
+from watchweir.operators.joins import lookup, shuffled_lookup
 from watchweir.operators.ranking import top_k
 from watchweir.operators.rows import union_all, without_copies
 from watchweir.sources.tables import save_table
@@ -25,6 +27,9 @@ _SMOOTHING = 0.5
 _UNIT = 1e-9
 # Stands for what is said of a payload in which no word is known.
 _NO_WORD = ""
+# A block holds at most 2 ** 22 bytes of payloads, or a single longer one.
+_BLOCK_BITS = 22
+_LEAST_PAYLOAD_BYTES = 64
 
 
 def classify_attack_types(events: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> Scored:
@@ -47,27 +52,32 @@ def load_attack_model(spark: SparkSession, folder: str) -> DataFrame:
 def predict_attack_types(events: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_attack`` and ``confidence`` from each row's ``payload``; both are null if nothing was trained.
 
-    The types that were seen with any of the payload's words compete. A payload without a known word
-    gets the most frequent type, with that type's share as its confidence.
+    The most frequent type competes with those that were seen with any of the payload's words. A payload
+    without a known word gets the most frequent type, with that type's share as its confidence.
+
+    Different payloads are scored in blocks. Each block is joined with the model's rows for its own
+    words, so the rows of a common word travel once per block instead of once per payload.
     """
-    keyed = events.withColumn("_payload", F.unhex(F.md5(F.coalesce("payload", F.lit("")))))
-    payload_words = F.array_union(words("payload"), F.array(F.lit(_NO_WORD)))
-    asked = keyed.select("_payload", "payload").dropDuplicates(["_payload"]).select(
-        "_payload", F.explode(payload_words).alias("word")
-    )
-    by_type = lookup(asked, model, ["word"]).groupBy("_payload", "type", "prior", "unseen").agg(
-        F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("words")
+    text = F.coalesce("payload", F.lit(""))
+    key = F.unhex(F.md5(text)).alias("_payload")
+    # Longer payloads go in shorter runs of neighbouring rows, which bounds the text in a block.
+    size_bits = F.ceil(F.log2(F.greatest(F.octet_length("payload"), F.lit(_LEAST_PAYLOAD_BYTES))))
+    sized = events.select(text.alias("payload")).distinct().withColumn(
+        "run_bits", F.greatest(_BLOCK_BITS - size_bits, F.lit(0)).cast("int")
     )
-    # These windows hold one row per type.
-    payload = Window.partitionBy("_payload")
-    known = F.sum("words").over(payload)
-    scored = by_type.withColumn("score", F.log("prior") + known * F.col("unseen") + F.col("evidence") * _UNIT)
-    odds = scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(payload)))
-    best = odds.groupBy("_payload").agg(
-        F.min(F.when(F.col("odds") == 1, F.col("type"))).alias("predicted_attack"),
-        F.when(F.sum("words") == 0, F.max("prior")).otherwise(1 / F.sum("odds")).alias("confidence"),
+    payloads = materialize(sized.select(
+        "run_bits",
+        F.call_function("shiftright", F.monotonically_increasing_id(), F.col("run_bits")).alias("run"),
+        key,
+        F.array_join(F.array_union(words("payload"), F.array(F.lit(_NO_WORD))), " ").alias("words"),
+    ))
+    block = ("run_bits", "run")
+    asked = payloads.select(*block, F.explode(F.split("words", " "))).toDF(*block, "word").distinct()
+    answers = shuffled_lookup(asked, model, ["word"])
+    best = payloads.groupBy(*block).cogroup(answers.groupBy(*block)).applyInArrow(
+        lambda some, rows: best_types(some, rows, _UNIT), from_arrow_schema(PREDICTIONS)
     )
-    return lookup(keyed, best, ["_payload"], "left").drop("_payload")
+    return shuffled_lookup(events.select("*", key), best, ["_payload"], "left").drop("_payload")
 
 
 def _train(events: DataFrame) -> DataFrame:
