@@ -6,6 +6,7 @@ import json
 import random
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from watchweir.messages import envelopes
 from watchweir.messages.audits import audit_encodings
 from watchweir.plans import messages
 from watchweir.schemas import BOOLEAN, DOUBLE, LOGS, MESSAGE, MESSAGE_POSITION, PEOPLE, SALES, TEXT, TOPICS, schema_of
+from watchweir.sources import tables as stored
 from watchweir.sources.tables import read_table, stream_table
 from watchweir.sources.topics import FolderTopics, KafkaTopics, from_kafka_rows
 from watchweir.streaming.archive import TopicArchive
@@ -195,6 +197,26 @@ def test_the_flow_fails_when_the_transport_loses_a_message(spark, folder):
         publish_and_archive(tables, LossyTopics(f"{folder}/topics"), archive)
 
 
+def test_one_producing_task_writes_many_bounded_files(spark, folder):
+    topics = FolderTopics(folder)
+    topics.publish(spark.range(250_000, numPartitions=1).selectExpr("'ventas' AS topic", "string(id) AS value"))
+    assert sorted(size for _, size in tuples(topics.read(spark).groupBy(F.input_file_name()).count())) == [
+        50_000, 100_000, 100_000
+    ]
+    assert topics.read(spark).select(*MESSAGE_POSITION).distinct().count() == 250_000
+
+
+def test_batches_of_messages_leave_room_for_unpacking(spark, folder, monkeypatch):
+    topics, archive = FolderTopics(f"{folder}/topics"), TopicArchive(spark, f"{folder}/archive")
+    people = table(spark, PEOPLE.schema, [{"id_persona": str(number)} for number in range(40)])
+    topics.publish(envelopes.encode_envelopes(people.repartition(2), PEOPLE))
+    stored_bytes = sum(file.stat().st_size for file in Path(topics.folder).glob("*.parquet"))
+    monkeypatch.setattr(stored, "_BATCH_BYTES_PER_CORE", 2 * stored_bytes // spark.sparkContext.defaultParallelism)
+    assert archive.drain(topics.subscribe(spark)).archived_counts() == {PEOPLE.name: 40}
+    assert len(list(Path(archive.folder).glob("json/batch=*"))) == 2
+    assert_same_rows(archive.lines("json").select("line"), tuples(envelopes.to_json_lines(people)))
+
+
 def test_kafka_is_read_from_the_beginning_under_the_librarys_column_names(spark):
     kafka = KafkaTopics("a.example:9092", {"minPartitions": "3"})
     options = kafka.consumer_options(spark, ["ventas", "logs-sistema"])

@@ -6,12 +6,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from watchweir.schemas import EVENT_TABLE, TABLE_SCHEMAS
+from watchweir.schemas import EVENT_TABLE, MESSAGE, TABLE_SCHEMAS
 from watchweir.sources import filesystem
 
 # A backlog is worked off in micro-batches of about this many bytes of input for each core.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# Envelopes say everything three times and unpack to several times their stored size, in which consumers hold them.
+_MESSAGE_EXPANSION = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,12 +33,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file is named by a pattern of one choice.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**file_stream_options(spark)).parquet(path)
+    return stream_parquet(spark, path, TABLE_SCHEMAS[name])
 
 
-def file_stream_options(spark: SparkSession) -> dict[str, int | str]:
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files as a stream; batches of messages are sized by what they unpack to."""
+    options = file_stream_options(spark, _MESSAGE_EXPANSION if schema == MESSAGE else 1)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def file_stream_options(spark: SparkSession, expansion: int = 1) -> dict[str, int | str]:
     """Options that size micro-batches to the cluster and accept late files however old their timestamps are."""
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE, "maxFileAge": "36500d"}
+    stored_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE // expansion
+    return {"maxBytesPerTrigger": stored_bytes, "maxFileAge": "36500d"}
 
 
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

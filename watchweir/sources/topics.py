@@ -16,10 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from watchweir.schemas import MESSAGE, TOPIC_NAMES
 from watchweir.sources import filesystem
 from watchweir.sources.folders import place_in_partition
-from watchweir.sources.tables import file_stream_options
+from watchweir.sources.tables import stream_parquet
 
 # No job writes with more tasks than this.
 _PARTITIONS_PER_PUBLISH = 10_000_000
+# A micro-batch takes whole files and a task whole row groups, so both must be small whatever a producer sends.
+_SEGMENT_OPTIONS = {"maxRecordsPerFile": 100_000, "parquet.block.size": 4 * 1024 * 1024}
 
 
 class Topics(ABC):
@@ -93,15 +95,14 @@ class FolderTopics(Topics):
             place_in_partition().alias("msg_offset"),
             F.current_timestamp().alias("broker_time"),
             F.col("value").cast("binary"),
-        ).write.mode("append").parquet(self.folder)
+        ).write.options(**_SEGMENT_OPTIONS).mode("append").parquet(self.folder)
 
     def read(self, spark: SparkSession, topics: Sequence[str] = TOPIC_NAMES) -> DataFrame:
         return of_topics(spark.read.schema(MESSAGE).parquet(self.folder), topics)
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] = TOPIC_NAMES) -> DataFrame:
         filesystem.make_folder(spark, self.folder)
-        reader = spark.readStream.schema(MESSAGE).options(**file_stream_options(spark))
-        return of_topics(reader.parquet(self.folder), topics)
+        return of_topics(stream_parquet(spark, self.folder, MESSAGE), topics)
 
     def _reserve_partitions(self, spark: SparkSession) -> int:
         """Advance the folder's counter. Only a folder that has none, such as a copied log, is scanned, once."""
