@@ -67,6 +67,12 @@ def test_the_cube_sums_its_copies_before_any_shuffle(spark, data_dir):
     assert "ip_origen" not in shuffle
 
 
+def test_the_cube_keeps_no_entry_per_source_for_its_copies(spark, data_dir):
+    after_copying = plan(QUERIES["security_event_cube"](spark, data_dir)).split("Generate explode")[0]
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", after_copying)
+    assert groupings and not any("ip_origen" in keys for keys in groupings)
+
+
 def test_json_is_parsed_once_even_when_its_outcome_is_filtered_on(spark, data_dir):
     messages, files = read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "export_files")
 

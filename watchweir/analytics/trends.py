@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchweir.functions.numbers import wide_sum
@@ -40,23 +40,38 @@ def event_cube(events: DataFrame) -> DataFrame:
         F.count_if("is_false").alias("false_events"),
         wide_sum(F.col("bytes_transferidos")).alias("bytes"),
     )
-    # With a distinct count, ``cube`` shuffles eight copies of its input. Here a source's few sums
-    # meet in one task first, so the copies are made and counted without leaving it.
-    copies = per_source.repartition("ip_origen").withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+    # With a distinct count, ``cube`` shuffles eight copies of its input. Here a source's few sums are marked
+    # where they are its first in a cell, so the copies add up at once and a task keeps one entry per cell.
+    marked = per_source.withColumn("is_first", _first_of_source(dimensions))
+    copies = marked.withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
     cells = copies.withColumns({
         name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(dimensions, (4, 2, 1))
     })
-    per_cell_and_source = cells.groupBy("ip_origen", "rolled_up", *dimensions).agg(
-        *[F.sum(name).alias(name) for name in ("events", "false_events", "bytes")]
-    )
-    return per_cell_and_source.groupBy("rolled_up", *dimensions).agg(
+    return cells.groupBy("rolled_up", *dimensions).agg(
         F.sum("events").alias("event_count"),
         F.sum("false_events").alias("false_positives"),
-        F.count("ip_origen").alias("sources"),
+        F.count(F.when(F.get("is_first", "rolled_up"), F.col("ip_origen"))).alias("sources"),
         F.sum("bytes").try_cast("long").alias("total_bytes"),
     )
 
 
+def _first_of_source(dimensions: tuple[str, str, str]) -> Column:
+    """For each value of ``rolled_up``, whether a row is the one that stands for its source in that cell.
+
+    There must be one row per source and combination. Every subset of three columns begins one of
+    their three rotations, so three orders bring the rows of all cells together.
+    """
+    bits, is_first = dict(zip(dimensions, (4, 2, 1))), {0: F.lit(True)}
+    for leading in zip(dimensions, (*dimensions[1:], dimensions[0])):
+        ordered = Window.partitionBy("ip_origen").orderBy(*leading)
+        rolled_up, differs = 7, F.row_number().over(ordered) == 1
+        is_first.setdefault(rolled_up, differs)
+        for name in leading:
+            rolled_up, differs = rolled_up - bits[name], differs | ~F.lag(name).over(ordered).eqNullSafe(F.col(name))
+            is_first[rolled_up] = differs
+    return F.array(*[is_first[rolled_up] for rolled_up in range(8)])
+
+
 def distinctive_attack_words(events: DataFrame, k: int = 10, min_share: float = 0.5) -> DataFrame:
     """Per attack type, its ``k`` commonest payload words among those it owns ``min_share`` of."""
     typed = without_copies(events.where(F.col("tipo_ataque").isNotNull()), "id", "tipo_ataque", "payload")
