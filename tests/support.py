@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import math
 import uuid
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -66,6 +66,20 @@ def final_plan(result: DataFrame) -> str:
     return plan(result).split("+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the ``with`` block, holds the physical plan of every action that ran inside it."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {each.executionId(): each for each in map(found.apply, range(found.size()))}
+
+    earlier, plans = executions(), []
+    yield plans
+    plans.extend(each.physicalPlanDescription() for number, each in executions().items() if number not in earlier)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the stored tables."""
     with duckdb.connect() as connection:

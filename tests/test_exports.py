@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import AWKWARD_TEXTS, OddTables
-from tests.support import assert_same_rows, table, tuples
+from tests.support import assert_same_rows, executed_plans, table, tuples
 from watchweir.jobs.exports import export_events, generate_event_exports, read_export
 from watchweir.schemas import EVENT, EXPORT_FILE, SALES, TRANSACTIONS
 from watchweir.sources.csv_files import write_csv
-from watchweir.sources.folders import file_manifest, folder_manifest, list_folder
+from watchweir.sources.folders import WritePass, file_manifest, folder_manifest, list_folder
 from watchweir.sources.json_files import read_json_array, write_json_arrays
 from watchweir.sources.sql_files import MYSQL, STANDARD, parse_sql_files, write_sql_dump
 
@@ -101,6 +101,41 @@ def test_all_three_formats_read_back_and_a_rerun_replaces_them(spark, folder, di
     assert_same_rows(files, [(f"file:{path}", path.stat().st_size) for path in Path(folder).glob("[!_]*/[!.]*")])
 
 
+def test_an_export_scans_the_events_once_for_all_three_formats(spark, folder):
+    with executed_plans(spark) as plans:
+        export_events(table(spark, EVENT, EVENTS), folder)
+    assert sum(text.count("ReadSchema: struct<id:") for text in plans) == 1
+
+
+@pytest.mark.parametrize("rows", [[], [*EVENTS, *EVENTS[:3], {}, {"id": 1}]], ids=["no rows", "nulls and repeats"])
+def test_a_shared_pass_writes_the_same_files_as_each_writer_alone(spark, configure, folder, rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    events = table(spark, EVENT, rows).coalesce(2)
+    one_pass = WritePass(events)
+    for name, shared in (("alone", None), ("shared", one_pass)):
+        write_json_arrays(events, f"{folder}/{name}", 4, shared)
+        write_csv(events, f"{folder}/{name}", 4, shared)
+        write_sql_dump(events, f"{folder}/{name}", "eventos_seguridad", rows_per_file=4, shared=shared)
+    files = one_pass.run()
+    for file_format in ("json", "csv", "sql"):
+        assert texts(f"{folder}/shared", file_format) == texts(f"{folder}/alone", file_format) != []
+    written = Path(folder, "shared").glob("[!_]*/[!.]*")
+    assert_same_rows(files, [(f"file:{path}", path.stat().st_size) for path in written])
+
+
+def test_null_ids_and_different_rows_with_one_id_are_each_exported_once(spark, folder):
+    rows = [{}, {"id": 1, "usuario": "a"}, {"id": 1, "usuario": "b"}]
+    export_events(table(spark, EVENT, rows * 2), folder)
+    expected = [(name, row.get("id"), row.get("usuario")) for name in ("json", "csv", "sql") for row in rows]
+    assert_same_rows(read_export(spark, folder).select("file_format", "id", "usuario"), expected)
+
+
+def test_a_pass_is_not_shared_with_the_writer_of_another_table(spark, folder):
+    events = table(spark, EVENT, EVENTS)
+    with pytest.raises(ValueError, match="same table"):
+        write_csv(events.where("id > 3"), folder, shared=WritePass(events))
+
+
 def test_a_stopped_export_is_refused_until_a_rerun_finishes_it(spark, folder):
     events = table(spark, EVENT, EVENTS).repartition(3)
     failing = F.when(F.col("id") == 5, F.raise_error("lost the machine")).cast("string")

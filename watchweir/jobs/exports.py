@@ -15,7 +15,7 @@ from watchweir.operators.rows import union_all
 from watchweir.schemas import EVENT, EVENT_SQL_TYPES, EVENT_TABLE
 from watchweir.session import run_together
 from watchweir.sources.csv_files import write_csv
-from watchweir.sources.folders import list_folder, unfinished_export
+from watchweir.sources.folders import WritePass, list_folder, unfinished_export
 from watchweir.sources.json_files import read_json_array, write_json_arrays
 from watchweir.sources.sql_files import STANDARD, Dialect, write_sql_dump
 from watchweir.workspace import IterationState
@@ -28,6 +28,7 @@ def export_events(events: DataFrame, folder: str, dialect: Dialect = STANDARD) -
 
     Repeated rows are written once, because the id is the dump's primary key.
     """
+    # Unlike a shuffle, a saved copy gives every attempt at a task the same order of rows, and so the same files.
     # The small report takes the place of the copy of the events.
     steps = IterationState()
     return steps.save(_write_formats(steps.save(events.distinct()), folder, dialect, None))
@@ -55,13 +56,15 @@ def read_export(spark: SparkSession, folder: str, dialect: Dialect = STANDARD) -
 def _write_formats(
     events: DataFrame, folder: str, dialect: Dialect, column_types: Mapping[str, str] | None
 ) -> DataFrame:
+    one_pass = WritePass(events)
     with unfinished_export(events.sparkSession, folder):
-        files = union_all(run_together(
+        run_together(
             events.sparkSession,
-            lambda: write_json_arrays(events, folder),
-            lambda: write_csv(events, folder),
-            lambda: write_sql_dump(events, folder, EVENT_TABLE, "id", column_types, dialect),
-        ))
+            lambda: write_json_arrays(events, folder, shared=one_pass),
+            lambda: write_csv(events, folder, shared=one_pass),
+            lambda: write_sql_dump(events, folder, EVENT_TABLE, "id", column_types, dialect, shared=one_pass),
+        )
+        files = one_pass.run()
     if logger.isEnabledFor(logging.INFO):
         logger.info("Wrote %d files of %d bytes to %s", *files.agg(F.count("*"), F.sum("size_bytes")).first(), folder)
     return files
