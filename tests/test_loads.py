@@ -30,6 +30,7 @@ from watchweir.jobs.loads import (
 from watchweir.plans import files
 from watchweir.schemas import EVENT, EXPORT_FILE, LOCAL_TIME, LONG
 from watchweir.sources import pieces
+from watchweir.sources.csv_files import csv_records
 from watchweir.sources.folders import list_folder
 from watchweir.sources.json_files import infer_json_schema
 from watchweir.sources.sql_files import MYSQL, STANDARD
@@ -131,6 +132,35 @@ def test_one_large_file_per_format_is_parsed_in_many_pieces_and_keeps_its_order(
         assert parsed.select("offset").distinct().count() > 10
 
 
+def test_blocks_are_parsed_only_for_the_states_that_a_cut_can_depend_on(spark, configure, monkeypatch, tmp_path):
+    (tmp_path / "three blocks.csv").write_text("123456789\n" * 300)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    summarise, seen = pieces._summaries, []
+
+    def recorded(*arguments, **columns):
+        seen.append(summarise(*arguments, **columns))
+        return seen[-1]
+
+    monkeypatch.setattr(pieces, "_summaries", recorded)
+    assert csv_records(list_folder(spark, str(tmp_path))).select("offset").distinct().count() == 3
+    is_parsed = [F.col(name).isNotNull() for name in ("opens", "stays_open")]
+    assert tuples(seen[0].orderBy("offset").select(is_parsed)) == [(True, False), (True, True), (False, False)]
+
+
+def test_quotes_that_leave_the_first_block_or_enter_the_last_are_not_cut(spark, configure, tmp_path):
+    quoted = [f'1,"{"é\n" * lines}{ending}' for lines in (3, 12, 30) for ending in ('"\n2,\n\n3', '"\n', '"', "")]
+    contents = {
+        f"{before}-{number}.csv": "a,b\n" + "0,\n" * before + text
+        for before in range(0, 28, 3)
+        for number, text in enumerate(quoted)
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "40"})
+    whole = csv_records(file_table(spark, contents)).select("file_name", "record")
+    assert_same_rows(csv_records(list_folder(spark, str(tmp_path))).select("file_name", "record"), tuples(whole))
+
+
 def test_the_records_of_a_large_json_file_never_meet_in_one_task(spark, as_if_large, configure, tmp_path):
     text = json.dumps([{"id": number} for number in range(2000)], indent=2)
     (tmp_path / "large.json").write_text(text)
