@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, dicts, stored_rows, table, tuples
+from tests.support import assert_same_rows, dicts, executed_plans, stored_rows, table, tuples
 from watchweir.analytics.business import with_sale_totals
 from watchweir.jobs.publishing import ArchiveMismatch, publish_and_archive
 from watchweir.messages import envelopes
 from watchweir.messages.audits import audit_encodings
+from watchweir.operators.rows import no_rows
 from watchweir.plans import messages
 from watchweir.schemas import BOOLEAN, DOUBLE, LOGS, MESSAGE, MESSAGE_POSITION, PEOPLE, SALES, TEXT, TOPICS, schema_of
 from watchweir.sources import tables as stored
@@ -197,6 +198,38 @@ def test_the_flow_fails_when_the_transport_loses_a_message(spark, folder):
         publish_and_archive(tables, LossyTopics(f"{folder}/topics"), archive)
 
 
+def test_the_flow_scans_each_record_table_once(spark, odd_dir):
+    with executed_plans(spark) as plans:
+        messages.publish_and_archive(spark, odd_dir)
+    assert [sum(text.count(f"/{topic.table}.parquet") for text in plans) for topic in TOPICS] == [1] * len(TOPICS)
+
+
+def test_the_flow_accounts_for_null_ids_copies_and_empty_tables(spark, folder):
+    topics, archive = FolderTopics(f"{folder}/topics"), TopicArchive(spark, f"{folder}/archive")
+    empty = {PEOPLE.name: table(spark, PEOPLE.schema, []), SALES.name: no_rows(spark, SALES.stored_schema)}
+    assert publish_and_archive(empty, topics, archive).isEmpty()
+    logs = table(spark, LOGS.schema, [{}, {}, {"id_log": "a"}, {"id_log": "a"}, {"id_log": ""}])
+    records = publish_and_archive(empty | {LOGS.name: logs}, topics, archive)
+    assert_same_rows(records.select("record_id", "copies"), [(None, 2), ("a", 2), ("", 1)])
+
+
+def test_the_flow_fails_when_nothing_is_sent_or_a_message_is_not_delivered(spark, folder):
+    class SendsNothing(FolderTopics):
+        def publish(self, sent):
+            pass
+
+    class DeliversSome(FolderTopics):
+        def subscribe(self, session):
+            return super().subscribe(session).where(~F.col("value").cast("string").contains("lost"))
+
+    tables = {PEOPLE.name: table(spark, PEOPLE.schema, [{"id_persona": "kept"}, {"id_persona": "lost"}])}
+    for transport, found in ((SendsNothing, "{}"), (DeliversSome, "{'personas': 1}")):
+        own = f"{folder}/{transport.__name__}"
+        with pytest.raises(ArchiveMismatch) as failure:
+            publish_and_archive(tables, transport(f"{own}/topics"), TopicArchive(spark, f"{own}/archive"))
+        assert str(failure.value) == f"Expected {{'personas': 2}} archived messages but found {found}"
+
+
 def test_one_producing_task_writes_many_bounded_files(spark, folder):
     topics = FolderTopics(folder)
     topics.publish(spark.range(250_000, numPartitions=1).selectExpr("'ventas' AS topic", "string(id) AS value"))

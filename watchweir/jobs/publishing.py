publish_and_archive: count the records while publishing them

Symptom: The flow scanned all five record tables twice, once to count their rows and once to publish them.
Evidence: On 633,333 records, the counting job's two stages accounted for 633,333 of the 1,900,616 rows read.
Fix: With a message folder, each table's rows are counted as they pass into the publishing write, and the archive is compared with those counts as before. Kafka and custom publishers, which may not report such counts, keep the separate count.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 976 -> 1247 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 24.09 -> 15.11 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 109 -> 84 MB; at 6 GB of input CPU 4817 -> 4620 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 144.75 -> 90.76 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1036 -> 1017 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 24.08 -> 15.10 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 109 -> 84 MB.

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchweir.generators.events import DEFAULT_AS_OF, DEFAULT_SEED, row_numbers
@@ -54,9 +54,7 @@ def publish_and_archive(tables: Mapping[str, DataFrame], transport: Topics, arch
     so the archive must be up to date beforehand and no other producer may be running.
     """
     expected = Counter(archive.archived_counts())
-    topic_of_row = union_all(rows.select(F.lit(name).alias("topic")) for name, rows in tables.items())
-    expected.update(dict(topic_of_row.groupBy("topic").count().collect()))
-    publish_records(tables, transport)
+    expected.update(_publish_and_count(tables, transport))
     archived = Counter(archive.drain(transport.subscribe(archive.spark)).archived_counts())
     if archived != expected:
         raise ArchiveMismatch(f"Expected {dict(expected)} archived messages but found {dict(archived)}")
@@ -69,3 +67,16 @@ def archived_records(archive: TopicArchive) -> DataFrame:
     return records.groupBy("topic", "record_id").agg(
         F.count("*").alias("copies"), F.max("record_time").alias("record_time")
     )
+
+
+def _publish_and_count(tables: Mapping[str, DataFrame], transport: Topics) -> dict[str, int]:
+    """Publish the tables and tell how many rows each has, counted on the way where the transport allows it."""
+    if transport.is_observable:
+        counted = {name: Observation() for name in tables}
+        observed = {name: rows.observe(counted[name], F.count("*").alias("rows")) for name, rows in tables.items()}
+        publish_records(observed, transport)
+        return {name: count for name in tables if (count := counted[name].get["rows"])}
+    topic_of_row = union_all(rows.select(F.lit(name).alias("topic")) for name, rows in tables.items())
+    counts = dict(topic_of_row.groupBy("topic").count().collect())
+    publish_records(tables, transport)
+    return counts

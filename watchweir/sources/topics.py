@@ -27,6 +27,14 @@ _SEGMENT_OPTIONS = {"maxRecordsPerFile": 100_000, "parquet.block.size": 4 * 1024
 class Topics(ABC):
     """A set of append-only topics."""
 
+    @property
+    def is_observable(self) -> bool:
+        """Whether :meth:`publish` is sure to complete an ``Observation`` on its messages, over all of them.
+
+        Connectors that run the rows outside the write's own plan do not, and whoever asked would wait forever.
+        """
+        return False
+
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
         """Send each row's ``value``, without a key, to the ``topic`` that the row names."""
@@ -86,6 +94,11 @@ class FolderTopics(Topics):
 
     folder: str
 
+    @property
+    def is_observable(self) -> bool:
+        # A subclass that publishes in its own way may compute only some of the messages, or none.
+        return type(self).publish is FolderTopics.publish
+
     def publish(self, messages: DataFrame) -> None:
         first_partition = self._reserve_partitions(messages.sparkSession)
         # Each writing task opens a new partition, so positions are unique without a shuffle.
