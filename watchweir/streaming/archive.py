resume_archive_after_stop: count a batch during its first write

Symptom: The archive ran nine stages for every batch and went over the decoded messages five times, once only to count them.
Evidence: On 157,570 messages, the four runs took 36 stages and read 817 MB back from cached batches.
Fix: One stage now decodes the batch, writes its rejected messages and counts all messages by topic. That write has no shuffle, so rerun tasks count once; rejected messages get up to one file per task. The totals are still written last.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 468 -> 523 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 5.74 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 71 -> 34 MB; at 6 GB of input CPU 1318 -> 1211 s, shuffle 0.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.73 -> 28.05 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 151 -> 34 MB; with hot keys, at 1 GB of input CPU 576 -> 518 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 5.74 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 71 -> 34 MB.

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchweir.messages.envelopes import decode_envelopes
 from watchweir.operators.rows import cached, no_rows, union_all
-from watchweir.schemas import FORMATS, LONG, MESSAGE, TEXT, schema_of
+from watchweir.schemas import FORMATS, LONG, MESSAGE, TEXT, TOPIC_NAMES, schema_of
 from watchweir.session import run_together
 from watchweir.sources.folders import list_folder
 from watchweir.sources.pieces import cut_at_line_ends, split_lines
@@ -45,19 +46,22 @@ class TopicArchive(StreamJob):
             raise ValueError(f"The archive in {self.folder} is ahead of its checkpoint")
         is_valid = F.col("valid")
         decoded = decode_envelopes(batch).withColumn("value", F.when(~is_valid, F.col("value")))
+        counted = Observation()
+        measures = _count_by_topic(is_valid).alias("archived"), _count_by_topic(~is_valid).alias("rejected")
         with cached(decoded) as messages:
-            new = messages.select("topic", is_valid.cast("long"), (~is_valid).cast("long"))
-            earlier = self._totals.read([number - 1] if number else [])
-            sums = earlier.union(new).groupBy("topic").sum("archived", "rejected")
-            # There is one row for each of the five topics, and counting them fills the cache for the writes.
-            totals = sums.toDF(*_TOTALS.names).toArrow()
+            # This write fills the cache for the others. With no shuffle in it, a task that runs twice counts once.
+            self._rejected.write(messages.observe(counted, *measures).where(~is_valid), number)
             run_together(
                 batch.sparkSession,
                 *[partial(self.write_format, messages.where(is_valid), name, number) for name in FORMATS],
-                partial(self._rejected.write, messages.where(~is_valid).hint("rebalance"), number),
             )
-        self._totals.write(self.spark.createDataFrame(totals).coalesce(1), number)
-        logger.info("%d messages archived after batch %d", sum(totals["archived"].to_pylist()), number)
+        new = self.spark.createDataFrame(pa.table({"topic": TOPIC_NAMES, **counted.get}))
+        counts = self._totals.read([number - 1] if number else []).unionByName(new.where("archived + rejected > 0"))
+        # There are at most two rows for each of the five topics.
+        sums = counts.coalesce(1).groupBy("topic").sum("archived", "rejected")
+        self._totals.write(sums.toDF(*_TOTALS.names), number)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%d messages archived after batch %d", sum(self.archived_counts().values()), number)
 
     def write_format(self, messages: DataFrame, file_format: str, number: int) -> None:
         """Write one format's lines of a batch."""
@@ -99,3 +103,8 @@ class TopicArchive(StreamJob):
 
     def _finished_batches(self) -> range:
         return range(self._totals.next_version(0))
+
+
+def _count_by_topic(condition: Column) -> Column:
+    """How many messages of each topic meet the condition, in the order of ``TOPIC_NAMES``."""
+    return F.array(*[F.count_if(condition & (F.col("topic") == name)) for name in TOPIC_NAMES])
