publish_and_archive: stop sorting each batch three times

Symptom: Unless the session came from build_session, the archive sorted every batch by topic once for each of its three formats.
Evidence: On 633,333 records, the three writes each had a sort and held up to 36 MB per task, the most in the job. The sorts only grouped lines into five topic folders.
Fix: The archive's query now keeps one file open per topic and streams the lines into them. A limit set in the session still comes first.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 976 -> 1247 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 24.09 -> 15.11 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 109 -> 84 MB; at 6 GB of input CPU 4817 -> 4620 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 144.75 -> 90.76 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1036 -> 1017 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 24.08 -> 15.10 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 109 -> 84 MB.

@@ -33,6 +33,9 @@ class TopicArchive(StreamJob):
     what was left behind.
     """
 
+    # With a file open for each topic, a task need not sort its lines. Spark sorts once this limit is reached.
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(len(TOPIC_NAMES) + 1)}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._rejected = AppendTable(spark, f"{folder}/rejected", MESSAGE)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -48,6 +48,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Spark settings for this job's query, where the session leaves them open.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -67,7 +69,7 @@ class StreamJob(ABC):
         """
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_defaults(self.spark, self.folder):
+        with _state_defaults(self.spark, self.folder, self.settings):
             return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
     def drain(self, *streams: DataFrame) -> Self:
@@ -122,9 +124,10 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Apply the state settings that the session leaves open while a query starts and copies them."""
+def _state_defaults(spark: SparkSession, folder: str, job_settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the state and job settings that the session leaves open while a query starts and copies them."""
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults |= job_settings
     if filesystem.is_local(spark, folder):
         defaults |= _LOCAL_DISK_SETTINGS
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
