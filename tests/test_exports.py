@@ -130,6 +130,15 @@ def test_null_ids_and_different_rows_with_one_id_are_each_exported_once(spark, f
     assert_same_rows(read_export(spark, folder).select("file_format", "id", "usuario"), expected)
 
 
+@pytest.mark.parametrize("rows", [[], [{}, {"id": 1}, {"id": 1, "usuario": "a"}]], ids=["no rows", "nulls and repeats"])
+def test_reading_an_export_walks_its_folders_once(spark, folder, rows):
+    export_events(table(spark, EVENT, rows * 2), folder)
+    expected = [(name, row.get("id"), row.get("usuario")) for name in ("json", "csv", "sql") for row in rows]
+    with executed_plans(spark) as plans:
+        assert_same_rows(read_export(spark, folder).select("file_format", "id", "usuario"), expected)
+    assert sum("is_folder" in text for text in plans) == 1
+
+
 def test_a_pass_is_not_shared_with_the_writer_of_another_table(spark, folder):
     events = table(spark, EVENT, EVENTS)
     with pytest.raises(ValueError, match="same table"):

@@ -18,7 +18,7 @@ from watchweir.sources.csv_files import write_csv
 from watchweir.sources.folders import WritePass, list_folder, unfinished_export
 from watchweir.sources.json_files import read_json_array, write_json_arrays
 from watchweir.sources.sql_files import STANDARD, Dialect, write_sql_dump
-from watchweir.workspace import IterationState
+from watchweir.workspace import IterationState, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -46,8 +46,9 @@ def generate_event_exports(
 def read_export(spark: SparkSession, folder: str, dialect: Dialect = STANDARD) -> DataFrame:
     """The events of an export, once per ``file_format``; reading fails if any part of it is damaged."""
     tables = {"json": read_json_array(spark, f"{folder}/json", EVENT)}
+    files = materialize(list_folder(spark, folder))
     for name in ("csv", "sql"):
-        parsed = parse_events(list_folder(spark, folder), name, dialect)
+        parsed = parse_events(files, name, dialect)
         damage = F.raise_error(F.concat(F.lit("Damaged export file "), "file_name"))
         tables[name] = parsed.where(F.when(F.col("refused").isNull(), True).otherwise(damage))
     return union_all(rows.select(F.lit(name).alias("file_format"), *EVENT.names) for name, rows in tables.items())
